@@ -1,0 +1,111 @@
+"""Indicators and predictions that stay current while bars arrive.
+
+A late or revised bar can change everything after it, so no bounded streaming state could give exact results. Each
+micro-batch is therefore upserted into a stored table of bars, and the symbols it touches are recomputed from there.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from crowdtide import schemas
+from crowdtide.models.bundle import Bundle, latest_prediction
+from crowdtide.operators import indicators, prices
+from crowdtide.operators.series import DAILY, HOURLY, SUM, Series
+from crowdtide.sources.bars import apply_fetches, daily_bars_table, hourly_bars_table
+from crowdtide.sources.store import StoredTable
+from crowdtide.streaming.runner import LiveTable, start
+
+_AVERAGES = [*indicators.hull_averages(), indicators.atr_average()]
+
+# A mark is where a symbol's indicators stood at its last bar of a month: all that it takes to carry on from there.
+_MARK = schemas.schema_of(
+    {
+        "month": schemas.STRING,
+        "ts": schemas.TIMESTAMP,
+        "bars": schemas.LONG,
+        **dict.fromkeys(["close_price", "gradient", *(average.name for average in _AVERAGES)], schemas.DOUBLE),
+    }
+)
+_INDICATOR_ROW = schemas.schema_of({"symbol": schemas.STRING, "marks": T.ArrayType(_MARK)})
+
+_PREDICTION_ROW = schemas.schema_of(
+    {
+        "symbol": schemas.STRING,
+        "prediction_date": schemas.DATE,
+        "pred_class": schemas.INT,
+        "probability": schemas.DOUBLE,
+        "stored_label": schemas.INT,
+        "trend_name": schemas.STRING,
+    }
+)
+
+
+def stream_bar_indicators(fetches: DataFrame, folder: str, every: str | None = None) -> LiveTable:
+    """Keep each symbol's newest Hull average, gradient and ATR in a table under ``folder``."""
+    bars = hourly_bars_table(fetches.sparkSession, folder)
+    table = StoredTable(fetches.sparkSession, f"{folder}/indicators", _INDICATOR_ROW, ("symbol",))
+
+    def read() -> DataFrame:
+        newest = table.read().where(F.size("marks") > 0).select("symbol", F.element_at("marks", -1).alias("mark"))
+        shown = newest.select("symbol", "mark.ts", "mark.bars", "mark.hull_sma", "mark.gradient", "mark.atr")
+        return shown.withColumnRenamed("ts", "last_ts")
+
+    return LiveTable(start(fetches, partial(_update_indicators, bars, table), f"{table.path}/checkpoint", every), read)
+
+
+def stream_latest_prediction(fetches: DataFrame, bundle: Bundle, folder: str, every: str | None = None) -> LiveTable:
+    """Keep each symbol's call for the next day in a table under ``folder``."""
+    bars = daily_bars_table(fetches.sparkSession, folder)
+    table = StoredTable(fetches.sparkSession, f"{folder}/predictions", _PREDICTION_ROW, ("symbol",))
+
+    def update(batch: DataFrame) -> None:
+        apply_fetches(bars, batch)
+        touched = batch.select("symbol").distinct()
+        features = prices.price_features(bars.read().join(touched, "symbol", "left_semi"))
+        # A revision can cost a symbol its full window. Its row then turns null, which withdraws the earlier call.
+        table.upsert(touched.join(latest_prediction(features, bundle), "symbol", "left"))
+
+    query = start(fetches, update, f"{table.path}/checkpoint", every)
+    return LiveTable(query, lambda: table.read().dropna(subset="pred_class"))
+
+
+def _update_indicators(bars: StoredTable, table: StoredTable, batch: DataFrame) -> None:
+    """Recompute from the earliest month that the batch touches, so its cost does not grow with the history."""
+    months = apply_fetches(bars, batch)
+    if not months:
+        return
+    stored = F.coalesce("marks", F.array())
+    touched = batch.select("symbol").distinct().join(table.read(), "symbol", "left")
+    intact = touched.select("symbol", F.filter(stored, lambda mark: mark.month < months[0]).alias("intact"))
+
+    recent = bars.read(month for month in bars.folders() if month >= months[0])
+    series = HOURLY.sized_for(recent)
+    priced = indicators.priced_bars(recent.select(*series.row_key, *indicators.RANGE_PRICES))
+    resumed = series.with_attributes(priced, intact.select("symbol", F.try_element_at("intact", F.lit(-1)).alias("at")))
+    fresh = _marks(_continue_indicators(resumed, series), bars.period_of())
+    marks = F.concat("intact", F.coalesce("fresh", F.array()))
+    table.upsert(intact.join(fresh, "symbol", "left").withColumn("marks", marks))
+
+
+def _continue_indicators(bars: DataFrame, series: Series) -> DataFrame:
+    """The indicators of bars that follow the mark ``at``, which is null where a series has no earlier bar."""
+
+    def before(name: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.lag(name).over(window), f"at_{name}")
+
+    rows = bars.withColumns({f"at_{name}": F.col("at")[name] for name in _MARK.names[2:]}).drop("at")
+    rows = series.with_nearby(rows, lambda w: {"true_range": indicators.true_range(before("close_price", w))}, before=1)
+    rows = series.with_averages(rows, [average._replace(previous=f"at_{average.name}") for average in _AVERAGES])
+    rows = series.with_nearby(rows, lambda w: {"gradient": F.col("hull_sma") - before("hull_sma", w)}, before=1)
+    rows = series.with_running(rows, SUM, {"bars": F.lit(1)})
+    return rows.withColumn("bars", F.col("bars") + F.coalesce("at_bars", F.lit(0)))
+
+
+def _marks(rows: DataFrame, month: Column) -> DataFrame:
+    """Per symbol, the marks of its months in order, as ``fresh``."""
+    closing = [F.max_by(name, "ts").alias(name) for name in _MARK.names[1:]]
+    months = rows.groupBy("symbol", month.alias("month")).agg(*closing)
+    return months.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct(*_MARK.names))).alias("fresh"))
