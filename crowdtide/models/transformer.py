@@ -1,8 +1,7 @@
 """Scorers for pretrained transformers that have been exported to ONNX.
 
-A model is a folder with ``model.onnx``, ``tokenizer.json`` and a ``config.json`` holding ``id2label``. Every worker
-must be able to open it as a local path, through a shared mount or ``spark-submit --archives``. The packages
-``onnxruntime`` and ``tokenizers`` are needed only there.
+A model is a folder with ``model.onnx``, ``tokenizer.json`` and a ``config.json`` holding ``id2label``. The packages
+``onnxruntime`` and ``tokenizers`` are needed only on the workers.
 """
 
 import json
@@ -10,9 +9,12 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
+from pyspark.sql import SparkSession
 
 from crowdtide.errors import ModelError
 from crowdtide.models.text import CONTEXT_TOKENS, BatchFunction
@@ -21,6 +23,18 @@ from crowdtide.models.text import CONTEXT_TOKENS, BatchFunction
 _ENCODING_FIELDS = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 
 
+def worker_folder(spark: SparkSession, model_dir: str) -> str:
+    """The name by which workers find a model's folder.
+
+    A local path must be mounted on every worker. A folder on HDFS or in an object store is fetched once per executor.
+    """
+    location = urlparse(model_dir)
+    if location.scheme in ("", "file"):
+        return os.path.abspath(location.path)
+    spark.sparkContext.addFile(model_dir, recursive=True)
+    return Path(location.path).name
+
+
 @dataclass(frozen=True)
 class TransformerClassifier:
     """A sequence classifier whose own labels include the ones asked for, such as a sentiment model.
@@ -78,6 +92,7 @@ class _Session:
         available = onnxruntime.get_available_providers()
         providers = [name for name in ("CUDAExecutionProvider", "CPUExecutionProvider") if name in available]
 
+        folder = folder if os.path.isabs(folder) else SparkFiles.get(folder)
         self._config = json.loads(Path(folder, "config.json").read_text())
         self._model = onnxruntime.InferenceSession(Path(folder, "model.onnx"), options, providers)
         self._inputs = [entry.name for entry in self._model.get_inputs()]

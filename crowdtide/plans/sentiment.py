@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crowdtide import lexicon
 from crowdtide.models.text import SENTIMENT_MODEL, Scorer
-from crowdtide.models.transformer import TransformerClassifier
+from crowdtide.models.transformer import TransformerClassifier, worker_folder
 from crowdtide.operators import sentiment
 from crowdtide.operators.sentiment import READING_KEYS
 from crowdtide.operators.tables import union_tables
@@ -42,7 +42,7 @@ def score_post_sentiment(
 
 def transformer_sentiment_scores(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:
     """Score every post, plain and prefixed, with the pretrained sentiment transformer in ``model_dir``."""
-    return score_post_sentiment(spark, data_dir, scorer=TransformerClassifier(model_dir))
+    return score_post_sentiment(spark, data_dir, scorer=TransformerClassifier(worker_folder(spark, model_dir)))
 
 
 def snapshot_sentiment_indices(spark: SparkSession, data_dir: str, *, scorer: Scorer | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crowdtide import lexicon
 from crowdtide.errors import ModelError
 from crowdtide.models.text import SIGNAL_MODELS, LinearScorer, Scorer
-from crowdtide.models.transformer import EntailmentClassifier
+from crowdtide.models.transformer import EntailmentClassifier, worker_folder
 from crowdtide.operators import posts, scoring, signals, thresholds
 from crowdtide.operators.thresholds import CONFIDENCE_THRESHOLD
 from crowdtide.plans import ingestion
@@ -53,7 +53,7 @@ def transformer_zero_shot_scores(
     spark: SparkSession, data_dir: str, *, model_dir: str, labels: Sequence[str] = lexicon.SIGNAL_CANDIDATES
 ) -> DataFrame:
     """Classify every post against free-text labels with the pretrained entailment transformer in ``model_dir``."""
-    scorer = EntailmentClassifier(model_dir)
+    scorer = EntailmentClassifier(worker_folder(spark, model_dir))
     scored = scoring.classify_zero_shot(load_posts(spark, data_dir), posts.model_text(), scorer, labels)
     return scored.select("row_id", "scores", "ranked_labels", "top_label", "top_score", "error")
 

@@ -40,12 +40,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all. An existing file is never replaced."""
+    """Create a small text file, as ``create_file`` does."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. An existing file is never replaced."""
     system, location = _resolve(spark, path)
     _, draft = _resolve(spark, f"{location.getParent().toString()}/.{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
