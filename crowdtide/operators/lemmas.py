@@ -17,7 +17,7 @@ INFLECTIONS = (
     (r"^(.{2,})ie[sd]$", "$1y"),
     (r"^(.+(?:ss|x|z|ch|sh))es$", "$1"),
     (r"^(.{2,}[^su])s$", "$1"),
-    (r"^(.*[aeiou])([bdgmnprt])\2(?:ing|ed)$", "$1$2"),
+    (r"^(.+[aeiou])([bdgmnprt])\2(?:ing|ed)$", "$1$2"),
     (r"^(.*[aeiouy].*[^e])(?:ing|ed)$", "$1e"),
     (r"^(?=.{5})(.*[aeiouy].*?)(?:ing|(?<!e)ed)$", "$1"),
 )

@@ -4,6 +4,8 @@
 jobs are compared with SQL on, separated by commas.
 """
 
+import contextlib
+import itertools
 import os
 from pathlib import Path
 
@@ -11,6 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from crowdtide import runtime
+from crowdtide.sources import filesystem
 from tests import awkward_data
 
 
@@ -62,3 +65,23 @@ def every_key_is_hot(monkeypatch):
     """Makes operators take the paths that they keep for large tables with oversized groups."""
     monkeypatch.setattr(runtime, "SMALL_TABLE_BYTES", -1)
     monkeypatch.setattr(runtime, "MAX_GROUP_ROWS", 20)
+
+
+@pytest.fixture
+def crash_before_commit(monkeypatch):
+    """A context in which a job dies after writing a stored table's data, once ``after`` commits have gone through."""
+
+    @contextlib.contextmanager
+    def crashing(after: int = 0):
+        create_text, commits = filesystem.create_text, itertools.count()
+
+        def create_or_crash(session, path, text):
+            if "/commits/" in path and next(commits) >= after:
+                raise OSError("crashed on purpose")
+            create_text(session, path, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="crashed on purpose"):
+            patch.setattr(filesystem, "create_text", create_or_crash)
+            yield
+
+    return crashing

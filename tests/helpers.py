@@ -46,7 +46,9 @@ def write_table(folder: Path, name: str, rows, part: str = "part-0") -> str:
     """Add a Parquet file to an input table, and return the data folder."""
     table = rows if isinstance(rows, pa.Table) else arrow_table(schemas.TABLES[name], rows)
     (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, folder / f"{name}.parquet" / f"{part}.parquet")
+    # The file appears whole, since a stream may be watching the folder.
+    pq.write_table(table, folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"{name}.parquet" / f"{part}.parquet")
     return str(folder)
 
 
