@@ -23,7 +23,9 @@ SHORT_TITLE = 10
 SHORT_BODY = 20
 
 # What cleaning replaces with a space, in this order: links, mentions and hashtags, anything but ASCII letters.
-NOISE_PATTERNS = (r"(?U)(?:http|www\.)\S+", r"[@#][\p{L}\p{Nd}_]+", r"[^A-Za-z]+")
+LINK_PATTERN = r"(?U)(?:http|www\.)\S+"
+TAG_PATTERN = r"[@#][\p{L}\p{Nd}_]+"
+NON_LETTER_PATTERN = r"[^A-Za-z]+"
 
 
 def or_empty(text: Column) -> Column:
@@ -38,7 +40,7 @@ def strip(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     """The number of words between Unicode white space."""
-    return F.regexp_count(or_empty(text), F.lit(r"(?U)\S+"))
+    return F.regexp_count(or_empty(text), F.lit(r"(?U)\S++"))
 
 
 def has_words(text: Column, count: int) -> Column:
@@ -55,8 +57,12 @@ def contains_any(text: Column, terms: Sequence[str]) -> Column:
 def count_terms(text: Column, terms: Sequence[str]) -> Column:
     """The sum of each term's non-overlapping occurrences, so 'buying' counts for both 'buy' and 'buying'."""
     size = F.octet_length(text)
-    counts = ((size - F.octet_length(F.replace(text, F.lit(term)))) / len(term.encode()) for term in terms)
-    return total(counts).cast("int")
+
+    def occurrences(term: str) -> Column:
+        removed = size - F.octet_length(F.replace(text, F.lit(term)))
+        return F.when(text.contains(term), removed / len(term.encode())).otherwise(0)
+
+    return total(map(occurrences, terms)).cast("int")
 
 
 def concat_text(title: Column, body: Column, separator: str = " ") -> Column:
@@ -100,9 +106,9 @@ def mask_tokens(text: Column) -> Column:
 def clean_text(text: Column) -> Column:
     """The text's ASCII words between single spaces, without links, mentions and hashtags. Case is kept."""
     text = or_empty(text)
-    for pattern in NOISE_PATTERNS:
-        text = F.regexp_replace(text, pattern, " ")
-    return F.trim(text)
+    untagged = F.regexp_replace(F.regexp_replace(text, LINK_PATTERN, " "), TAG_PATTERN, " ")
+    prose = F.when(contains_any(text, ("http", "www.", "@", "#")), untagged).otherwise(text)
+    return F.trim(F.regexp_replace(prose, NON_LETTER_PATTERN, " "))
 
 
 def is_deleted(text: Column) -> Column:

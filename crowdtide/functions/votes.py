@@ -44,13 +44,12 @@ def label_class(label: Column) -> Column:
     return F.substring_index(label, " ", 1)
 
 
-def hybrid_vote(rule: Column, top_label: Column, top_score: Column) -> dict[str, Column]:
-    """``signal`` and ``confidence`` from two voters: the keyword rule and the model.
+def hybrid_vote(rule: Column, model: Column, top_score: Column) -> dict[str, Column]:
+    """``signal`` and ``confidence`` from the signals of two voters: the keyword rule and the model.
 
     With only two votes, the heavier one decides and its share of both is the confidence. Agreement makes that
     share 1, and a dead heat is NEUTRAL. A post that the model could not score is NEUTRAL with the least confidence.
     """
-    model = F.upper(label_class(top_label))
     signal = (
         F.when((model == rule) | (top_score > RULE_WEIGHT), model)
         .when(top_score < RULE_WEIGHT, rule)
@@ -80,7 +79,7 @@ def prediction_detail(
     return F.struct(
         top_label.alias("top_label"),
         top_score.alias("top_score"),
-        F.map_from_arrays(F.array(*map(F.lit, scores)), F.array(*scores.values())).alias("all_scores"),
+        F.struct(*(score.alias(name) for name, score in scores.items())).alias("all_scores"),
         F.struct(*(count.alias(name) for name, count in counts.items())).alias("rule_counts"),
         error.alias("error"),
     )

@@ -24,7 +24,8 @@ def filter_min_length(posts: DataFrame, column: str, words: int = 0, chars: int
 def dedupe_text(posts: DataFrame, column: str = "clean_text", order: str = "row_id") -> DataFrame:
     """The first post, by the unique ``order``, of each distinct text. Copies collapse before the shuffle."""
     first = [F.min_by(name, order).alias(name) for name in posts.columns if name != column]
-    return posts.groupBy(column).agg(*first).select(*posts.columns)
+    # Spark sorts for this aggregate. A leading hash settles most comparisons without reading the long texts.
+    return posts.groupBy(F.xxhash64(column), column).agg(*first).select(*posts.columns)
 
 
 def clean_corpus(posts: DataFrame, min_words: int = MIN_CORPUS_WORDS) -> DataFrame:

@@ -112,6 +112,18 @@ def label_bars(bars: DataFrame, series: Series, rule: ReversalRule = DEFAULT_REV
     return trend_labels(reversal_labels(hull_gradient(smoothed, series), series, rule), series)
 
 
+def with_settled_labels(bars: DataFrame, series: Series, rule: ReversalRule = DEFAULT_REVERSAL) -> DataFrame:
+    """All bars with a ``train_label``, which is null where prices are missing or the outcome is still open."""
+
+    def settled(window: WindowSpec) -> dict[str, Column]:
+        outcome = F.lead("close_price", rule.bars_ahead).over(window)
+        return {"train_label": F.when(outcome.isNotNull(), F.col("train_label"))}
+
+    labelled = label_bars(bars.select(*series.row_key, *RANGE_PRICES), series, rule)
+    labels = series.with_nearby(labelled, settled, after=rule.bars_ahead).select(*series.row_key, "train_label")
+    return bars.join(labels, series.row_key, "left")
+
+
 def align_labels(features: DataFrame, labels: DataFrame, series: Series) -> DataFrame:
     """Features with the ``class_idx`` of labels that were made elsewhere, at the times both have."""
     return features.join(labels.select(*series.row_key, "class_idx"), series.row_key)

@@ -109,16 +109,15 @@ def approx_distinct_posts(posts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def snapshot_times(posts: DataFrame, zone: str = COLLECTOR_ZONE) -> DataFrame:
     """Each snapshot's size with the date and time in its name: ``hour_ts`` as written, ``utc_ts`` converted."""
-    name = F.col("file_name")
-    date, time = date_from_filename(name), time_from_filename(name)
-    hour = hour_from_hhmm(time)
-    files = posts.groupBy("source_path", "file_name").agg(F.count("*").alias("posts"))
-    return files.select(
+    name, date, time, hour = map(F.col, ("file_name", "snap_date", "snap_time", "snap_hour"))
+    files = posts.groupBy("source_path", name).agg(F.count("*").alias("posts"))
+    stamped = files.withColumns({"snap_date": date_from_filename(name), "snap_time": time_from_filename(name)})
+    return stamped.withColumn("snap_hour", hour_from_hhmm(time)).select(
         "source_path",
-        "file_name",
-        date.alias("snap_date"),
-        time.alias("snap_time"),
-        hour.alias("snap_hour"),
+        name,
+        date,
+        time,
+        hour,
         hour_timestamp(date, hour).alias("hour_ts"),
         hour_timestamp(date, hour, zone).alias("utc_ts"),
         "posts",

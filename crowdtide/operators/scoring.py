@@ -14,6 +14,7 @@ from crowdtide import lexicon
 from crowdtide.errors import ModelError
 from crowdtide.functions.numbers import first_max, pick, rank_labels, softmax
 from crowdtide.models.text import BatchFunction, Scorer
+from crowdtide.operators.tables import compute_once
 
 _RESULT = pa.struct([("logits", pa.list_(pa.float64())), ("error", pa.string())])
 
@@ -38,7 +39,8 @@ def scoring_function(
         encoded = texts.dictionary_encode()
         distinct = encoded.dictionary
         step = batch_size or max(len(distinct), 1)
-        parts = [_attempt(resident["model"], distinct[i : i + step], len(labels)) for i in range(0, len(distinct), step)]
+        batches = (distinct.slice(start, step) for start in range(0, len(distinct), step))
+        parts = [_attempt(resident["model"], batch, len(labels)) for batch in batches]
         return pa.concat_arrays(parts or [pa.array([], _RESULT)]).take(encoded.indices)
 
     # Keeps the optimizer from copying the call into later filters, which would run the model twice.
@@ -59,14 +61,9 @@ def with_label_scores(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
     Ranking goes by the logits, which stay distinct where probabilities underflow.
     """
     logits = F.col("logits")
-    with_scores = scored.withColumn("scores", F.array(*softmax(logits, len(labels))))
-    return with_scores.withColumns(
-        {
-            "ranked_labels": rank_labels(logits, labels),
-            "top_label": pick(labels, first_max(logits)),
-            "top_score": F.array_max("scores"),
-        }
-    )
+    scores = F.array(*softmax(logits, len(labels)))
+    read = compute_once(scored, scores=scores, top_label=pick(labels, first_max(logits)))
+    return read.withColumns({"ranked_labels": rank_labels(logits, labels), "top_score": F.array_max("scores")})
 
 
 def classify_zero_shot(

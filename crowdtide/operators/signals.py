@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from crowdtide import lexicon
@@ -12,6 +12,7 @@ from crowdtide.functions.relevance import DEFAULT_RULES, RelevanceRules
 from crowdtide.models.text import Scorer
 from crowdtide.operators.posts import model_text, preprocess_posts, relevance_trading, with_trading_text
 from crowdtide.operators.scoring import scoring_function, with_label_scores
+from crowdtide.operators.series import DAILY
 from crowdtide.operators.tables import compute_once
 
 DAY_KEYS = ("model_used", "subreddit", "post_date")
@@ -35,7 +36,6 @@ def classify_posts(posts: DataFrame, scorers: Mapping[str, Scorer], batch_size:
     """
     labels = lexicon.SIGNAL_CANDIDATES
     text = F.when(F.col("trading_text").isNotNull(), model_text())
-    voted = with_rule_votes(posts, "trading_text").withColumn("_text", text)
     results = [
         F.struct(
             F.lit(name).alias("model_used"),
@@ -43,15 +43,17 @@ def classify_posts(posts: DataFrame, scorers: Mapping[str, Scorer], batch_size:
         )
         for name, scorer in scorers.items()
     ]
-    per_model = voted.withColumn("_results", F.array(*results)).select(*voted.columns, F.inline("_results"))
+    asked = posts.withColumn("_text", text).withColumn("_results", F.array(*results))
+    per_model = with_rule_votes(asked, "trading_text").select("*", F.inline("_results"))
     scored = with_label_scores(per_model.select("*", "_result.*"), labels)
 
     top_label, top_score = F.col("top_label"), F.col("top_score")
-    scores = {label: F.col("scores")[index] for index, label in enumerate(labels)}
+    scores = {label.split()[0]: F.col("scores")[index] for index, label in enumerate(labels)}
     counts = {name: F.col(name) for name in lexicon.KEYWORD_COUNTERS}
     audit = votes.prediction_detail(top_label, top_score, scores, counts, F.col("error"))
-    decided = scored.withColumns({**votes.hybrid_vote(F.col("rule_signal"), top_label, top_score), "audit": audit})
-    return decided.drop("_text", "_result", "logits", "scores", "ranked_labels", *counts)
+    called = scored.withColumn("_call", F.upper(votes.label_class(top_label)))
+    decided = called.withColumns({**votes.hybrid_vote(F.col("rule_signal"), F.col("_call"), top_score), "audit": audit})
+    return decided.drop("_text", "_results", "_result", "_call", "logits", "scores", "ranked_labels", *counts)
 
 
 def detect_post_signals(
@@ -150,3 +152,34 @@ def performance_by_signal(signals: DataFrame, performance: DataFrame) -> DataFra
         up.alias("up_rows"),
         F.try_divide(changes, measured).alias("mean_performance"),
     )
+
+
+def next_day_returns(daily: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per model and kind of signal, how the coin's close moved from the signal's day to the day after.
+
+    A day's posts partly react to that day's prices, so only the next day can show whether a signal predicts anything.
+    """
+
+    def following(window: WindowSpec) -> dict[str, Column]:
+        is_next_day = F.lead("bar_date").over(window) == F.date_add("bar_date", 1)
+        return {"change": F.when(is_next_day, F.lead("close_price").over(window) / F.col("close_price") - 1)}
+
+    moves = DAILY.with_nearby(bars.where(F.col("close_price") > 0), following, after=1)
+    moves = moves.select(F.col("symbol").alias("coin"), F.col("bar_date").alias("perf_date"), "change")
+    paired = signals_with_prices(with_coin(daily), moves, "post_date")
+    return paired.groupBy("model_used", "daily_signal").agg(
+        F.count("*").alias("signal_days"),
+        F.count("change").alias("measured_days"),
+        F.count_if(F.col("change") > 0).alias("up_days"),
+        F.avg("change").alias("mean_return"),
+    )
+
+
+def signal_agreement(daily: DataFrame, first: str, second: str) -> DataFrame:
+    """On how many subreddit days each signal of one model met each signal of the other."""
+    calls = [
+        F.max(F.when(F.col("model_used") == model, F.col("daily_signal"))).alias(name)
+        for name, model in (("first_signal", first), ("second_signal", second))
+    ]
+    days = daily.groupBy("subreddit", "post_date").agg(*calls)
+    return days.groupBy("first_signal", "second_signal").agg(F.count("*").alias("signal_days"))

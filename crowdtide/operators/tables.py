@@ -2,7 +2,7 @@
 
 import datetime
 import functools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -75,6 +75,12 @@ def union_tables(*tables: DataFrame) -> DataFrame:
     return functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table, with its ``name`` and ``row_count``."""
+    counts = (rows.agg(F.lit(name).alias("name"), F.count("*").alias("row_count")) for name, rows in tables.items())
+    return union_tables(*counts)
+
+
 def common_timestamps(*tables: DataFrame, on: Sequence[str] = ("symbol", "ts")) -> DataFrame:
     """The keys and times that every table has."""
     return functools.reduce(lambda left, right: left.intersect(right), (table.select(*on) for table in tables))

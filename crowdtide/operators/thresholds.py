@@ -14,6 +14,7 @@ from crowdtide.operators.profiling import SKETCH_ACCURACY
 from crowdtide.operators.scoring import classify_zero_shot
 from crowdtide.operators.series import Series
 from crowdtide.operators.skew import aggregate_with_medians
+from crowdtide.operators.tables import compute_once
 from crowdtide.operators.timeseries import daily_changes, rolling_means, rolling_volatility
 
 CONFIDENCE_THRESHOLD = 0.4
@@ -41,7 +42,7 @@ def threshold_signals(
     else:
         text = concat_text(F.col("title"), F.col("selftext"), TITLE_MARKER)
     choice = votes.threshold_signal(F.col("top_label"), F.col("top_score"), threshold)
-    chosen = classify_zero_shot(posts, text, scorer, labels).withColumn("predicted_signal", choice)
+    chosen = compute_once(classify_zero_shot(posts, text, scorer, labels), predicted_signal=choice)
 
     relevant = F.col("predicted_signal").isNotNull()
     judged = chosen.withColumns(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crowdtide import schemas
 from crowdtide.errors import EmptyInputError
-from crowdtide.functions.trends import CLASS_COUNT, is_labelled
+from crowdtide.functions.trends import CLASS_COUNT, class_to_position, is_labelled
 from crowdtide.models import bundle
 from crowdtide.models.windows import TrendModel, predict_windows
 from crowdtide.operators import datasets, indicators, prices, scaling
@@ -132,6 +132,16 @@ def latest_prediction(
     return calls
 
 
+def market_overview(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, bundle_dir: str | None = None
+) -> DataFrame:
+    """Give a dashboard one row per coin: its current price and, if ``latest_prediction`` has one, tomorrow's call."""
+    calls = latest_prediction(spark, data_dir, output_dir=output_dir, bundle_dir=bundle_dir)
+    position = class_to_position(F.col("pred_class")).alias("trade_position")
+    shown = calls.select("symbol", "prediction_date", "trend_name", "description", "probability", position)
+    return latest_price(spark, data_dir).join(shown, "symbol", "left")
+
+
 def _scaled_days(spark: SparkSession, data_dir: str) -> DataFrame:
     features = daily_price_features(spark, data_dir)
     return scaling.minmax_scale(features, DAILY, schemas.DAILY_FEATURES, is_labelled(F.col("train_label")))

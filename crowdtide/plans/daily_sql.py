@@ -116,3 +116,8 @@ SELECT symbol, bar_date + 1 AS prediction_date, pred_class, list_max(probs) AS p
 FROM ({_predicted(_NEWEST_WINDOWS)})"""
 
 LATEST_CALL = f"SELECT * EXCLUDE (description) FROM ({LATEST_PREDICTION})"
+
+MARKET_OVERVIEW = f"""
+WITH prices AS ({LATEST_PRICE}), calls AS ({LATEST_PREDICTION})
+SELECT prices.*, prediction_date, trend_name, description, probability, [1, -1, 1, -1][stored_label] AS trade_position
+FROM prices LEFT JOIN calls USING (symbol)"""

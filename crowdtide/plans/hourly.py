@@ -26,6 +26,12 @@ def missing_sentiment_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.missing_hours(load_table(spark, data_dir, "sentiment_history"))
 
 
+def sentiment_coverage(spark: SparkSession, data_dir: str, *, zone: str = "UTC") -> DataFrame:
+    """Show for how many of each coin's hourly bars sentiment was measured, rather than filled in later."""
+    bars, readings = (load_table(spark, data_dir, name) for name in ("hourly_bars", "sentiment_history"))
+    return hourly.coverage(bars, readings, zone)
+
+
 def hourly_sentiment_grid(
     spark: SparkSession, data_dir: str, *, excluded_dates: Sequence[str] = PATCHY_DATES
 ) -> DataFrame:
@@ -114,14 +120,14 @@ def trend_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the hourly price and sentiment features their close and trend class."""
-    return inputs.labelled_hours(spark, data_dir)[0]
+    return inputs.hourly_features(spark, data_dir, labelled=True)[0]
 
 
 def build_hourly_training_set(
     spark: SparkSession, data_dir: str, *, lookback: int = datasets.HOURLY_LOOKBACK
 ) -> DataFrame:
     """Go from hourly bars and sentiment readings to scaled, labelled windows, split in time order."""
-    rows, series = inputs.labelled_hours(spark, data_dir)
+    rows, series = inputs.hourly_features(spark, data_dir, labelled=True)
     samples = datasets.build_training_set(rows, series, schemas.HOURLY_FEATURES, lookback)
     return samples.select(*series.row_key, "features", "class_idx", "one_hot", "split_name")
 

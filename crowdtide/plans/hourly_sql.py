@@ -74,6 +74,15 @@ SELECT symbol, snap_date, [hour::INT FOR hour IN range(24) IF NOT list_contains(
     len(missing_hours)::INT AS missing_count
 FROM (SELECT symbol, snap_date, list({_CLOCK} // 100) AS covered FROM sentiment_history GROUP BY ALL)"""
 
+COVERAGE = f"""
+WITH priced AS (SELECT DISTINCT symbol, ts FROM hourly_bars), measured AS (
+    SELECT DISTINCT symbol, to_timestamp(epoch(snap_date) + 3600 * ({_CLOCK} // 100)) AS ts
+    FROM sentiment_history WHERE {_CLOCK} < 2400
+)
+SELECT symbol, count(priced.ts) AS bar_hours, count(measured.ts) AS sentiment_hours,
+    bar_hours + sentiment_hours - count(*) AS shared_hours
+FROM priced FULL JOIN measured USING (symbol, ts) GROUP BY symbol"""
+
 SENTIMENT_GRID = _grid(_HISTORY)
 
 SENTIMENT_FEATURES = _features(_HISTORY)

@@ -2,12 +2,17 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtide.functions.times import COLLECTOR_ZONE, SNAPSHOT_FOLDER
-from crowdtide.operators import threads
+from crowdtide import schemas
+from crowdtide.functions.times import COLLECTOR_ZONE, SNAPSHOT_FOLDER, utc_date
+from crowdtide.operators import indicators, threads
+from crowdtide.operators.sentiment import READING_KEYS
+from crowdtide.operators.series import DAILY, HOURLY
+from crowdtide.operators.tables import latest_by, row_counts
 from crowdtide.runtime import in_parallel, materialize, output_folder
 from crowdtide.sources import market, sinks, snapshots
 from crowdtide.sources.tables import load_files, load_table
@@ -85,19 +90,64 @@ def read_price_files(spark: SparkSession, data_dir: str, *, output_dir: str | No
 
     Empty files and records without a valid time go to ``quarantine``.
     """
-    records = materialize(market.price_records(load_files(spark, data_dir, "market_files", [market.PRICE_ROOT])))
+    records = materialize(market.price_records(_market_files(spark, data_dir, market.PRICE_ROOT)))
     sinks.write_table(market.price_rejects(records), f"{output_folder(spark, output_dir)}/quarantine")
     return market.read_bars(records)
 
 
 def read_signal_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a folder of saved daily signals into one long table, by coin and model."""
-    return market.read_signal_tables(load_files(spark, data_dir, "market_files", [market.SIGNAL_ROOT]))
+    return market.read_signal_tables(_market_files(spark, data_dir, market.SIGNAL_ROOT))
 
 
 def read_performance_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every coin's daily price performance, whichever of its two names the column has."""
-    return market.read_performance(load_files(spark, data_dir, "market_files", [market.PERFORMANCE_ROOT]))
+    return market.read_performance(_market_files(spark, data_dir, market.PERFORMANCE_ROOT))
+
+
+def import_raw_files(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, roots: Sequence[str] = snapshots.DROP_ROOTS
+) -> DataFrame:
+    """Turn folders of CSV files into a data folder that the other jobs can run on, and count each table's rows.
+
+    Writes ``snapshot_posts``, ``hourly_bars``, ``sentiment_history`` and ``daily_bars``, the last with trend labels
+    derived from the prices. Of a bar or reading that a file repeats, the last record counts. What cannot be read goes
+    to ``quarantine``.
+    """
+    folder = output_folder(spark, output_dir)
+    post_records, price_records, readings = in_parallel(
+        spark,
+        lambda: _numbered(snapshots.snapshot_records(load_files(spark, data_dir, "snapshot_files", roots))),
+        lambda: _numbered(market.price_records(_market_files(spark, data_dir, market.PRICE_ROOT))),
+        lambda: _numbered(market.read_sentiment_tables(_market_files(spark, data_dir, market.SENTIMENT_ROOT))),
+    )
+    rejected = snapshots.rejects(post_records).unionByName(market.price_rejects(price_records))
+    sinks.write_table(rejected, f"{folder}/quarantine")
+
+    bars, daily = market.read_bars(price_records), F.col("bar_interval") == "1d"
+    days = latest_by(bars.where(daily).withColumn("bar_date", utc_date(F.col("ts"))), DAILY.row_key, "row_id")
+    tables = {
+        "snapshot_posts": snapshots.read_posts(post_records, keep=["row_id"]),
+        "hourly_bars": latest_by(bars.where(~daily), HOURLY.row_key, "row_id"),
+        "daily_bars": indicators.with_settled_labels(days, DAILY),
+        "sentiment_history": latest_by(readings, READING_KEYS, "row_id"),
+    }
+
+    def save(name: str) -> DataFrame:
+        stamped = tables[name].withColumns(dict.fromkeys(["landed_at", "fetched_at"], F.current_timestamp()))
+        sinks.write_table(stamped.select(*schemas.TABLES[name].names), f"{folder}/{name}.parquet", "parquet")
+        return load_table(spark, folder, name)
+
+    return row_counts(dict(zip(tables, in_parallel(spark, *(partial(save, name) for name in tables)))))
+
+
+def _market_files(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    return load_files(spark, data_dir, "market_files", [root])
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add a unique ``row_id`` that rises through each file. The checkpoint keeps a retried task from changing it."""
+    return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
 
 def _warn_about_missing_roots(records: DataFrame, roots: Sequence[str]) -> None:

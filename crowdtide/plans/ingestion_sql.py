@@ -20,7 +20,7 @@ WITH cut AS (
     SELECT file_path, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM cut
 ), split AS (
     SELECT file_path, line_no, regexp_full_match(line || ',', '(?:(?:{_CLOSED_FIELD}),)+') AS closed,
-        [if(field[1] = '"', replace(regexp_replace(field, '^"((?:[^"]|"")*)"', '\1'), '""', '"'), field)
+        [if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field)
          FOR field IN regexp_extract_all(line || ',', '({_CLOSED_FIELD}),', 1)] AS fields
     FROM numbered
 )
@@ -134,3 +134,14 @@ SELECT regexp_extract(file_path, '^price_datasets/([^/]+)_parsed\.csv$', 1) AS c
     {real_date(_cell("date"))} AS perf_date,
     if('performance by day' IN header, {_cell("performance by day")}, {_cell("performance")}) AS performance_by_day
 {_MARKET_RECORDS} AND coin <> ''"""
+
+IMPORTED_ROW_COUNTS = rf"""
+WITH bars AS ({PRICE_FILE_BARS}), readings AS (
+    SELECT DISTINCT regexp_extract(file_path, '^sentiments/([^/_]+)_[^/]*\.csv$', 1) AS symbol,
+        {real_date(_cell("date"))} AS snap_date, {_cell("file")} AS file_name
+    {_MARKET_RECORDS} AND symbol <> '' AND snap_date IS NOT NULL AND file_name IS NOT NULL
+)
+SELECT 'snapshot_posts' AS name, count(*) AS row_count FROM ({INGESTED_POSTS})
+UNION ALL SELECT 'hourly_bars', count(DISTINCT (symbol, ts)) FROM bars WHERE bar_interval = '1h'
+UNION ALL SELECT 'daily_bars', count(DISTINCT (symbol, floor(epoch(ts) / 86400))) FROM bars WHERE bar_interval = '1d'
+UNION ALL SELECT 'sentiment_history', count(*) FROM readings"""

@@ -29,10 +29,11 @@ def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_features(daily_bars(spark, data_dir))
 
 
-def labelled_hours(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Series]:
-    """The complete hourly feature rows with their close and class, and their kind of series."""
+def hourly_features(spark: SparkSession, data_dir: str, labelled: bool = False) -> tuple[DataFrame, Series]:
+    """The complete hourly feature rows, with close and class if ``labelled``, and their kind of series."""
     bars, series = hourly_bars(spark, data_dir)
-    return hourly.hourly_features(bars, load_table(spark, data_dir, "sentiment_history"), series, labelled=True), series
+    readings = load_table(spark, data_dir, "sentiment_history")
+    return hourly.hourly_features(bars, readings, series, labelled=labelled), series
 
 
 def signal_scorer(spark: SparkSession, data_dir: str, model: str, supplied: text.Scorer | None = None) -> text.Scorer:

@@ -9,7 +9,7 @@ from crowdtide import lexicon
 from crowdtide.functions import text
 from crowdtide.functions.times import COLLECTOR_ZONE, date_from_filename
 from crowdtide.operators import corpus, lemmas, posts, profiling, signals
-from crowdtide.operators.tables import union_tables
+from crowdtide.operators.tables import row_counts
 from crowdtide.runtime import materialize, output_folder
 from crowdtide.sources import sinks
 from crowdtide.sources.tables import load_posts, load_table
@@ -68,9 +68,8 @@ def preprocess_posts(
     sinks.write_table(kept, f"{folder}/preprocessed", "parquet")
     saved = sinks.read_dataset(spark, f"{folder}/preprocessed", kept.schema, "parquet")
 
-    stages = {"read": load_table(spark, data_dir, "snapshot_posts"), "kept": saved}
-    totals = [rows.agg(F.lit(stage).alias("stage"), F.count("*").alias("count")) for stage, rows in stages.items()]
-    sinks.write_reports(folder, {"rows": union_tables(*totals), "by_subreddit": saved.groupBy("subreddit").count()})
+    totals = row_counts({"read": load_table(spark, data_dir, "snapshot_posts"), "kept": saved})
+    sinks.write_reports(folder, {"rows": totals, "by_subreddit": saved.groupBy("subreddit").count()})
     return saved
 
 

@@ -7,19 +7,21 @@ from crowdtide.plans.common_sql import COIN_PREFIX, FILE_DATE, FILE_TIME, each,
 _INDICES = """count(*) AS posts, avg(positive) AS b_b1, avg(positive_prefix) AS b_b1_prefix,
     weighted_avg(positive, if(score > 0, score, 1)) AS b_b2,
     weighted_avg(positive_prefix, if(score > 0, score, 1)) AS b_b2_prefix,
-    count(*) FILTER (positive > 0.8) / count(*) AS b_a4, count(*) FILTER (positive_prefix > 0.8) / count(*) b_a4_prefix"""
+    count(*) FILTER (positive > 0.8) / count(*) AS b_a4,
+    count(*) FILTER (positive_prefix > 0.8) / count(*) AS b_a4_prefix"""
 
 FINITE_INDICES = ", ".join(f"{finite(name)} AS {name}" for name in schemas.SENTIMENT_INDICES)
 
 
 def _masked(text: str) -> str:
-    masked = "CASE WHEN piece[1] = '@' AND len(piece) > 1 THEN '@user' WHEN piece[:4] = 'http' THEN 'http' ELSE piece END"
+    masked = "CASE WHEN piece LIKE '@_%' THEN '@user' WHEN piece LIKE 'http%' THEN 'http' ELSE piece END"
     return f"array_to_string([{masked} FOR piece IN string_split({text}, ' ')], ' ')"
 
 
 def _with_texts(posts: str) -> str:
     body = "coalesce(selftext, '')"
-    return f"SELECT *, {_masked(body)} AS plain_text, {_masked(f'{COIN_PREFIX} || {body}')} prefixed_text FROM ({posts})"
+    prefixed = f"{COIN_PREFIX} || {body}"
+    return f"SELECT *, {_masked(body)} AS plain_text, {_masked(prefixed)} AS prefixed_text FROM ({posts})"
 
 
 def _scored(posts: str) -> str:

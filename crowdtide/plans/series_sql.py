@@ -50,7 +50,8 @@ def training_set(rows: str, time: str, features: Sequence[str], lookback: int) -
     scaled = "coalesce(({0} - min({0}) OVER own) / nullif(max({0}) OVER own - min({0}) OVER own, 0), 0)::FLOAT"
     return f"""
 WITH scaled AS (
-    SELECT symbol, {time}, class_idx, [{each(scaled, features)}] AS step FROM ({rows}) WINDOW own AS (PARTITION BY symbol)
+    SELECT symbol, {time}, class_idx, [{each(scaled, features)}] AS step
+    FROM ({rows}) WINDOW own AS (PARTITION BY symbol)
 ), samples AS (
     SELECT *, list(step) OVER (w ROWS BETWEEN {lookback} PRECEDING AND 1 PRECEDING) AS features
     FROM scaled {by_symbol(time)} QUALIFY row_number() OVER w > {lookback}

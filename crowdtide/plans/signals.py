@@ -1,6 +1,7 @@
 """Jobs that turn posts into trading signals and set those beside what prices did.
 
 ``model`` names a model in the table of weights. A ``scorer`` takes its place with any model of your own.
+``subreddits`` narrows a run to those named.
 """
 
 import logging
@@ -18,7 +19,7 @@ from crowdtide.models.transformer import EntailmentClassifier, worker_folder
 from crowdtide.operators import posts, scoring, signals, thresholds
 from crowdtide.operators.thresholds import CONFIDENCE_THRESHOLD
 from crowdtide.plans import ingestion
-from crowdtide.plans.inputs import DEFAULT_SIGNAL_MODEL, signal_scorer
+from crowdtide.plans.inputs import DEFAULT_SIGNAL_MODEL, daily_bars, signal_scorer
 from crowdtide.runtime import in_parallel, materialize, output_folder
 from crowdtide.sources import market, sinks
 from crowdtide.sources.tables import load_posts
@@ -33,6 +34,7 @@ DAILY_SIGNAL_COLUMNS = (
     "subreddit", "post_date", "daily_signal", "signal_strength", "buy_ratio", "sell_ratio", "hold_ratio",
     "total_posts", "avg_confidence", "total_score", "model_used",
 )
+_POST_SIGNAL_FOLDERS = ("model_used", "subreddit")
 
 
 def classify_zero_shot(
@@ -68,11 +70,10 @@ def detect_post_signals(
 ) -> DataFrame:
     """Give every post about trading a BUY, SELL, HOLD or NEUTRAL signal, from a text model and keyword rules.
 
-    Writes ``post_signals`` by model and subreddit, each with the audit record that explains it.
+    Writes ``post_signals`` as Parquet by model and subreddit, each with the audit record that explains it.
     """
-    found = _post_signals(spark, data_dir, {model: signal_scorer(spark, data_dir, model, scorer)})
-    _write_post_signals(found, output_folder(spark, output_dir))
-    return found.drop("audit")
+    scorers = {model: signal_scorer(spark, data_dir, model, scorer)}
+    return _store_post_signals(load_posts(spark, data_dir), scorers, output_folder(spark, output_dir))
 
 
 def detect_daily_signals(
@@ -80,15 +81,21 @@ def detect_daily_signals(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    subreddits: Sequence[str] = (),
     model: str = DEFAULT_SIGNAL_MODEL,
     scorer: Scorer | None = None,
 ) -> DataFrame:
     """Go from raw posts to one trading signal per subreddit and day, weighted by votes and confidence.
 
-    Writes the daily signals to ``predicted_signals`` and the signals behind them to ``post_signals``.
+    Writes two CSV datasets: the daily signals to ``predicted_signals``, and those behind them to ``post_signals``.
     """
+    folder = output_folder(spark, output_dir)
     scorers = {model: signal_scorer(spark, data_dir, model, scorer)}
-    return _detect_and_write(spark, data_dir, scorers, output_folder(spark, output_dir)).select(*DAILY_SIGNAL_COLUMNS)
+    found = signals.detect_post_signals(_chosen_posts(spark, data_dir, subreddits), scorers)
+    found = materialize(found.select(*POST_SIGNAL_COLUMNS, "error"))
+    write_posts = partial(sinks.write_table, found, f"{folder}/post_signals", by=_POST_SIGNAL_FOLDERS)
+    daily, _ = in_parallel(spark, partial(_write_daily_signals, found, folder), write_posts)
+    return daily.select(*DAILY_SIGNAL_COLUMNS)
 
 
 def compare_signal_models(
@@ -96,12 +103,14 @@ def compare_signal_models(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    subreddits: Sequence[str] = (),
     models: Sequence[str] = SIGNAL_MODELS,
     scorers: Mapping[str, Scorer] | None = None,
 ) -> DataFrame:
     """Detect daily signals with several models in one pass over the posts, so that their calls can be compared.
 
-    A model that cannot be loaded is listed in the report ``failed_models``, and the others go on.
+    Writes ``predicted_signals`` as CSV and the audited ``post_signals`` as Parquet. A model that cannot be loaded is
+    listed in the report ``failed_models``, and the others go on.
     """
     folder = output_folder(spark, output_dir)
     wanted = scorers or dict.fromkeys(models)
@@ -111,9 +120,10 @@ def compare_signal_models(
     sinks.write_reports(folder, {"failed_models": spark.createDataFrame(report)})
 
     loaded = {name: outcome for name, outcome in zip(wanted, attempts) if name not in failed}
+    chosen = _chosen_posts(spark, data_dir, subreddits)
     if not loaded:
-        return signals.detect_daily_signals(load_posts(spark, data_dir), {"none": LinearScorer({})}).limit(0)
-    return _detect_and_write(spark, data_dir, loaded, folder)
+        return signals.detect_daily_signals(chosen, {"none": LinearScorer({})}).limit(0)
+    return _write_daily_signals(_store_post_signals(chosen, loaded, folder), folder)
 
 
 def signal_run_summary(
@@ -140,14 +150,27 @@ def posts_to_signal_performance(
     spark: SparkSession, data_dir: str, *, models: Sequence[str] = ("bart", "distilbert")
 ) -> DataFrame:
     """Go in one query from raw posts to each model's daily signals beside that day's price performance."""
-    scorers = in_parallel(spark, *(partial(signal_scorer, spark, data_dir, model) for model in models))
-    daily = signals.with_coin(signals.detect_daily_signals(load_posts(spark, data_dir), dict(zip(models, scorers))))
+    daily = signals.with_coin(_daily_signals(spark, data_dir, models))
     paired = signals.signals_with_prices(daily, ingestion.read_performance_files(spark, data_dir), "post_date")
     return paired.select(
         "model_used", "subreddit", "coin", "post_date", "daily_signal", "signal_strength", "performance_by_day"
     )
 
 
+def next_day_signal_returns(
+    spark: SparkSession, data_dir: str, *, models: Sequence[str] = ("bart", "distilbert")
+) -> DataFrame:
+    """Test whether the crowd's daily signals predict anything, by each coin's return on the day after them."""
+    return signals.next_day_returns(_daily_signals(spark, data_dir, models), daily_bars(spark, data_dir))
+
+
+def signal_model_agreement(
+    spark: SparkSession, data_dir: str, *, first: str = "bart", second: str = "distilbert"
+) -> DataFrame:
+    """Count how two models' daily signals coincide, to see whether the cheaper one could replace the other."""
+    return signals.signal_agreement(_daily_signals(spark, data_dir, [first, second]), first, second)
+
+
 def threshold_post_signals(
     spark: SparkSession,
     data_dir: str,
@@ -216,6 +239,16 @@ def approx_daily_score_medians(
     return thresholds.approx_score_medians(thresholds.threshold_signals(dated, chosen))
 
 
+def _daily_signals(spark: SparkSession, data_dir: str, models: Sequence[str]) -> DataFrame:
+    scorers = in_parallel(spark, *(partial(signal_scorer, spark, data_dir, model) for model in models))
+    return signals.detect_daily_signals(load_posts(spark, data_dir), dict(zip(models, scorers)))
+
+
+def _chosen_posts(spark: SparkSession, data_dir: str, subreddits: Sequence[str]) -> DataFrame:
+    loaded = load_posts(spark, data_dir)
+    return posts.filter_subreddits(loaded, subreddits) if subreddits else loaded
+
+
 def _try_loading(spark: SparkSession, data_dir: str, model: str, supplied: Scorer | None) -> Scorer | ModelError:
     try:
         if supplied:
@@ -226,21 +259,13 @@ def _try_loading(spark: SparkSession, data_dir: str, model: str, supplied: Score
         return error
 
 
-def _post_signals(spark: SparkSession, data_dir: str, scorers: Mapping[str, Scorer]) -> DataFrame:
-    found = signals.detect_post_signals(load_posts(spark, data_dir), scorers)
-    return materialize(found.select(*POST_SIGNAL_COLUMNS, "audit"))
-
-
-def _write_post_signals(found: DataFrame, folder: str) -> None:
-    sinks.write_table(found, f"{folder}/post_signals", by=["model_used", "subreddit"])
-
-
-def _detect_and_write(spark: SparkSession, data_dir: str, scorers: Mapping[str, Scorer], folder: str) -> DataFrame:
-    found = _post_signals(spark, data_dir, scorers)
+def _store_post_signals(loaded: DataFrame, scorers: Mapping[str, Scorer], folder: str) -> DataFrame:
+    found = materialize(signals.detect_post_signals(loaded, scorers).select(*POST_SIGNAL_COLUMNS, "audit"))
+    sinks.write_table(found, f"{folder}/post_signals", "parquet", by=_POST_SIGNAL_FOLDERS)
+    return found.drop("audit")
 
-    def write_days() -> DataFrame:
-        daily = materialize(signals.daily_weighted_signals(found))
-        market.write_signal_tables(daily, folder)
-        return daily
 
-    return in_parallel(spark, write_days, partial(_write_post_signals, found, folder))[0]
+def _write_daily_signals(found: DataFrame, folder: str) -> DataFrame:
+    daily = materialize(signals.daily_weighted_signals(found))
+    market.write_signal_tables(daily, folder)
+    return daily

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from crowdtide import lexicon
-from crowdtide.plans import ingestion_sql, posts_sql
+from crowdtide.plans import daily_sql, ingestion_sql, posts_sql
 from crowdtide.plans.common_sql import FILE_DATE, each, text_scores
 
 _SIGNALS = "['BUY', 'SELL', 'HOLD', 'NEUTRAL']"
@@ -90,11 +90,27 @@ SELECT model_name, daily_signal, count(*) AS signal_rows, count(change) AS measu
 FROM (SELECT *, {ingestion_sql.number("performance_by_day")} AS change FROM ({SIGNALS_WITH_PERFORMANCE}))
 WHERE daily_signal IS NOT NULL GROUP BY ALL"""
 
-DETECTED_SIGNALS_WITH_PERFORMANCE = rf"""
-WITH daily AS (
-    SELECT *, regexp_replace(subreddit, '^cryptomarkets_(btc|eth)$', '\1') AS coin
-    FROM ({_daily_signals("bart", "distilbert")})
+_TWO_MODELS = rf"""
+SELECT *, regexp_replace(subreddit, '^cryptomarkets_(btc|eth)$', '\1') AS coin
+FROM ({_daily_signals("bart", "distilbert")})"""
+
+NEXT_DAY_RETURNS = f"""
+WITH daily AS ({_TWO_MODELS}), closes AS (FROM ({daily_sql.CURRENT_BARS}) WHERE close_price > 0), moves AS (
+    SELECT today.symbol AS coin, today.bar_date AS post_date, tomorrow.close_price / today.close_price - 1 AS change
+    FROM closes today JOIN closes tomorrow ON tomorrow.symbol = today.symbol AND tomorrow.bar_date = today.bar_date + 1
 )
+SELECT model_used, daily_signal, count(*) AS signal_days, count(change) AS measured_days,
+    count(*) FILTER (change > 0) AS up_days, avg(change) AS mean_return
+FROM daily LEFT JOIN moves USING (coin, post_date) GROUP BY ALL"""
+
+MODEL_AGREEMENT = f"""
+WITH daily AS ({_TWO_MODELS})
+SELECT one.daily_signal AS first_signal, other.daily_signal AS second_signal, count(*) AS signal_days
+FROM daily one JOIN daily other USING (subreddit, post_date)
+WHERE one.model_used = 'bart' AND other.model_used = 'distilbert' GROUP BY ALL"""
+
+DETECTED_SIGNALS_WITH_PERFORMANCE = f"""
+WITH daily AS ({_TWO_MODELS})
 SELECT model_used, subreddit, daily.coin, post_date, daily_signal, signal_strength, performance_by_day
 FROM daily LEFT JOIN ({ingestion_sql.DAILY_PERFORMANCE}) moves ON moves.coin = daily.coin AND perf_date = post_date"""
 

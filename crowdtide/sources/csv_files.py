@@ -66,17 +66,16 @@ def csv_records(files: DataFrame, schema: T.StructType) -> DataFrame:
 
     cut = compute_once(files, _lines=F.regexp_extract_all("file_text", F.lit(_RECORD), 0))
     headed = compute_once(cut, header=F.transform(_raw_fields(F.get(lines, 0)), _unquoted))
-    positions = F.array(*(F.array_position(header, name).cast("int") - 1 for name in schema.names))
-    records = headed.withColumn("_positions", positions).select(
-        *carried, header, "_positions", F.explode_outer(F.slice(lines, 2, F.array_size(lines))).alias("record")
+    positions = {f"_position{n}": F.array_position(header, name).cast("int") - 1 for n, name in enumerate(schema.names)}
+    records = headed.withColumns(positions).select(
+        *carried, header, *positions, F.explode_outer(F.slice(lines, 2, F.array_size(lines))).alias("record")
     )
     split = compute_once(records, _fields=_raw_fields(record))
-    cells = [f"_cell{index}" for index in range(len(schema))]
-    matched = compute_once(
-        split, **{cell: _unquoted(F.get(fields, F.col("_positions")[index])) for index, cell in enumerate(cells)}
-    )
+    indices = range(len(schema))
+    raw = split.withColumns({f"_raw{index}": F.get(fields, f"_position{index}") for index in indices})
+    matched = compute_once(raw, **{f"_text{index}": _content(F.col(f"_raw{index}")) for index in indices})
 
-    texts = [F.nullif(F.col(cell), F.lit("")) for cell in cells]
+    texts = [F.col(f"_text{index}") for index in indices]
     values = [_PARSERS[field.dataType](text) for field, text in zip(schema, texts)]
     well_formed = (F.size(fields) == F.size(header)) & (F.array_join(fields, ",") == record)
     return matched.select(
@@ -102,5 +101,10 @@ def _raw_fields(record: Column) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, f'^"({_QUOTED})"', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+
+
+def _content(field: Column) -> Column:
+    """A field's text; null if it is empty, quoted or not."""
+    return F.when(~field.isin("", '""'), _unquoted(field))

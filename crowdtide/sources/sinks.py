@@ -31,7 +31,7 @@ def write_table(
 
     In CSV, nested columns become JSON.
     """
-    arranged = _arranged(rows, by, order) if by or order else rows
+    arranged = gathered(rows, by, order).sortWithinPartitions(*by, *order) if by or order else rows
     if file_format == "csv":
         nested = [f.name for f in rows.schema if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
         arranged = arranged.withColumns({name: F.to_json(name) for name in nested})
@@ -75,12 +75,11 @@ def read_dataset(spark: SparkSession, path: str, schema: T.StructType | str, fil
     return spark.read.format(file_format).schema(schema).options(**_READ_OPTIONS.get(file_format, {})).load(path)
 
 
-def _arranged(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Gather each subfolder's rows, to avoid a small file per task, while a large subfolder keeps many writers."""
+def gathered(rows: DataFrame, by: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Bring each subfolder's rows together, to avoid a small file per task.
+
+    A large subfolder is still split among many writers, into consecutive ranges if it has an ``order``.
+    """
     if by and is_small(rows):
-        gathered = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
-    elif order:
-        gathered = rows.repartitionByRange(*by, *order)
-    else:
-        gathered = rows.hint("rebalance", *by)
-    return gathered.sortWithinPartitions(*by, *order)
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+    return rows.repartitionByRange(*by, *order) if order else rows.hint("rebalance", *by)

@@ -60,10 +60,11 @@ def rejects(records: DataFrame) -> DataFrame:
     )
 
 
-def read_posts(records: DataFrame) -> DataFrame:
-    """The good records as posts, tagged with their subreddit, folder and file."""
+def read_posts(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The good records as posts, tagged with their subreddit, folder and file, and any columns to ``keep``."""
     path = F.col("file_path")
     return records.where("is_good").select(
+        *keep,
         subreddit_from_path(path).alias("subreddit"),
         folder_of(path).alias("source_path"),
         name_of(path).alias("file_name"),

@@ -23,12 +23,12 @@ _PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
 
 @dataclass(frozen=True)
 class StoredTable:
-    """One row per ``keys``, in one folder per day, month or year of the column ``time``, sorted by ``order`` or key.
+    """One row per ``keys``, in one folder per day, month or year of the column ``time``.
 
     An update writes new folders for just the periods it touches, and then commits by adding a small file that lists
     the current folder of every period. Until then readers see the old table, so a half-written period never counts,
     and an update that was cut off can simply be repeated. Nothing is deleted; ``superseded`` lists what may be.
-    The table takes one writer at a time.
+    Files are sorted by ``order``, else by key. The table takes one writer at a time.
     """
 
     spark: SparkSession
@@ -89,8 +89,9 @@ class StoredTable:
     def _commit(self, rows: DataFrame) -> list[str]:
         number, current = len(self._commits()), self.folders()
         update = f"data/{uuid.uuid4().hex}"
-        placed = rows.withColumn(_PERIOD, self.period_of())
-        sinks.write_table(placed, f"{self.path}/{update}", "parquet", by=[_PERIOD], order=self.order or self.keys)
+        placed = sinks.gathered(rows.withColumn(_PERIOD, self.period_of()), [_PERIOD])
+        in_order = placed.sortWithinPartitions(_PERIOD, *self.order or self.keys)
+        in_order.write.partitionBy(_PERIOD).parquet(f"{self.path}/{update}")
         written = self._written(update)
         if written:
             filesystem.create_text(self.spark, f"{self.path}/commits/{number:010d}.json", json.dumps(current | written))

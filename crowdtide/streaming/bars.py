@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from crowdtide import schemas
 from crowdtide.models.bundle import Bundle, latest_prediction
 from crowdtide.operators import indicators, prices
-from crowdtide.operators.series import DAILY, HOURLY, SUM, Series
+from crowdtide.operators.series import HOURLY, SUM, Series
 from crowdtide.sources.bars import apply_fetches, daily_bars_table, hourly_bars_table
 from crowdtide.sources.store import StoredTable
 from crowdtide.streaming.runner import LiveTable, start

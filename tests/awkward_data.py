@@ -73,10 +73,10 @@ SNAPSHOT_FILES = [
         for folder in SNAPSHOT_FOLDERS
         for number, text in enumerate(SNAPSHOT_TEXTS)
     ),
-    *(
-        (path, SNAPSHOT_TEXTS[0])
-        for path in ("ETH/ETH_preprocessed.csv", "ETH/a.csv.tmp", "reddit_data/100% a+b.csv", f"batches/b/{day(2)}/x.csv")
-    ),
+    ("ETH/ETH_preprocessed.csv", SNAPSHOT_TEXTS[0]),
+    ("ETH/a.csv.tmp", SNAPSHOT_TEXTS[0]),
+    ("reddit_data/100% a+b.csv", SNAPSHOT_TEXTS[0]),
+    (f"batches/b/{day(2)}/x.csv", SNAPSHOT_TEXTS[0]),
 ]
 
 SIGNAL_HEADER = ",".join(schemas.SIGNAL_CSV.names)
@@ -85,7 +85,8 @@ MARKET_FILES = [
     (
         "prices/b_tc_prices.csv",
         "Volume,Datetime,Close,Note\r\n5,2025-11-02 01:30:00+08:00,1d,x\r\n,2025-03-09 02:30:00,inf,\r\n"
-        '1,2025-11-02,"1,5",\r\n1,2025-02-30 00:00:00,1,\r\n1,2025-11-02 25:00:00,1,\r\n1,2025-11-02 01:00:00-05:30,1\r\n',
+        '1,2025-11-02,"1,5",\r\n1,2025-02-30 00:00:00,1,\r\n1,2025-11-02 25:00:00,1,\r\n'
+        "1,2025-11-02 01:00:00-05:30,1\r\n",
     ),
     ("prices/both_prices.csv", "Datetime,Date,Close\n2025-11-02 01:00:00,,1\n,2025-11-03 04:00:00-05:30,-0\n"),
     ("prices/none_prices.csv", None),
@@ -97,12 +98,13 @@ MARKET_FILES = [
     (
         "predicted_signals/eth_bart_daily_signals.csv",
         f",{SIGNAL_HEADER}\n"
-        + "".join(f"{n},{day(n // 2)},{call},0.5,x,,1,2.0,0.9,-4,bart\n" for n, call in enumerate(["BUY", "BUY", ""] * 3))
+        + "".join(f"{n},{day(n // 2)},{'BUY' * (n % 3 < 2)},0.5,x,,1,2.0,0.9,-4,bart\n" for n in range(9))
         + "9,2025-1-1, SELL,1,1,1,1,1,1,1,\n",
     ),
     ("predicted_signals/btc_Mine_daily_signals.csv", f"daily_signal,date\nHOLD,{day(1)}\nHOLD,{day(0)},extra\n"),
     ("predicted_signals/b_tc_bart_daily_signals.csv", f"daily_signal,date\nHOLD,{day(1)}\n"),
     ("predicted_signals/eth_notes.txt", "run again\n"),
+    ("sentiments/eth_all.csv", f"date,time,file,b_b1\n{day(0)},5,a,0.1\n{day(0)},5,a,0.2\n{day(0)},,b,x\n,5,c,1\n"),
 ]
 
 
@@ -161,8 +163,9 @@ def bar_fetches(rng: random.Random) -> list[tuple]:
 
 def history(rng: random.Random) -> list[tuple]:
     times = ["3", "45", "927", "0927", "959", "1400", "2359", "2400", "Unknown", "12345", "-1", "٣"]
+    values = [None, NAN, INF] * 10 + [rng.random() for _ in range(50)]
     rows = [
-        (symbol, day(offset), time, f"file {number}", *(rng.choice([None, NAN, INF, *[rng.random()] * 5]) for _ in range(6)))
+        (symbol, day(offset), time, f"file {number}", *rng.choices(values, k=6))
         for symbol in ("eth", "btc", "flat", "no bars")
         for offset in (-2, 0, 1, 2, 4, 5, 6)
         for number, time in enumerate(rng.sample(times, rng.randint(1, 8)))
@@ -173,7 +176,8 @@ def history(rng: random.Random) -> list[tuple]:
 
 
 def forecasts(rng: random.Random) -> list[tuple]:
-    odd = [None, [], [0.5, 0.5], [0.2] * 5, [NAN, 0, 0, 1], [None, 0, 0, 1], [INF, 0, 0, 0], [0.0] * 4, [0, 0.5, 0.5, 0]]
+    unusable = [None, [], [0.5, 0.5], [0.2] * 5, [NAN, 0, 0, 1], [None, 0, 0, 1], [INF, 0, 0, 0]]
+    odd = [*unusable, [0.0] * 4, [0, 0.5, 0.5, 0]]
     rows = [
         (
             strategy, symbol, day(step), "train" if step < 20 else "validation",

@@ -80,6 +80,11 @@ def read_csv(path: Path | str) -> list[dict]:
         return pa.table(connection.sql(f"FROM read_csv('{path}/**/part-*.csv', {options})")).to_pylist()
 
 
+def read_report(folder: Path | str, name: str, key: str, value: str) -> dict:
+    """Two columns of a job's report, as a dictionary."""
+    return {row[key]: row[value] for row in read_csv(f"{folder}/reports/{name}")}
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and the same rows in any order, with numbers equal up to rounding errors."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

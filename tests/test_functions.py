@@ -11,8 +11,6 @@ from crowdtide.functions import numbers, paths, text, times, trends, votes
 from crowdtide.functions.relevance import DEFAULT_RULES, RelevanceRules
 from tests.helpers import column, frame
 
-BUY, SELL, HOLD, TALK = lexicon.SIGNAL_CANDIDATES
-
 
 @pytest.fixture
 def check(spark):
@@ -26,7 +24,8 @@ def check(spark):
         if isinstance(result, dict):
             result = F.struct(*(value.alias(name) for name, value in result.items()))
         found = column(rows.select("n", result.alias("result")), "result", "n")
-        assert [tuple(value.values()) if isinstance(value, dict) else value for value in found] == [c[-1] for c in cases]
+        found = [tuple(value.values()) if isinstance(value, dict) else value for value in found]
+        assert found == [case[-1] for case in cases]
 
     return run
 
@@ -113,11 +112,11 @@ def test_rule_vote_needs_a_strict_lead(check):
 
 def test_hybrid_vote(check):
     cases = [
-        ("BUY", BUY, 0.6, ("BUY", 0.95)),
-        ("SELL", BUY, 0.6, ("BUY", pytest.approx(0.75))),
-        ("NEUTRAL", TALK, 0.6, ("NEUTRAL", 1.0)),
-        ("SELL", HOLD, 0.1, ("SELL", pytest.approx(2 / 3))),
-        ("BUY", SELL, 0.2, ("NEUTRAL", 0.3)),
+        ("BUY", "BUY", 0.6, ("BUY", 0.95)),
+        ("SELL", "BUY", 0.6, ("BUY", pytest.approx(0.75))),
+        ("NEUTRAL", "NEUTRAL", 0.6, ("NEUTRAL", 1.0)),
+        ("SELL", "HOLD", 0.1, ("SELL", pytest.approx(2 / 3))),
+        ("BUY", "SELL", 0.2, ("NEUTRAL", 0.3)),
         ("BUY", None, None, ("NEUTRAL", 0.3)),
         ("NEUTRAL", None, None, ("NEUTRAL", 0.3)),
     ]
@@ -144,7 +143,8 @@ def test_percentages_break_ties_to_even(check):
 def test_trend_classes(check):
     check(trends.one_hot, ["int"], [(2, [0, 0, 1, 0])])
     check(trends.class_to_position, ["int"], [(0, 1), (1, -1), (2, 1), (3, -1), (4, None), (None, None)])
-    cases = [([0, 0.5, 0.5, 0], 1), ([1, 0, 0], None), ([1, 0, 0, math.nan], None), ([1, 0, 0, None], None), (None, None)]
+    unusable = [[1, 0, 0], [1, 0, 0, math.nan], [1, 0, 0, None], None]
+    cases = [([0, 0.5, 0.5, 0], 1), *((probs, None) for probs in unusable)]
     check(trends.predicted_class, ["array<double>"], cases)
 
 

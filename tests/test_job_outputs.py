@@ -3,7 +3,6 @@
 The posts, files and scorers here are made up for the tests.
 """
 
-import json
 from collections import Counter
 
 import numpy as np
@@ -15,7 +14,7 @@ from crowdtide.errors import AlignmentError, EmptyInputError, ModelError
 from crowdtide.operators.scoring import scoring_function
 from crowdtide.plans import daily, forecasts, hourly, hourly_sql, ingestion, posts, sentiment, sentiment_sql, signals
 from crowdtide.sources import folders, market, readings, sinks, snapshots
-from tests.awkward_data import HEADER
+from tests.awkward_data import HEADER, MARKET_FILES, SNAPSHOT_FILES
 from tests.helpers import (
     assert_same,
     column,
@@ -23,6 +22,7 @@ from tests.helpers import (
     frame,
     hour,
     read_csv,
+    read_report,
     read_table,
     records,
     run_sql,
@@ -90,8 +90,29 @@ def test_ingestion_quarantines_reports_and_warns(spark, data, out, caplog):
     ]
     assert len(read_csv(f"{out}/posts/subreddit=sol")) == 2
     assert_same(sinks.read_dataset(spark, f"{out}/posts", loaded.schema).select(*loaded.columns), loaded)
-    assert {r["subreddit"]: r["count"] for r in read_csv(f"{out}/reports/by_subreddit")} == {"eth": 1, "sol": 2}
-    assert {r["source_path"]: r["count"] for r in read_csv(f"{out}/reports/by_folder")} == {"ETH": 1, "reddit_data/Sol": 2}
+    assert read_report(out, "by_subreddit", "subreddit", "count") == {"eth": 1, "sol": 2}
+    assert read_report(out, "by_folder", "source_path", "count") == {"ETH": 1, "reddit_data/Sol": 2}
+
+
+def test_imported_files_become_tables_that_jobs_run_on(spark, awkward, data, out):
+    prices = "".join(f"{day(n)},{10 + n},{11 + n},{9 + n},{10 + n},5\n" for n in range(20))
+    sol = ("prices/sol_prices.csv", f"Date,Close,High,Low,Open,Volume\n{day(0)},99,99,99,99,99\n{prices}")
+    write_files(data / "market_files", [*MARKET_FILES, sol])
+    write_files(data / "snapshot_files", SNAPSHOT_FILES)
+    ingestion.import_raw_files(spark, str(data), output_dir=out)
+
+    imported = read_table(out, "snapshot_posts")
+    assert len(set(imported["row_id"])) == len(imported) == posts.compose_post_text(spark, out).count()
+    assert_same(imported.drop_columns(["row_id", "landed_at"]), ingestion.ingest_snapshot_files(spark, awkward))
+    features = records(daily.daily_price_features(spark, out).where("symbol = 'sol'"), "bar_date")
+    assert features[0]["log_close"] == pytest.approx(np.log(1.1))
+    assert [row["train_label"] for row in features] == [3] * 4 + [None] * 15
+    assert column(hourly.hourly_sentiment_grid(spark, out), "b_b1") == [0.2] * 24
+
+
+def test_a_run_can_be_narrowed_to_some_subreddits(spark, awkward):
+    found = signals.detect_daily_signals(spark, awkward, subreddits=["BTC"])
+    assert set(column(found, "subreddit")) == {"btc"}
 
 
 def test_split_datasets_hold_every_post_unchanged(spark, awkward, out):
@@ -104,8 +125,9 @@ def test_the_basic_filter_keeps_more_and_both_report(spark, data, out):
     bodies = ["the market is quiet today", "btc is quiet today too", "no"]
     write_table(data, "snapshot_posts", [post(*entry) for entry in enumerate(bodies)])
     assert column(posts.preprocess_posts(spark, str(data)), "row_id") == [1]
-    assert column(posts.preprocess_posts(spark, str(data), output_dir=out, method="basic"), "row_id", "row_id") == [0, 1]
-    assert {row["stage"]: row["count"] for row in read_csv(f"{out}/reports/rows")} == {"read": 3, "kept": 2}
+    kept = posts.preprocess_posts(spark, str(data), output_dir=out, method="basic")
+    assert column(kept, "row_id", "row_id") == [0, 1]
+    assert read_report(out, "rows", "name", "row_count") == {"read": 3, "kept": 2}
     with pytest.raises(ValueError, match="strict"):
         posts.preprocess_posts(spark, str(data), method="strict")
 
@@ -116,7 +138,7 @@ def test_a_post_that_fails_to_score_is_neutral_and_harms_no_other(spark, data, o
     assert column(found, "signal", "row_id") == ["SELL"] * 3 + ["NEUTRAL"] + ["SELL"] * 2
     assert column(found, "confidence", "row_id")[3] == 0.3
 
-    audits = {r["row_id"]: json.loads(r["audit"]) for r in read_csv(f"{out}/post_signals/model_used=mine/subreddit=eth")}
+    audits = column(spark.read.parquet(f"{out}/post_signals/model_used=mine/subreddit=eth"), "audit", "row_id")
     assert audits[3]["error"] == "RuntimeError: cannot read !"
     assert audits[0]["top_label"] == lexicon.SIGNAL_CANDIDATES[1]
     assert audits[0]["rule_counts"]["buy_signals"] == 1
@@ -159,7 +181,7 @@ def test_models_that_fail_to_load_are_recorded_and_the_others_go_on(spark, awkwa
     scorers = {"broken": unloadable, "deberta": None, "bart": None, "mine": choking_on("\0")}
     compared = signals.compare_signal_models(spark, awkward, output_dir=out, scorers=scorers)
     assert set(column(compared, "model_used")) == {"bart", "mine"}
-    failures = {row["model"]: row["error"] for row in read_csv(f"{out}/reports/failed_models")}
+    failures = read_report(out, "failed_models", "model", "error")
     assert failures == {"broken": "OSError: no such model file", "deberta": "Model 'deberta' has no weights."}
     nothing = signals.compare_signal_models(spark, awkward, models=["deberta"])
     assert nothing.isEmpty() and nothing.dtypes == compared.dtypes
@@ -193,7 +215,7 @@ def test_a_file_that_the_model_fails_on_is_reported(spark, data, out):
     write_table(data, "snapshot_files", files)
     scored = sentiment.batch_folder_sentiment(spark, str(data), output_dir=out, scorer=choking_on("poison"))
     assert column(scored, "file_name") == ["a.csv"]
-    assert [(row["file_path"], row["problem"]) for row in read_csv(f"{out}/quarantine")] == [(files[1][0], "scoring_failed")]
+    assert read_csv(f"{out}/quarantine") == [{"file_path": files[1][0], "problem": "scoring_failed", "record": None}]
 
 
 def test_merging_again_touches_only_dates_with_new_files(spark, awkward, data, out):

@@ -32,6 +32,7 @@ STATEMENTS = {
     ingestion.read_price_files: ingestion_sql.PRICE_FILE_BARS,
     ingestion.read_signal_files: ingestion_sql.SAVED_SIGNALS,
     ingestion.read_performance_files: ingestion_sql.DAILY_PERFORMANCE,
+    ingestion.import_raw_files: ingestion_sql.IMPORTED_ROW_COUNTS,
     posts.compose_post_text: posts_sql.COMPOSED_TEXT,
     posts.relevance_basic: posts_sql.BASIC_RELEVANCE,
     posts.relevance_advanced: posts_sql.ADVANCED_RELEVANCE,
@@ -54,6 +55,8 @@ STATEMENTS = {
     signals.evaluate_daily_signals: signals_sql.SIGNALS_WITH_PERFORMANCE,
     signals.signal_performance_summary: signals_sql.PERFORMANCE_BY_SIGNAL,
     signals.posts_to_signal_performance: signals_sql.DETECTED_SIGNALS_WITH_PERFORMANCE,
+    signals.next_day_signal_returns: signals_sql.NEXT_DAY_RETURNS,
+    signals.signal_model_agreement: signals_sql.MODEL_AGREEMENT,
     signals.threshold_post_signals: signals_sql.THRESHOLD_SIGNALS,
     signals.daily_signal_summary: signals_sql.DAILY_SUMMARY,
     signals.threshold_signal_trends: signals_sql.SIGNAL_TRENDS,
@@ -64,6 +67,7 @@ STATEMENTS = {
     sentiment.pending_sentiment_dates: sentiment_sql.PENDING_DATES,
     sentiment.merge_sentiment_results: sentiment_sql.MERGED_HISTORY,
     hourly.missing_sentiment_hours: hourly_sql.MISSING_HOURS,
+    hourly.sentiment_coverage: hourly_sql.COVERAGE,
     hourly.hourly_sentiment_grid: hourly_sql.SENTIMENT_GRID,
     hourly.hourly_sentiment_features: hourly_sql.SENTIMENT_FEATURES,
     hourly.hourly_log_returns: hourly_sql.LOG_RETURNS,
@@ -89,6 +93,7 @@ STATEMENTS = {
     daily.predict_daily_windows: daily_sql.WINDOW_PREDICTIONS,
     daily.model_bundle_round_trip: daily_sql.BUNDLE_DESCRIPTION,
     daily.latest_prediction: daily_sql.LATEST_PREDICTION,
+    daily.market_overview: daily_sql.MARKET_OVERVIEW,
     forecasts.decode_forecasts: forecasts_sql.DECODED_FORECASTS,
     forecasts.confusion_matrix: forecasts_sql.CONFUSION_MATRIX,
     forecasts.classification_report: forecasts_sql.CLASSIFICATION_REPORT,

@@ -1,5 +1,6 @@
 """Training, saving and serving trend models."""
 
+import datetime
 import math
 from collections import Counter
 from dataclasses import replace
@@ -77,7 +78,7 @@ def assert_equity_follows_the_calls(curves: list[dict]) -> None:
 def test_gradients_match_finite_differences(architecture):
     rng = np.random.default_rng(1)
     start = networks.initial_weights(architecture, 11, 3, 1)
-    network = networks.Network(architecture, np.arange(3), np.zeros(3), np.ones(3), start + rng.normal(0, 0.1, len(start)))
+    network = networks.Network(architecture, np.arange(3), np.zeros(3), np.ones(3), rng.normal(start, 0.1))
     windows, classes = rng.normal(size=(5, 11, 3)), np.array([0, 1, 2, 3, 1])
 
     def loss(shift: np.ndarray) -> float:
@@ -109,7 +110,7 @@ def test_a_fit_sees_neither_validation_samples_nor_other_features(separable, kin
     def fit(samples):
         return train_trend_classifier(samples, LAYOUT, kind, Schedule(epochs=2), ["a"])
 
-    tampered = separable.withColumn("class_idx", F.when(F.col("split_name") == "train", F.col("class_idx")).otherwise(0))
+    tampered = separable.withColumn("class_idx", F.expr("if(split_name = 'train', class_idx, 0)"))
     windows = np.random.default_rng(0).normal(size=(9, 10, 3))
     assert fit(tampered)(windows * [9, 1, 9]) == approx(fit(separable)(windows), abs=1e-6)
 
@@ -134,8 +135,8 @@ def test_many_shards_learn_and_add_up_alike_in_a_tree(separable, monkeypatch):
 
     held_out = split(records(predict_windows(separable, flat)), "validation")
     last = records(history, "epoch", "split_name")[-1]
-    assert (last["samples"], last["loss"], last["accuracy"]) == approx((100, cross_entropy(held_out), accuracy(held_out)))
-    assert last["accuracy"] > 0.9
+    assert (last["loss"], last["accuracy"]) == approx((cross_entropy(held_out), accuracy(held_out)))
+    assert last["samples"] == 100 and last["accuracy"] > 0.9
 
 
 def test_the_daily_model_beats_guessing_and_can_be_served(spark, large, tmp_path):
@@ -160,7 +161,7 @@ def test_the_daily_model_beats_guessing_and_can_be_served(spark, large, tmp_path
     ],
 )
 def test_compared_strategies_beat_guessing_on_one_split(spark, large, tmp_path, job, statement, time, strategies):
-    samples = run_sql(large, f"SELECT symbol, {time}, class_idx, split_name FROM ({statement}) ORDER BY ALL").to_pylist()
+    samples = run_sql(large, f"SELECT * EXCLUDE (features) FROM ({statement}) ORDER BY ALL").to_pylist()
     curves = records(job(spark, large, output_dir=str(tmp_path)), "strategy", "symbol", time)
     assert_equity_follows_the_calls(curves)
     held_out = [(row["symbol"], row[time], row["class_idx"]) for row in split(samples, "validation")]
@@ -173,7 +174,8 @@ def test_compared_strategies_beat_guessing_on_one_split(spark, large, tmp_path,
         assert value > commonest_class_accuracy(samples)
     side_by_side = read_csv(tmp_path / "reports/equity_side_by_side")
     assert len(side_by_side) == len(held_out) and set(reported) < set(side_by_side[0])
-    closing = {(row["strategy"], row["symbol"]): row["final_equity"] for row in read_csv(tmp_path / "reports/final_equity")}
+    finals = read_csv(tmp_path / "reports/final_equity")
+    closing = {(row["strategy"], row["symbol"]): row["final_equity"] for row in finals}
     assert closing == approx({(row["strategy"], row["symbol"]): row["equity"] for row in curves})
 
 
@@ -196,7 +198,8 @@ def test_training_curves_descend(spark, request, data):
     data_dir = request.getfixturevalue(data)
     curves = records(training.training_curves(spark, data_dir), "split_name", "epoch")
     sizes = Counter(run_sql(data_dir, daily_sql.TRAINING_SET)["split_name"].to_pylist())
-    assert [(row["epoch"], row["samples"]) for row in curves] == [(n, sizes[s]) for s in sorted(sizes) for n in range(1, 11)]
+    expected = [(epoch, sizes[name]) for name in sorted(sizes) for epoch in range(1, 11)]
+    assert [(row["epoch"], row["samples"]) for row in curves] == expected
     assert curves[9]["loss"] < min(curves[0]["loss"], math.log(4))
 
 
@@ -209,6 +212,13 @@ def test_the_convolutional_networks_beat_guessing(spark, small, tmp_path):
         assert bundle.load_artifacts(spark, f"{tmp_path}/{interval}/bundle").layout == layout
         assert len(read_csv(tmp_path / interval / "reports/learning_curves")) == 6
 
+    newest = {row["symbol"]: row["ts"] for row in sorted(own, key=lambda row: row["ts"])}
+    for bundle_dir in (f"{tmp_path}/1h/bundle", None):
+        calls = records(training.latest_hourly_prediction(spark, small, bundle_dir=bundle_dir))
+        assert {row["symbol"]: row["prediction_ts"] - datetime.timedelta(hours=1) for row in calls} == newest
+    with pytest.raises(ModelError, match="needs the features b_b1"):
+        daily.latest_prediction(spark, small, bundle_dir=f"{tmp_path}/1h/bundle")
+
 
 def test_the_lstm_beats_guessing_and_trades_on_its_calls(spark, small):
     curves = records(training.train_lstm_network(spark, small), "symbol", "bar_date")

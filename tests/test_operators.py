@@ -160,7 +160,8 @@ def test_sentiment_indices(spark):
     rows = [(p, p, score, None) for p, score in ((0.9, 8), (0.8, 0), (0.1, -4))] + [(None, None, 99, "failed")]
     scored = frame(spark, "positive double, positive_prefix double, score long, error string", rows)
     [row] = records(sentiment.sentiment_indices(scored, []))
-    assert (row["b_b1"], row["b_b2"], row["b_a4"], row["posts"], row["failed_posts"]) == approx((0.6, 0.81, 1 / 3, 4, 1))
+    assert (row["b_b1"], row["b_b2"], row["b_a4"]) == approx((0.6, 0.81, 1 / 3))
+    assert (row["posts"], row["failed_posts"]) == (4, 1)
 
 
 def test_tied_and_weightless_days_are_neutral(spark):

@@ -118,7 +118,8 @@ def test_approximate_quartiles_are_within_a_percent_of_rank(spark, request, data
 def test_approximate_medians_split_each_day_in_half(spark, request, data):
     data_dir = request.getfixturevalue(data)
     lists = ", ".join(f"list({name} ORDER BY {name}) AS {name}" for name in SCORES)
-    exact = run_sql(data_dir, f"SELECT post_date, {lists} FROM ({signals_sql.RELEVANT_DATED_POSTS}) GROUP BY 1 ORDER BY 1")
+    relevant = signals_sql.RELEVANT_DATED_POSTS
+    exact = run_sql(data_dir, f"SELECT post_date, {lists} FROM ({relevant}) GROUP BY 1 ORDER BY 1")
     found = records(signals.approx_daily_score_medians(spark, data_dir), "post_date")
     for row, truth in zip(found, exact.to_pylist(), strict=True):
         for name in SCORES:
@@ -144,7 +145,8 @@ def test_approximate_distinct_posts_are_within_five_percent(spark, request, data
             count(DISTINCT (coalesce(title, ''), coalesce(selftext, ''), is_comment)) AS distinct_posts
         FROM snapshot_posts WHERE post_date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
     assert records(posts.approx_distinct_posts(spark, data_dir), "subreddit", "post_date") == [
-        row | {"distinct_posts": approx(row["distinct_posts"], rel=0.05)} for row in run_sql(data_dir, exact).to_pylist()
+        row | {"distinct_posts": approx(row["distinct_posts"], rel=0.05)}
+        for row in run_sql(data_dir, exact).to_pylist()
     ]
 
 

@@ -38,7 +38,8 @@ def folder(tmp_path, monkeypatch):
     monkeypatch.setattr(onnxruntime, "InferenceSession", CountingNetwork)
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel(WORDS, "[UNK]"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
-    tokenizer.post_processor = tokenizers.processors.BertProcessing(("[SEP]", WORDS["[SEP]"]), ("[CLS]", WORDS["[CLS]"]))
+    special_tokens = [(token, WORDS[token]) for token in ("[SEP]", "[CLS]")]
+    tokenizer.post_processor = tokenizers.processors.BertProcessing(*special_tokens)
     tokenizer.enable_truncation(4)
     tokenizer.save(str(tmp_path / "tokenizer.json"))
     (tmp_path / "config.json").write_text(json.dumps({"id2label": {0: "Positive", 1: "Negative", 2: "ENTAILMENT"}}))
