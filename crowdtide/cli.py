@@ -7,7 +7,7 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 
-from pyspark import SparkConf
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdtide.errors import CrowdtideError
@@ -17,6 +17,13 @@ from crowdtide.sources import sinks
 
 JOB_MODULES = (ingestion, posts, signals, sentiment, hourly, daily, training, forecasts, streams)
 
+# Every other setting comes from ``spark-submit`` or the cluster's defaults.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 _SIMPLE_TYPES = (str, int, float)
 
 
@@ -37,13 +44,14 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.add_argument("data_dir", help="the folder that holds the input tables")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter)
         command.add_argument("--save", metavar="PATH", help="write the result there instead of showing its first rows")
         command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"], help="of --save")
-        command.add_argument("--order-by", nargs="+", default=(), metavar="COLUMN", help="sort the result")
+        command.add_argument("--order-by", metavar="COLUMNS", help="sort the result, as in --order-by=-equity,symbol")
     return parser
 
 
@@ -55,24 +63,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("crowdtide").setLevel(logging.INFO)
     try:
         result = jobs()[name](_session(name), data_dir, **options)
-    except (CrowdtideError, ValueError) as error:
-        print(f"crowdtide: {error}", file=sys.stderr)
+        if order:
+            result = ordered(result, order.split(","))
+        if save:
+            sinks.write_table(result, save, file_format)
+        else:
+            result.show(truncate=40)
+    except (CrowdtideError, AnalysisException, FileExistsError, ValueError) as error:
+        print("crowdtide:", str(error).partition("\n")[0], file=sys.stderr)
         return 1
-    if save:
-        sinks.write_table(result, save, file_format, order=order)
-    else:
-        (ordered(result, order) if order else result).show(truncate=40)
     return 0
 
 
 def _session(job: str) -> SparkSession:
-    """A session with these settings, unless ``spark-submit`` was given others."""
-    conf = SparkConf()
-    conf.setIfMissing("spark.app.name", f"crowdtide {job}")
-    conf.setIfMissing("spark.ui.enabled", "false")
-    conf.setIfMissing("spark.sql.session.timeZone", "UTC")
-    conf.setIfMissing("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    return SparkSession.getActiveSession() or SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(f"crowdtide {job}").config(map=SESSION_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -87,5 +92,5 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         nargs="*" if typing.get_origin(parameter.annotation) is Sequence else None,
         required=required,
         default=argparse.SUPPRESS,
-        help=None if required or parameter.default is None else f"default: {parameter.default}",
+        help=None if required or not parameter.default else f"default: {parameter.default}",
     )

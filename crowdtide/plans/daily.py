@@ -26,6 +26,7 @@ def export_price_history(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, period_days: int = 1825, interval: str = "1d"
 ) -> DataFrame:
     """Export each coin's last ``period_days`` of current bars as a CSV under ``prices``, by day (1d) or hour (1h)."""
+    folder = output_folder(spark, output_dir, market.PRICE_ROOT)
     if interval not in inputs.INTERVALS:
         raise ValueError(f"Unknown interval {interval!r}; choose from {', '.join(inputs.INTERVALS)}.")
     daily = interval == "1d"
@@ -35,7 +36,6 @@ def export_price_history(
     rows = recent.count()
     if not rows:
         raise EmptyInputError(f"There are no {interval} bars in {data_dir} to export.")
-    folder = output_folder(spark, output_dir)
     market.write_bars(recent, folder, series.time)
     log.info("Saved %d rows to %s.", rows, folder)
     return recent
@@ -71,7 +71,8 @@ def daily_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minmax_scale_features(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Fit each coin's min-max scaler on its labelled days, save it as ``scaler``, and apply it to all its days."""
-    path = f"{output_folder(spark, output_dir)}/scaler"
+    folder = output_folder(spark, output_dir, "scaler")
+    path = f"{folder}/scaler"
     features = materialize(daily_price_features(spark, data_dir))
     fitted = scaling.MINMAX.fit(datasets.labelled_days(features), DAILY, schemas.DAILY_FEATURES)
     sinks.write_table(fitted, path, "parquet")
@@ -108,7 +109,8 @@ def predict_daily_windows(spark: SparkSession, data_dir: str, *, model: TrendMod
 
 def model_bundle_round_trip(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Save the trend model with every coin's scaler and labels as ``bundle``, and describe what loads back."""
-    path = f"{output_folder(spark, output_dir)}/bundle"
+    folder = output_folder(spark, output_dir, "bundle")
+    path = f"{folder}/bundle"
     inputs.publish_trend_model(spark, data_dir, path)
     return bundle.load_artifacts(spark, path).describe()
 

@@ -140,6 +140,8 @@ def upsert_hourly_bars(
     The fetches are applied oldest first in ``deliveries`` equal spans of fetch time, each committed on its own, so a
     long backfill shows its progress. Running it again with the same ``output_dir`` loses and doubles nothing.
     """
+    if deliveries < 1:
+        raise ValueError("There must be at least one delivery.")
     table = hourly_bars_table(spark, output_folder(spark, output_dir))
     fetches, fetched = load_table(spark, data_dir, "hourly_bars"), F.col("fetched_at")
     first, last = fetches.agg(F.unix_micros(F.min(fetched)), F.unix_micros(F.max(fetched))).first()

@@ -57,9 +57,10 @@ def collect_snapshots(
 
 def audit_snapshot_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Check every raw snapshot file and count its good and bad records. What is wrong goes to ``quarantine``."""
+    folder = output_folder(spark, output_dir, "quarantine")
     records = snapshots.snapshot_records(load_files(spark, data_dir, "snapshot_files"))
     verdicts = materialize(records.select("file_path", "status", "is_good", "bad_record"))
-    sinks.write_table(snapshots.rejects(verdicts), f"{output_folder(spark, output_dir)}/quarantine")
+    sinks.write_table(snapshots.rejects(verdicts), f"{folder}/quarantine")
     return snapshots.audit_files(verdicts)
 
 
@@ -71,7 +72,7 @@ def ingest_snapshot_files(
     Writes ``posts`` by subreddit, ``quarantine``, and row counts by subreddit and by folder. A missing root or a
     broken file never stops the load.
     """
-    folder = output_folder(spark, output_dir)
+    folder = output_folder(spark, output_dir, "posts", "quarantine", "reports")
     records = materialize(snapshots.snapshot_records(load_files(spark, data_dir, "snapshot_files", roots)))
     posts = snapshots.read_posts(records)
     counts = {"by_subreddit": posts.groupBy("subreddit").count(), "by_folder": posts.groupBy("source_path").count()}
@@ -90,8 +91,9 @@ def read_price_files(spark: SparkSession, data_dir: str, *, output_dir: str | No
 
     Empty files and records without a valid time go to ``quarantine``.
     """
+    folder = output_folder(spark, output_dir, "quarantine")
     records = materialize(market.price_records(_market_files(spark, data_dir, market.PRICE_ROOT)))
-    sinks.write_table(market.price_rejects(records), f"{output_folder(spark, output_dir)}/quarantine")
+    sinks.write_table(market.price_rejects(records), f"{folder}/quarantine")
     return market.read_bars(records)
 
 
@@ -114,7 +116,7 @@ def import_raw_files(
     derived from the prices. Of a bar or reading that a file repeats, the last record counts. What cannot be read goes
     to ``quarantine``.
     """
-    folder = output_folder(spark, output_dir)
+    folder = output_folder(spark, output_dir, "snapshot_posts.parquet", "quarantine")
     post_records, price_records, readings = in_parallel(
         spark,
         lambda: _numbered(snapshots.snapshot_records(load_files(spark, data_dir, "snapshot_files", roots))),

@@ -62,7 +62,7 @@ def preprocess_posts(
 
     ``method`` is the 'advanced' or the 'basic' filter. Writes ``preprocessed`` and reports the rows read and kept.
     """
-    folder = output_folder(spark, output_dir)
+    folder = output_folder(spark, output_dir, "preprocessed", "reports")
     kept = posts.preprocess_posts(load_posts(spark, data_dir), method)
     kept = kept.select("row_id", "subreddit", "post_date", "full_text", "score")
     sinks.write_table(kept, f"{folder}/preprocessed", "parquet")
@@ -100,7 +100,8 @@ def split_posts_by_subreddit(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, names: Sequence[str] = posts.MAIN_SUBREDDITS
 ) -> DataFrame:
     """Write one CSV dataset per main subreddit and one for the rest, and account for them as they read back."""
-    path = f"{output_folder(spark, output_dir)}/posts"
+    folder = output_folder(spark, output_dir, "posts")
+    path = f"{folder}/posts"
     assigned = posts.with_dataset(load_table(spark, data_dir, "snapshot_posts"), names)
     sinks.write_table(assigned, path, by=["dataset"])
     return profiling.dataset_inventory(sinks.read_dataset(spark, path, assigned.schema), ["dataset", "subreddit"])

@@ -63,6 +63,8 @@ def batch_folder_sentiment(
     Results are saved after every ``dates_per_save`` dates. A run with the same ``output_dir`` skips the coins' dates
     that have results, so a stop costs at most one such stretch.
     """
+    if dates_per_save < 1:
+        raise ValueError("A save must hold at least one date.")
     folder = output_folder(spark, output_dir)
     results = readings.results_table(spark, folder)
     chosen = sentiment_scorer(spark, data_dir, scorer)

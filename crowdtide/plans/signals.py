@@ -72,8 +72,9 @@ def detect_post_signals(
 
     Writes ``post_signals`` as Parquet by model and subreddit, each with the audit record that explains it.
     """
+    folder = output_folder(spark, output_dir, "post_signals")
     scorers = {model: signal_scorer(spark, data_dir, model, scorer)}
-    return _store_post_signals(load_posts(spark, data_dir), scorers, output_folder(spark, output_dir))
+    return _store_post_signals(load_posts(spark, data_dir), scorers, folder)
 
 
 def detect_daily_signals(
@@ -89,7 +90,7 @@ def detect_daily_signals(
 
     Writes two CSV datasets: the daily signals to ``predicted_signals``, and those behind them to ``post_signals``.
     """
-    folder = output_folder(spark, output_dir)
+    folder = output_folder(spark, output_dir, "post_signals", market.SIGNAL_ROOT)
     scorers = {model: signal_scorer(spark, data_dir, model, scorer)}
     found = signals.detect_post_signals(_chosen_posts(spark, data_dir, subreddits), scorers)
     found = materialize(found.select(*POST_SIGNAL_COLUMNS, "error"))
@@ -112,7 +113,7 @@ def compare_signal_models(
     Writes ``predicted_signals`` as CSV and the audited ``post_signals`` as Parquet. A model that cannot be loaded is
     listed in the report ``failed_models``, and the others go on.
     """
-    folder = output_folder(spark, output_dir)
+    folder = output_folder(spark, output_dir, "post_signals", market.SIGNAL_ROOT, "reports")
     wanted = scorers or dict.fromkeys(models)
     attempts = in_parallel(spark, *(partial(_try_loading, spark, data_dir, *entry) for entry in wanted.items()))
     failed = {name: str(outcome) for name, outcome in zip(wanted, attempts) if isinstance(outcome, ModelError)}
@@ -221,12 +222,13 @@ def threshold_signal_trends(
 
     Reports the number of posts, of relevant ones and of each signal as ``signal_mix``.
     """
+    folder = output_folder(spark, output_dir, "reports")
     keyed = posts.with_day_key(load_posts(spark, data_dir))
     judged = thresholds.threshold_signals(keyed, signal_scorer(spark, data_dir, model, scorer), threshold)
     judged = materialize(
         judged.select("subreddit", "post_date", "is_trading_relevant", "predicted_signal", *thresholds.MEASURES)
     )
-    sinks.write_reports(output_folder(spark, output_dir), {"signal_mix": thresholds.overall_signal_mix(judged)})
+    sinks.write_reports(folder, {"signal_mix": thresholds.overall_signal_mix(judged)})
     return thresholds.signal_trends(thresholds.daily_signal_summary(judged.dropna(subset="post_date")))
 
 

@@ -44,9 +44,17 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, requested: str | None) -> str:
-    """The folder that the caller asked for or, for a trial run without one, a new one in the shared folder."""
-    return requested or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, requested: str | None, *new_names: str) -> str:
+    """The folder that the caller asked for or, for a trial run without one, a new one in the shared folder.
+
+    ``new_names`` are what the job will create in it. If one is taken, the job fails now rather than after its work.
+    """
+    if not requested:
+        return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    for name in new_names:
+        if filesystem.exists(spark, f"{requested}/{name}"):
+            raise FileExistsError(f"{requested}/{name} already exists; choose another output folder.")
+    return requested
 
 
 def materialize(rows: DataFrame) -> DataFrame:

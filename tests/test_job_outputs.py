@@ -270,13 +270,21 @@ def test_curves_without_a_shared_date_cannot_be_compared(spark, awkward):
 
 
 def test_the_command_line_runs_a_job_with_its_options(spark, awkward, out):
-    arguments = ["close_ema", awkward, "--spans", "3", "5", "--save", out, "--format", "csv", "--order-by", "ema_5"]
+    arguments = ["close_ema", awkward, "--spans", "3", "5", "--save", out, "--format", "csv", "--order-by=-ema_5"]
     assert cli.main(arguments) == 0
     saved = read_csv(out)
     assert list(saved[0]) == ["symbol", "ts", "close_price", "ema_3", "ema_5"]
-    assert saved == sorted(saved, key=lambda row: row["ema_5"])
-
-
-def test_the_command_line_explains_a_bad_input(spark, awkward, capsys):
-    assert cli.main(["detect_daily_signals", awkward, "--model", "gpt"]) == 1
-    assert "choose from bart" in capsys.readouterr().err
+    assert saved == sorted(saved, key=lambda row: -row["ema_5"])
+
+
+def test_the_command_line_explains_bad_input(spark, awkward, tmp_path, capsys):
+    (tmp_path / "bundle").mkdir()
+    mistakes = {
+        "choose from bart": ["detect_daily_signals", awkward, "--model", "gpt"],
+        "Path does not exist": ["latest_price", str(tmp_path)],
+        "choose another output folder": ["train_daily_trend_model", awkward, "--output-dir", str(tmp_path)],
+        "at least one delivery": ["upsert_hourly_bars", awkward, "--deliveries", "0"],
+    }
+    for message, arguments in mistakes.items():
+        assert cli.main(arguments) == 1
+        assert message in capsys.readouterr().err
