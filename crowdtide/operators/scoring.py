@@ -16,6 +16,7 @@ from crowdtide.functions.numbers import first_max, pick, rank_labels, softmax
 from crowdtide.models.text import BatchFunction, Scorer
 from crowdtide.operators.tables import compute_once
 
+RESULT_TYPE = "struct<logits: array<double>, error: string>"
 _RESULT = pa.struct([("logits", pa.list_(pa.float64())), ("error", pa.string())])
 
 
@@ -30,7 +31,7 @@ def scoring_function(
     # A Python worker keeps a broadcast value between tasks, and with it the model that is loaded into it.
     shared = spark.sparkContext.broadcast({"scorer": cloudpickle.dumps(scorer)})
 
-    @F.arrow_udf("struct<logits: array<double>, error: string>")
+    @F.arrow_udf(RESULT_TYPE)
     def score_texts(texts: pa.Array) -> pa.Array:
         resident = shared.value
         if "model" not in resident:

@@ -11,7 +11,7 @@ from crowdtide.functions.numbers import parse_number, total
 from crowdtide.functions.relevance import DEFAULT_RULES, RelevanceRules
 from crowdtide.models.text import Scorer
 from crowdtide.operators.posts import model_text, preprocess_posts, relevance_trading, with_trading_text
-from crowdtide.operators.scoring import scoring_function, with_label_scores
+from crowdtide.operators.scoring import RESULT_TYPE, scoring_function, with_label_scores
 from crowdtide.operators.series import DAILY
 from crowdtide.operators.tables import compute_once
 
@@ -20,6 +20,8 @@ DAY_KEYS = ("model_used", "subreddit", "post_date")
 # Shares closer than this are a tie, so that the order in which weights are summed cannot decide a day.
 TIE_MARGIN = 1e-9
 
+_MODEL_RESULTS = f"array<struct<model_used: string, _result: {RESULT_TYPE}>>"
+
 
 def with_rule_votes(posts: DataFrame, lowered: str) -> DataFrame:
     """Add the keyword counters of a lower-cased text column and the ``rule_signal`` they give."""
@@ -37,13 +39,10 @@ def classify_posts(posts: DataFrame, scorers: Mapping[str, Scorer], batch_size:
     labels = lexicon.SIGNAL_CANDIDATES
     text = F.when(F.col("trading_text").isNotNull(), model_text())
     results = [
-        F.struct(
-            F.lit(name).alias("model_used"),
-            scoring_function(posts.sparkSession, scorer, labels, batch_size)(F.col("_text")).alias("_result"),
-        )
+        F.struct(F.lit(name), scoring_function(posts.sparkSession, scorer, labels, batch_size)(F.col("_text")))
         for name, scorer in scorers.items()
     ]
-    asked = posts.withColumn("_text", text).withColumn("_results", F.array(*results))
+    asked = posts.withColumn("_text", text).withColumn("_results", F.array(*results).cast(_MODEL_RESULTS))
     per_model = with_rule_votes(asked, "trading_text").select("*", F.inline("_results"))
     scored = with_label_scores(per_model.select("*", "_result.*"), labels)
 

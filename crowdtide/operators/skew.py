@@ -15,6 +15,9 @@ MAX_SALTED_KEYS = 10_000
 # The most short rows, such as keys or dictionary entries, that are sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# The most values that go into Spark's exact median as they are. Unlike a window, it cannot spill.
+MAX_MEDIAN_VALUES = 100_000
+
 
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     """The number of rows of the commonest key."""
@@ -70,7 +73,7 @@ def aggregate_with_medians(
         return rows.groupBy(*keys).agg(*wanted, *plain)
     rows = runtime.materialize(rows)
     largest = largest_group(rows, keys)
-    if largest <= runtime.MAX_GROUP_ROWS:
+    if largest <= min(runtime.MAX_GROUP_ROWS, MAX_MEDIAN_VALUES):
         return rows.groupBy(*keys).agg(*wanted, *plain)
 
     # The sketch errs by n / accuracy ranks. From 2 * accuracy values on, this margin clears both middle ones.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crowdtide import lexicon
 from crowdtide.errors import ModelError
-from crowdtide.models.text import SIGNAL_MODELS, LinearScorer, Scorer
+from crowdtide.models.text import SIGNAL_MODELS, Scorer
 from crowdtide.models.transformer import EntailmentClassifier, worker_folder
 from crowdtide.operators import posts, scoring, signals, thresholds
 from crowdtide.operators.thresholds import CONFIDENCE_THRESHOLD
@@ -114,17 +114,10 @@ def compare_signal_models(
     listed in the report ``failed_models``, and the others go on.
     """
     folder = output_folder(spark, output_dir, "post_signals", market.SIGNAL_ROOT, "reports")
-    wanted = scorers or dict.fromkeys(models)
-    attempts = in_parallel(spark, *(partial(_try_loading, spark, data_dir, *entry) for entry in wanted.items()))
-    failed = {name: str(outcome) for name, outcome in zip(wanted, attempts) if isinstance(outcome, ModelError)}
+    loaded, failed = _load_models(spark, data_dir, scorers or dict.fromkeys(models))
     report = pa.table({"model": pa.array(failed, pa.string()), "error": pa.array(failed.values(), pa.string())})
     sinks.write_reports(folder, {"failed_models": spark.createDataFrame(report)})
-
-    loaded = {name: outcome for name, outcome in zip(wanted, attempts) if name not in failed}
-    chosen = _chosen_posts(spark, data_dir, subreddits)
-    if not loaded:
-        return signals.detect_daily_signals(chosen, {"none": LinearScorer({})}).limit(0)
-    return _write_daily_signals(_store_post_signals(chosen, loaded, folder), folder)
+    return _write_daily_signals(_store_post_signals(_chosen_posts(spark, data_dir, subreddits), loaded, folder), folder)
 
 
 def signal_run_summary(
@@ -242,8 +235,8 @@ def approx_daily_score_medians(
 
 
 def _daily_signals(spark: SparkSession, data_dir: str, models: Sequence[str]) -> DataFrame:
-    scorers = in_parallel(spark, *(partial(signal_scorer, spark, data_dir, model) for model in models))
-    return signals.detect_daily_signals(load_posts(spark, data_dir), dict(zip(models, scorers)))
+    loaded, _ = _load_models(spark, data_dir, dict.fromkeys(models))
+    return signals.detect_daily_signals(load_posts(spark, data_dir), loaded)
 
 
 def _chosen_posts(spark: SparkSession, data_dir: str, subreddits: Sequence[str]) -> DataFrame:
@@ -251,14 +244,20 @@ def _chosen_posts(spark: SparkSession, data_dir: str, subreddits: Sequence[str])
     return posts.filter_subreddits(loaded, subreddits) if subreddits else loaded
 
 
-def _try_loading(spark: SparkSession, data_dir: str, model: str, supplied: Scorer | None) -> Scorer | ModelError:
-    try:
-        if supplied:
-            scoring.check_scorer(spark, supplied, lexicon.SIGNAL_CANDIDATES)
-        return signal_scorer(spark, data_dir, model, supplied)
-    except ModelError as error:
-        log.warning("Going on without model %s: %s", model, error)
-        return error
+def _load_models(
+    spark: SparkSession, data_dir: str, wanted: Mapping[str, Scorer | None]
+) -> tuple[dict[str, Scorer], dict[str, str]]:
+    """The scorers of the models that load, and the errors of those that do not."""
+    loaded, failed = {}, {}
+    for model, supplied in wanted.items():
+        try:
+            if supplied:
+                scoring.check_scorer(spark, supplied, lexicon.SIGNAL_CANDIDATES)
+            loaded[model] = signal_scorer(spark, data_dir, model, supplied)
+        except ModelError as error:
+            log.warning("Going on without model %s: %s", model, error)
+            failed[model] = str(error)
+    return loaded, failed
 
 
 def _store_post_signals(loaded: DataFrame, scorers: Mapping[str, Scorer], folder: str) -> DataFrame:

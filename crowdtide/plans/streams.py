@@ -15,7 +15,7 @@ from crowdtide.runtime import output_folder
 from crowdtide.sources import filesystem
 from crowdtide.sources.snapshots import BATCH_ROOT
 from crowdtide.sources.tables import stream_files, stream_posts, stream_table
-from crowdtide.streaming import bars, posts
+from crowdtide.streaming import indicators, posts, predictions
 
 
 def stream_snapshot_files(
@@ -79,7 +79,7 @@ def stream_bar_indicators(
 ) -> DataFrame:
     """Keep every coin's newest Hull average and average true range current while hourly bars arrive or are revised."""
     fetches = stream_table(spark, data_dir, "hourly_bars", files_per_batch)
-    return bars.stream_bar_indicators(fetches, output_folder(spark, output_dir), every).result()
+    return indicators.stream_bar_indicators(fetches, output_folder(spark, output_dir), every).result()
 
 
 def stream_latest_prediction(
@@ -101,4 +101,4 @@ def stream_latest_prediction(
         if not filesystem.exists(spark, bundle_dir):
             inputs.publish_trend_model(spark, data_dir, bundle_dir)
     fetches = stream_table(spark, data_dir, "daily_bars", files_per_batch)
-    return bars.stream_latest_prediction(fetches, load_artifacts(spark, bundle_dir), folder, every).result()
+    return predictions.stream_latest_prediction(fetches, load_artifacts(spark, bundle_dir), folder, every).result()

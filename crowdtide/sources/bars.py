@@ -1,10 +1,10 @@
-"""Stored tables that hold the current version of every price bar."""
+"""The stored table that holds the current version of every hourly bar."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdtide import schemas
 from crowdtide.operators.prices import normalize_bars
-from crowdtide.operators.series import Series
+from crowdtide.operators.series import HOURLY
 from crowdtide.sources.store import StoredTable
 
 
@@ -13,15 +13,9 @@ def hourly_bars_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/hourly_bars", schemas.TABLES["hourly_bars"], ("symbol", "ts"), "ts", "month")
 
 
-def daily_bars_table(spark: SparkSession, folder: str) -> StoredTable:
-    """The current version of every daily bar, by year."""
-    keys = ("symbol", "bar_date")
-    return StoredTable(spark, f"{folder}/daily_bars", schemas.TABLES["daily_bars"], keys, "bar_date", "year")
-
-
 def apply_fetches(table: StoredTable, fetches: DataFrame) -> list[str]:
     """Apply a delivery of fetches to stored bars, and return the periods it touched.
 
     The greater ``fetched_at`` always wins, so deliveries may come in any order and any number of times.
     """
-    return table.upsert(normalize_bars(fetches, Series(("symbol",), table.time)), version="fetched_at")
+    return table.upsert(normalize_bars(fetches, HOURLY), version="fetched_at")

@@ -28,7 +28,7 @@ def read_folder(spark: SparkSession, folder: str, roots: Sequence[str] = ()) ->
     if not present:
         return empty_table(spark, schemas.RAW_FILE)
     base = filesystem.qualified(spark, folder)
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
+    scan = _scan(spark, present)
     path = _relative(F.col("path"), base).alias("file_path")
     oversized = scan.where(F.col("length") > MAX_FILE_BYTES).select(path, F.lit(None).alias("file_text"))
 
@@ -40,6 +40,14 @@ def read_folder(spark: SparkSession, folder: str, roots: Sequence[str] = ()) ->
     return _decoded(scan, base).unionByName(oversized).unionByName(blank)
 
 
+def file_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path`` of each non-empty file in a folder, which may be missing. No file is opened."""
+    if not filesystem.exists(spark, folder):
+        return empty_table(spark, "file_path string")
+    base = filesystem.qualified(spark, folder)
+    return _scan(spark, [folder]).select(_relative(F.col("path"), base).alias("file_path"))
+
+
 def stream_folder(spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The files under one subfolder as they land. Each must appear whole, as it does when it is renamed into place."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
@@ -50,6 +58,10 @@ def stream_folder(spark: SparkSession, folder: str, root: str, files_per_batch:
     return _decoded(reader.load(f"{folder}/{root}"), filesystem.qualified(spark, folder))
 
 
+def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+
+
 def _decoded(scan: DataFrame, base: str) -> DataFrame:
     text = F.try_validate_utf8(F.col("content").cast("string"))
     return scan.where(F.col("length") <= MAX_FILE_BYTES).select(

@@ -11,7 +11,7 @@ from crowdtide.functions.paths import folder_of, name_of, subreddit_from_path
 from crowdtide.functions.times import SNAPSHOT_FOLDER, parse_date
 from crowdtide.sources import sinks
 from crowdtide.sources.csv_files import csv_records
-from crowdtide.sources.folders import read_folder
+from crowdtide.sources.folders import file_paths
 
 # Where collectors drop snapshots, where dated batches lie, and the price files that stray into those folders.
 DROP_ROOTS = (SNAPSHOT_FOLDER, "ETH", "BTC")
@@ -86,6 +86,5 @@ def read_snapshots(files: DataFrame) -> DataFrame:
 
 def write_snapshots(posts: DataFrame, folder: str) -> None:
     """Add one CSV per ``file_name`` to a folder. Snapshots that are already there stay as they are."""
-    present = read_folder(posts.sparkSession, folder).select(F.col("file_path").alias("file_name"))
-    new = posts.join(present, "file_name", "left_anti")
+    new = posts.join(file_paths(posts.sparkSession, folder).toDF("file_name"), "file_name", "left_anti")
     sinks.write_files(new, folder, F.col("file_name"), schemas.SNAPSHOT_CSV.names, append=True)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtide import schemas
@@ -31,13 +31,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded posts, ready for text work."""
     posts = load_table(spark, data_dir, "snapshot_posts")
-    return _spread_posts(posts) if _leaves_cores_idle(posts) else posts
+    return _spread(posts, posts, _post_block())
 
 
 def stream_posts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The loaded posts as a stream, ready for text work."""
     posts = stream_table(spark, data_dir, "snapshot_posts", files_per_batch)
-    return _spread_posts(posts) if _leaves_cores_idle(load_table(spark, data_dir, "snapshot_posts")) else posts
+    return _spread(posts, load_table(spark, data_dir, "snapshot_posts"), _post_block())
 
 
 def load_files(spark: SparkSession, data_dir: str, name: str, roots: Sequence[str] = ()) -> DataFrame:
@@ -48,7 +48,8 @@ def load_files(spark: SparkSession, data_dir: str, name: str, roots: Sequence[st
     """
     if filesystem.exists(spark, f"{data_dir}/{name}"):
         return folders.read_folder(spark, f"{data_dir}/{name}", roots)
-    return _under(load_table(spark, data_dir, name), roots)
+    table = load_table(spark, data_dir, name)
+    return _spread(_under(table, roots), table, F.col("file_path"))
 
 
 def stream_files(
@@ -57,19 +58,20 @@ def stream_files(
     """Like ``load_files``, as a stream in which every file appears once."""
     if filesystem.exists(spark, f"{data_dir}/{name}"):
         return folders.stream_folder(spark, f"{data_dir}/{name}", root, files_per_batch)
-    return _under(stream_table(spark, data_dir, name, files_per_batch), [root])
+    files = _under(stream_table(spark, data_dir, name, files_per_batch), [root])
+    return _spread(files, load_table(spark, data_dir, name), F.col("file_path"))
 
 
 def _under(files: DataFrame, roots: Sequence[str]) -> DataFrame:
     return files.where(any_of(F.col("file_path").startswith(f"{root}/") for root in roots)) if roots else files
 
 
-def _leaves_cores_idle(table: DataFrame) -> bool:
-    """Whether a scan has too few splits for work that is heavy per row. Large tables are never shuffled for this."""
+def _spread(rows: DataFrame, table: DataFrame, by: Column) -> DataFrame:
+    """Deal rows out to all cores if their table has too few splits for text work. Large tables are never shuffled."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return is_small(table) and 2 * table.rdd.getNumPartitions() <= cores
+    leaves_cores_idle = is_small(table) and 2 * table.rdd.getNumPartitions() <= cores
+    return rows.repartition(cores, by) if leaves_cores_idle else rows
 
 
-def _spread_posts(posts: DataFrame) -> DataFrame:
-    cores = posts.sparkSession.sparkContext.defaultParallelism
-    return posts.repartition(cores, F.floor(F.col("row_id") / _SPREAD_BLOCK))
+def _post_block() -> Column:
+    return F.floor(F.col("row_id") / _SPREAD_BLOCK)

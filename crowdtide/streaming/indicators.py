@@ -1,4 +1,4 @@
-"""Indicators and predictions that stay current while bars arrive.
+"""Indicators that stay current while hourly bars arrive.
 
 A late or revised bar can change everything after it, so no bounded streaming state could give exact results. Each
 micro-batch is therefore upserted into a stored table of bars, and the symbols it touches are recomputed from there.
@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crowdtide import schemas
-from crowdtide.models.bundle import Bundle, latest_prediction
-from crowdtide.operators import indicators, prices
+from crowdtide.operators import indicators
 from crowdtide.operators.series import HOURLY, SUM, Series
-from crowdtide.sources.bars import apply_fetches, daily_bars_table, hourly_bars_table
+from crowdtide.sources.bars import apply_fetches, hourly_bars_table
 from crowdtide.sources.store import StoredTable
 from crowdtide.streaming.runner import LiveTable, start
 
@@ -31,17 +30,6 @@ _MARK = schemas.schema_of(
 )
 _INDICATOR_ROW = schemas.schema_of({"symbol": schemas.STRING, "marks": T.ArrayType(_MARK)})
 
-_PREDICTION_ROW = schemas.schema_of(
-    {
-        "symbol": schemas.STRING,
-        "prediction_date": schemas.DATE,
-        "pred_class": schemas.INT,
-        "probability": schemas.DOUBLE,
-        "stored_label": schemas.INT,
-        "trend_name": schemas.STRING,
-    }
-)
-
 
 def stream_bar_indicators(fetches: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep each symbol's newest Hull average, gradient and ATR in a table under ``folder``."""
@@ -56,22 +44,6 @@ def stream_bar_indicators(fetches: DataFrame, folder: str, every: str | None = N
     return LiveTable(start(fetches, partial(_update_indicators, bars, table), f"{table.path}/checkpoint", every), read)
 
 
-def stream_latest_prediction(fetches: DataFrame, bundle: Bundle, folder: str, every: str | None = None) -> LiveTable:
-    """Keep each symbol's call for the next day in a table under ``folder``."""
-    bars = daily_bars_table(fetches.sparkSession, folder)
-    table = StoredTable(fetches.sparkSession, f"{folder}/predictions", _PREDICTION_ROW, ("symbol",))
-
-    def update(batch: DataFrame) -> None:
-        apply_fetches(bars, batch)
-        touched = batch.select("symbol").distinct()
-        features = prices.price_features(bars.read().join(touched, "symbol", "left_semi"))
-        # A revision can cost a symbol its full window. Its row then turns null, which withdraws the earlier call.
-        table.upsert(touched.join(latest_prediction(features, bundle), "symbol", "left"))
-
-    query = start(fetches, update, f"{table.path}/checkpoint", every)
-    return LiveTable(query, lambda: table.read().dropna(subset="pred_class"))
-
-
 def _update_indicators(bars: StoredTable, table: StoredTable, batch: DataFrame) -> None:
     """Recompute from the earliest month that the batch touches, so its cost does not grow with the history."""
     months = apply_fetches(bars, batch)

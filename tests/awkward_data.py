@@ -37,7 +37,7 @@ BODIES = [
     "İstanbul ΟΔΟΣ 🚀 crypto price 3x in a week",
     "buy " * 511 + "eth sell " + "sell " * 600,
 ]
-SUBREDDITS = ["eth", "ETH", "btc", "CryptoMarkets", "cryptomarkets", " eth", "@odd name/=%"]
+SUBREDDITS = ["eth", "ETH", "btc", "CryptoMarkets", "cryptomarkets", " eth", "@odd name/=%", "биткоин"]
 FILE_ENDINGS = [
     *(f"_{day(offset)}_{time}.csv" for offset in (-2, 0, 1, 2, 3, 4, 6, 7) for time in ("0005", "0910", "0950")),
     f"_{day(0)}.csv",

@@ -8,10 +8,10 @@ import random
 
 import pytest
 
-from crowdtide.plans import daily_sql, hourly_sql, inputs, sentiment_sql, signals_sql, streams
+from crowdtide.plans import daily, daily_sql, hourly_sql, inputs, sentiment_sql, signals_sql, streams
 from crowdtide.sources.bars import hourly_bars_table
 from crowdtide.sources.tables import stream_table
-from crowdtide.streaming.bars import stream_bar_indicators
+from crowdtide.streaming.indicators import stream_bar_indicators
 from tests import awkward_data
 from tests.helpers import assert_same, column, day, hour, read_csv, read_table, run_sql, write_files, write_table
 
@@ -105,3 +105,14 @@ def test_a_revision_that_breaks_the_only_window_withdraws_the_call(spark, data,
     assert column(run(), "prediction_date") == [day(11)]
     write_table(data, "daily_bars", [("eth", day(4), 2.0, 20.0, 1.0, 2.0, 0.0, None, hour(1))], "revision")
     assert run().isEmpty()
+
+
+def test_a_window_may_reach_beyond_the_remembered_bars(spark, data, tmp_path, bundle_dir):
+    def bars(days: range, volume: float, fetch: int) -> list[tuple]:
+        return [("eth", day(n), 2.0 + n, 200.0, 1.0, 2.0, volume, None, hour(fetch)) for n in days]
+
+    for fetch, arriving in enumerate([bars(range(100), 5.0, 0), bars(range(30, 96), 0.0, 1)]):
+        write_table(data, "daily_bars", arriving, f"part-{fetch}")
+        calls = streams.stream_latest_prediction(spark, str(data), output_dir=str(tmp_path), bundle_dir=bundle_dir)
+        assert column(calls, "prediction_date") == [day(100)]
+        assert_same(calls, daily.latest_prediction(spark, str(data), bundle_dir=bundle_dir).drop("description"))
