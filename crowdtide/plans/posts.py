@@ -102,8 +102,8 @@ def split_posts_by_subreddit(
     """Write one CSV dataset per main subreddit and one for the rest, and account for them as they read back."""
     folder = output_folder(spark, output_dir, "posts")
     path = f"{folder}/posts"
-    assigned = posts.with_dataset(load_table(spark, data_dir, "snapshot_posts"), names)
-    sinks.write_table(assigned, path, by=["dataset"])
+    assigned = posts.with_dataset(load_posts(spark, data_dir), names)
+    sinks.write_table(assigned, path, by=["dataset"], gather=False)
     return profiling.dataset_inventory(sinks.read_dataset(spark, path, assigned.schema), ["dataset", "subreddit"])
 
 

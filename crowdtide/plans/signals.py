@@ -34,7 +34,6 @@ DAILY_SIGNAL_COLUMNS = (
     "subreddit", "post_date", "daily_signal", "signal_strength", "buy_ratio", "sell_ratio", "hold_ratio",
     "total_posts", "avg_confidence", "total_score", "model_used",
 )
-_POST_SIGNAL_FOLDERS = ("model_used", "subreddit")
 
 
 def classify_zero_shot(
@@ -94,7 +93,7 @@ def detect_daily_signals(
     scorers = {model: signal_scorer(spark, data_dir, model, scorer)}
     found = signals.detect_post_signals(_chosen_posts(spark, data_dir, subreddits), scorers)
     found = materialize(found.select(*POST_SIGNAL_COLUMNS, "error"))
-    write_posts = partial(sinks.write_table, found, f"{folder}/post_signals", by=_POST_SIGNAL_FOLDERS)
+    write_posts = partial(_write_post_signals, found, folder, "csv")
     daily, _ = in_parallel(spark, partial(_write_daily_signals, found, folder), write_posts)
     return daily.select(*DAILY_SIGNAL_COLUMNS)
 
@@ -262,10 +261,14 @@ def _load_models(
 
 def _store_post_signals(loaded: DataFrame, scorers: Mapping[str, Scorer], folder: str) -> DataFrame:
     found = materialize(signals.detect_post_signals(loaded, scorers).select(*POST_SIGNAL_COLUMNS, "audit"))
-    sinks.write_table(found, f"{folder}/post_signals", "parquet", by=_POST_SIGNAL_FOLDERS)
+    _write_post_signals(found, folder, "parquet")
     return found.drop("audit")
 
 
+def _write_post_signals(found: DataFrame, folder: str, file_format: str) -> None:
+    sinks.write_table(found, f"{folder}/post_signals", file_format, by=["model_used", "subreddit"], order=["row_id"])
+
+
 def _write_daily_signals(found: DataFrame, folder: str) -> DataFrame:
     daily = materialize(signals.daily_weighted_signals(found))
     market.write_signal_tables(daily, folder)

@@ -26,12 +26,15 @@ def write_table(
     by: Sequence[str] = (),
     order: Sequence[str] = (),
     append: bool = False,
+    gather: bool = True,
 ) -> None:
     """Write a dataset, with one subfolder per value of ``by`` and its files and rows in ``order``.
 
-    In CSV, nested columns become JSON.
+    With just a few subfolders, ``gather=False`` saves the shuffle. In CSV, nested columns become JSON.
     """
-    arranged = gathered(rows, by, order).sortWithinPartitions(*by, *order) if by or order else rows
+    arranged = rows
+    if by or order:
+        arranged = (gathered(rows, by, order) if gather else rows).sortWithinPartitions(*by, *order)
     if file_format == "csv":
         nested = [f.name for f in rows.schema if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
         arranged = arranged.withColumns({name: F.to_json(name) for name in nested})
@@ -55,7 +58,7 @@ def write_files(
 
 def write_by_subreddit(posts: DataFrame, path: str, file_format: str = "csv") -> None:
     """Write one dataset per subreddit. ``path`` itself reads as the combined one."""
-    write_table(posts, path, file_format, by=["subreddit"])
+    write_table(posts, path, file_format, by=["subreddit"], order=["file_name"])
 
 
 def write_reports(folder: str, reports: Mapping[str, DataFrame]) -> None:
@@ -81,5 +84,7 @@ def gathered(rows: DataFrame, by: Sequence[str], order: Sequence[str] = ()) -> D
     A large subfolder is still split among many writers, into consecutive ranges if it has an ``order``.
     """
     if by and is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+        # Creating files is the cost here, so all cores help, however few the bytes.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartitionByRange(cores, *by, *order) if order else rows.repartition(cores, *by)
     return rows.repartitionByRange(*by, *order) if order else rows.hint("rebalance", *by)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from crowdtide import schemas
 from crowdtide.functions.numbers import any_of
-from crowdtide.runtime import is_small
 from crowdtide.sources import filesystem, folders
 
+# A scan that would occupy at most this share of the cores is spread out. A large table is never shuffled for that.
+SPREAD_BELOW = 0.5
+
 # Posts that are moved together when a small table is spread over the cores.
 _SPREAD_BLOCK = 512
 
@@ -67,10 +69,9 @@ def _under(files: DataFrame, roots: Sequence[str]) -> DataFrame:
 
 
 def _spread(rows: DataFrame, table: DataFrame, by: Column) -> DataFrame:
-    """Deal rows out to all cores if their table has too few splits for text work. Large tables are never shuffled."""
+    """Deal rows out to all cores if their table has too few splits to keep them busy with text work."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    leaves_cores_idle = is_small(table) and 2 * table.rdd.getNumPartitions() <= cores
-    return rows.repartition(cores, by) if leaves_cores_idle else rows
+    return rows.repartition(cores, by) if table.rdd.getNumPartitions() <= cores * SPREAD_BELOW else rows
 
 
 def _post_block() -> Column:

@@ -25,12 +25,14 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Neither UTC nor free of daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         runtime.CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    # Every task may be tried twice, as on a cluster.
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 

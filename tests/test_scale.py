@@ -1,11 +1,13 @@
 """What keeps jobs working on large and skewed data: the hot-key operators, the sketches and the shape of the plans."""
 
 import bisect
+import os
 import random
 import re
 import statistics
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -16,7 +18,9 @@ from crowdtide.operators.smoothing import Average
 from crowdtide.operators.thresholds import SCORES
 from crowdtide.plans import daily, forecasts, hourly, ingestion, posts, posts_sql, sentiment, signals, signals_sql
 from crowdtide.plans.common_sql import FILE_DATE
-from tests.helpers import assert_same, column, frame, hour, records, run_sql, write_table
+from crowdtide.plans.inputs import signal_scorer
+from crowdtide.sources import tables
+from tests.helpers import assert_same, column, frame, hour, read_csv, records, run_sql, write_table
 
 OPERATIONS = {
     "nearby": lambda series, rows: series.with_nearby(
@@ -98,6 +102,18 @@ def test_hot_keys_beyond_the_salted_ones_are_still_joined(spark, every_key_is_ho
     assert_same(skew.salted_join(many, one, "key", "id", many), many.join(one, "key"))
 
 
+def test_a_job_outlives_its_workers(spark, awkward, tmp_path):
+    healthy = signal_scorer(spark, awkward, "bart")
+
+    def dying(labels):
+        score = healthy(labels)
+        return lambda texts: score(texts) if TaskContext.get().attemptNumber() else os._exit(1)
+
+    found = signals.detect_daily_signals(spark, awkward, output_dir=str(tmp_path), scorer=dying)
+    assert_same(found, run_sql(awkward, signals_sql.DAILY_SIGNALS))
+    assert len(read_csv(tmp_path / "post_signals")) == run_sql(awkward, signals_sql.POST_SIGNALS).num_rows
+
+
 @pytest.mark.parametrize("data", ["small", "awkward"])
 def test_approximate_quartiles_are_within_a_percent_of_rank(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -183,6 +199,7 @@ def count_nodes(plan: str, name: str) -> int:
 )
 def test_large_tables_are_scanned_once_and_shuffled_sparingly(plan_of, monkeypatch, job, shuffles, python_stages):
     monkeypatch.setattr(runtime, "SMALL_TABLE_BYTES", -1)
+    monkeypatch.setattr(tables, "SPREAD_BELOW", 0)
     plan = plan_of(job)
     assert count_nodes(plan, "Scan") == 1
     assert count_nodes(plan, "Exchange") == shuffles
