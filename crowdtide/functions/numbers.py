@@ -42,8 +42,8 @@ def parse_number(text: Column) -> Column:
 
 
 def round_half_even(value: Column, places: int = 4) -> Column:
-    """Banker's rounding without the per-row decimal conversion that ``bround`` pays for."""
-    return F.rint(value * 10.0**places) / 10.0**places
+    """Banker's rounding without the per-row decimal conversion that ``bround`` pays for, and without a negative 0."""
+    return F.rint(value * 10.0**places) / 10.0**places + 0.0
 
 
 def percent_of(part: Column, whole: Column) -> Column:

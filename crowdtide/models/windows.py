@@ -51,7 +51,15 @@ class LinearTrendModel:
     def __call__(self, windows: np.ndarray) -> np.ndarray:
         names = [BIAS, *self.layout.inputs]
         matrix = np.array([[self.weights.get(str(label), {}).get(name, 0.0) for label in LABELS] for name in names])
-        return matrix[0] + windows.reshape(len(windows), -1) @ matrix[1:]
+        return linear_logits(windows, matrix)
+
+
+def linear_logits(windows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Apply a row of biases followed by one row of weights per window value.
+
+    Unlike a BLAS product, ``einsum`` sums every row in the same order, so equal windows get identical logits.
+    """
+    return weights[0] + np.einsum("ij,jk->ik", windows.reshape(len(windows), -1).astype(np.float64), weights[1:])
 
 
 def window_vector() -> Column:

@@ -62,7 +62,8 @@ class Series:
         longest, overall = lengths.agg(F.max("length"), F.sum("length")).first()
         if (longest or 0) <= runtime.MAX_GROUP_ROWS:
             return self
-        return SlicedSeries(self.keys, self.time, math.ceil(overall / runtime.MAX_GROUP_ROWS))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return SlicedSeries(self.keys, self.time, max(math.ceil(overall / runtime.MAX_GROUP_ROWS), 4 * cores))
 
     def with_nearby(
         self, rows: DataFrame, build: Callable[[WindowSpec], Columns], before: int = 0, after: int = 0
@@ -134,12 +135,17 @@ class SlicedSeries(Series):
 
     def with_averages(self, rows: DataFrame, averages: Sequence[Average]) -> DataFrame:
         """A slice turns the average that enters it into ``decay * average + inflow``, so the slices can be chained."""
-        for average in averages:
-            cut = self._cut(rows)
-            seeded = join_on_keys(cut, self._entering(cut, average), self._stretch.keys)
-            rows = self._stretch.with_averages(seeded, [average._replace(previous="_entering")])
-            rows = rows.drop("_slice", "_entering")
-        return rows
+        names = {average.name for average in averages}
+        ready = [average for average in averages if names.isdisjoint(average.inputs)]
+        seeds = {f"_entering_{average.name}": average for average in ready}
+        cut = self._cut(rows)
+        seeded = join_on_keys(cut, self._entering(cut, seeds), self._stretch.keys)
+        resumed = [average._replace(previous=seed) for seed, average in seeds.items()]
+        smoothed = self._stretch.with_averages(seeded, resumed).drop("_slice", *seeds)
+        # An average of averages needs its inputs to be complete, so it takes another pass.
+        if waiting := [average for average in averages if average not in ready]:
+            smoothed = self.with_averages(smoothed, waiting)
+        return smoothed.select(*rows.columns, *(average.name for average in averages))
 
     @property
     def _stretch(self) -> Series:
@@ -164,21 +170,27 @@ class SlicedSeries(Series):
         lent = edges.withColumn("_rows", F.flatten(F.collect_list("_rows").over(neighbours)))
         return lent.select(*keys, F.inline("_rows"))
 
-    def _entering(self, cut: DataFrame, average: Average) -> DataFrame:
-        """The value of an average just before each slice."""
-        keys, kept = self._stretch.keys, F.lit(1 - average.alpha)
-        value = total(F.col(name) * float(weight) for name, weight in average.inputs.items())
-        initial = F.coalesce(average.previous, value) if average.previous else value
+    def _entering(self, cut: DataFrame, seeds: Mapping[str, Average]) -> DataFrame:
+        """The value of each average just before each slice."""
+        keys, across = self._stretch.keys, _ordered(self.keys, "_slice")
+
+        def step(average: Average) -> Column:
+            kept = F.lit(1 - average.alpha)
+            value = total(F.col(name) * float(weight) for name, weight in average.inputs.items())
+            initial = F.coalesce(average.previous, value) if average.previous else value
+            return F.struct(
+                F.pow(kept, F.count("*")).alias("decay"),
+                F.sum(average.alpha * F.pow(kept, "_age") * value).alias("inflow"),
+                F.min_by(initial, self.time).alias("initial"),
+            )
+
+        def chained(steps: Column) -> Column:
+            earlier = F.collect_list(steps).over(across.rowsBetween(Window.unboundedPreceding, -1))
+            return F.aggregate(earlier, F.first(steps.initial).over(across), lambda y, s: s.decay * y + s.inflow)
+
         aged = cut.withColumn("_age", F.row_number().over(_ordered(keys, self.time, backward=True)) - 1)
-        steps = aged.groupBy(*keys).agg(
-            F.pow(kept, F.count("*")).alias("decay"),
-            F.sum(average.alpha * F.pow(kept, "_age") * value).alias("inflow"),
-            F.min_by(initial, self.time).alias("initial"),
-        )
-        across = _ordered(self.keys, "_slice")
-        earlier = F.collect_list(F.struct("decay", "inflow")).over(across.rowsBetween(Window.unboundedPreceding, -1))
-        entering = F.aggregate(earlier, F.first("initial").over(across), lambda y, step: step.decay * y + step.inflow)
-        return steps.select(*keys, entering.alias("_entering"))
+        summaries = aged.groupBy(*keys).agg(*(step(average).alias(seed) for seed, average in seeds.items()))
+        return summaries.withColumns({seed: chained(F.col(seed)) for seed in seeds})
 
 
 def _ordered(keys: Sequence[str], time: str, backward: bool = False) -> WindowSpec:
