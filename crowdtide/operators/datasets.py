@@ -63,6 +63,11 @@ def chronological_split(rows: DataFrame, series: Series, train: float = TRAIN_SH
     return measured.withColumn("split_name", F.when(early, TRAIN).otherwise(VALIDATION)).drop("_position", "_length")
 
 
+def of_split(samples: DataFrame, name: str) -> DataFrame:
+    """The rows of one split."""
+    return samples.where(F.col("split_name") == name)
+
+
 def build_training_set(
     rows: DataFrame,
     series: Series,

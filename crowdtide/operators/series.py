@@ -22,6 +22,9 @@ from crowdtide.operators.tables import join_on_keys, top_per_group
 
 Columns = Mapping[str, Column]
 
+# The longest series that one task is given whole. That is two centuries of hourly bars, or four years of minutes.
+MAX_SERIES_ROWS = 2_000_000
+
 
 class Fold(NamedTuple):
     """A running value: the aggregate that computes it, and how an earlier and a later result combine."""
@@ -60,10 +63,10 @@ class Series:
             return self
         lengths = rows.groupBy(*self.keys).agg(F.approx_count_distinct(self.time).alias("length"))
         longest, overall = lengths.agg(F.max("length"), F.sum("length")).first()
-        if (longest or 0) <= runtime.MAX_GROUP_ROWS:
+        if (longest or 0) <= MAX_SERIES_ROWS:
             return self
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        return SlicedSeries(self.keys, self.time, max(math.ceil(overall / runtime.MAX_GROUP_ROWS), 4 * cores))
+        return SlicedSeries(self.keys, self.time, max(math.ceil(overall / MAX_SERIES_ROWS), 4 * cores))
 
     def with_nearby(
         self, rows: DataFrame, build: Callable[[WindowSpec], Columns], before: int = 0, after: int = 0

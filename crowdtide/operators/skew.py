@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from crowdtide import runtime
 from crowdtide.operators.tables import join_on_keys
 
+# A key with more rows than this is hot.
+HOT_KEY_ROWS = 100_000
+
 # The most keys that get a salt, which bounds what is broadcast. Any others are joined as they are.
 MAX_SALTED_KEYS = 10_000
 
 # The most short rows, such as keys or dictionary entries, that are sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
-# The most values that go into Spark's exact median as they are. Unlike a window, it cannot spill.
-MAX_MEDIAN_VALUES = 100_000
-
 
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     """The number of rows of the commonest key."""
@@ -30,12 +30,11 @@ def salted_join(many: DataFrame, one: DataFrame, key: str, spread_by: str, censu
     ``census`` is a cheap table with about the key frequencies of ``many``. Rows of a hot key are dealt out by a hash
     of ``spread_by``, and only the hot keys' rows of ``one`` are replicated.
     """
-    limit = runtime.MAX_GROUP_ROWS
     if runtime.is_small(census):
         return many.join(one, key)
-    counts = census.groupBy(key).count().where(F.col("count") > limit)
+    counts = census.groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
     hottest = counts.orderBy(F.desc("count"), key).limit(MAX_SALTED_KEYS)
-    hot = F.broadcast(hottest.select(key, F.ceil(F.col("count") / limit).cast("int").alias("_salts")))
+    hot = F.broadcast(hottest.select(key, F.ceil(F.col("count") / HOT_KEY_ROWS).cast("int").alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     dealt = many.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
     copied = one.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -73,7 +72,7 @@ def aggregate_with_medians(
         return rows.groupBy(*keys).agg(*wanted, *plain)
     rows = runtime.materialize(rows)
     largest = largest_group(rows, keys)
-    if largest <= min(runtime.MAX_GROUP_ROWS, MAX_MEDIAN_VALUES):
+    if largest <= HOT_KEY_ROWS:
         return rows.groupBy(*keys).agg(*wanted, *plain)
 
     # The sketch errs by n / accuracy ranks. From 2 * accuracy values on, this margin clears both middle ones.

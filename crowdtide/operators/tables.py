@@ -41,7 +41,7 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark applies such a limit in every map task too, so a huge group sends only its candidates through the shuffle.
+    Spark applies a count of up to 1,000 in every map task too, so a huge group shuffles only its candidates.
     """
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(rank) <= count)

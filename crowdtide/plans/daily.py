@@ -27,9 +27,7 @@ def export_price_history(
 ) -> DataFrame:
     """Export each coin's last ``period_days`` of current bars as a CSV under ``prices``, by day (1d) or hour (1h)."""
     folder = output_folder(spark, output_dir, market.PRICE_ROOT)
-    if interval not in inputs.INTERVALS:
-        raise ValueError(f"Unknown interval {interval!r}; choose from {', '.join(inputs.INTERVALS)}.")
-    daily = interval == "1d"
+    daily = inputs.is_daily(interval)
     bars, series = (inputs.daily_bars(spark, data_dir), DAILY) if daily else inputs.hourly_bars(spark, data_dir)
     recent = trailing_range(bars.select(*series.row_key, *schemas.BAR_VALUES), series, period_days, inclusive=False)
     recent = materialize(recent)
@@ -69,6 +67,12 @@ def daily_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.daily_features(spark, data_dir).drop("close_price")
 
 
+def relabelled_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the daily features the trend class that the prices imply, beside the label that they came with."""
+    bars = inputs.daily_bars(spark, data_dir).select(*DAILY.row_key, *indicators.RANGE_PRICES)
+    return indicators.align_labels(daily_price_features(spark, data_dir), indicators.label_bars(bars, DAILY), DAILY)
+
+
 def minmax_scale_features(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Fit each coin's min-max scaler on its labelled days, save it as ``scaler``, and apply it to all its days."""
     folder = output_folder(spark, output_dir, "scaler")

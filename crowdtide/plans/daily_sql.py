@@ -43,6 +43,10 @@ SELECT symbol, bar_date, {_RETURNS}, close_price - open_price AS body, high_pric
 FROM ({CURRENT_BARS}) {by_symbol("bar_date")}
 QUALIFY {each("{0} IS NOT NULL", schemas.DAILY_FEATURES, " AND ")}"""
 
+RELABELLED_FEATURES = f"""
+WITH days AS ({PRICE_FEATURES}), derived AS ({LABELLED_BARS})
+SELECT days.*, derived.train_label - 1 AS class_idx FROM days JOIN derived USING (symbol, bar_date)"""
+
 _STATISTICS = "min({0}) AS {0}_min, max({0}) AS {0}_max, avg({0}) AS {0}_mean, stddev_pop({0}) AS {0}_std"
 
 _FITTED = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crowdtide.errors import AlignmentError
 from crowdtide.functions.trends import class_to_position, decode_prediction
 from crowdtide.operators import equity, evaluation
-from crowdtide.operators.datasets import VALIDATION
+from crowdtide.operators.datasets import VALIDATION, of_split
 from crowdtide.operators.equity import CAPITAL
 from crowdtide.operators.series import DAILY
 from crowdtide.plans.inputs import daily_bars
@@ -75,7 +75,7 @@ def compare_equity(
 
 def _forecasts(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
     log = load_table(spark, data_dir, "forecast_log")
-    return evaluation.read_forecasts(log.where(F.col("split_name") == split) if split else log)
+    return evaluation.read_forecasts(of_split(log, split) if split else log)
 
 
 def _tradable(spark: SparkSession, data_dir: str) -> DataFrame:

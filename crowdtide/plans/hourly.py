@@ -40,10 +40,11 @@ def hourly_sentiment_grid(
 
 
 def hourly_sentiment_features(
-    spark: SparkSession, data_dir: str, *, excluded_dates: Sequence[str] = PATCHY_DATES
+    spark: SparkSession, data_dir: str, *, gaps: str = "interpolate", excluded_dates: Sequence[str] = PATCHY_DATES
 ) -> DataFrame:
     """Close the gaps that remain in hourly sentiment and lag it by one row, so that a model may use it."""
-    return hourly.sentiment_features(exclude_dates(load_table(spark, data_dir, "sentiment_history"), excluded_dates))
+    readings = exclude_dates(load_table(spark, data_dir, "sentiment_history"), excluded_dates)
+    return hourly.sentiment_features(readings, gaps=gaps)
 
 
 def hourly_log_returns(spark: SparkSession, data_dir: str) -> DataFrame:

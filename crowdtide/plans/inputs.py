@@ -13,6 +13,13 @@ DEFAULT_SIGNAL_MODEL = "bart"
 INTERVALS = ("1d", "1h")
 
 
+def is_daily(interval: str) -> bool:
+    """Whether a bar interval is the daily one and not the hourly one. Any other is an error."""
+    if interval not in INTERVALS:
+        raise ValueError(f"Unknown interval {interval!r}; choose from {', '.join(INTERVALS)}.")
+    return interval == "1d"
+
+
 def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every daily bar."""
     return prices.normalize_bars(load_table(spark, data_dir, "daily_bars"), DAILY).drop("fetched_at")

@@ -112,6 +112,11 @@ def snapshot_times(spark: SparkSession, data_dir: str, *, zone: str = COLLECTOR_
     return profiling.snapshot_times(load_table(spark, data_dir, "snapshot_posts"), zone)
 
 
+def list_subreddits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the subreddits that were loaded, in every spelling that occurs."""
+    return profiling.distinct_values(load_table(spark, data_dir, "snapshot_posts"), "subreddit")
+
+
 def post_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank the posts by subreddit, folder, kind, flair and date."""
     rows = load_table(spark, data_dir, "snapshot_posts").withColumn("post_date", date_from_filename(F.col("file_name")))

@@ -115,6 +115,8 @@ SELECT source_path, file_name, snap_date, snap_time, snap_hour, hour_ts, hour_ts
     count(*) AS posts
 FROM ({POST_HOURS}) GROUP BY ALL"""
 
+SUBREDDITS = "SELECT DISTINCT subreddit FROM snapshot_posts"
+
 _DIMENSION = "SELECT '{0}' AS dimension, {0}::VARCHAR AS dim_value FROM dated"
 
 VALUE_DISTRIBUTION = f"""

@@ -73,7 +73,10 @@ def detect_post_signals(
     """
     folder = output_folder(spark, output_dir, "post_signals")
     scorers = {model: signal_scorer(spark, data_dir, model, scorer)}
-    return _store_post_signals(load_posts(spark, data_dir), scorers, folder)
+    found = signals.detect_post_signals(load_posts(spark, data_dir), scorers)
+    audited = materialize(found.select(*POST_SIGNAL_COLUMNS, "audit"))
+    _write_post_signals(audited, folder, "parquet")
+    return audited.drop("audit")
 
 
 def detect_daily_signals(
@@ -91,11 +94,7 @@ def detect_daily_signals(
     """
     folder = output_folder(spark, output_dir, "post_signals", market.SIGNAL_ROOT)
     scorers = {model: signal_scorer(spark, data_dir, model, scorer)}
-    found = signals.detect_post_signals(_chosen_posts(spark, data_dir, subreddits), scorers)
-    found = materialize(found.select(*POST_SIGNAL_COLUMNS, "error"))
-    write_posts = partial(_write_post_signals, found, folder, "csv")
-    daily, _ = in_parallel(spark, partial(_write_daily_signals, found, folder), write_posts)
-    return daily.select(*DAILY_SIGNAL_COLUMNS)
+    return _detect_and_write(_chosen_posts(spark, data_dir, subreddits), scorers, folder).select(*DAILY_SIGNAL_COLUMNS)
 
 
 def compare_signal_models(
@@ -109,14 +108,14 @@ def compare_signal_models(
 ) -> DataFrame:
     """Detect daily signals with several models in one pass over the posts, so that their calls can be compared.
 
-    Writes ``predicted_signals`` as CSV and the audited ``post_signals`` as Parquet. A model that cannot be loaded is
-    listed in the report ``failed_models``, and the others go on.
+    Writes what ``detect_daily_signals`` writes, for each model. One that cannot be loaded is listed in the report
+    ``failed_models``, and the others go on.
     """
     folder = output_folder(spark, output_dir, "post_signals", market.SIGNAL_ROOT, "reports")
     loaded, failed = _load_models(spark, data_dir, scorers or dict.fromkeys(models))
     report = pa.table({"model": pa.array(failed, pa.string()), "error": pa.array(failed.values(), pa.string())})
     sinks.write_reports(folder, {"failed_models": spark.createDataFrame(report)})
-    return _write_daily_signals(_store_post_signals(_chosen_posts(spark, data_dir, subreddits), loaded, folder), folder)
+    return _detect_and_write(_chosen_posts(spark, data_dir, subreddits), loaded, folder)
 
 
 def signal_run_summary(
@@ -259,17 +258,17 @@ def _load_models(
     return loaded, failed
 
 
-def _store_post_signals(loaded: DataFrame, scorers: Mapping[str, Scorer], folder: str) -> DataFrame:
-    found = materialize(signals.detect_post_signals(loaded, scorers).select(*POST_SIGNAL_COLUMNS, "audit"))
-    _write_post_signals(found, folder, "parquet")
-    return found.drop("audit")
+def _detect_and_write(loaded: DataFrame, scorers: Mapping[str, Scorer], folder: str) -> DataFrame:
+    """Run the models once, write the post signals and the daily ones side by side, and return the daily ones."""
+    found = materialize(signals.detect_post_signals(loaded, scorers).select(*POST_SIGNAL_COLUMNS, "error"))
 
+    def write_days() -> DataFrame:
+        daily = materialize(signals.daily_weighted_signals(found))
+        market.write_signal_tables(daily, folder)
+        return daily
 
-def _write_post_signals(found: DataFrame, folder: str, file_format: str) -> None:
-    sinks.write_table(found, f"{folder}/post_signals", file_format, by=["model_used", "subreddit"], order=["row_id"])
+    return in_parallel(loaded.sparkSession, write_days, partial(_write_post_signals, found, folder, "csv"))[0]
 
 
-def _write_daily_signals(found: DataFrame, folder: str) -> DataFrame:
-    daily = materialize(signals.daily_weighted_signals(found))
-    market.write_signal_tables(daily, folder)
-    return daily
+def _write_post_signals(found: DataFrame, folder: str, file_format: str) -> None:
+    sinks.write_table(found, f"{folder}/post_signals", file_format, by=["model_used", "subreddit"], order=["row_id"])

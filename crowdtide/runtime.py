@@ -18,9 +18,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A table below this size is a fraction of one input split, so no group in it can overload a task.
 SMALL_TABLE_BYTES = 16 * 1024 * 1024
 
-# The most rows of one key that an operator gives to a single task before it splits the key.
-MAX_GROUP_ROWS = 2_000_000
-
 _setup = threading.Lock()
 
 

@@ -41,8 +41,8 @@ class StoredTable:
 
     def folders(self) -> dict[str, str]:
         """The current folder of each period, relative to the table."""
-        commits = self._commits()
-        return json.loads(filesystem.read_text(self.spark, f"{self.path}/commits/{commits[-1]}")) if commits else {}
+        number = self._last_commit()
+        return json.loads(filesystem.read_text(self.spark, self._commit_file(number))) if number else {}
 
     def period_of(self) -> Column:
         """The name of a row's period. Names sort in time order."""
@@ -87,20 +87,23 @@ class StoredTable:
         return sorted(f"{self.path}/{folder}" for folder in written - set(self.folders().values()))
 
     def _commit(self, rows: DataFrame) -> list[str]:
-        number, current = len(self._commits()), self.folders()
+        number, current = self._last_commit() + 1, self.folders()
         update = f"data/{uuid.uuid4().hex}"
         placed = sinks.gathered(rows.withColumn(_PERIOD, self.period_of()), [_PERIOD])
         in_order = placed.sortWithinPartitions(_PERIOD, *self.order or self.keys)
         in_order.write.partitionBy(_PERIOD).parquet(f"{self.path}/{update}")
         written = self._written(update)
         if written:
-            filesystem.create_text(self.spark, f"{self.path}/commits/{number:010d}.json", json.dumps(current | written))
+            filesystem.create_text(self.spark, self._commit_file(number), json.dumps(current | written))
         return sorted(written)
 
     def _written(self, update: str) -> dict[str, str]:
         names = filesystem.list_names(self.spark, f"{self.path}/{update}")
         return {name.partition("=")[2]: f"{update}/{name}" for name in names if name.startswith(f"{_PERIOD}=")}
 
-    def _commits(self) -> list[str]:
+    def _last_commit(self) -> int:
         names = filesystem.list_names(self.spark, f"{self.path}/commits")
-        return [name for name in names if not name.startswith(".")]
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/commits/{number:010d}.json"

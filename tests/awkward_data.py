@@ -208,9 +208,9 @@ def weights(rng: random.Random) -> list[tuple]:
     ]
 
 
-def write(folder: Path) -> str:
+def write(folder: Path, seed: int = 7) -> str:
     """Write all tables and return the data folder."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     labels = [None, 0, 5, *[1, 2, 3, 4] * 4]
     quotes = [("eth", hour(0), 1.0), ("eth", hour(1), NAN), ("btc", hour(-900), 0.0), ("ETH", hour(0), None)]
     tables = {

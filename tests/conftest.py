@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from crowdtide import runtime
+from crowdtide.operators import series, skew
 from crowdtide.sources import filesystem
 from tests import awkward_data
 
@@ -66,7 +67,8 @@ def awkward(tmp_path_factory) -> str:
 def every_key_is_hot(monkeypatch):
     """Makes operators take the paths that they keep for large tables with oversized groups."""
     monkeypatch.setattr(runtime, "SMALL_TABLE_BYTES", -1)
-    monkeypatch.setattr(runtime, "MAX_GROUP_ROWS", 20)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
+    monkeypatch.setattr(series, "MAX_SERIES_ROWS", 20)
 
 
 @pytest.fixture

@@ -45,6 +45,7 @@ STATEMENTS = {
     posts.content_tokens: posts_sql.CONTENT_TOKENS,
     posts.split_posts_by_subreddit: posts_sql.DATASET_INVENTORY,
     posts.snapshot_times: posts_sql.SNAPSHOT_TIMES,
+    posts.list_subreddits: posts_sql.SUBREDDITS,
     posts.post_value_distribution: posts_sql.VALUE_DISTRIBUTION,
     posts.describe_posts: posts_sql.POST_DESCRIPTION,
     signals.classify_zero_shot: signals_sql.ZERO_SHOT_SCORES,
@@ -86,6 +87,7 @@ STATEMENTS = {
     daily.latest_price: daily_sql.LATEST_PRICE,
     daily.label_daily_bars: daily_sql.LABELLED_BARS,
     daily.daily_price_features: daily_sql.PRICE_FEATURES,
+    daily.relabelled_daily_features: daily_sql.RELABELLED_FEATURES,
     daily.minmax_scale_features: daily_sql.MINMAX_FEATURES,
     daily.standard_scale_features: daily_sql.STANDARD_FEATURES,
     daily.build_daily_training_set: daily_sql.TRAINING_SET,

@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from crowdtide.errors import ModelError
-from crowdtide.models import bundle, distributed, networks, per_symbol, weights
+from crowdtide.errors import AlignmentError, ModelError
+from crowdtide.models import bundle, distributed, experiments, networks, per_symbol, weights
 from crowdtide.models.classifiers import KINDS, train_trend_classifier
 from crowdtide.models.distributed import Schedule
 from crowdtide.models.windows import WindowLayout, predict_windows
+from crowdtide.operators.series import DAILY
 from crowdtide.plans import daily, daily_sql, hourly_sql, inputs, training
 from tests.helpers import assert_same, column, day, frame, read_csv, read_table, records, run_sql, write_table
 
@@ -179,6 +180,13 @@ def test_compared_strategies_beat_guessing_on_one_split(spark, large, tmp_path,
     assert closing == approx({(row["strategy"], row["symbol"]): row["equity"] for row in curves})
 
 
+@pytest.mark.parametrize("closes", [[1.0], [1.0, None]])
+def test_strategies_must_share_their_times_and_prices(spark, closes):
+    rows = [("eth", day(0), 1.0)] * 2 + [("eth", day(1), close) for close in closes]
+    with pytest.raises(AlignmentError):
+        experiments.check_alignment(frame(spark, "symbol string, bar_date date, close_price double", rows), DAILY, 2)
+
+
 def test_a_variant_needs_its_sentiment_column(spark, tiny):
     with pytest.raises(ValueError, match="b_b9"):
         training.sentiment_feature_ablation(spark, tiny, indices=["b_b9"])

@@ -86,10 +86,11 @@ def test_filling_and_interpolating(series):
 
 
 def test_sentiment_is_held_until_midnight_then_interpolated_then_lagged(spark):
-    features = hourly.sentiment_features(readings(spark, (day(0), "2200", 0.2), (day(1), "200", 0.8)))
-    values = column(features, "b_b1", "ts")
+    two = readings(spark, (day(0), "2200", 0.2), (day(1), "200", 0.8))
+    values = column(hourly.sentiment_features(two), "b_b1", "ts")
     assert values[0] is None
     assert values[1:] == approx([0.2] * 24 + [0.4, 0.6] + [0.8] * 21)
+    assert column(hourly.sentiment_features(two, gaps="hold"), "b_b1", "ts") == [None] + [0.2] * 26 + [0.8] * 21
 
 
 def test_a_clock_change_leaves_no_hour_twice(spark):

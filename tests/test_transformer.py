@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from crowdtide.errors import ModelError
-from crowdtide.models.transformer import EntailmentClassifier, TransformerClassifier
+from crowdtide.models.transformer import EntailmentClassifier, TransformerClassifier, worker_folder
 
 onnxruntime = pytest.importorskip("onnxruntime")
 tokenizers = pytest.importorskip("tokenizers")
@@ -61,3 +61,10 @@ def test_entailment_pairs_every_piece_with_every_label(folder):
 def test_a_model_must_have_the_labels_asked_for(folder):
     with pytest.raises(ModelError, match="no label 'neutral'"):
         TransformerClassifier(folder)(["neutral"])
+
+
+def test_only_a_remote_model_is_sent_to_the_executors():
+    sent = []
+    session = SimpleNamespace(sparkContext=SimpleNamespace(addFile=lambda path, recursive: sent.append(path)))
+    found = [worker_folder(session, path) for path in ("/models/a", "file:/models/b", "hdfs:///models/c/")]
+    assert (found, sent) == (["/models/a", "/models/b", "c"], ["hdfs:///models/c/"])
