@@ -12,27 +12,39 @@ from crowdtide.operators.skew import as_lookup
 # Any picklable callable that loads a language model and returns its function from texts to their lemmas.
 Lemmatizer = Callable[[], Callable[[list[str]], list[list[str]]]]
 
-# Regular English inflections as a pattern and the base form it suggests, most specific first.
+# Regular English inflections, most specific first: a pattern, the base form it suggests, and whether the spelling
+# alone settles that form.
 INFLECTIONS = (
-    (r"^(.{2,})ie[sd]$", "$1y"),
-    (r"^(.+(?:ss|x|z|ch|sh))es$", "$1"),
-    (r"^(.{2,}[^su])s$", "$1"),
-    (r"^(.+[aeiou])([bdgmnprt])\2(?:ing|ed)$", "$1$2"),
-    (r"^(.*[aeiouy].*[^e])(?:ing|ed)$", "$1e"),
-    (r"^(?=.{5})(.*[aeiouy].*?)(?:ing|(?<!e)ed)$", "$1"),
+    (r"^(.{2,})ie[sd]$", "$1y", True),
+    (r"^(.+(?:ss|x|ch|sh))es$", "$1", True),
+    (r"^(.{2,}[^isu])s$", "$1", True),
+    (r"^(.+[aeiou])([bdgmnprt])\2(?:ing|ed)$", "$1$2", True),
+    (r"^(.*[aeiou].*(?:[cuvz]|[bdgkpt]l|[^s]s)|.*[^aeiou][aiou][bdgk]|.+[^aeo]at)(?:ing|ed)$", "$1e", True),
+    (r"^(.*[aeiouy].*[^e])(?:ing|ed)$", "$1e", False),
+    (r"^(.*[aeiou](?:[^aeiou]{2,}|[aeiou][^aeiou]|[wxy]))(?:ing|ed)$", "$1", True),
+    (r"^(?=.{5})(.*[aeiouy].*?)(?:ing|(?<!e)ed)$", "$1", False),
 )
 
-# Common irregular forms by base form. A word listed under itself only looks inflected.
+# Common irregular forms by base form, and common words that only look inflected.
 IRREGULAR_FORMS = {
     "be": ("been", "being", "were"), "begin": ("began", "begun"), "break": ("broke", "broken"), "buy": ("bought",),
-    "child": ("children",), "come": ("came",), "do": ("did", "does", "done"), "evening": ("evening",),
-    "fall": ("fallen", "fell"), "feel": ("felt",), "find": ("found",), "forget": ("forgot", "forgotten"),
-    "get": ("got", "gotten"), "give": ("gave", "given"), "go": ("goes", "going", "gone", "went"),
-    "have": ("had", "has"), "hold": ("held",), "keep": ("kept",), "know": ("knew", "known"), "lose": ("lost",),
-    "make": ("made",), "man": ("men",), "news": ("news",), "pay": ("paid",), "rise": ("risen", "rose"),
-    "run": ("ran",), "say": ("said",), "see": ("saw", "seen"), "sell": ("sold",), "send": ("sent",),
-    "take": ("taken", "took"), "tell": ("told",), "think": ("thought",), "woman": ("women",),
+    "child": ("children",), "come": ("came",), "do": ("did", "does", "done"), "fall": ("fallen", "fell"),
+    "feel": ("felt",), "find": ("found",), "forget": ("forgot", "forgotten"), "get": ("got", "gotten"),
+    "give": ("gave", "given"), "go": ("goes", "going", "gone", "went"), "have": ("had", "has"), "hold": ("held",),
+    "keep": ("kept",), "know": ("knew", "known"), "lose": ("lost",), "make": ("made",), "man": ("men",),
+    "pay": ("paid",), "rise": ("risen", "rose"), "run": ("ran",), "say": ("said",), "see": ("saw", "seen"),
+    "sell": ("sold",), "send": ("sent",), "take": ("taken", "took"), "tell": ("told",), "think": ("thought",),
+    "woman": ("women",),
 }
+UNINFLECTED = (
+    "always", "anything", "during", "evening", "everything", "hundred", "morning", "news", "nothing", "perhaps",
+    "series", "something",
+)
+
+# A large corpus holds every misspelling, so a base form counts only if it is at most this many times rarer.
+MAX_RARITY = 50
+
+_GUESS = "struct<rule: int, lemma: string, settled: boolean>"
 
 
 def spacy_lemmatizer(model: str) -> Lemmatizer:
@@ -67,18 +79,24 @@ def lemmatize_with_model(corpus: DataFrame, lemmatizer: Lemmatizer) -> DataFrame
 def learn_lemmas(tokenized: DataFrame) -> DataFrame:
     """A dictionary from ``word`` to ``lemma``, learned from a corpus's ``tokens``.
 
-    An ending is taken for an inflection only if the corpus also uses the base form. So 'prices' becomes 'price',
-    while 'morning' stays whole in a corpus without 'morn'.
+    Spelling rules suggest base forms, and the corpus chooses among them: 'hoping' becomes 'hope' and 'opening' 'open'
+    because it uses those words. Without such evidence, a word is reduced only if its spelling leaves little doubt.
     """
-    word = F.col("word")
-    words = tokenized.select(F.explode("tokens").alias("word")).distinct()
-    guesses = F.array(*(F.regexp_replace(word, pattern, base) for pattern, base in INFLECTIONS))
-    guessed = words.select(word, F.posexplode(guesses).alias("rule", "lemma")).where(F.col("lemma") != word)
-    attested = guessed.join(words.toDF("lemma"), "lemma", "left_semi")
-
-    pairs = [{"word": form, "rule": -1, "lemma": base} for base, forms in IRREGULAR_FORMS.items() for form in forms]
-    irregular = tokenized.sparkSession.createDataFrame(pa.Table.from_pylist(pairs))
-    return attested.unionByName(irregular).groupBy(word).agg(F.min_by("lemma", "rule").alias("lemma"))
+    word, lemma = F.col("word"), F.col("lemma")
+    words = tokenized.select(F.explode("tokens").alias("word")).groupBy(word).count()
+    guesses = [
+        F.struct(F.lit(rule), F.regexp_replace(word, pattern, base), F.lit(settled)).cast(_GUESS)
+        for rule, (pattern, base, settled) in enumerate(INFLECTIONS)
+    ]
+    guessed = words.select("*", F.inline(F.array(*guesses))).where(lemma != word)
+    attested = F.col("lemma_count") * MAX_RARITY >= F.col("count")
+    rank = F.when(attested, F.col("rule")).when(F.col("settled"), F.col("rule") + len(INFLECTIONS))
+    ranked = guessed.join(words.toDF("lemma", "lemma_count"), "lemma", "left").select(word, lemma, rank.alias("rank"))
+
+    listed = {form: base for base, forms in IRREGULAR_FORMS.items() for form in forms} | {w: w for w in UNINFLECTED}
+    known = tokenized.sparkSession.createDataFrame(pa.table({"word": list(listed), "lemma": list(listed.values())}))
+    entries = ranked.dropna().unionByName(known.withColumn("rank", F.lit(-1)))
+    return entries.groupBy(word).agg(F.min_by(lemma, "rank").alias("lemma"))
 
 
 def lemmatize_with_dictionary(tokenized: DataFrame, dictionary: DataFrame) -> DataFrame:

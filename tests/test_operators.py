@@ -189,7 +189,7 @@ def test_set_operations_and_ordering(series):
     assert column(tables.ordered(long, ["-x", "ts"], limit=3), "ts") == [hour(0), hour(2), hour(3)]
 
 
-def test_learned_lemmas_need_their_base_form_in_the_corpus(spark):
+def test_lemmas_are_learned_from_the_corpus(spark):
     forms = {
         "prices": "price", "rallies": "rally", "crashes": "crash", "trading": "trade", "dropped": "drop",
         "selling": "sell", "added": "add", "loss": "loss", "need": "need", "being": "be",
@@ -200,6 +200,14 @@ def test_learned_lemmas_need_their_base_form_in_the_corpus(spark):
     assert found == [list(forms.values()), texts[1], ["buy", "morning", "news", "thing"], []]
 
 
+def test_without_evidence_only_unambiguous_endings_are_removed(spark):
+    forms = {"borrowed": "borrow", "moving": "move", "taking": "take", "bonus": "bonus", "visited": "visited"}
+    misspelled = ["visited"] * 100 + ["visite"]
+    tokenized = frame(spark, "row_id int, tokens array<string>", [(0, list(forms)), (1, misspelled)])
+    found = column(lemmas.lemmatize_with_dictionary(tokenized, lemmas.learn_lemmas(tokenized)), "lemmas", "row_id")
+    assert found[0] == list(forms.values())
+
+
 def test_a_supplied_lemmatizer_gets_whole_lower_cased_texts(spark):
     rows = frame(spark, "clean_text string", [("Coins Rise",)])
     lemmatized = lemmas.lemmatize_with_model(rows, lambda: lambda texts: [text.split()[::-1] for text in texts])
