@@ -53,6 +53,11 @@ class LinearScorer:
         return score
 
 
+def may_fail(scorer: Scorer) -> bool:
+    """Whether a scorer might not load on a worker, or fail on a text. The linear models never do."""
+    return not isinstance(scorer, LinearScorer)
+
+
 def load_scorer(weights: DataFrame, name: str) -> LinearScorer:
     """The linear model of that name in a table of weights."""
     return LinearScorer(load_weights(weights, name))

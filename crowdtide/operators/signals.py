@@ -36,23 +36,13 @@ def classify_posts(posts: DataFrame, scorers: Mapping[str, Scorer], batch_size:
     The posts need a ``trading_text``; where it is null the models are not asked. Keywords are counted once and the
     text crosses to Python once, however many models there are.
     """
-    labels = lexicon.SIGNAL_CANDIDATES
-    text = F.when(F.col("trading_text").isNotNull(), model_text())
-    results = [
-        F.struct(F.lit(name), scoring_function(posts.sparkSession, scorer, labels, batch_size)(F.col("_text")))
-        for name, scorer in scorers.items()
-    ]
-    asked = posts.withColumn("_text", text).withColumn("_results", F.array(*results).cast(_MODEL_RESULTS))
-    per_model = with_rule_votes(asked, "trading_text").select("*", F.inline("_results"))
-    scored = with_label_scores(per_model.select("*", "_result.*"), labels)
-
-    top_label, top_score = F.col("top_label"), F.col("top_score")
-    scores = {label.split()[0]: F.col("scores")[index] for index, label in enumerate(labels)}
-    counts = {name: F.col(name) for name in lexicon.KEYWORD_COUNTERS}
-    audit = votes.prediction_detail(top_label, top_score, scores, counts, F.col("error"))
-    called = scored.withColumn("_call", F.upper(votes.label_class(top_label)))
-    decided = called.withColumns({**votes.hybrid_vote(F.col("rule_signal"), F.col("_call"), top_score), "audit": audit})
-    return decided.drop("_text", "_results", "_result", "_call", "logits", "scores", "ranked_labels", *counts)
+    asked = _ask_models(posts, scorers, batch_size)
+    per_model = with_rule_votes(asked, "trading_text").select("*", F.inline("_results")).select("*", "_result.*")
+    scored = with_label_scores(per_model.drop("_results", "_result"), lexicon.SIGNAL_CANDIDATES)
+    called = scored.withColumn("model_signal", F.upper(votes.label_class(F.col("top_label"))))
+    vote = votes.hybrid_vote(F.col("rule_signal"), F.col("model_signal"), F.col("top_score"))
+    decided = called.withColumns({**vote, "audit": _audit_record()})
+    return decided.drop("logits", "scores", "ranked_labels", *lexicon.KEYWORD_COUNTERS)
 
 
 def detect_post_signals(
@@ -182,3 +172,19 @@ def signal_agreement(daily: DataFrame, first: str, second: str) -> DataFrame:
     ]
     days = daily.groupBy("subreddit", "post_date").agg(*calls)
     return days.groupBy("first_signal", "second_signal").agg(F.count("*").alias("signal_days"))
+
+
+def _ask_models(posts: DataFrame, scorers: Mapping[str, Scorer], batch_size: int | None) -> DataFrame:
+    """Add ``_results``, an array with each model's name and answer."""
+    results = []
+    for name, scorer in scorers.items():
+        score = scoring_function(posts.sparkSession, scorer, lexicon.SIGNAL_CANDIDATES, batch_size)
+        results.append(F.struct(F.lit(name), score(F.col("_text"))))
+    texts = posts.withColumn("_text", F.when(F.col("trading_text").isNotNull(), model_text()))
+    return texts.withColumn("_results", F.array(*results).cast(_MODEL_RESULTS)).drop("_text")
+
+
+def _audit_record() -> Column:
+    scores = {label.split()[0]: F.col("scores")[index] for index, label in enumerate(lexicon.SIGNAL_CANDIDATES)}
+    counts = {name: F.col(name) for name in lexicon.KEYWORD_COUNTERS}
+    return votes.prediction_detail(F.col("top_label"), F.col("top_score"), scores, counts, F.col("error"))

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crowdtide.models import bundle, text
+from crowdtide.models import bundle, text, transformer
 from crowdtide.models.weights import load_weights
 from crowdtide.models.windows import TREND_MODEL, LinearTrendModel
 from crowdtide.operators import datasets, hourly, prices
 from crowdtide.operators.series import DAILY, HOURLY, Series
+from crowdtide.sources import filesystem
 from crowdtide.sources.tables import load_table
 
 DEFAULT_SIGNAL_MODEL = "bart"
@@ -44,14 +45,18 @@ def hourly_features(spark: SparkSession, data_dir: str, labelled: bool = False)
 
 
 def signal_scorer(spark: SparkSession, data_dir: str, model: str, supplied: text.Scorer | None = None) -> text.Scorer:
-    """The scorer that the caller supplied, else the named signal model from the table of weights."""
+    """The scorer that the caller supplied, else the named entailment transformer, else the named linear model."""
+    if not supplied and (folder := _transformer_folder(spark, data_dir, model)):
+        return transformer.EntailmentClassifier(folder)
     return supplied or text.load_signal_scorer(load_table(spark, data_dir, "model_weights"), model)
 
 
 def sentiment_scorer(
     spark: SparkSession, data_dir: str, supplied: text.Scorer | None = None, model: str = text.SENTIMENT_MODEL
 ) -> text.Scorer:
-    """The scorer that the caller supplied, else the named sentiment model from the table of weights."""
+    """The scorer that the caller supplied, else the named sentiment transformer, else the named linear model."""
+    if not supplied and (folder := _transformer_folder(spark, data_dir, model)):
+        return transformer.TransformerClassifier(folder)
     return supplied or text.load_scorer(load_table(spark, data_dir, "model_weights"), model)
 
 
@@ -67,3 +72,9 @@ def publish_trend_model(spark: SparkSession, data_dir: str, bundle_dir: str) ->
     model = saved_trend_model(spark, data_dir)
     bundle.save_artifacts(bundle.bundle_for(model, model.layout, labelled), bundle_dir)
     return bundle_dir
+
+
+def _transformer_folder(spark: SparkSession, data_dir: str, model: str) -> str | None:
+    """Where workers find ``models/<model>`` of the data folder, if it is there."""
+    path = filesystem.qualified(spark, f"{data_dir}/models/{model}")
+    return transformer.worker_folder(spark, path) if filesystem.exists(spark, path) else None

@@ -1,6 +1,7 @@
 """Jobs that score the sentiment of posts and reduce it to one reading per snapshot.
 
-They use the model 'sentiment' from the table of weights. A ``scorer`` takes its place with any model of your own.
+They use the transformer at ``models/sentiment`` in the data folder, or else the linear model 'sentiment' in the table
+of weights. A ``scorer`` takes its place with any model of your own.
 """
 
 import logging
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtide import lexicon
-from crowdtide.models.text import SENTIMENT_MODEL, Scorer
+from crowdtide.models.text import SENTIMENT_MODEL, Scorer, may_fail
 from crowdtide.models.transformer import TransformerClassifier, worker_folder
 from crowdtide.operators import sentiment
 from crowdtide.operators.sentiment import READING_KEYS
@@ -34,10 +35,12 @@ def score_post_sentiment(
 ) -> DataFrame:
     """Score the sentiment of every post twice: as it is, and as an outlook on its coin's price.
 
-    With a ``scorer`` of your own, the result also has the ``error`` of each post that it failed on.
+    Unless the model is a linear one, the result also has the ``error`` of each post that it failed on.
     """
-    scored = sentiment.score_sentiment(load_posts(spark, data_dir), sentiment_scorer(spark, data_dir, scorer, model))
-    return scored.select("row_id", *_PROBABILITIES, "top_label", *(["error"] if scorer else []))
+    chosen = sentiment_scorer(spark, data_dir, scorer, model)
+    scored = sentiment.score_sentiment(load_posts(spark, data_dir), chosen)
+    errors = ["error"] if may_fail(chosen) else []
+    return scored.select("row_id", *_PROBABILITIES, "top_label", *errors)
 
 
 def transformer_sentiment_scores(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:

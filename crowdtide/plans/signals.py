@@ -1,7 +1,7 @@
 """Jobs that turn posts into trading signals and set those beside what prices did.
 
-``model`` names a model in the table of weights. A ``scorer`` takes its place with any model of your own.
-``subreddits`` narrows a run to those named.
+``model`` names a transformer under ``models`` in the data folder, or else a linear model in the table of weights. A
+``scorer`` takes its place with any model of your own. ``subreddits`` narrows a run to those named.
 """
 
 import logging
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crowdtide import lexicon
 from crowdtide.errors import ModelError
-from crowdtide.models.text import SIGNAL_MODELS, Scorer
+from crowdtide.models.text import SIGNAL_MODELS, Scorer, may_fail
 from crowdtide.models.transformer import EntailmentClassifier, worker_folder
 from crowdtide.operators import posts, scoring, signals, thresholds
 from crowdtide.operators.thresholds import CONFIDENCE_THRESHOLD
@@ -41,13 +41,14 @@ def classify_zero_shot(
 ) -> DataFrame:
     """Score every post as a buy, sell or hold recommendation or as neutral talk, and rank those labels.
 
-    With a ``scorer`` of your own, the result also has the ``error`` of each post that it failed on.
+    Unless the model is a linear one, the result also has the ``error`` of each post that it failed on.
     """
     labels = lexicon.SIGNAL_CANDIDATES
     chosen = signal_scorer(spark, data_dir, model, scorer)
     scored = scoring.classify_zero_shot(load_posts(spark, data_dir), posts.model_text(), chosen, labels)
     scores = [F.col("scores")[index].alias(f"{label.split()[0]}_score") for index, label in enumerate(labels)]
-    return scored.select("row_id", *scores, "ranked_labels", "top_label", "top_score", *(["error"] if scorer else []))
+    errors = ["error"] if may_fail(chosen) else []
+    return scored.select("row_id", *scores, "ranked_labels", "top_label", "top_score", *errors)
 
 
 def transformer_zero_shot_scores(
@@ -249,9 +250,10 @@ def _load_models(
     loaded, failed = {}, {}
     for model, supplied in wanted.items():
         try:
-            if supplied:
-                scoring.check_scorer(spark, supplied, lexicon.SIGNAL_CANDIDATES)
-            loaded[model] = signal_scorer(spark, data_dir, model, supplied)
+            scorer = signal_scorer(spark, data_dir, model, supplied)
+            if may_fail(scorer):
+                scoring.check_scorer(spark, scorer, lexicon.SIGNAL_CANDIDATES)
+            loaded[model] = scorer
         except ModelError as error:
             log.warning("Going on without model %s: %s", model, error)
             failed[model] = str(error)

@@ -51,11 +51,13 @@ def file_paths(spark: SparkSession, folder: str) -> DataFrame:
 def stream_folder(spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The files under one subfolder as they land. Each must appear whole, as it does when it is renamed into place."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
-    # A file that is copied in with an old modification time is still new.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _decoded(reader.load(f"{folder}/{root}"), filesystem.qualified(spark, folder))
+    scan = reader.options(**stream_options(files_per_batch)).load(f"{folder}/{root}")
+    return _decoded(scan, filesystem.qualified(spark, folder))
+
+
+def stream_options(files_per_batch: int | None) -> dict[str, str | int]:
+    """Options for a file stream. By default Spark would skip a file that arrives with a week-old modification time."""
+    return {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
 
 
 def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -23,9 +23,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of its Parquet files, present and future."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schemas.TABLES[name]).options(**folders.stream_options(files_per_batch))
     # The file source takes a folder or a pattern. This pattern matches the table alone, be it a file or a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

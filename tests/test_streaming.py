@@ -51,6 +51,7 @@ def test_shuffled_arrival_with_a_crash(
     run()
     write_table(data, table, rows.take(order[1::3]), "second")
     write_table(data, table, rows.take(order[2::3]), "third")
+    os.utime(data / f"{table}.parquet" / "third.parquet", (1e9, 1e9))
     with crash_before_commit(after=1):
         run()
     assert_same(run(), run_sql(awkward, statement))

@@ -9,6 +9,7 @@ import pytest
 
 from crowdtide.errors import ModelError
 from crowdtide.models.transformer import EntailmentClassifier, TransformerClassifier, worker_folder
+from crowdtide.plans import inputs
 
 onnxruntime = pytest.importorskip("onnxruntime")
 tokenizers = pytest.importorskip("tokenizers")
@@ -68,3 +69,10 @@ def test_only_a_remote_model_is_sent_to_the_executors():
     session = SimpleNamespace(sparkContext=SimpleNamespace(addFile=lambda path, recursive: sent.append(path)))
     found = [worker_folder(session, path) for path in ("/models/a", "file:/models/b", "hdfs:///models/c/")]
     assert (found, sent) == (["/models/a", "/models/b", "c"], ["hdfs:///models/c/"])
+
+
+def test_a_transformer_in_the_data_folder_goes_by_its_name(spark, tmp_path):
+    for name in ("mine", "sentiment"):
+        (tmp_path / "models" / name).mkdir(parents=True)
+    assert inputs.signal_scorer(spark, str(tmp_path), "mine") == EntailmentClassifier(f"{tmp_path}/models/mine")
+    assert inputs.sentiment_scorer(spark, str(tmp_path)) == TransformerClassifier(f"{tmp_path}/models/sentiment")
