@@ -1,7 +1,7 @@
 """A folder tree of raw text files as a table of ``file_path`` (relative) and ``file_text`` (null if unreadable)."""
 
+import re
 from collections.abc import Sequence
-from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,10 @@ from crowdtide.sources import filesystem
 FILE_PARTITION = "file"
 _WRITTEN_PART = rf"{FILE_PARTITION}=([^/]+)/part-[^/]+\z"
 
+# Spark applies filters on this metadata column to its list of files, so those that fail them are never opened.
+_FILE_URI = "_metadata.file_path"
+_SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
+
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 # A file must fit into one value. Anything larger is not a snapshot and is reported as unreadable.
@@ -29,13 +33,12 @@ def read_folder(spark: SparkSession, folder: str, roots: Sequence[str] = ()) ->
         return empty_table(spark, schemas.RAW_FILE)
     base = filesystem.qualified(spark, folder)
     scan = _scan(spark, present)
-    path = _relative(F.col("path"), base).alias("file_path")
+    path = _relative(F.col(_FILE_URI), base).alias("file_path")
     oversized = scan.where(F.col("length") > MAX_FILE_BYTES).select(path, F.lit(None).alias("file_text"))
 
     # Scans pass over files of no bytes. Only the listing that Spark has already made knows of them.
-    skip = len(urlparse(base).path) + 1
-    listing = pa.array((unquote(urlparse(uri).path)[skip:] for uri in scan.inputFiles()), pa.string())
-    listed = spark.createDataFrame(pa.table({"path": listing})).select(_file_name(F.col("path")).alias("file_path"))
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    listed = listing.select(_relative(F.col("uri"), base).alias("file_path"))
     blank = listed.join(scan.select(path), "file_path", "left_anti").withColumn("file_text", F.lit(""))
     return _decoded(scan, base).unionByName(oversized).unionByName(blank)
 
@@ -45,7 +48,7 @@ def file_paths(spark: SparkSession, folder: str) -> DataFrame:
     if not filesystem.exists(spark, folder):
         return empty_table(spark, "file_path string")
     base = filesystem.qualified(spark, folder)
-    return _scan(spark, [folder]).select(_relative(F.col("path"), base).alias("file_path"))
+    return _scan(spark, [folder]).select(_relative(F.col(_FILE_URI), base).alias("file_path"))
 
 
 def stream_folder(spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -67,17 +70,18 @@ def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
 def _decoded(scan: DataFrame, base: str) -> DataFrame:
     text = F.try_validate_utf8(F.col("content").cast("string"))
     return scan.where(F.col("length") <= MAX_FILE_BYTES).select(
-        _relative(F.col("path"), base).alias("file_path"),
+        _relative(F.col(_FILE_URI), base).alias("file_path"),
         F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")).alias("file_text"),
     )
 
 
-def _relative(path: Column, base: str) -> Column:
-    return _file_name(F.substr(path, F.lit(len(base) + 2)))
+def _relative(uri: Column, base: str) -> Column:
+    """A file's path below ``base``. The parts of a file that Spark wrote all get that file's name."""
+    start = len(re.sub(_SCHEME_AND_HOST, "", base).rstrip("/")) + 2
+    path = F.substr(_unescaped(F.regexp_replace(uri, _SCHEME_AND_HOST, "")), F.lit(start))
+    return F.concat(F.regexp_replace(path, _WRITTEN_PART, ""), _unescaped(F.regexp_extract(path, _WRITTEN_PART, 1)))
 
 
-def _file_name(path: Column) -> Column:
-    """The path with the parts of a file that Spark wrote folded back into that file's name."""
-    escaped = F.regexp_extract(path, _WRITTEN_PART, 1)
-    name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.concat(F.regexp_replace(path, _WRITTEN_PART, ""), name)
+def _unescaped(text: Column) -> Column:
+    """Undo percent escapes. In a path, unlike in a query string, a plus is no space."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

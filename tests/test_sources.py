@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from crowdtide import runtime, schemas
 from crowdtide.errors import CrowdtideError
 from crowdtide.plans import ingestion, sentiment, signals
-from crowdtide.sources import csv_files, filesystem, folders, sinks
+from crowdtide.sources import csv_files, filesystem, folders, sinks, snapshots
 from crowdtide.sources.store import StoredTable
 from tests import awkward_data
 from tests.helpers import assert_same, column, day, frame, hour, read_csv, read_table, records, write_files, write_table
@@ -75,6 +75,18 @@ def test_real_folders_read_like_their_tables(spark, awkward, real_folders, job):
     assert_same(job(spark, real_folders), job(spark, awkward))
 
 
+def test_files_that_a_path_filter_rules_out_are_never_opened(spark, tmp_path):
+    write_files(tmp_path, [("kept.csv", "text"), ("tree/batches/eth/2025-01-02/a.csv", "text")])
+    vanishing = tmp_path / "tree/batches/eth/2025-01-01/a.csv"
+    vanishing.parent.mkdir()
+    vanishing.symlink_to(tmp_path / "kept.csv")
+    files = snapshots.dated_files(folders.read_folder(spark, f"{tmp_path}/tree"))
+    vanishing.unlink()
+    assert column(files.where("snap_date > '2025-01-01'"), "file_text") == ["text"]
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        files.collect()
+
+
 def test_a_byte_order_mark_is_not_part_of_a_file(spark, tmp_path):
     write_files(tmp_path, [("a.csv", "\N{BYTE ORDER MARK}title")])
     assert column(folders.read_folder(spark, str(tmp_path)), "file_text") == ["title"]
