@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Collectors stamp file names with the wall time of this zone.
-COLLECTOR_ZONE = "Asia/Singapore"
+# Collectors stamp file names with Singapore time.
+COLLECTOR_ZONE = "UTC+08:00"
 
 SNAPSHOT_FOLDER = "reddit_data"
 SNAPSHOT_PREFIX = "reddit_data_"

@@ -44,6 +44,7 @@ FILE_ENDINGS = [
     f"_{day(5)}_2460.csv",
     f"_2025-02-30_{day(0)}_0100.csv",
     "_0000-01-01_0100.csv",
+    "_1500-03-01_0100.csv",
     "_backup_1200.csv",
 ]
 
