@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from crowdtide import schemas
 from crowdtide.functions.numbers import any_of, parse_number
 from crowdtide.functions.times import parse_date
+from crowdtide.operators.series import LAST_KNOWN, SUM, Series
 from crowdtide.operators.tables import compute_once
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
@@ -22,6 +23,7 @@ _QUOTED = r'(?:[^"]++|"")*+'
 _ANY_FIELD = rf'(?:"{_QUOTED}"?)?+{_PLAIN}'
 _RECORD = rf"(?!\r?\n|\z){_ANY_FIELD}(?:,{_ANY_FIELD})*+"
 _CLOSED_FIELD = rf'\G((?:"{_QUOTED}"|(?!")){_PLAIN}),'
+_ENDS_INSIDE_QUOTES = rf'^(?:{_ANY_FIELD},)*+"{_QUOTED}\z'
 
 _INTEGER = r"^[+-]?\d+\z"
 _DAY = r"^(?!0000)\d{4}-\d\d-\d\d"
@@ -94,6 +96,39 @@ def read_table(files: DataFrame, schema: T.StructType, renames: Mapping[str, str
     return records.drop("header", "record", "well_formed", "mistyped").withColumnsRenamed(dict(renames or {}))
 
 
+def cut_into_pieces(lines: DataFrame, piece_bytes: int) -> DataFrame:
+    """Regroup the lines of large files into small CSV texts, each with its file's header and only whole records.
+
+    ``lines`` has ``file_path``, ``line`` and its ``place`` in the file. Whether a line ends a record depends on all
+    quotes before it. But a line either keeps that state, flips it, or settles it whatever it was, so the state follows
+    from the last line that settled it and the number of flips since.
+    """
+    series, line = Series(("file_path",), "place").sized_for(lines), F.col("line")
+    from_outside, from_inside, flips = map(F.col, ("from_outside", "from_inside", "flips"))
+    rows = compute_once(
+        lines,
+        from_outside=line.rlike(_ENDS_INSIDE_QUOTES).cast("int"),
+        from_inside=F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES).cast("int"),
+    )
+    steps = {"flips": (from_outside > from_inside).cast("int"), "bytes": F.octet_length(line) + 1}
+    rows = series.with_running(rows, SUM, steps)
+    rows = series.with_running(rows, LAST_KNOWN, {"settled": F.when(from_outside == from_inside, from_inside + flips)})
+    ends_record = (F.coalesce("settled", F.lit(0)) + flips) % 2 == 0
+
+    # Lines are told the offset at which their record ends. A record that never closes ends with the file.
+    rows = series.with_running(rows, LAST_KNOWN, {"end": F.when(ends_record, F.col("bytes"))}, backward=True)
+    rows = series.with_totals(rows, {"header_end": F.min(F.when(~line.isin("", "\r"), F.col("end")))})
+    piece = F.when(F.col("end") <= F.col("header_end"), -1).otherwise(F.floor(F.col("end") / piece_bytes))
+    text = F.concat(F.array_join(F.sort_array(F.collect_list(F.struct("place", line)))["line"], "\n"), F.lit("\n"))
+    pieces = rows.groupBy("file_path", piece.alias("piece")).agg(text.alias("text"))
+
+    is_header = F.col("piece").eqNullSafe(-1)
+    headers = pieces.where(is_header).select("file_path", F.col("text").alias("header"))
+    bodies = pieces.where(~is_header & ~F.col("text").rlike(r"^(?:\r?\n)*+\z"))
+    headed = bodies.join(headers, "file_path", "full").orderBy("file_path", F.asc_nulls_last("piece"))
+    return headed.select("file_path", F.concat_ws("", "header", "text").alias("file_text"))
+
+
 def _raw_fields(record: Column) -> Column:
     """A record's fields with their quotes, up to the first one whose quote is never closed."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CLOSED_FIELD), 1)

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtide import schemas
-from crowdtide.operators.tables import empty_table
+from crowdtide.operators.tables import empty_table, union_tables
+from crowdtide.runtime import materialize
 from crowdtide.sources import filesystem
+from crowdtide.sources.csv_files import cut_into_pieces
 
 # Spark cannot name the files it writes, so a file is written as the folder ``file=<name>`` holding its parts.
 FILE_PARTITION = "file"
@@ -21,12 +23,15 @@ _SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
-# A file must fit into one value. Anything larger is not a snapshot and is reported as unreadable.
-MAX_FILE_BYTES = 1 << 30
+# A larger CSV file is read by many tasks, and arrives as several rows of about this size.
+PIECE_BYTES = 16 * 1024 * 1024
 
 
 def read_folder(spark: SparkSession, folder: str, roots: Sequence[str] = ()) -> DataFrame:
-    """Every file at any depth of a folder, or of those of its subfolders ``roots`` that exist."""
+    """Every file at any depth of a folder, or of those of its subfolders ``roots`` that exist.
+
+    A file can have several rows: its pieces if it is large, or its parts if Spark wrote it. Each has the header.
+    """
     wanted = [f"{folder}/{root}" for root in roots] or [folder]
     present = [path for path in wanted if filesystem.exists(spark, path)]
     if not present:
@@ -34,13 +39,17 @@ def read_folder(spark: SparkSession, folder: str, roots: Sequence[str] = ()) ->
     base = filesystem.qualified(spark, folder)
     scan = _scan(spark, present)
     path = _relative(F.col(_FILE_URI), base).alias("file_path")
-    oversized = scan.where(F.col("length") > MAX_FILE_BYTES).select(path, F.lit(None).alias("file_text"))
+    large, is_csv = F.col("_metadata.file_size") > PIECE_BYTES, F.col(_FILE_URI).endswith(".csv")
+    files = [_whole(scan.where(~large), base), scan.where(large & ~is_csv).select(path)]
+    if not scan.where(large & is_csv).select(path).isEmpty():
+        text = spark.read.text(present, lineSep="\n", recursiveFileLookup=True)
+        files.append(_in_pieces(text.where(large & is_csv), base))
 
     # Scans pass over files of no bytes. Only the listing that Spark has already made knows of them.
     listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     listed = listing.select(_relative(F.col("uri"), base).alias("file_path"))
     blank = listed.join(scan.select(path), "file_path", "left_anti").withColumn("file_text", F.lit(""))
-    return _decoded(scan, base).unionByName(oversized).unionByName(blank)
+    return union_tables(*files, blank)
 
 
 def file_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +64,7 @@ def stream_folder(spark: SparkSession, folder: str, root: str, files_per_batch:
     """The files under one subfolder as they land. Each must appear whole, as it does when it is renamed into place."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
     scan = reader.options(**stream_options(files_per_batch)).load(f"{folder}/{root}")
-    return _decoded(scan, filesystem.qualified(spark, folder))
+    return _whole(scan, filesystem.qualified(spark, folder))
 
 
 def stream_options(files_per_batch: int | None) -> dict[str, str | int]:
@@ -67,12 +76,19 @@ def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
 
 
-def _decoded(scan: DataFrame, base: str) -> DataFrame:
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    return scan.where(F.col("length") <= MAX_FILE_BYTES).select(
-        _relative(F.col(_FILE_URI), base).alias("file_path"),
-        F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")).alias("file_text"),
-    )
+def _whole(scan: DataFrame, base: str) -> DataFrame:
+    return scan.select(*_file_columns(F.col(_FILE_URI), F.col("content").cast("string"), base))
+
+
+def _in_pieces(text: DataFrame, base: str) -> DataFrame:
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = materialize(text.select(_FILE_URI, place.alias("place"), F.col("value").alias("line")))
+    return cut_into_pieces(lines, PIECE_BYTES).select(*_file_columns(F.col("file_path"), F.col("file_text"), base))
+
+
+def _file_columns(uri: Column, raw: Column, base: str) -> list[Column]:
+    text = F.ltrim(F.try_validate_utf8(raw), F.lit("\N{BYTE ORDER MARK}"))
+    return [_relative(uri, base).alias("file_path"), text.alias("file_text")]
 
 
 def _relative(uri: Column, base: str) -> Column:

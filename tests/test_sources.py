@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,6 +13,7 @@ from pyspark.errors import AnalysisException
 
 from crowdtide import runtime, schemas
 from crowdtide.errors import CrowdtideError
+from crowdtide.operators import series
 from crowdtide.plans import ingestion, sentiment, signals
 from crowdtide.sources import csv_files, filesystem, folders, sinks, snapshots
 from crowdtide.sources.store import StoredTable
@@ -75,6 +77,38 @@ def test_real_folders_read_like_their_tables(spark, awkward, real_folders, job):
     assert_same(job(spark, real_folders), job(spark, awkward))
 
 
+@pytest.fixture
+def every_file_is_large(spark, monkeypatch):
+    """Makes small files arrive in pieces, from several splits each."""
+    monkeypatch.setattr(folders, "PIECE_BYTES", 30)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4_000)
+    spark.conf.set("spark.sql.files.openCostInBytes", 1)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [ingestion.audit_snapshot_files, ingestion.ingest_snapshot_files, ingestion.read_price_files],
+    ids=lambda job: job.__name__,
+)
+def test_large_files_read_like_small_ones(spark, awkward, real_folders, every_file_is_large, job):
+    assert_same(job(spark, real_folders), job(spark, awkward))
+
+
+def test_no_tangle_of_quotes_misplaces_a_cut(spark, tmp_path, every_file_is_large, every_key_is_hot, monkeypatch):
+    monkeypatch.setattr(series, "MAX_SERIES_ROWS", 500)
+    rng = random.Random(4)
+    files = [(f"{n}.csv", "".join(rng.choices('aa,,""\n\r', k=9_000 // n)) + "\n") for n in range(1, 30)]
+    write_files(tmp_path, files)
+    pieces = runtime.materialize(folders.read_folder(spark, str(tmp_path)))
+    assert pieces.count() > 10 * len(files)
+    schema = schemas.schema_of({"a": schemas.STRING})
+    found, expected = (csv_files.csv_records(rows, schema) for rows in (pieces, frame(spark, schemas.RAW_FILE, files)))
+    assert_same(found, expected)
+
+
 def test_files_that_a_path_filter_rules_out_are_never_opened(spark, tmp_path):
     write_files(tmp_path, [("kept.csv", "text"), ("tree/batches/eth/2025-01-02/a.csv", "text")])
     vanishing = tmp_path / "tree/batches/eth/2025-01-01/a.csv"
