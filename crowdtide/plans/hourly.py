@@ -149,6 +149,6 @@ def upsert_hourly_bars(
     if first is not None:
         cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * n // deliveries)) for n in range(deliveries + 1)]
         for number, (start, end) in enumerate(zip(cuts, cuts[1:]), start=1):
-            months = apply_fetches(table, fetches.where((fetched >= start) & (fetched < end)))
-            log.info("Delivery %d of %d updated %d months.", number, deliveries, len(months))
+            days = apply_fetches(table, fetches.where((fetched >= start) & (fetched < end)))
+            log.info("Delivery %d of %d updated %d days.", number, deliveries, len(days))
     return table.read()

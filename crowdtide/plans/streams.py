@@ -59,13 +59,17 @@ def stream_daily_signals(
     output_dir: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
+    lateness: str | None = None,
     model: str = inputs.DEFAULT_SIGNAL_MODEL,
     scorer: Scorer | None = None,
 ) -> DataFrame:
-    """Keep each subreddit's daily trading signal current while posts arrive, however late."""
+    """Keep each subreddit's daily trading signal current while posts arrive.
+
+    A post counts towards its own day however late it lands, unless ``lateness``, such as '7 days', sets a limit.
+    """
     arriving = stream_posts(spark, data_dir, files_per_batch)
     chosen = inputs.signal_scorer(spark, data_dir, model, scorer)
-    live = posts.stream_daily_signals(arriving, model, chosen, output_folder(spark, output_dir), every)
+    live = posts.stream_daily_signals(arriving, model, chosen, output_folder(spark, output_dir), every, lateness)
     return live.result().select(*DAILY_SIGNAL_COLUMNS)
 
 

@@ -9,12 +9,12 @@ from crowdtide.sources.store import StoredTable
 
 
 def hourly_bars_table(spark: SparkSession, folder: str) -> StoredTable:
-    """The current version of every hourly bar, by month."""
-    return StoredTable(spark, f"{folder}/hourly_bars", schemas.TABLES["hourly_bars"], ("symbol", "ts"), "ts", "month")
+    """The current version of every hourly bar, by day, so that a delivery rewrites little more than it brings."""
+    return StoredTable(spark, f"{folder}/hourly_bars", schemas.TABLES["hourly_bars"], ("symbol", "ts"), "ts", "day")
 
 
 def apply_fetches(table: StoredTable, fetches: DataFrame) -> list[str]:
-    """Apply a delivery of fetches to stored bars, and return the periods it touched.
+    """Apply a delivery of fetches to stored bars, and return the days it touched.
 
     The greater ``fetched_at`` always wins, so deliveries may come in any order and any number of times.
     """

@@ -44,13 +44,13 @@ class StoredTable:
         number = self._last_commit()
         return json.loads(filesystem.read_text(self.spark, self._commit_file(number))) if number else {}
 
-    def period_of(self) -> Column:
-        """The name of a row's period. Names sort in time order."""
+    def period_of(self, period: str | None = None) -> Column:
+        """The name of a row's period, of the table's length or the one given. Names sort in time order."""
         if self.time is None:
             return F.lit("all")
         time = F.col(self.time)
         date = time if self.schema[self.time].dataType == schemas.DATE else utc_date(time)
-        return F.substring(date.cast("string"), 1, _PERIOD_LENGTHS[self.period])
+        return F.substring(date.cast("string"), 1, _PERIOD_LENGTHS[period or self.period])
 
     def periods_in(self, rows: DataFrame) -> list[str]:
         """The periods that rows fall into. The calendar bounds their number, whatever the number of rows."""

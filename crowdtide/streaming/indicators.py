@@ -46,18 +46,19 @@ def stream_bar_indicators(fetches: DataFrame, folder: str, every: str | None = N
 
 def _update_indicators(bars: StoredTable, table: StoredTable, batch: DataFrame) -> None:
     """Recompute from the earliest month that the batch touches, so its cost does not grow with the history."""
-    months = apply_fetches(bars, batch)
-    if not months:
+    days = apply_fetches(bars, batch)
+    if not days:
         return
+    first_month = days[0].rpartition("-")[0]
     stored = F.coalesce("marks", F.array())
     touched = batch.select("symbol").distinct().join(table.read(), "symbol", "left")
-    intact = touched.select("symbol", F.filter(stored, lambda mark: mark.month < months[0]).alias("intact"))
+    intact = touched.select("symbol", F.filter(stored, lambda mark: mark.month < first_month).alias("intact"))
 
-    recent = bars.read(month for month in bars.folders() if month >= months[0])
+    recent = bars.read(day for day in bars.folders() if day >= first_month)
     series = HOURLY.sized_for(recent)
     priced = indicators.priced_bars(recent.select(*series.row_key, *indicators.RANGE_PRICES))
     resumed = series.with_attributes(priced, intact.select("symbol", F.try_element_at("intact", F.lit(-1)).alias("at")))
-    fresh = _marks(_continue_indicators(resumed, series), bars.period_of())
+    fresh = _marks(_continue_indicators(resumed, series), bars.period_of("month"))
     marks = F.concat("intact", F.coalesce("fresh", F.array()))
     table.upsert(intact.join(fresh, "symbol", "left").withColumn("marks", marks))
 

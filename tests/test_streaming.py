@@ -71,12 +71,19 @@ def test_a_file_that_lands_late_in_a_finished_date_is_scored(spark, awkward, dat
     assert len(broken) == len(set(broken)) == 6
 
 
-def test_a_watermark_ends_the_wait_for_late_posts(spark, data, tmp_path):
+@pytest.mark.parametrize(
+    ("job", "count", "time"),
+    [
+        pytest.param(streams.stream_hourly_sentiment, "posts", "hour_ts", id="sentiment"),
+        pytest.param(streams.stream_daily_signals, "total_posts", "post_date", id="signals"),
+    ],
+)
+def test_a_watermark_ends_the_wait_for_late_posts(spark, data, tmp_path, job, count, time):
     for number, offset in enumerate([0, 9, 9, 0]):
-        row = (number, "eth", "a", f"x_{day(offset)}_0100.csv", None, "buy", True, 1, None, hour(0))
+        row = (number, "eth", "a", f"x_{day(offset)}_0100.csv", None, "buy eth at this price", True, 1, None, hour(0))
         write_table(data, "snapshot_posts", [row], f"part-{number}")
-        hours = streams.stream_hourly_sentiment(spark, str(data), output_dir=str(tmp_path / "out"), lateness="2 days")
-    assert column(hours, "posts", "hour_ts") == [1, 2]
+        stored = job(spark, str(data), output_dir=str(tmp_path / "out"), lateness="2 days")
+    assert column(stored, count, time) == [1, 2]
 
 
 def test_indicators_carry_on_from_earlier_months_and_follow_revisions(spark, data, tmp_path):
