@@ -132,6 +132,16 @@ def test_the_basic_filter_keeps_more_and_both_report(spark, data, out):
         posts.preprocess_posts(spark, str(data), method="strict")
 
 
+def test_lemmas_come_from_the_cleaned_corpus(spark, data):
+    told = "The whales bought 5 coins, @ann, and PRICES rallied https://example.com/charts"
+    bodies = [told, told, None, "[deleted] " + told, "too short", "to be or not to be"]
+    write_table(data, "snapshot_posts", [post(*entry) for entry in enumerate(bodies)])
+    assert {row["row_id"]: row["lemmas"] for row in records(posts.lemmatize_corpus(spark, str(data)))} == {
+        0: ["title", "whale", "buy", "coin", "price", "rally"],
+        5: ["title"],
+    }
+
+
 def test_a_post_that_fails_to_score_is_neutral_and_harms_no_other(spark, data, out):
     write_table(data, "snapshot_posts", [post(n, f"buy eth at this price {n}{'!' * (n == 3)}") for n in range(6)])
     found = signals.detect_post_signals(spark, str(data), output_dir=out, model="mine", scorer=choking_on("!"))
