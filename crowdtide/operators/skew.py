@@ -51,10 +51,14 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(finished) if finished.count() <= MAX_BROADCAST_ROWS else finished
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with a table of one short row per key, which is prepared by ``as_lookup`` unless the rows are few."""
+    return rows.join(lookup if runtime.is_small(rows) else as_lookup(lookup), list(keys), how)
+
+
 def matching(rows: DataFrame, keys: DataFrame, negate: bool = False) -> DataFrame:
     """The rows whose values in the columns of ``keys`` occur there or, with ``negate``, do not."""
-    wanted = keys.distinct() if runtime.is_small(rows) else as_lookup(keys.distinct())
-    return rows.join(wanted, keys.columns, "left_anti" if negate else "left_semi")
+    return join_lookup(rows, keys.distinct(), keys.columns, "left_anti" if negate else "left_semi")
 
 
 def aggregate_with_medians(

@@ -12,7 +12,7 @@ from crowdtide.models import bundle
 from crowdtide.models.windows import TrendModel, predict_windows
 from crowdtide.operators import datasets, indicators, prices, scaling
 from crowdtide.operators.datasets import DAILY_LOOKBACK
-from crowdtide.operators.series import DAILY
+from crowdtide.operators.series import DAILY, HOURLY
 from crowdtide.operators.timeseries import trailing_range
 from crowdtide.plans import inputs
 from crowdtide.runtime import materialize, output_folder
@@ -27,10 +27,9 @@ def export_price_history(
 ) -> DataFrame:
     """Export each coin's last ``period_days`` of current bars as a CSV under ``prices``, by day (1d) or hour (1h)."""
     folder = output_folder(spark, output_dir, market.PRICE_ROOT)
-    daily = inputs.is_daily(interval)
-    bars, series = (inputs.daily_bars(spark, data_dir), DAILY) if daily else inputs.hourly_bars(spark, data_dir)
-    recent = trailing_range(bars.select(*series.row_key, *schemas.BAR_VALUES), series, period_days, inclusive=False)
-    recent = materialize(recent)
+    table, series = ("daily_bars", DAILY) if inputs.is_daily(interval) else ("hourly_bars", HOURLY)
+    fetches = trailing_range(load_table(spark, data_dir, table), series, period_days, inclusive=False)
+    recent = materialize(prices.normalize_bars(fetches, series).select(*series.row_key, *schemas.BAR_VALUES))
     rows = recent.count()
     if not rows:
         raise EmptyInputError(f"There are no {interval} bars in {data_dir} to export.")
@@ -41,7 +40,8 @@ def export_price_history(
 
 def trailing_candles(spark: SparkSession, data_dir: str, *, days: int = 180) -> DataFrame:
     """Give each coin's recent candles with their direction, as a price chart needs them."""
-    return prices.candle_direction(trailing_range(inputs.daily_bars(spark, data_dir).drop("train_label"), DAILY, days))
+    fetches = trailing_range(load_table(spark, data_dir, "daily_bars"), DAILY, days)
+    return prices.candle_direction(prices.normalize_bars(fetches, DAILY).select(*DAILY.row_key, *schemas.BAR_VALUES))
 
 
 def latest_price(spark: SparkSession, data_dir: str) -> DataFrame:

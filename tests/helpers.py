@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import contextlib
 import datetime
 import math
 from pathlib import Path
@@ -24,6 +25,18 @@ def day(offset: int) -> datetime.date:
     return START.date() + datetime.timedelta(days=offset)
 
 
+@contextlib.contextmanager
+def configured(spark, settings: dict):
+    """Changes settings from their defaults for a while."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def arrow_table(schema: T.StructType, rows) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
 

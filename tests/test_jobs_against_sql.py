@@ -123,6 +123,8 @@ SIZE_AWARE = [
     sentiment.merge_sentiment_results,
     hourly.posts_to_hourly_features,
     hourly.build_hourly_training_set,
+    daily.export_price_history,
+    daily.trailing_candles,
     streams.stream_bar_indicators,
 ]
 

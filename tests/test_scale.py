@@ -5,6 +5,7 @@ import os
 import random
 import re
 import statistics
+from collections import Counter
 
 import pytest
 from pyspark import TaskContext
@@ -20,7 +21,7 @@ from crowdtide.plans import daily, forecasts, hourly, ingestion, posts, posts_sq
 from crowdtide.plans.common_sql import FILE_DATE
 from crowdtide.plans.inputs import signal_scorer
 from crowdtide.sources import tables
-from tests.helpers import assert_same, column, frame, hour, read_csv, records, run_sql, write_table
+from tests.helpers import assert_same, column, configured, frame, hour, read_csv, records, run_sql, write_table
 
 OPERATIONS = {
     "nearby": lambda series, rows: series.with_nearby(
@@ -67,12 +68,9 @@ def test_averages_carry_over_arrow_batches(spark, lopsided):
     for row in records(lopsided.dropna(subset="symbol"), "symbol", "ts"):
         average[row["symbol"]] = 0.8 * average.get(row["symbol"], row["x"]) + 0.2 * row["x"]
         expected.append(average[row["symbol"]])
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
-    try:
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
         smoothed = HOURLY.with_averages(lopsided.dropna(subset="symbol"), [Average("y", 9, {"x": 1})])
         assert column(smoothed, "y", "symbol", "ts") == approx(expected)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
@@ -95,6 +93,17 @@ def test_medians_of_hot_groups_are_exact(spark, every_key_is_hot, monkeypatch, b
     }
 
 
+def test_a_salted_join_spreads_a_hot_key(spark, every_key_is_hot):
+    many = spark.range(3_000).withColumn("key", F.greatest("id", F.lit(1_000)))
+    one = spark.range(3_000).select(F.col("id").alias("key"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with configured(spark, settings):
+        joined = skew.salted_join(many, one, "key", "id", many)
+        sizes = Counter(column(joined.select(F.spark_partition_id().alias("task")), "task"))
+    assert sizes.total() == 3_000
+    assert max(sizes.values()) < 600
+
+
 def test_hot_keys_beyond_the_salted_ones_are_still_joined(spark, every_key_is_hot, monkeypatch):
     monkeypatch.setattr(skew, "MAX_SALTED_KEYS", 1)
     many = spark.range(400).withColumn("key", F.floor(F.log2(F.col("id") + 1)))

@@ -18,7 +18,19 @@ from crowdtide.plans import ingestion, sentiment, signals
 from crowdtide.sources import csv_files, filesystem, folders, sinks, snapshots
 from crowdtide.sources.store import StoredTable
 from tests import awkward_data
-from tests.helpers import assert_same, column, day, frame, hour, read_csv, read_table, records, write_files, write_table
+from tests.helpers import (
+    assert_same,
+    column,
+    configured,
+    day,
+    frame,
+    hour,
+    read_csv,
+    read_table,
+    records,
+    write_files,
+    write_table,
+)
 
 FIELDS = st.text('ab ,"\r\n\\é#', max_size=6)
 TABLES = st.lists(st.tuples(FIELDS, FIELDS, FIELDS), max_size=5)
@@ -81,11 +93,8 @@ def test_real_folders_read_like_their_tables(spark, awkward, real_folders, job):
 def every_file_is_large(spark, monkeypatch):
     """Makes small files arrive in pieces, from several splits each."""
     monkeypatch.setattr(folders, "PIECE_BYTES", 30)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 4_000)
-    spark.conf.set("spark.sql.files.openCostInBytes", 1)
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    spark.conf.unset("spark.sql.files.openCostInBytes")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 4_000, "spark.sql.files.openCostInBytes": 1}):
+        yield
 
 
 @pytest.mark.parametrize(
