@@ -116,6 +116,12 @@ def test_a_fit_sees_neither_validation_samples_nor_other_features(separable, kin
     assert fit(tampered)(windows * [9, 1, 9]) == approx(fit(separable)(windows), abs=1e-6)
 
 
+def test_measuring_the_validation_samples_does_not_train_on_them(separable):
+    measured, _ = distributed.train_network(separable, LAYOUT, "perceptron", Schedule(epochs=2))
+    blind, _ = distributed.train_network(separable.where("split_name = 'train'"), LAYOUT, "perceptron", Schedule(2))
+    assert measured.weights == approx(blind.weights, abs=1e-6)
+
+
 @pytest.mark.parametrize("classes", [(1,), (0, 2)])
 def test_classes_that_training_lacks_still_get_a_probability(separable, classes):
     samples = separable.where(F.col("class_idx").isin(*classes))

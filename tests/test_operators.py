@@ -173,6 +173,14 @@ def test_tied_and_weightless_days_are_neutral(spark):
     assert shown == [("NEUTRAL", 0, 0.5, 6), ("NEUTRAL", 0, 0, -1)]
 
 
+def test_a_lead_within_rounding_error_is_a_tie(spark):
+    leads = {day(0): 1e-12, day(1): 1e-6}
+    rows = [row for date, lead in leads.items() for row in ((date, "BUY", 3, 0.5 + lead), (date, "SELL", 3, 0.5))]
+    found = frame(spark, "post_date date, signal string, score long, confidence double", rows)
+    days = signals.daily_weighted_signals(found, ["post_date"])
+    assert column(days, "daily_signal", "post_date") == ["NEUTRAL", "BUY"]
+
+
 def test_selecting_posts(spark):
     rows = frame(spark, "row_id int, subreddit string, text string", [(2, "ETH", " abcd "), (1, "sol", "a b c")])
     assert column(posts.filter_subreddits(rows, ["Eth"]), "row_id") == [2]
