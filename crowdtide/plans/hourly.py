@@ -1,4 +1,7 @@
-"""Jobs on hourly data: regular sentiment series, returns, indicators, trend labels and the hourly training set."""
+"""Jobs on hourly data: regular sentiment series, returns, indicators, trend labels and the hourly training set.
+
+``zone`` is the time zone of the sentiment readings, and ``excluded_dates`` are the days whose readings are left out.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -66,9 +69,7 @@ def join_price_sentiment(
     spark: SparkSession, data_dir: str, *, zone: str = "UTC", excluded_dates: Sequence[str] = PATCHY_DATES
 ) -> DataFrame:
     """Pair hourly log returns with lagged sentiment, whose times are read in ``zone``, keeping complete rows."""
-    bars, series = inputs.hourly_bars(spark, data_dir)
-    readings = load_table(spark, data_dir, "sentiment_history")
-    return hourly.hourly_features(bars, readings, series, zone=zone, excluded_dates=excluded_dates)
+    return inputs.hourly_features(spark, data_dir, zone, excluded_dates)[0]
 
 
 def posts_to_hourly_features(
@@ -119,16 +120,23 @@ def trend_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select(*series.row_key, "raw_label", "trend_label", "train_label", "class_idx")
 
 
-def labelled_hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_hourly_features(
+    spark: SparkSession, data_dir: str, *, zone: str = "UTC", excluded_dates: Sequence[str] = PATCHY_DATES
+) -> DataFrame:
     """Give the hourly price and sentiment features their close and trend class."""
-    return inputs.hourly_features(spark, data_dir, labelled=True)[0]
+    return inputs.hourly_features(spark, data_dir, zone, excluded_dates, labelled=True)[0]
 
 
 def build_hourly_training_set(
-    spark: SparkSession, data_dir: str, *, lookback: int = datasets.HOURLY_LOOKBACK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lookback: int = datasets.HOURLY_LOOKBACK,
+    zone: str = "UTC",
+    excluded_dates: Sequence[str] = PATCHY_DATES,
 ) -> DataFrame:
     """Go from hourly bars and sentiment readings to scaled, labelled windows, split in time order."""
-    rows, series = inputs.hourly_features(spark, data_dir, labelled=True)
+    rows, series = inputs.hourly_features(spark, data_dir, zone, excluded_dates, labelled=True)
     samples = datasets.build_training_set(rows, series, schemas.HOURLY_FEATURES, lookback)
     return samples.select(*series.row_key, "features", "class_idx", "one_hot", "split_name")
 

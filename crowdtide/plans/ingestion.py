@@ -114,7 +114,7 @@ def import_raw_files(
 
     Writes ``snapshot_posts``, ``hourly_bars``, ``sentiment_history`` and ``daily_bars``, the last with trend labels
     derived from the prices. Of a bar or reading that a file repeats, the last record counts. What cannot be read goes
-    to ``quarantine``.
+    to ``quarantine``, and a table that would be empty is not written.
     """
     folder = output_folder(spark, output_dir, "snapshot_posts.parquet", "quarantine")
     post_records, price_records, readings = in_parallel(
@@ -131,12 +131,17 @@ def import_raw_files(
     tables = {
         "snapshot_posts": snapshots.read_posts(post_records, keep=["row_id"]),
         "hourly_bars": latest_by(bars.where(~daily), HOURLY.row_key, "row_id"),
-        "daily_bars": indicators.with_settled_labels(days, DAILY),
+        "daily_bars": days,
         "sentiment_history": latest_by(readings, READING_KEYS, "row_id"),
     }
 
     def save(name: str) -> DataFrame:
-        stamped = tables[name].withColumns(dict.fromkeys(["landed_at", "fetched_at"], F.current_timestamp()))
+        rows = tables[name]
+        if rows.isEmpty():
+            return rows
+        if name == "daily_bars":
+            rows = indicators.with_settled_labels(rows, DAILY)
+        stamped = rows.withColumns(dict.fromkeys(["landed_at", "fetched_at"], F.current_timestamp()))
         sinks.write_table(stamped.select(*schemas.TABLES[name].names), f"{folder}/{name}.parquet", "parquet")
         return load_table(spark, folder, name)
 

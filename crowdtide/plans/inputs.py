@@ -1,5 +1,7 @@
 """Inputs that several jobs prepare in the same way."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdtide.models import bundle, text, transformer
@@ -37,11 +39,14 @@ def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_features(daily_bars(spark, data_dir))
 
 
-def hourly_features(spark: SparkSession, data_dir: str, labelled: bool = False) -> tuple[DataFrame, Series]:
+def hourly_features(
+    spark: SparkSession, data_dir: str, zone: str, excluded_dates: Sequence[str], labelled: bool = False
+) -> tuple[DataFrame, Series]:
     """The complete hourly feature rows, with close and class if ``labelled``, and their kind of series."""
     bars, series = hourly_bars(spark, data_dir)
     readings = load_table(spark, data_dir, "sentiment_history")
-    return hourly.hourly_features(bars, readings, series, labelled=labelled), series
+    rows = hourly.hourly_features(bars, readings, series, labelled=labelled, zone=zone, excluded_dates=excluded_dates)
+    return rows, series
 
 
 def signal_scorer(spark: SparkSession, data_dir: str, model: str, supplied: text.Scorer | None = None) -> text.Scorer:

@@ -87,8 +87,8 @@ def _in_pieces(text: DataFrame, base: str) -> DataFrame:
 
 
 def _file_columns(uri: Column, raw: Column, base: str) -> list[Column]:
-    text = F.ltrim(F.try_validate_utf8(raw), F.lit("\N{BYTE ORDER MARK}"))
-    return [_relative(uri, base).alias("file_path"), text.alias("file_text")]
+    text = F.when(raw.startswith("\N{BYTE ORDER MARK}"), F.substr(raw, F.lit(2))).otherwise(raw)
+    return [_relative(uri, base).alias("file_path"), F.try_validate_utf8(text).alias("file_text")]
 
 
 def _relative(uri: Column, base: str) -> Column:

@@ -254,6 +254,12 @@ def test_excluded_dates_are_an_option(spark, awkward):
     assert {ts.date() for ts in column(grid, "ts")} == {day(offset) for offset in (-2, 0, 2, 4, 5, 6)}
 
 
+def test_training_rows_follow_the_zone_and_the_excluded_dates(spark, awkward):
+    excluded = [str(day(offset)) for offset in (-2, 0, 2, 4, 5, 6)]
+    times = column(hourly.labelled_hourly_features(spark, awkward, zone="UTC+08:00", excluded_dates=excluded), "ts")
+    assert hour(24 - 8) < min(times) < hour(24) and max(times) < hour(48 - 8)
+
+
 @pytest.mark.parametrize(("interval", "header"), [("1d", "Date"), ("1h", "Datetime")])
 def test_exported_prices_read_back(spark, small, out, interval, header):
     exported = daily.export_price_history(spark, small, output_dir=out, period_days=20, interval=interval)
