@@ -21,6 +21,9 @@ _WRITTEN_PART = rf"{FILE_PARTITION}=([^/]+)/part-[^/]+\z"
 _FILE_URI = "_metadata.file_path"
 _SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
 
+# Collectors rename their temporary files, so one that was listed may be gone by the time it is read.
+_SCAN_OPTIONS = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
+
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 # A larger CSV file is read by many tasks, and arrives as several rows of about this size.
@@ -42,7 +45,7 @@ def read_folder(spark: SparkSession, folder: str, roots: Sequence[str] = ()) ->
     large, is_csv = F.col("_metadata.file_size") > PIECE_BYTES, F.col(_FILE_URI).endswith(".csv")
     files = [_whole(scan.where(~large), base), scan.where(large & ~is_csv).select(path)]
     if not scan.where(large & is_csv).select(path).isEmpty():
-        text = spark.read.text(present, lineSep="\n", recursiveFileLookup=True)
+        text = spark.read.options(**_SCAN_OPTIONS).text(present, lineSep="\n")
         files.append(_in_pieces(text.where(large & is_csv), base))
 
     # Scans pass over files of no bytes. Only the listing that Spark has already made knows of them.
@@ -62,7 +65,7 @@ def file_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_folder(spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The files under one subfolder as they land. Each must appear whole, as it does when it is renamed into place."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_SCAN_OPTIONS)
     scan = reader.options(**stream_options(files_per_batch)).load(f"{folder}/{root}")
     return _whole(scan, filesystem.qualified(spark, folder))
 
@@ -73,7 +76,7 @@ def stream_options(files_per_batch: int | None) -> dict[str, str | int]:
 
 
 def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return spark.read.format("binaryFile").options(**_SCAN_OPTIONS).load(paths)
 
 
 def _whole(scan: DataFrame, base: str) -> DataFrame:

@@ -119,15 +119,19 @@ def test_no_tangle_of_quotes_misplaces_a_cut(spark, tmp_path, every_file_is_larg
 
 
 def test_files_that_a_path_filter_rules_out_are_never_opened(spark, tmp_path):
-    write_files(tmp_path, [("kept.csv", "text"), ("tree/batches/eth/2025-01-02/a.csv", "text")])
-    vanishing = tmp_path / "tree/batches/eth/2025-01-01/a.csv"
-    vanishing.parent.mkdir()
-    vanishing.symlink_to(tmp_path / "kept.csv")
-    files = snapshots.dated_files(folders.read_folder(spark, f"{tmp_path}/tree"))
-    vanishing.unlink()
-    assert column(files.where("snap_date > '2025-01-01'"), "file_text") == ["text"]
-    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
-        files.collect()
+    write_files(tmp_path, [("batches/eth/2025-01-01/a.csv", "too long"), ("batches/eth/2025-01-02/a.csv", "ok")])
+    files = snapshots.dated_files(folders.read_folder(spark, str(tmp_path)))
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": 5}):
+        assert column(files.where("snap_date > '2025-01-01'"), "file_text") == ["ok"]
+        with pytest.raises(Exception, match="exceeds the max length"):
+            files.collect()
+
+
+def test_a_file_that_is_renamed_after_the_listing_stops_nothing(spark, tmp_path):
+    write_files(tmp_path, [("a.csv", awkward_data.HEADER), ("b.csv.tmp", awkward_data.HEADER)])
+    audit = snapshots.audit_files(snapshots.snapshot_records(folders.read_folder(spark, str(tmp_path))))
+    (tmp_path / "b.csv.tmp").rename(tmp_path / "b.csv")
+    assert column(audit, "status", "file_path") == ["ok", "ignored"]
 
 
 def test_a_byte_order_mark_is_not_part_of_a_file(spark, tmp_path):
