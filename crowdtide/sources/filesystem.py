@@ -61,3 +61,9 @@ def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this run has just made removed when the application ends."""
     system, location = _resolve(spark, own_folder)
     system.deleteOnExit(location)
+
+
+def discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that this run made and no longer needs."""
+    system, location = _resolve(spark, own_folder)
+    system.delete(location, True)
