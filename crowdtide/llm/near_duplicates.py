@@ -48,7 +48,7 @@ def find_near_duplicates(
         sketches = save(_sketches(texts, minhash))
         first = F.min(F.struct("doc_id", "text_hash", "bands", "signature")).alias("first")
         sets = save(sketches.dropna().groupBy("set_hash").agg(first).select("set_hash", "first.*"))
-        members = save(_shared_buckets(sets))
+        members = save(_shared_buckets(sets, save))
         suspects = save(_with_shingles(texts, sets, members, minhash, save))
 
         stars = connected_components(_links_to_first(members, suspects, minhash), save)
@@ -88,11 +88,11 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return with_text_columns(texts, "text", schema, compute).drop("text")
 
 
-def _shared_buckets(sets: DataFrame) -> DataFrame:
+def _shared_buckets(sets: DataFrame, save: _Save) -> DataFrame:
     """The members of each ``bucket`` apart from its ``first``, with the bucket's ``size``."""
     entries = sets.select("doc_id", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-    shared = broadcast_if_small(runtime.materialize(buckets.where("size > 1")))
+    shared = broadcast_if_small(save(buckets.where("size > 1")))
     return entries.join(shared, "bucket").where("doc_id != first")
 
 
@@ -160,7 +160,7 @@ def _links_between_groups(
 
 def _tile_links(members: pa.Table, minhash: MinHash, lowest_estimate: float) -> list[tuple[int, int]]:
     """Enough links between the groups of a tile to connect all that a similar pair of its two blocks connects."""
-    tile, blocks, groups = members["tile"][0].as_py(), members["block"].to_numpy(), np.array(members["group"])
+    tile, blocks, groups = members["tile"][0].as_py(), members["block"].to_numpy(), members["group"].to_numpy().copy()
     left, right = np.flatnonzero(blocks == tile["low"]), np.flatnonzero(blocks == tile["high"])
     signatures = _values(members["signature"]).reshape(len(members), -1)
     likely = minhash.estimate(signatures[left, None], signatures[None, right]) >= lowest_estimate
