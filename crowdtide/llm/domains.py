@@ -82,8 +82,8 @@ def train_domain_model(
     documents, word_counts = counts[present, -1], counts[present, :-1]
     frequencies = word_counts / np.maximum(word_counts.sum(axis=1, keepdims=True), 1)
     pooled, floor = frequencies.mean(axis=0), 1 / max(word_counts.sum(), 1)
-    likelihoods = np.log((frequencies + 0.01 * pooled + floor) / (pooled + floor)).T
-    return DomainModel([domains[at] for at in present], np.log(documents), np.ascontiguousarray(likelihoods, np.float32))
+    likelihoods = np.log((frequencies + 0.01 * pooled + floor) / (pooled + floor)).T.astype(np.float32, order="C")
+    return DomainModel([domains[at] for at in present], np.log(documents), likelihoods)
 
 
 def with_domain_posteriors(docs: DataFrame, model: DomainModel, *, text_col: str = "text") -> DataFrame:

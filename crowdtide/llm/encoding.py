@@ -133,7 +133,7 @@ def _flatten(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _keys(data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each piece's bytes and length as a key, and its slot. A piece that is too long gets a key that is never stored."""
+    """Each piece's bytes and length as a key, and its slot. One that is too long gets a key that is never stored."""
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     starts, lengths = cuts[:-1], np.minimum(np.diff(cuts), _MAX_PIECE_BYTES + 1)
     keys = np.zeros((len(starts), 3), np.uint64)

@@ -152,7 +152,8 @@ def score_documents(spark: SparkSession, data_dir: str, *, max_examples: int = 1
     labels = load_table(spark, data_dir, "labels").where(~held_out)
     model = quality_classifier.train_quality_model(docs, labels, metadata=["n_chars"], max_examples=max_examples)
     predicted = (F.col("score") >= QUALITY_CUT).cast("int").alias("predicted")
-    return quality_classifier.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = quality_classifier.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def group_near_duplicates(

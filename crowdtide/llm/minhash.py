@@ -95,8 +95,7 @@ class MinHash:
     def lowest_estimate(self) -> float:
         """The estimate that a similar pair falls below with a probability of at most ``estimate_risk``."""
         differ = (1 - self.min_percent / 100) * (1 - 0.5**self.bits)
-        counts = range(self.size + 1)
-        chances = (math.comb(self.size, count) * differ**count * (1 - differ) ** (self.size - count) for count in counts)
+        chances = (math.comb(self.size, k) * differ**k * (1 - differ) ** (self.size - k) for k in range(self.size + 1))
         most = sum(total < 1 - self.estimate_risk for total in itertools.accumulate(chances))
         return self._corrected(most + 0.5)
 

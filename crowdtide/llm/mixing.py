@@ -114,7 +114,7 @@ def with_rates(members: DataFrame, mixture: Mixture, *, seed: int = 0, id_col: s
 
 
 def resample(docs: DataFrame, rated: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
-    """Each document as often as the ``copies`` of its id in ``rated`` say, the largest if the id is there repeatedly."""
+    """Each document as often as the ``copies`` of its id in ``rated`` say, the largest if there are several."""
     key, copies = unused_name(), unused_name()
     counts = rated.groupBy(F.col(id_col).alias(key)).agg(F.max("copies").cast("int").alias(copies))
     # Hashing the counts spares the join a sort of the texts.

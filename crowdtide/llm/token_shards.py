@@ -46,7 +46,7 @@ def write_token_shards(
 ) -> DataFrame:
     """Encode the texts by ascending integer id, each followed by ``end_id``, into ``folder``. Return the manifest.
 
-    ``tokenizer_file`` is a definition for the ``tokenizers`` library; only the Spark application's own process reads it.
+    ``tokenizer_file`` is a definition for the ``tokenizers`` library, on the machine that starts the job.
     A shard is closed soon after it reaches ``shard_tokens``, which bounds a task's memory. No document is cut or split.
 
     A null or empty text is the end id alone. Rows without an id come first. Rows that share an id are all written, in

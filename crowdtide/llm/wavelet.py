@@ -4,8 +4,8 @@ Tokens are numbered by falling frequency. Plane 0 holds the top bit of every num
 bit, after the numbers with a zero have been moved, in order, before those with a one. Following a position down through
 the planes reads its token, following a range down counts a token, and following it back up finds the occurrences.
 
-A file is the Zstandard-compressed blocks of each plane, then a footer, the footer's length and ``MAGIC``. The footer has
-each block's offset and the ones before it, so that rank and select decompress only the blocks that they touch.
+A file is the Zstandard-compressed blocks of each plane, then a footer, the footer's length and ``MAGIC``. The footer
+has each block's offset and the ones before it, so that rank and select decompress only the blocks that they touch.
 """
 
 import io
