@@ -1,6 +1,9 @@
 """Small metadata operations on whatever file system a path belongs to: local, HDFS or an object store."""
 
+import itertools
+import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +32,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def hidden_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files below a folder that Spark's readers pass over, because a name on their path starts with _ or a dot."""
+    system, _ = _resolve(spark, folder)
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    for depth in itertools.count():
+        level = literal + "/[^_.]*" * depth
+        if not system.globStatus(_resolve(spark, f"{level}/*")[1]):
+            return
+        for entry in system.globStatus(_resolve(spark, f"{level}/[_.]*")[1]):
+            below = system.listFiles(entry.getPath(), True)
+            while below.hasNext():
+                yield below.next().getPath().toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _resolve(spark, path)

@@ -2,21 +2,30 @@
 
 import re
 from collections.abc import Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtide import schemas
+from crowdtide.operators.skew import matching
 from crowdtide.operators.tables import empty_table, union_tables
 from crowdtide.runtime import materialize
 from crowdtide.sources import filesystem
 from crowdtide.sources.csv_files import cut_into_pieces
+from crowdtide.sources.task_files import open_file
 
 # Spark cannot name the files it writes, so a file is written as the folder ``file=<name>`` holding its parts.
 FILE_PARTITION = "file"
 _WRITTEN_PART = rf"{FILE_PARTITION}=([^/]+)/part-[^/]+\z"
 
+# Stands for a slash in the name of such a file, where it would otherwise read as the end of a folder's name.
+_SLASH_IN_NAME = "\N{DIVISION SLASH}"
+
+# What Spark and Hadoop leave beside the data that they write.
+_MARKERS = r"(?:^|/)(?:_SUCCESS$|\.[^/]*\.crc$|_temporary/|_spark_metadata/|\.spark-staging-)"
+
 # Spark applies filters on this metadata column to its list of files, so those that fail them are never opened.
 _FILE_URI = "_metadata.file_path"
 _SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
@@ -34,6 +43,7 @@ def read_folder(spark: SparkSession, folder: str, roots: Sequence[str] = ()) ->
     """Every file at any depth of a folder, or of those of its subfolders ``roots`` that exist.
 
     A file can have several rows: its pieces if it is large, or its parts if Spark wrote it. Each has the header.
+    Whatever its size, a file with any byte that is not UTF-8 has one row without text.
     """
     wanted = [f"{folder}/{root}" for root in roots] or [folder]
     present = [path for path in wanted if filesystem.exists(spark, path)]
@@ -52,7 +62,9 @@ def read_folder(spark: SparkSession, folder: str, roots: Sequence[str] = ()) ->
     listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     listed = listing.select(_relative(F.col("uri"), base).alias("file_path"))
     blank = listed.join(scan.select(path), "file_path", "left_anti").withColumn("file_text", F.lit(""))
-    return union_tables(*files, blank)
+    hidden = [name for root in present for name in filesystem.hidden_files(spark, root)]
+    hidden = [name for name in hidden if not re.search(_MARKERS, name[len(base) :])]
+    return union_tables(*files, blank, *([_read_in_tasks(spark, hidden, base)] if hidden else []))
 
 
 def file_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +75,11 @@ def file_paths(spark: SparkSession, folder: str) -> DataFrame:
     return _scan(spark, [folder]).select(_relative(F.col(_FILE_URI), base).alias("file_path"))
 
 
+def with_slashes(name: Column) -> Column:
+    """A name, or a part of one, that was cut from a ``file_path``, with any slash that it was written with."""
+    return F.replace(name, F.lit(_SLASH_IN_NAME), F.lit("/"))
+
+
 def stream_folder(spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The files under one subfolder as they land. Each must appear whole, as it does when it is renamed into place."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_SCAN_OPTIONS)
@@ -86,7 +103,28 @@ def _whole(scan: DataFrame, base: str) -> DataFrame:
 def _in_pieces(text: DataFrame, base: str) -> DataFrame:
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     lines = materialize(text.select(_FILE_URI, place.alias("place"), F.col("value").alias("line")))
-    return cut_into_pieces(lines, PIECE_BYTES).select(*_file_columns(F.col("file_path"), F.col("file_text"), base))
+    unreadable = lines.where(~F.is_valid_utf8("line")).select("file_path").distinct()
+    pieces = union_tables(cut_into_pieces(matching(lines, unreadable, negate=True), PIECE_BYTES), unreadable)
+    return pieces.select(*_file_columns(F.col("file_path"), F.col("file_text"), base))
+
+
+def _read_in_tasks(spark: SparkSession, locations: list[str], base: str) -> DataFrame:
+    """Files that no Spark source will open. Only CSV files are read, and one that a task cannot reach is unreadable."""
+
+    def read(location: str) -> bytes | None:
+        try:
+            with open_file(location) as source:
+                return source.read()
+        except (OSError, pa.ArrowInvalid):
+            return None
+
+    @F.arrow_udf("binary")
+    def contents(names: pa.Array) -> pa.Array:
+        return pa.array([read(name) if name.endswith(".csv") else None for name in names.to_pylist()], pa.binary())
+
+    listed = spark.createDataFrame(pa.table({"location": locations, "uri": [quote(name, "/:") for name in locations]}))
+    loaded = listed.withColumn("content", contents.asNondeterministic()("location"))
+    return loaded.select(*_file_columns(F.col("uri"), F.col("content").cast("string"), base))
 
 
 def _file_columns(uri: Column, raw: Column, base: str) -> list[Column]:
@@ -98,7 +136,8 @@ def _relative(uri: Column, base: str) -> Column:
     """A file's path below ``base``. The parts of a file that Spark wrote all get that file's name."""
     start = len(re.sub(_SCHEME_AND_HOST, "", base).rstrip("/")) + 2
     path = F.substr(_unescaped(F.regexp_replace(uri, _SCHEME_AND_HOST, "")), F.lit(start))
-    return F.concat(F.regexp_replace(path, _WRITTEN_PART, ""), _unescaped(F.regexp_extract(path, _WRITTEN_PART, 1)))
+    name = F.replace(_unescaped(F.regexp_extract(path, _WRITTEN_PART, 1)), F.lit("/"), F.lit(_SLASH_IN_NAME))
+    return F.concat(F.regexp_replace(path, _WRITTEN_PART, ""), name)
 
 
 def _unescaped(text: Column) -> Column:
