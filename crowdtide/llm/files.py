@@ -1,4 +1,4 @@
-"""Binary files that tasks write and read themselves, on any store that Arrow reaches: a shared mount, HDFS, S3 or GCS.
+"""Output folders of binary files that tasks write themselves.
 
 A task gives its files names that no other attempt uses and reports them as rows. Spark commits those rows as the
 folder's manifest, so the leftovers of a failed or duplicated attempt are never read.
@@ -9,11 +9,11 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdtide.sources import filesystem
+from crowdtide.sources.task_files import locate
 
 MANIFEST = "manifest"
 
@@ -49,24 +49,8 @@ def task_file_name(number: int, extension: str) -> str:
 @contextlib.contextmanager
 def create(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """A new file, which stays hidden until it is complete."""
-    store, path = _locate(folder)
+    store, path = locate(folder)
     store.create_dir(path)
     with store.open_output_stream(f"{path}/.{name}", compression=None, buffer_size=1 << 20) as stream:
         yield stream
     store.move(f"{path}/.{name}", f"{path}/{name}")
-
-
-def open_file(location: str) -> pa.NativeFile:
-    """A file for reading at any offset."""
-    store, path = _locate(location)
-    return store.open_input_file(path)
-
-
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's store and path for an absolute Hadoop path, which unlike a URI has no escapes."""
-    scheme, _, rest = location.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    authority, _, path = rest.removeprefix("//").partition("/")
-    store, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return store, f"{root.rstrip('/')}/{path}"

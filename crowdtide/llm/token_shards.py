@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from crowdtide import runtime
 from crowdtide.llm.encoding import Encoder
-from crowdtide.llm.files import claim_folder, commit_manifest, create, open_file, read_manifest, task_file_name
+from crowdtide.llm.files import claim_folder, commit_manifest, create, read_manifest, task_file_name
 from crowdtide.llm.frames import text_chunks, utf8
 from crowdtide.llm.wavelet import WaveletMatrix, write_wavelet_matrix
 from crowdtide.llm.words import boundaries
 from crowdtide.sources import filesystem
+from crowdtide.sources.task_files import open_file
 
 _SHARDS = "file string, n_docs long, n_tokens long, n_bytes long, task long, start_in_task long"
 

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crowdtide.llm.files import is_finished, open_file, read_manifest
+from crowdtide.llm.files import is_finished, read_manifest
 from crowdtide.sources import filesystem
+from crowdtide.sources.task_files import open_file
 
 RECORDS = pa.schema(
     {
