@@ -16,7 +16,7 @@ def connected_components(links: DataFrame, save: Callable[[DataFrame], DataFrame
     ends = links.columns
     edges = save(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root"))
     while True:
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+        parents = save(edges.groupBy("node").agg(F.min("root").alias("parent")))
         known = edges.join(parents, "node").join(parents.toDF("root", "grandparent"), "root", "left")
         above = F.coalesce("grandparent", "root")
         # A node keeps the link to its smallest neighbour and hands that neighbour its other links.

@@ -28,6 +28,9 @@ from crowdtide.llm.words import boundaries, ranges
 BLOCK_MEMBERS = 256
 BLOCK_SHINGLES = 500_000
 
+# The tables that follow the buckets are written by one task per so many documents, and not in many tiny files.
+_TASK_DOCUMENTS = 20_000
+
 _Save = Callable[[DataFrame], DataFrame]
 
 
@@ -44,19 +47,23 @@ def find_near_duplicates(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    with scratch_tables(docs.sparkSession) as save:
-        sketches = save(_sketches(texts, minhash))
+    with scratch_tables(docs.sparkSession) as store:
+        sketches = store(_sketches(texts, minhash))
         first = F.min(F.struct("doc_id", "text_hash", "bands", "signature")).alias("first")
-        sets = save(sketches.dropna().groupBy("set_hash").agg(first).select("set_hash", "first.*"))
-        members = save(_shared_buckets(sets, save))
-        suspects = save(_with_shingles(texts, sets, members, minhash, save))
+        sets = store(sketches.dropna().groupBy("set_hash").agg(first).select("set_hash", "first.*"))
+        members = store(_shared_buckets(sets, store))
+        tasks = max(docs.sparkSession.sparkContext.defaultParallelism, sketches.count() // _TASK_DOCUMENTS)
 
+        def save(rows: DataFrame) -> DataFrame:
+            return store(rows.coalesce(tasks))
+
+        suspects = save(_with_shingles(texts, sets, members, minhash, save))
         stars = connected_components(_links_to_first(members, suspects, minhash), save)
         merges = connected_components(_links_between_groups(members, suspects, stars, minhash, save), save)
         groups = _follow(_follow(sets.select("set_hash", F.col("doc_id").alias("group")), stars), merges)
 
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id"))
-        found = sketches.join(groups, "set_hash", "left").withColumn("component_id", component)
+        found = sketches.join(groups, "set_hash", "left").withColumn("component_id", component).coalesce(tasks)
         kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
         return runtime.materialize(found.select("doc_id", "n_shingles", "component_id", kept, "text_hash"))
 
