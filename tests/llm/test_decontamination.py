@@ -30,7 +30,8 @@ TEXTS = [
 @pytest.fixture
 def tables(spark):
     rows = [(number, text, "mine") for number, text in enumerate(TEXTS)]
-    return frame(spark, "doc_id long, text string, n_hit string", rows), frame(spark, "item_id long, text string", ITEMS)
+    docs = frame(spark, "doc_id long, text string, n_hit string", rows)
+    return docs, frame(spark, "item_id long, text string", ITEMS)
 
 
 @pytest.mark.parametrize("max_block_bytes", [10**6, 60])
@@ -52,7 +53,7 @@ def test_removing_documents_or_spans(tables):
     docs, benchmark = tables
     kept = decontaminate(docs.union(docs), benchmark, width=4)
     assert "Exchange" not in plan_of(kept)
-    assert [tuple(row.values()) for row in records(kept, "doc_id")][::2] == [(n, TEXTS[n], "mine") for n in (1, 3, 4, 5, 6)]
+    assert sorted(map(tuple, kept.collect())) == sorted((n, TEXTS[n], "mine") for n in (1, 3, 4, 5, 6) * 2)
     cut = column(decontaminate(docs, benchmark, remove="spans", width=4), "text", "doc_id")
     assert cut == ["é:  it?", TEXTS[1], TEXTS[2][:-9], TEXTS[3][:-9], TEXTS[4][:-18], None, ""]
 

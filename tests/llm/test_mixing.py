@@ -15,7 +15,8 @@ def test_expected_tokens_meet_the_targets_when_memberships_are_soft_and_bounds_b
     chance = np.random.default_rng(0)
     tokens, posteriors = chance.integers(1, 500, 3000), chance.dirichlet([1.0, 0.4, 0.2], 3000)
     members = frame(spark, MEMBERS, zip(range(3000), tokens.tolist(), posteriors.tolist())).coalesce(2)
-    mixture = fit_mixture(members, "abc", {"a": 2, "b": 1.5, "c": 1.5}, total_tokens=500_000, max_rate=2, tolerance=0.005)
+    weights = {"a": 2, "b": 1.5, "c": 1.5}
+    mixture = fit_mixture(members, "abc", weights, total_tokens=500_000, max_rate=2, tolerance=0.005)
     rated = records(with_rates(members, mixture), "doc_id")
     rates, copies = (np.array([row[name] for row in rated]) for name in ("rate", "copies"))
     assert (rates.min(), rates.max()) == (pytest.approx(0, abs=0.1), 2)
@@ -27,12 +28,13 @@ def test_expected_tokens_meet_the_targets_when_memberships_are_soft_and_bounds_b
 def test_rates_worked_out_by_hand_with_odd_rows_and_a_target_out_of_reach(spark, caplog):
     a, b = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
     rows = [(1, 40, a), (1, 40, a), (None, 10, b), (3, None, a), (4, -5, b), (5, 9, None), (6, 9, [None, 1.0, 0.0])]
-    mixture = fit_mixture(frame(spark, MEMBERS, rows).coalesce(1), "abc", {"a": 1, "b": 1, "c": 5}, total_tokens=80, max_rate=3)
+    members = frame(spark, MEMBERS, rows).coalesce(1)
+    mixture = fit_mixture(members, "abc", {"a": 1, "b": 1, "c": 5}, total_tokens=80, max_rate=3)
     assert mixture.targets.tolist() == [40, 40, 0]
     assert mixture.rates(np.array([a, b])) == pytest.approx([0.5, 3])
     assert "At best" in caplog.text
     with pytest.raises(ValueError, match="weights"):
-        fit_mixture(frame(spark, MEMBERS, rows), "abc", {"typo": 1})
+        fit_mixture(members, "abc", {"typo": 1})
 
 
 def test_resampling_repeats_and_drops_rows_and_keeps_their_columns(spark):

@@ -21,7 +21,8 @@ EXAMPLES = "text string, spans array<struct<kind: string, start: long, end: long
 def examples(count: int, seed: int) -> list[tuple[str, list[tuple]]]:
     """Texts with one value each. A PIN differs from a year only by the word before it."""
     chance, made = random.Random(seed), []
-    forms = [("phone", "", "(###) ###-####"), ("card", "", "#### #### #### ####"), ("pin", "PIN ", "####"), ("", "in ", "####")]
+    forms = [("phone", "", "(###) ###-####"), ("card", "", "#### #### #### ####")]
+    forms += [("pin", "PIN ", "####"), ("", "in ", "####")]
     for _ in range(count):
         kind, cue, form = chance.choice(forms)
         before = f"{prose(chance.randint(0, 6), chance.getrandbits(30), 'fr')} {cue}"
@@ -55,7 +56,8 @@ def test_viterbi_and_marginals_agree_with_listing_every_path():
 
 def test_the_tagger_is_right_on_unseen_examples_and_leaves_prose_alone(tagger):
     texts, spans = zip(*examples(200, seed=2))
-    assert np.mean([found == wanted for found, wanted in zip(tagger.tag([text.encode() for text in texts]), spans)]) >= 0.98
+    tagged = tagger.tag([text.encode() for text in texts])
+    assert np.mean([found == wanted for found, wanted in zip(tagged, spans)]) >= 0.98
     assert not any(tagger.tag([(text or "").encode() for text in [prose(20_000, lang="de"), *ODD_TEXTS]]))
     assert tagger.tag([b""]) == [[]]
 
@@ -71,7 +73,8 @@ def test_the_linear_time_patterns_match_what_the_plain_ones_do(pieces):
     }
     text = "".join(pieces)
     matches = [(kind, match) for kind, pattern in plain.items() for match in re.finditer(pattern, text)]
-    assert pii.pattern_spans(text) == [(kind, *match.span()) for kind, match in matches if pii.PATTERNS[kind][1](match[0])]
+    valid = [(kind, *match.span()) for kind, match in matches if pii.PATTERNS[kind][1](match[0])]
+    assert pii.pattern_spans(text) == valid
 
 
 def test_matches_that_fail_their_check_are_dropped_without_a_retry():

@@ -46,7 +46,8 @@ def test_held_out_documents_are_judged_right_and_their_labels_are_never_read(spa
 
     def run(name: str, lie: bool, documents: list) -> list[dict]:
         labels = [(number, int((number % 3 > 0) != (lie and held)), 0) for number, held in enumerate(held_out)]
-        return records(jobs.score_documents(spark, write_folder(tmp_path / name, documents=documents, labels=labels)), "doc_id")
+        data_dir = write_folder(tmp_path / name, documents=documents, labels=labels)
+        return records(jobs.score_documents(spark, data_dir), "doc_id")
 
     found = run("true", False, docs)
     assert [row["held_out"] for row in found[:240]] == held_out
@@ -59,7 +60,8 @@ def test_metadata_counts_and_odd_labels_do_no_harm(spark):
     rows = [(number, "the same text", "wiki" if number % 2 else None, "stale") for number in [*range(40), 1]]
     docs = frame(spark, "doc_id long, text string, site string, score string", [*rows, (None, None, "new", None)])
     labels = [*((number, number % 2) for number in range(40)), (1, 0), (2, None), (None, 1), (999, 0)]
-    model = train_quality_model(docs, frame(spark, "doc_id long, quality int", labels), metadata=["site"], max_examples=20)
+    known = frame(spark, "doc_id long, quality int", labels)
+    model = train_quality_model(docs, known, metadata=["site"], max_examples=20)
     found = records(score_quality(docs, model))
     assert len(found) == 42
     assert all((row["score"] > 0.5) == (row["site"] == "wiki") for row in found if row["text"])

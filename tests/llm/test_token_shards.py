@@ -58,7 +58,7 @@ def test_another_kind_of_tokenizer_gets_whole_texts():
     assert encoded(encoding.Encoder(path.read_text()), [text, ""]) == [expected, []]
 
 
-@pytest.mark.parametrize("size, alphabet", [(0, 1), (1, 1), (100, 2), (BLOCK_BITS, 256), (3 * BLOCK_BITS + 77, 200_000)])
+@pytest.mark.parametrize("size, alphabet", [(0, 1), (1, 1), (100, 2), (BLOCK_BITS, 256), (200_077, 200_000)])
 def test_access_count_and_locate_agree_with_the_plain_sequence(size, alphabet):
     chance = np.random.default_rng(size)
     tokens = np.where(chance.random(size) < 0.3, 0, chance.integers(alphabet, size=size)).astype(np.uint32)
@@ -86,8 +86,9 @@ def test_a_shard_is_smaller_than_its_ids_and_a_cut_one_is_refused(ids_of):
 
 def test_a_corpus_of_odd_rows_reads_back_in_order_and_can_be_searched(spark, tmp_path, ids_of):
     rows = [(None, "no id"), (-5, prose(120_000)), *enumerate(ODD_TEXTS), (50, "twice."), (50, "twice.")]
-    docs, folder = frame(spark, "doc_id long, text string, start string", [(*row, "mine") for row in rows[::-1]]), str(tmp_path)
-    assert token_shards.write_token_shards(docs, folder, str(tokenizer_file()), end_id=70_000, shard_tokens=99).count() > 1
+    docs = frame(spark, "doc_id long, text string, start string", [(*row, "mine") for row in rows[::-1]])
+    folder, tokenizer = str(tmp_path), str(tokenizer_file())
+    assert token_shards.write_token_shards(docs, folder, tokenizer, end_id=70_000, shard_tokens=99).count() > 1
     expected = [ids_of(text) + [70_000] for _, text in rows]
     corpus = np.concatenate(expected)
 
@@ -95,8 +96,10 @@ def test_a_corpus_of_odd_rows_reads_back_in_order_and_can_be_searched(spark, tmp
     assert [row["doc_id"] for row in stored] == [doc_id for doc_id, _ in rows]
     assert [np.frombuffer(row["ids"], "<u4").tolist() for row in stored] == expected
     low = stored[2]["start"] - 4
-    assert column(token_shards.read_range(spark, folder, low, low + 9), "token", "position") == corpus[low : low + 9].tolist()
-    assert column(token_shards.count_tokens(spark, folder, [13, 60_000]), "occurrences", "token") == [(corpus == 13).sum(), 0]
+    stretch = token_shards.read_range(spark, folder, low, low + 9)
+    assert column(stretch, "token", "position") == corpus[low : low + 9].tolist()
+    counted = token_shards.count_tokens(spark, folder, [13, 60_000])
+    assert column(counted, "occurrences", "token") == [(corpus == 13).sum(), 0]
     ends = records(token_shards.locate_token(spark, folder, 70_000), "position")
     assert [row["position"] for row in ends] == np.flatnonzero(corpus == 70_000).tolist()
     assert [(row["doc_id"], row["offset"] + 1) for row in ends] == [(row["doc_id"], row["n_tokens"]) for row in stored]
@@ -104,8 +107,9 @@ def test_a_corpus_of_odd_rows_reads_back_in_order_and_can_be_searched(spark, tmp
 
 def test_the_job_gives_starts_and_checksums_across_tasks(spark, tmp_path, ids_of):
     texts = [prose(seed, seed, "fr") for seed in range(60)] + [None]
+    data_dir = write_folder(tmp_path, documents=document_rows(texts))
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = records(jobs.tokenize_documents(spark, write_folder(tmp_path, documents=document_rows(texts))), "doc_id")
+        found = records(jobs.tokenize_documents(spark, data_dir), "doc_id")
     ids = [np.array(ids_of(text) + [0], "<u4") for text in texts]
     expected = [(n, sum(map(len, ids[:n])), len(own), zlib.crc32(own)) for n, own in enumerate(ids)]
     assert [tuple(row.values()) for row in found] == expected

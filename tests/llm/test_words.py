@@ -36,7 +36,8 @@ def test_windows_have_equal_hashes_exactly_when_their_words_are_equal(definition
 
 
 def test_a_long_word_is_hashed_to_its_end():
-    assert len(set(Words([b"x" * length + end for length in (7, 8, 63, 64, 5000) for end in (b"a", b"b")]).hashes)) == 10
+    texts = [b"x" * length + end for length in (7, 8, 63, 64, 5000) for end in (b"a", b"b")]
+    assert len(set(Words(texts).hashes)) == 10
 
 
 def test_byte_offsets_become_character_offsets():
