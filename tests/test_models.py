@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from crowdtide.errors import AlignmentError, ModelError
-from crowdtide.models import bundle, distributed, experiments, networks, per_symbol, weights
+from crowdtide.models import bundle, classifiers, distributed, experiments, networks, per_symbol, weights
 from crowdtide.models.classifiers import KINDS, train_trend_classifier
 from crowdtide.models.distributed import Schedule
 from crowdtide.models.windows import WindowLayout, predict_windows
@@ -146,6 +146,38 @@ def test_many_shards_learn_and_add_up_alike_in_a_tree(separable, monkeypatch):
     assert last["samples"] == 100 and last["accuracy"] > 0.9
 
 
+def test_the_size_of_the_cluster_does_not_change_the_network(spark, separable, monkeypatch):
+    monkeypatch.setattr(distributed, "MAX_SHARD_SAMPLES", 150)
+    curves = []
+    for cores in (2, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        curves.append(distributed.train_network(separable.repartition(cores), LAYOUT, "perceptron", Schedule(2))[1])
+    assert_same(*curves)
+
+
+@pytest.fixture(scope="module")
+def daily_samples(spark, large):
+    return training._daily_data(spark, large).samples
+
+
+def test_many_shards_are_as_accurate_as_one(daily_samples, monkeypatch):
+    accuracies = []
+    for shard_samples in (10**9, 2_000):
+        monkeypatch.setattr(distributed, "MAX_SHARD_SAMPLES", shard_samples)
+        _, history = distributed.train_network(daily_samples, bundle.DAILY_LAYOUT, "perceptron")
+        accuracies.append(column(history, "accuracy", "epoch", "split_name")[-1])
+    assert accuracies[1] == approx(accuracies[0], abs=0.01)
+
+
+def test_the_regression_stops_early_without_a_worse_loss(daily_samples, monkeypatch):
+    losses = []
+    for tolerance in (classifiers.TOLERANCE, 1e-6):
+        monkeypatch.setattr(classifiers, "TOLERANCE", tolerance)
+        model = train_trend_classifier(daily_samples, bundle.DAILY_LAYOUT)
+        losses.append(cross_entropy(split(records(predict_windows(daily_samples, model)), "train")))
+    assert losses[0] == approx(losses[1], abs=0.002)
+
+
 def test_the_daily_model_beats_guessing_and_can_be_served(spark, large, tmp_path):
     predictions = records(training.train_daily_trend_model(spark, large, output_dir=str(tmp_path)))
     train, validation = split(predictions, "train"), split(predictions, "validation")
