@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtide.functions.times import COLLECTOR_ZONE, snapshot_file_name, snapshot_stamp
-from crowdtide.operators.skew import salted_join
+from crowdtide.operators.skew import matching, salted_join
 from crowdtide.operators.tables import latest_by, top_per_group
+from crowdtide.runtime import materialize
 
 # The number of threads in a subreddit's listing.
 LISTING_SIZE = 100
@@ -51,5 +52,8 @@ def take_snapshots(
     names = submissions.groupBy("subreddit").agg(
         snapshot_file_name(F.col("subreddit"), snapshot_stamp(F.max("fetched_at"), zone)).alias("file_name")
     )
-    listed = newest_submissions(submissions, count).join(names, "subreddit")
-    return flatten_threads(listed, comment_fetches, also_inherit=["file_name"])
+    listed = materialize(newest_submissions(submissions, count).join(names, "subreddit"))
+    # Only the bodies of comments that were ever fetched under a listed thread are shuffled.
+    wanted = matching(comment_fetches.select("comment_id", "submission_id"), listed.select("submission_id"))
+    fetches = materialize(matching(comment_fetches, wanted.select("comment_id")))
+    return flatten_threads(listed, fetches, also_inherit=["file_name"])

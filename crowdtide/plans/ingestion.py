@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtide import schemas
+from crowdtide.errors import EmptyInputError
 from crowdtide.functions.times import COLLECTOR_ZONE, SNAPSHOT_FOLDER, utc_date
 from crowdtide.operators import indicators, threads
 from crowdtide.operators.sentiment import READING_KEYS
 from crowdtide.operators.series import DAILY, HOURLY
-from crowdtide.operators.tables import latest_by, row_counts
+from crowdtide.operators.tables import latest_by, row_counts, union_tables
 from crowdtide.runtime import in_parallel, materialize, output_folder
-from crowdtide.sources import market, sinks, snapshots
+from crowdtide.sources import filesystem, folders, market, sinks, snapshots
 from crowdtide.sources.tables import load_files, load_table
 
 log = logging.getLogger(__name__)
@@ -45,8 +46,8 @@ def collect_snapshots(
 ) -> DataFrame:
     """Write one snapshot of each subreddit's newest threads to the drop folder ``reddit_data``.
 
-    Meant to run on a schedule with the same ``output_dir``: earlier snapshots stay, and a subreddit that has not been
-    fetched again is not written again.
+    Meant to run on a schedule with the same ``output_dir``: earlier snapshots stay, and one that has not changed is
+    not written again. One that has changed under the same name, as when only comments arrive, goes to ``revisions``.
     """
     submissions = threads.current_submissions(load_table(spark, data_dir, "submissions"))
     posts = threads.take_snapshots(submissions, load_table(spark, data_dir, "thread_comments"), count, zone)
@@ -93,7 +94,7 @@ def read_price_files(spark: SparkSession, data_dir: str, *, output_dir: str | No
     """
     folder = output_folder(spark, output_dir, "quarantine")
     records = materialize(market.price_records(_market_files(spark, data_dir, market.PRICE_ROOT)))
-    sinks.write_table(market.price_rejects(records), f"{folder}/quarantine")
+    sinks.write_table(market.rejects(records), f"{folder}/quarantine")
     return market.read_bars(records)
 
 
@@ -117,13 +118,13 @@ def import_raw_files(
     to ``quarantine``, and a table that would be empty is not written.
     """
     folder = output_folder(spark, output_dir, "snapshot_posts.parquet", "quarantine")
-    post_records, price_records, readings = in_parallel(
+    post_records, price_records, sentiment_records = in_parallel(
         spark,
         lambda: _numbered(snapshots.snapshot_records(load_files(spark, data_dir, "snapshot_files", roots))),
         lambda: _numbered(market.price_records(_market_files(spark, data_dir, market.PRICE_ROOT))),
-        lambda: _numbered(market.read_sentiment_tables(_market_files(spark, data_dir, market.SENTIMENT_ROOT))),
+        lambda: _numbered(market.sentiment_records(_market_files(spark, data_dir, market.SENTIMENT_ROOT))),
     )
-    rejected = snapshots.rejects(post_records).unionByName(market.price_rejects(price_records))
+    rejected = union_tables(snapshots.rejects(post_records), *map(market.rejects, (price_records, sentiment_records)))
     sinks.write_table(rejected, f"{folder}/quarantine")
 
     bars, daily = market.read_bars(price_records), F.col("bar_interval") == "1d"
@@ -132,7 +133,7 @@ def import_raw_files(
         "snapshot_posts": snapshots.read_posts(post_records, keep=["row_id"]),
         "hourly_bars": latest_by(bars.where(~daily), HOURLY.row_key, "row_id"),
         "daily_bars": days,
-        "sentiment_history": latest_by(readings, READING_KEYS, "row_id"),
+        "sentiment_history": latest_by(market.accepted(sentiment_records), READING_KEYS, "row_id"),
     }
 
     def save(name: str) -> DataFrame:
@@ -148,6 +149,24 @@ def import_raw_files(
     return row_counts(dict(zip(tables, in_parallel(spark, *(partial(save, name) for name in tables)))))
 
 
+def import_labelled_bars(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Load a folder of daily price files that bring their own trend labels, each called <symbol>.csv.
+
+    Stores them as ``daily_bars``, so that ``output_dir`` is a data folder for the daily training jobs. A Train_label
+    other than 1 to 4 becomes null and is never derived from the prices. Of a date that a file repeats, the last record
+    counts. What cannot be read goes to ``quarantine``.
+    """
+    folder = output_folder(spark, output_dir, "daily_bars.parquet", "quarantine")
+    if not filesystem.exists(spark, data_dir):
+        raise EmptyInputError(f"There is no folder {data_dir}.")
+    records = _numbered(market.labelled_price_records(folders.read_folder(spark, data_dir)))
+    sinks.write_table(market.rejects(records), f"{folder}/quarantine")
+    days = latest_by(market.read_bars(records).withColumn("bar_date", utc_date(F.col("ts"))), DAILY.row_key, "row_id")
+    fetches = days.withColumn("fetched_at", F.current_timestamp()).select(*schemas.TABLES["daily_bars"].names)
+    sinks.write_table(fetches, f"{folder}/daily_bars.parquet", "parquet")
+    return load_table(spark, folder, "daily_bars").drop("fetched_at")
+
+
 def _market_files(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return load_files(spark, data_dir, "market_files", [root])
 

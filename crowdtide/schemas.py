@@ -83,6 +83,7 @@ TABLES = {
 
 SNAPSHOT_CSV = schema_of(_POST)
 PRICE_CSV = schema_of({"Date": TIMESTAMP, "Datetime": TIMESTAMP, **dict.fromkeys(BAR_HEADERS, DOUBLE)})
+LABELLED_PRICE_CSV = T.StructType([*PRICE_CSV, T.StructField("Train_label", DOUBLE)])
 PERFORMANCE_CSV = schema_of({"date": DATE, "performance by day": STRING, "performance": STRING})
 SENTIMENT_CSV = schema_of({"date": DATE, "time": STRING, "file": STRING, **_INDICES})
 SIGNAL_CSV = schema_of(

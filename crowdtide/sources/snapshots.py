@@ -9,9 +9,11 @@ from crowdtide import schemas
 from crowdtide.functions.numbers import all_of
 from crowdtide.functions.paths import folder_of, name_of, subreddit_from_path
 from crowdtide.functions.times import SNAPSHOT_FOLDER, parse_date
-from crowdtide.sources import sinks
+from crowdtide.operators.skew import matching
+from crowdtide.runtime import materialize
+from crowdtide.sources import filesystem, sinks
 from crowdtide.sources.csv_files import csv_records
-from crowdtide.sources.folders import file_paths
+from crowdtide.sources.folders import file_paths, with_slashes
 
 # Where collectors drop snapshots, where dated batches lie, and the price files that stray into those folders.
 DROP_ROOTS = (SNAPSHOT_FOLDER, "ETH", "BTC")
@@ -65,9 +67,9 @@ def read_posts(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     path = F.col("file_path")
     return records.where("is_good").select(
         *keep,
-        subreddit_from_path(path).alias("subreddit"),
+        with_slashes(subreddit_from_path(path)).alias("subreddit"),
         folder_of(path).alias("source_path"),
-        name_of(path).alias("file_name"),
+        with_slashes(name_of(path)).alias("file_name"),
         *schemas.SNAPSHOT_CSV.names,
     )
 
@@ -85,6 +87,24 @@ def read_snapshots(files: DataFrame) -> DataFrame:
 
 
 def write_snapshots(posts: DataFrame, folder: str) -> None:
-    """Add one CSV per ``file_name`` to a folder. Snapshots that are already there stay as they are."""
-    new = posts.join(file_paths(posts.sparkSession, folder).toDF("file_name"), "file_name", "left_anti")
-    sinks.write_files(new, folder, F.col("file_name"), schemas.SNAPSHOT_CSV.names, append=True)
+    """Add one CSV per ``file_name`` to a folder. Snapshots that are already there stay as they are.
+
+    New content under a name that is taken goes to a numbered run below ``revisions``. To tell, the digests of all that
+    was written are kept in the table ``<folder>_digests``.
+    """
+    spark, content, ledger = posts.sparkSession, schemas.SNAPSHOT_CSV.names, f"{folder}_digests"
+    digest = F.sum(F.xxhash64(F.to_json(F.struct(*content))).cast("decimal(28, 0)"))
+    versions = posts.groupBy("file_name").agg(digest.alias("digest"))
+    if filesystem.exists(spark, ledger):
+        versions = versions.subtract(sinks.read_dataset(spark, ledger, versions.schema, "parquet"))
+    new = posts
+    if filesystem.exists(spark, folder):
+        names = file_paths(spark, folder).select(with_slashes(F.col("file_path")).alias("file_name"))
+        taken, versions = materialize(names), materialize(versions)
+        new, revised = matching(posts, taken, negate=True), matching(posts, taken.join(versions, "file_name", "semi"))
+        if not revised.isEmpty():
+            # Only in a folder of this name do readers take the subreddit from the file's name.
+            run = f"{sinks.next_run(spark, f'{folder}/revisions')}/{SNAPSHOT_FOLDER}"
+            sinks.write_files(revised, run, F.col("file_name"), content)
+    sinks.write_files(new, folder, F.col("file_name"), content, append=True)
+    sinks.write_table(versions, ledger, "parquet", append=True)
