@@ -1,9 +1,10 @@
 """What jobs need from the cluster: a shared scratch folder, durable checkpoints and size estimates."""
 
+import contextlib
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -60,6 +61,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextlib.contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Unlike a checkpoint, this leaves nothing behind."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate, which costs no job, rules out an oversized group."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= SMALL_TABLE_BYTES

@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,22 +12,36 @@ from pyspark.sql import types as T
 from crowdtide import schemas
 from crowdtide.functions.times import utc_date
 from crowdtide.operators.tables import empty_table, latest_by
-from crowdtide.runtime import materialize
+from crowdtide.runtime import cached
 from crowdtide.sources import filesystem, sinks
 
+# How many earlier versions of a table a run keeps of those that it wrote itself. If unset, it keeps them all.
+KEEP_VERSIONS_SETTING = "spark.crowdtide.keepVersions"
+
 _PERIOD = "period"
 
 # How much of a date, written YYYY-MM-DD, names its period.
 _PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
 
 
+@dataclass
+class _Head:
+    """The newest commit that has been seen, and the folders written since, with the commit that replaced each."""
+
+    number: int = 0
+    folders: dict[str, str] = field(default_factory=dict)
+    own: dict[str, int | None] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """One row per ``keys``, in one folder per day, month or year of the column ``time``.
 
     An update writes new folders for just the periods it touches, and then commits by adding a small file that lists
     the current folder of every period. Until then readers see the old table, so a half-written period never counts,
-    and an update that was cut off can simply be repeated. Nothing is deleted; ``superseded`` lists what may be.
+    and an update that was cut off can simply be repeated. ``superseded`` lists the folders that may be deleted, and
+    with ``KEEP_VERSIONS_SETTING`` a long run deletes those among them that it wrote itself.
+
     Files are sorted by ``order``, else by key. The table takes one writer at a time.
     """
 
@@ -38,11 +52,14 @@ class StoredTable:
     time: str | None = None
     period: str = "day"
     order: tuple[str, ...] = ()
+    _head: _Head = field(default_factory=_Head, init=False, repr=False, compare=False)
 
     def folders(self) -> dict[str, str]:
         """The current folder of each period, relative to the table."""
-        number = self._last_commit()
-        return json.loads(filesystem.read_text(self.spark, self._commit_file(number))) if number else {}
+        head, number = self._head, self._last_commit()
+        if number != head.number:
+            head.number, head.folders = number, json.loads(filesystem.read_text(self.spark, self._commit_file(number)))
+        return head.folders
 
     def period_of(self, period: str | None = None) -> Column:
         """The name of a row's period, of the table's length or the one given. Names sort in time order."""
@@ -71,14 +88,14 @@ class StoredTable:
         incoming = incoming.select(*self.schema.names)
         if not self.folders():
             return self._commit(incoming)
-        incoming = materialize(incoming)
-        touched = self.periods_in(incoming)
-        if not touched:
-            return []
-        stored = self.read(touched)
-        if version:
-            return self._commit(latest_by(stored.unionByName(incoming), self.keys, version))
-        return self._commit(stored.join(incoming, list(self.keys), "left_anti").unionByName(incoming))
+        with cached(incoming):
+            touched = self.periods_in(incoming)
+            if not touched:
+                return []
+            stored = self.read(touched)
+            if version:
+                return self._commit(latest_by(stored.unionByName(incoming), self.keys, version))
+            return self._commit(stored.join(incoming, list(self.keys), "left_anti").unionByName(incoming))
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer needs. Ask while no update is running."""
@@ -87,7 +104,7 @@ class StoredTable:
         return sorted(f"{self.path}/{folder}" for folder in written - set(self.folders().values()))
 
     def _commit(self, rows: DataFrame) -> list[str]:
-        number, current = self._last_commit() + 1, self.folders()
+        number, current = self._head.number + 1, self._head.folders
         update = f"data/{uuid.uuid4().hex}"
         placed = sinks.gathered(rows.withColumn(_PERIOD, self.period_of()), [_PERIOD])
         in_order = placed.sortWithinPartitions(_PERIOD, *self.order or self.keys)
@@ -95,15 +112,33 @@ class StoredTable:
         written = self._written(update)
         if written:
             filesystem.create_text(self.spark, self._commit_file(number), json.dumps(current | written))
+            self._head.number, self._head.folders = number, current | written
+            self._expire(written.values(), [current[period] for period in written.keys() & current.keys()])
         return sorted(written)
 
+    def _expire(self, written: Iterable[str], replaced: Iterable[str]) -> None:
+        keep, head = self.spark.conf.get(KEEP_VERSIONS_SETTING, None), self._head
+        if keep is None:
+            return
+        head.own |= dict.fromkeys(written) | {folder: head.number for folder in replaced if folder in head.own}
+        for folder, replaced_by in list(head.own.items()):
+            if replaced_by and replaced_by + int(keep) <= head.number:
+                filesystem.discard(self.spark, f"{self.path}/{folder}")
+                del head.own[folder]
+
     def _written(self, update: str) -> dict[str, str]:
         names = filesystem.list_names(self.spark, f"{self.path}/{update}")
         return {name.partition("=")[2]: f"{update}/{name}" for name in names if name.startswith(f"{_PERIOD}=")}
 
     def _last_commit(self) -> int:
-        names = filesystem.list_names(self.spark, f"{self.path}/commits")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """Commits are numbered without gaps, so they are probed from the last one seen and never listed."""
+        number, stride = self._head.number, 1
+        while stride:
+            if filesystem.exists(self.spark, self._commit_file(number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        return number
 
     def _commit_file(self, number: int) -> str:
         return f"{self.path}/commits/{number:010d}.json"

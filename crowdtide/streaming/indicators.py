@@ -19,6 +19,9 @@ from crowdtide.streaming.runner import LiveTable, start
 
 _AVERAGES = [*indicators.hull_averages(), indicators.atr_average()]
 
+# The most symbols that are named in a filter for the scan. Beyond that, a join leaves out the others' bars.
+_MAX_FILTER_SYMBOLS = 100
+
 # A mark is where a symbol's indicators stood at its last bar of a month: all that it takes to carry on from there.
 _MARK = schemas.schema_of(
     {
@@ -45,24 +48,36 @@ def stream_bar_indicators(fetches: DataFrame, folder: str, every: str | None = N
 
 
 def _update_indicators(bars: StoredTable, table: StoredTable, batch: DataFrame) -> None:
-    """Recompute from the earliest month that the batch touches, so its cost does not grow with the history."""
+    """Recompute each symbol from the first month that the batch touches for it, whatever the history before that."""
     days = apply_fetches(bars, batch)
     if not days:
         return
-    first_month = days[0].rpartition("-")[0]
-    stored = F.coalesce("marks", F.array())
-    touched = batch.select("symbol").distinct().join(table.read(), "symbol", "left")
-    intact = touched.select("symbol", F.filter(stored, lambda mark: mark.month < first_month).alias("intact"))
+    month = bars.period_of("month")
+    restarts = batch.groupBy("symbol").agg(F.min(month).alias("restart"))
+    kept = F.filter(F.coalesce("marks", F.array()), lambda mark: mark.month < F.col("restart"))
+    intact = restarts.join(table.read(), "symbol", "left").select("symbol", "restart", kept.alias("intact"))
 
-    recent = bars.read(day for day in bars.folders() if day >= first_month)
+    recent = _bars_since(bars, restarts, days)
     series = HOURLY.sized_for(recent)
     priced = indicators.priced_bars(recent.select(*series.row_key, *indicators.RANGE_PRICES))
-    resumed = series.with_attributes(priced, intact.select("symbol", F.try_element_at("intact", F.lit(-1)).alias("at")))
-    fresh = _marks(_continue_indicators(resumed, series), bars.period_of("month"))
+    points = intact.select("symbol", "restart", F.try_element_at("intact", F.lit(-1)).alias("at"))
+    resumed = series.with_attributes(priced, points).where(month >= F.col("restart")).drop("restart")
+    fresh = _marks(_continue_indicators(resumed, series), month)
     marks = F.concat("intact", F.coalesce("fresh", F.array()))
     table.upsert(intact.join(fresh, "symbol", "left").withColumn("marks", marks))
 
 
+def _bars_since(bars: StoredTable, restarts: DataFrame, days: list[str]) -> DataFrame:
+    """All bars from the batch's newest month on, and before that those of the symbols that restart earlier."""
+    first_month, last_month = (day.rpartition("-")[0] for day in (days[0], days[-1]))
+    newest = bars.read(day for day in bars.folders() if day >= last_month)
+    if first_month == last_month:
+        return newest
+    older = bars.read(day for day in bars.folders() if first_month <= day < last_month)
+    late = [row.symbol for row in restarts.where(F.col("restart") < last_month).take(_MAX_FILTER_SYMBOLS + 1)]
+    return newest.union(older.where(F.col("symbol").isin(late)) if len(late) <= _MAX_FILTER_SYMBOLS else older)
+
+
 def _continue_indicators(bars: DataFrame, series: Series) -> DataFrame:
     """The indicators of bars that follow the mark ``at``, which is null where a series has no earlier bar."""
 

@@ -7,7 +7,7 @@ a log, so the calls are exact whatever arrives.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +15,6 @@ from crowdtide import runtime, schemas
 from crowdtide.models.bundle import Bundle, latest_prediction
 from crowdtide.operators.prices import normalize_bars, price_features
 from crowdtide.operators.series import DAILY
-from crowdtide.operators.skew import matching
 from crowdtide.operators.tables import top_per_group
 from crowdtide.sources import sinks
 from crowdtide.sources.store import StoredTable
@@ -23,6 +22,9 @@ from crowdtide.streaming.runner import LiveTable, start
 
 REMEMBERED_BARS = 40
 
+# The log has a folder for each of so many groups of symbols, so that looking one up reads only its group.
+LOG_BUCKETS = 32
+
 _FETCH = schemas.TABLES["daily_bars"]
 _BAR = T.StructType([field for field in _FETCH if field.name != "symbol"])
 _ROW = schemas.schema_of(
@@ -51,16 +53,21 @@ def _update(table: StoredTable, bundle: Bundle, batch: DataFrame) -> None:
     known = normalize_bars(remembered.unionByName(batch), DAILY)
     newest = top_per_group(known, DAILY.keys, [F.desc(DAILY.time)], REMEMBERED_BARS, "place")
     # A replayed batch is logged twice, which is harmless: only each bar's latest fetch is ever read.
-    append_to_log = partial(sinks.write_table, batch, log, "parquet", append=True)
-    newest, _ = runtime.in_parallel(table.spark, partial(runtime.materialize, newest), append_to_log)
+    sinks.write_table(batch.withColumn("bucket", _bucket()), log, "parquet", by=["bucket"], append=True)
+
+    with runtime.cached(newest):
+        features = price_features(newest)
+        served = features.groupBy("symbol").count().where(F.col("count") >= bundle.layout.steps)
+        starved = newest.where(F.col("place") == REMEMBERED_BARS).select("symbol").join(served, "symbol", "left_anti")
+        if buckets := [row[0] for row in starved.select(_bucket()).distinct().collect()]:
+            logged = table.spark.read.schema(_FETCH).parquet(*(f"{log}/bucket={bucket}" for bucket in buckets))
+            history = normalize_bars(logged.join(starved, "symbol", "left_semi"), DAILY)
+            features = features.join(starved, "symbol", "left_anti").union(price_features(history))
+
+        # A symbol that has lost its full window gets a null call, which withdraws the earlier one.
+        bars = newest.groupBy("symbol").agg(F.collect_list(F.struct(*_BAR.names)).alias("bars"))
+        table.upsert(bars.join(latest_prediction(features, bundle), "symbol", "left"))
 
-    features = price_features(newest)
-    served = features.groupBy("symbol").count().where(F.col("count") >= bundle.layout.steps)
-    starved = newest.where(F.col("place") == REMEMBERED_BARS).select("symbol").join(served, "symbol", "left_anti")
-    if not starved.isEmpty():
-        history = matching(sinks.read_dataset(table.spark, log, _FETCH, "parquet"), starved)
-        features = features.join(starved, "symbol", "left_anti").union(price_features(normalize_bars(history, DAILY)))
 
-    # A symbol that has lost its full window gets a null call, which withdraws the earlier one.
-    bars = newest.groupBy("symbol").agg(F.collect_list(F.struct(*_BAR.names)).alias("bars"))
-    table.upsert(bars.join(latest_prediction(features, bundle), "symbol", "left"))
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("symbol"), LOG_BUCKETS)

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,7 +17,7 @@ from crowdtide.errors import CrowdtideError
 from crowdtide.operators import series
 from crowdtide.plans import ingestion, sentiment, signals
 from crowdtide.sources import csv_files, filesystem, folders, sinks, snapshots
-from crowdtide.sources.store import StoredTable
+from crowdtide.sources.store import KEEP_VERSIONS_SETTING, StoredTable
 from tests import awkward_data
 from tests.helpers import (
     assert_same,
@@ -118,6 +119,26 @@ def test_no_tangle_of_quotes_misplaces_a_cut(spark, tmp_path, every_file_is_larg
     assert_same(found, expected)
 
 
+def test_one_bad_byte_makes_a_file_of_any_size_unreadable(spark, tmp_path, every_file_is_large):
+    # The byte in the middle is not UTF-8, on purpose.
+    good = awkward_data.HEADER.encode() + b"t,b,True,1,\n" * 20
+    for name, content in {"small.csv": b"a\xff\n", "large.csv": good + b"\xff\n" + good, "sound.csv": good}.items():
+        (tmp_path / name).write_bytes(content)
+    audit = snapshots.audit_files(snapshots.snapshot_records(folders.read_folder(spark, str(tmp_path))))
+    assert [tuple(row.values()) for row in records(audit, "file_path")] == [
+        ("large.csv", "unreadable", 0, 0),
+        ("small.csv", "unreadable", 0, 0),
+        ("sound.csv", "ok", 20, 0),
+    ]
+
+
+def test_names_that_spark_hides_are_read_but_its_own_markers_are_not(spark, tmp_path):
+    files = {"ETH/_x 1%.csv": "x", "ETH/_old/deep/y.csv": "y", "ETH/a/.z.csv": "", "ETH/.notes": None, "ETH/a.csv": "a"}
+    markers = dict.fromkeys(["ETH/_SUCCESS", "ETH/.b.csv.crc", "ETH/_temporary/0/part-0.csv"], "marker")
+    write_files(tmp_path, (files | markers).items())
+    assert dict(folders.read_folder(spark, str(tmp_path), ["ETH"]).collect()) == files
+
+
 def test_files_that_a_path_filter_rules_out_are_never_opened(spark, tmp_path):
     write_files(tmp_path, [("batches/eth/2025-01-01/a.csv", "too long"), ("batches/eth/2025-01-02/a.csv", "ok")])
     files = snapshots.dated_files(folders.read_folder(spark, str(tmp_path)))
@@ -159,6 +180,37 @@ def test_upserts_rewrite_only_the_periods_they_touch(spark, table):
     assert table.upsert(frame(spark, table.schema, [])) == []
 
 
+def test_an_upsert_asks_no_more_of_the_store_after_many_commits(spark, table, tmp_path, monkeypatch):
+    calls, row = [], frame(spark, table.schema, [("a", day(0), 1)])
+    for name in ("exists", "list_names", "read_text"):
+        real = getattr(filesystem, name)
+        monkeypatch.setattr(filesystem, name, lambda _, path, real=real: calls.append(path) or real(spark, path))
+
+    def cost() -> int:
+        table.upsert(row)
+        calls.clear()
+        table.upsert(row)
+        assert f"{table.path}/commits" not in calls
+        return len(calls)
+
+    young = cost()
+    newest = (tmp_path / "commits/0000000002.json").read_text()
+    write_files(tmp_path / "commits", [(f"{number:010d}.json", newest) for number in range(3, 1000)])
+    assert cost() == young
+    assert (tmp_path / "commits/0000001001.json").exists()
+
+
+def test_a_run_expires_only_versions_that_it_wrote_itself(spark, table):
+    replace(table).upsert(frame(spark, table.schema, [("a", day(0), 0)]))
+    versions = [*table.folders().values()]
+    with configured(spark, {KEEP_VERSIONS_SETTING: 1}):
+        for version in (1, 2, 3):
+            table.upsert(frame(spark, table.schema, [("a", day(0), version)]))
+            versions += table.folders().values()
+    assert [Path(table.path, folder).exists() for folder in versions] == [True, False, True, True]
+    assert column(table.read(), "version") == [3]
+
+
 def test_an_update_that_is_cut_off_does_not_count(spark, table, crash_before_commit):
     table.upsert(frame(spark, table.schema, [("a", day(0), 1)]))
     update = frame(spark, table.schema, [("a", day(0), 2), ("a", day(1), 2)])
