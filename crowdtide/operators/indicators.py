@@ -112,16 +112,20 @@ def label_bars(bars: DataFrame, series: Series, rule: ReversalRule = DEFAULT_REV
     return trend_labels(reversal_labels(hull_gradient(smoothed, series), series, rule), series)
 
 
-def with_settled_labels(bars: DataFrame, series: Series, rule: ReversalRule = DEFAULT_REVERSAL) -> DataFrame:
-    """All bars with a ``train_label``, which is null where prices are missing or the outcome is still open."""
+def settled_labels(bars: DataFrame, series: Series, rule: ReversalRule = DEFAULT_REVERSAL) -> DataFrame:
+    """Like ``label_bars``, but with null labels on the newest bars, whose outcome is still open."""
 
     def settled(window: WindowSpec) -> dict[str, Column]:
-        outcome = F.lead("close_price", rule.bars_ahead).over(window)
-        return {"train_label": F.when(outcome.isNotNull(), F.col("train_label"))}
+        known = F.lead("close_price", rule.bars_ahead).over(window).isNotNull()
+        return {name: F.when(known, F.col(name)) for name in ("raw_label", "trend_label", "train_label", "class_idx")}
+
+    return series.with_nearby(label_bars(bars, series, rule), settled, after=rule.bars_ahead)
 
-    labelled = label_bars(bars.select(*series.row_key, *RANGE_PRICES), series, rule)
-    labels = series.with_nearby(labelled, settled, after=rule.bars_ahead).select(*series.row_key, "train_label")
-    return bars.join(labels, series.row_key, "left")
+
+def with_settled_labels(bars: DataFrame, series: Series, rule: ReversalRule = DEFAULT_REVERSAL) -> DataFrame:
+    """All bars with a ``train_label``, which is null where prices are missing or the outcome is still open."""
+    labelled = settled_labels(bars.select(*series.row_key, *RANGE_PRICES), series, rule)
+    return bars.join(labelled.select(*series.row_key, "train_label"), series.row_key, "left")
 
 
 def align_labels(features: DataFrame, labels: DataFrame, series: Series) -> DataFrame:

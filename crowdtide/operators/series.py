@@ -35,6 +35,7 @@ class Fold(NamedTuple):
 
 SUM = Fold(F.sum, operator.add)
 PRODUCT = Fold(F.product, operator.mul)
+HIGHEST = Fold(F.max, F.greatest)
 LAST_KNOWN = Fold(lambda value: F.last(value, ignorenulls=True), lambda earlier, later: later)
 
 

@@ -1,6 +1,8 @@
 """Jobs on daily bars: exports, chart feeds, model features, the daily training set and serving."""
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +12,13 @@ from crowdtide.errors import EmptyInputError
 from crowdtide.functions.trends import CLASS_COUNT, class_to_position, is_labelled
 from crowdtide.models import bundle
 from crowdtide.models.windows import TrendModel, predict_windows
-from crowdtide.operators import datasets, indicators, prices, scaling
+from crowdtide.operators import datasets, indicators, prices, resampling, scaling
 from crowdtide.operators.datasets import DAILY_LOOKBACK
 from crowdtide.operators.series import DAILY, HOURLY
+from crowdtide.operators.tables import union_tables
 from crowdtide.operators.timeseries import trailing_range
 from crowdtide.plans import inputs
-from crowdtide.runtime import materialize, output_folder
+from crowdtide.runtime import in_parallel, materialize, output_folder
 from crowdtide.sources import market, sinks
 from crowdtide.sources.tables import load_table
 
@@ -38,6 +41,38 @@ def export_price_history(
     return recent
 
 
+def resample_price_bars(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    intervals: Sequence[str] = ("4h", "1wk", "1mo", "3mo"),
+) -> DataFrame:
+    """Turn hourly bars into bars of several hours, and daily ones into weeks (1wk), months (1mo) or quarters (3mo).
+
+    Writes one CSV per coin to ``<interval>/prices``, and reports the ``rows`` saved for each interval.
+    """
+    folder = output_folder(spark, output_dir, *intervals, "reports")
+    sources = {interval: resampling.source_series(interval) for interval in intervals}
+    if not sources:
+        raise ValueError("Name at least one interval.")
+
+    def build(interval: str) -> DataFrame:
+        fetches = load_table(spark, data_dir, "daily_bars" if sources[interval] is DAILY else "hourly_bars")
+        return resampling.resample(prices.normalize_bars(fetches, sources[interval]), interval)
+
+    resampled = materialize(union_tables(*map(build, sources)))
+    if resampled.isEmpty():
+        raise EmptyInputError(f"There are no bars in {data_dir} to resample.")
+
+    def export(interval: str) -> None:
+        market.write_bars(resampled.where(F.col("bar_interval") == interval), f"{folder}/{interval}", "ts")
+
+    in_parallel(spark, *(partial(export, interval) for interval in sources))
+    sinks.write_reports(folder, {"rows": resampled.groupBy("bar_interval").count()})
+    return resampled
+
+
 def trailing_candles(spark: SparkSession, data_dir: str, *, days: int = 180) -> DataFrame:
     """Give each coin's recent candles with their direction, as a price chart needs them."""
     fetches = trailing_range(load_table(spark, data_dir, "daily_bars"), DAILY, days)
@@ -56,9 +91,12 @@ def label_daily_bars(
     atr_multiple: float = indicators.DEFAULT_REVERSAL.atr_multiple,
     bars_ahead: int = indicators.DEFAULT_REVERSAL.bars_ahead,
 ) -> DataFrame:
-    """Derive indicators and trend labels from daily prices alone, for coins whose bars come without labels."""
+    """Derive indicators and trend labels from daily prices alone, for coins whose bars come without labels.
+
+    The labels of the newest ``bars_ahead`` days are null, since their outcome is still open.
+    """
     bars = inputs.daily_bars(spark, data_dir).drop("train_label")
-    labelled = indicators.label_bars(bars, DAILY, indicators.ReversalRule(atr_multiple, bars_ahead))
+    labelled = indicators.settled_labels(bars, DAILY, indicators.ReversalRule(atr_multiple, bars_ahead))
     return labelled.select(*bars.columns, "atr", "hull_sma", "gradient", "raw_label", "trend_label", "train_label")
 
 
@@ -68,9 +106,13 @@ def daily_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relabelled_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the daily features the trend class that the prices imply, beside the label that they came with."""
+    """Give the daily features the trend class that the prices imply, beside the label that they came with.
+
+    The class is null on the newest days, whose outcome is still open.
+    """
     bars = inputs.daily_bars(spark, data_dir).select(*DAILY.row_key, *indicators.RANGE_PRICES)
-    return indicators.align_labels(daily_price_features(spark, data_dir), indicators.label_bars(bars, DAILY), DAILY)
+    labels = indicators.settled_labels(bars, DAILY)
+    return indicators.align_labels(daily_price_features(spark, data_dir), labels, DAILY)
 
 
 def minmax_scale_features(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

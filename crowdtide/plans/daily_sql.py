@@ -27,8 +27,10 @@ FROM (FROM ({CURRENT_BARS}) WHERE close_price IS NOT NULL QUALIFY {_AGE} = 0)
         FROM live_quotes QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY quoted_at DESC) = 1
     ) USING (symbol)"""
 
+_SETTLED = "if(row_number() OVER (PARTITION BY symbol ORDER BY bar_date DESC) > 15, {0}, NULL) AS {0}"
+
 LABELLED_BARS = f"""
-SELECT {_BAR}, atr, hull_sma, gradient, raw_label, trend_label, train_label
+SELECT {_BAR}, atr, hull_sma, gradient, {each(_SETTLED, ("raw_label", "trend_label", "train_label"))}
 FROM ({with_labels(f"SELECT {_BAR} FROM ({CURRENT_BARS})", "bar_date")})"""
 
 _RETURNS = ", ".join(
@@ -125,3 +127,18 @@ MARKET_OVERVIEW = f"""
 WITH prices AS ({LATEST_PRICE}), calls AS ({LATEST_PREDICTION})
 SELECT prices.*, prediction_date, trend_name, description, probability, [1, -1, 1, -1][stored_label] AS trade_position
 FROM prices LEFT JOIN calls USING (symbol)"""
+
+_VALUES = each("{0}", schemas.BAR_VALUES)
+
+RESAMPLED_BARS = f"""
+WITH placed AS (
+    SELECT symbol, '4h' AS bar_interval, floor(epoch(ts) / 14400) * 14400 AS start, epoch(ts) AS time, {_VALUES}
+    FROM ({current_bars("hourly_bars", "ts")})
+    UNION ALL
+    SELECT symbol, name, epoch(date_trunc(unit, bar_date)), epoch(bar_date), {_VALUES}
+    FROM ({CURRENT_BARS}), (VALUES ('1wk', 'week'), ('1mo', 'month'), ('3mo', 'quarter')) intervals(name, unit)
+)
+SELECT symbol, bar_interval, to_timestamp(start) AS ts, arg_max(close_price, time) AS close_price,
+    max(high_price) AS high_price, min(low_price) AS low_price, arg_min(open_price, time) AS open_price,
+    sum(volume) AS volume, count(*) AS source_bars
+FROM placed GROUP BY symbol, bar_interval, start"""

@@ -63,6 +63,11 @@ def final_equity(spark: SparkSession, data_dir: str, *, capital: float = CAPITAL
     return equity.final_equity(equity_curves(spark, data_dir, capital=capital), _CURVES)
 
 
+def strategy_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every strategy on every coin against holding the coin, by drawdown, Sharpe ratio and amount of trading."""
+    return equity.risk_report(equity_curves(spark, data_dir), _CURVES)
+
+
 def compare_equity(
     spark: SparkSession, data_dir: str, *, strategies: Sequence[str] = ("run_a", "run_b", "run_c")
 ) -> DataFrame:

@@ -81,3 +81,16 @@ EQUITY_SIDE_BY_SIDE = f"""
 WITH curves AS ({EQUITY_CURVES})
 FROM {each("(SELECT symbol, bar_date, equity AS {0} FROM curves WHERE strategy = '{0}')",
            ("run_a", "run_b", "run_c"), " NATURAL JOIN ")}"""
+
+RISK_REPORT = f"""
+WITH steps AS (
+    SELECT *, lag(trade_position) OVER w AS held, held * (close_price / lag(close_price) OVER w - 1) AS gain,
+        max(equity) OVER w AS peak
+    FROM ({EQUITY_CURVES}) WINDOW w AS (PARTITION BY strategy, symbol ORDER BY bar_date)
+)
+SELECT strategy, symbol, count(*) - 1 AS step_count, arg_max(equity, bar_date) / 10000 - 1 AS total_return,
+    arg_max(close_price, bar_date) / arg_min(close_price, bar_date) - 1 AS hold_return,
+    max(1 - equity / peak) AS max_drawdown,
+    CASE WHEN stddev_samp(gain) >= 1e-12 THEN avg(gain) / stddev_samp(gain) * sqrt(365) END AS sharpe_ratio,
+    avg((gain > 0)::INT) AS win_rate, count(*) FILTER (held != trade_position) AS position_changes
+FROM steps GROUP BY ALL"""

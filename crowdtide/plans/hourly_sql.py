@@ -113,3 +113,22 @@ SELECT features.*, close_price, class_idx
 FROM ({PRICES_WITH_SENTIMENT}) features JOIN ({with_labels(CLIPPED_BARS, "ts")}) USING (symbol, ts)"""
 
 TRAINING_SET = training_set(LABELLED_FEATURES, "ts", schemas.HOURLY_FEATURES, 24)
+
+LEAD_LAG = f"""
+WITH winners AS (
+    SELECT symbol, epoch(snap_date)::BIGINT + 3600 * (clock // 100) AS second, {sentiment_sql.FINITE_INDICES}
+    FROM (SELECT *, {_CLOCK} AS clock FROM sentiment_history WHERE snap_date NOT IN {PATCHY_DATES})
+    WHERE clock < 2400
+    QUALIFY row_number() OVER (PARTITION BY symbol, snap_date, clock // 100 ORDER BY clock DESC, file_name DESC) = 1
+), measured AS (
+    FROM winners UNPIVOT (value FOR index_name IN ({each("{0}", schemas.SENTIMENT_INDICES)}))
+), returns AS (
+    SELECT symbol, epoch(ts) AS second, log_close FROM ({LOG_RETURNS})
+    QUALIFY epoch(ts) - lag(epoch(ts)) OVER (PARTITION BY symbol ORDER BY ts) = 3600
+)
+SELECT m.symbol, index_name, lag_hours::INT AS lag_hours, count(*) AS pair_count,
+    CASE WHEN count(*) >= 3 AND least(stddev_samp(value), stddev_samp(log_close)) >= 1e-12
+        THEN corr(value, log_close) END AS correlation
+FROM (SELECT *, unnest(range(-24, 25)) AS lag_hours FROM measured) m
+JOIN returns r ON r.symbol = m.symbol AND r.second = m.second + 3600 * lag_hours
+WHERE log_close IS NOT NULL GROUP BY 1, 2, 3"""
