@@ -53,6 +53,16 @@ class LinearScorer:
         return score
 
 
+@dataclass(frozen=True)
+class StrictScorer:
+    """A scorer whose failure on any text stops the job. It suits results that have no place to report one."""
+
+    scorer: Scorer
+
+    def __call__(self, labels: Sequence[str]) -> BatchFunction:
+        return self.scorer(labels)
+
+
 def may_fail(scorer: Scorer) -> bool:
     """Whether a scorer might not load on a worker, or fail on a text. The linear models never do."""
     return not isinstance(scorer, LinearScorer)

@@ -15,6 +15,7 @@ from crowdtide.functions.trends import CLASS_COUNT, LABELS
 from crowdtide.models.weights import BIAS
 
 TREND_MODEL = "trend"
+HOURLY_TREND_MODEL = "hourly_trend"
 
 # The column in which MLlib models find a window, flattened into a vector.
 WINDOW_VECTOR = "window_vector"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crowdtide import lexicon
 from crowdtide.errors import ModelError
 from crowdtide.functions.numbers import first_max, pick, rank_labels, softmax
-from crowdtide.models.text import BatchFunction, Scorer
+from crowdtide.models.text import BatchFunction, Scorer, StrictScorer
 from crowdtide.operators.tables import compute_once
 
 RESULT_TYPE = "struct<logits: array<double>, error: string>"
@@ -25,11 +25,12 @@ def scoring_function(
 ) -> Callable[[Column], Column]:
     """A column function from text to a struct of ``logits`` and ``error``, one of which is null.
 
-    A model that cannot be loaded fails the job. A text that cannot be scored only gets its error. Null text is not
-    scored. ``batch_size`` limits how many texts the model is given at once.
+    A model that cannot be loaded fails the job. A text that cannot be scored only gets its error, unless the scorer
+    is strict. Null text is not scored. ``batch_size`` limits how many texts the model is given at once.
     """
     # A Python worker keeps a broadcast value between tasks, and with it the model that is loaded into it.
     shared = spark.sparkContext.broadcast({"scorer": cloudpickle.dumps(scorer)})
+    strict = isinstance(scorer, StrictScorer)
 
     @F.arrow_udf(RESULT_TYPE)
     def score_texts(texts: pa.Array) -> pa.Array:
@@ -41,7 +42,7 @@ def scoring_function(
         distinct = encoded.dictionary
         step = batch_size or max(len(distinct), 1)
         batches = (distinct.slice(start, step) for start in range(0, len(distinct), step))
-        parts = [_attempt(resident["model"], batch, len(labels)) for batch in batches]
+        parts = [_attempt(resident["model"], batch, len(labels), strict) for batch in batches]
         return pa.concat_arrays(parts or [pa.array([], _RESULT)]).take(encoded.indices)
 
     # Keeps the optimizer from copying the call into later filters, which would run the model twice.
@@ -80,13 +81,15 @@ def classify_zero_shot(
     return with_label_scores(scored, labels).drop("logits")
 
 
-def _attempt(model: BatchFunction, texts: pa.Array, width: int) -> pa.Array:
+def _attempt(model: BatchFunction, texts: pa.Array, width: int, strict: bool = False) -> pa.Array:
     """Score a batch. One that fails is halved until the error rests on just the texts that cause it."""
     try:
         logits = np.asarray(model(texts), dtype=np.float64)
         if logits.shape != (len(texts), width) or not np.isfinite(logits).all():
             raise ValueError("the model must give one finite logit per text and label")
     except Exception as error:
+        if strict:
+            raise ModelError(f"The model failed on a post: {type(error).__name__}: {error}") from error
         if len(texts) == 1:
             return pa.array([{"error": f"{type(error).__name__}: {error}"}], _RESULT)
         half = len(texts) // 2

@@ -9,7 +9,7 @@ from crowdtide import lexicon, schemas
 from crowdtide.functions.numbers import first_max, pick, softmax_scores
 from crowdtide.functions.text import coin_name, mask_tokens, outlook_prefix
 from crowdtide.functions.times import date_from_filename, hour_from_hhmm, hour_timestamp, pad_hhmm, time_from_filename
-from crowdtide.models.text import Scorer
+from crowdtide.models.text import Scorer, StrictScorer
 from crowdtide.operators.scoring import scoring_function
 from crowdtide.operators.skew import matching
 from crowdtide.operators.tables import compute_once, null_non_finite
@@ -89,7 +89,7 @@ def filed_posts(posts: DataFrame) -> DataFrame:
 
 
 def snapshot_sentiment(posts: DataFrame, scorer: Scorer) -> DataFrame:
-    """One reading per loaded snapshot. Its date and time are read from its name after the posts are reduced."""
+    """One reading per loaded snapshot, with its ``failed_posts``. Its name is parsed after the posts are reduced."""
     keys, name = ["symbol", "source_path", "file_name"], F.col("file_name")
     scored = score_sentiment(posts, scorer).withColumn("symbol", F.lower("subreddit"))
     return sentiment_indices(scored, keys).select(
@@ -98,6 +98,7 @@ def snapshot_sentiment(posts: DataFrame, scorer: Scorer) -> DataFrame:
         time_from_filename(name).alias("snap_time"),
         "posts",
         *schemas.SENTIMENT_INDICES,
+        "failed_posts",
     )
 
 
@@ -109,19 +110,17 @@ def file_sentiment(records: DataFrame, scorer: Scorer) -> DataFrame:
     return readings.select(*READING_KEYS, time, "posts", *schemas.SENTIMENT_INDICES, "file_path", "failed_posts")
 
 
-def hourly_sentiment(posts: DataFrame, scorer: Scorer, lateness: str | None = None) -> DataFrame:
+def hourly_sentiment(posts: DataFrame, scorer: Scorer) -> DataFrame:
     """The indices of each coin and hour, pooling all snapshots of that hour. Works on streams too.
 
-    A stream keeps a few sums per hour for ever, so a post counts however late it is. ``lateness``, such as
-    '7 days', sets a watermark that frees older hours and lets Spark ignore posts that are later still.
+    A stream keeps a few sums per hour for ever, so a post counts however late it is. A post that is left out of
+    the sums cannot be added later, so a failure of the model stops the query.
     """
     name = F.col("file_name")
     timed = compute_once(posts, _date=date_from_filename(name), _time=time_from_filename(name))
     placed = compute_once(timed, hour_ts=hour_timestamp(F.col("_date"), hour_from_hhmm(F.col("_time"))))
     placed = placed.where(F.col("hour_ts").isNotNull())
-    if lateness:
-        placed = placed.withWatermark("hour_ts", lateness)
-    scored = score_sentiment(placed, scorer).withColumn("symbol", F.lower("subreddit"))
+    scored = score_sentiment(placed, StrictScorer(scorer)).withColumn("symbol", F.lower("subreddit"))
     return sentiment_indices(scored, ["symbol", "hour_ts"]).drop("failed_posts")
 
 
@@ -143,4 +142,5 @@ def new_readings(posts: DataFrame, known: DataFrame, scorer: Scorer) -> DataFram
     """
     unseen = matching(filed_posts(posts), known.select(*READING_KEYS), negate=True)
     copies = snapshot_sentiment(unseen, scorer).groupBy(*READING_KEYS, "snap_time")
-    return copies.agg(*(F.min_by(name, "source_path").alias(name) for name in schemas.SENTIMENT_INDICES))
+    values = (*schemas.SENTIMENT_INDICES, "failed_posts")
+    return copies.agg(*(F.min_by(name, "source_path").alias(name) for name in values))

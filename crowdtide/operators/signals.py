@@ -9,7 +9,7 @@ from crowdtide import lexicon
 from crowdtide.functions import votes
 from crowdtide.functions.numbers import parse_number, total
 from crowdtide.functions.relevance import DEFAULT_RULES, RelevanceRules
-from crowdtide.models.text import Scorer
+from crowdtide.models.text import Scorer, StrictScorer
 from crowdtide.operators.posts import model_text, preprocess_posts, relevance_trading, with_trading_text
 from crowdtide.operators.scoring import RESULT_TYPE, scoring_function, with_label_scores
 from crowdtide.operators.series import DAILY
@@ -85,15 +85,20 @@ def daily_weighted_signals(signals: DataFrame, keys: Sequence[str] = DAY_KEYS) -
 def detect_daily_signals(
     posts: DataFrame, scorers: Mapping[str, Scorer], rules: RelevanceRules = DEFAULT_RULES
 ) -> DataFrame:
-    """From raw posts to each model's signal per subreddit and day, in one scan and one shuffle."""
-    return daily_weighted_signals(detect_post_signals(posts, scorers, rules))
+    """From raw posts to each model's signal per subreddit and day, in one scan and one shuffle.
+
+    Undated posts never reach a model. The days have no place for a post's error, so a model's failure stops the query.
+    """
+    dated = preprocess_posts(posts, rules=rules).where(F.col("post_date").isNotNull())
+    strict = {model: StrictScorer(scorer) for model, scorer in scorers.items()}
+    return daily_weighted_signals(classify_posts(relevance_trading(dated, rules), strict))
 
 
 def run_summary(posts: DataFrame, scorer: Scorer, rules: RelevanceRules = DEFAULT_RULES) -> DataFrame:
     """Per subreddit, the posts that reach the trading filter, those it keeps, and their signals, from one scan."""
     text, kept = F.col("trading_text"), F.col("_kept")
     judged = compute_once(with_trading_text(preprocess_posts(posts, rules=rules)), _kept=rules.passes_trading(text))
-    signals = classify_posts(judged.withColumn("trading_text", F.when(kept, text)), {"model": scorer})
+    signals = classify_posts(judged.withColumn("trading_text", F.when(kept, text)), {"model": StrictScorer(scorer)})
     return signals.groupBy("subreddit").agg(
         F.count("*").alias("rows_in"),
         F.count_if(kept).alias("rows_kept"),
@@ -104,6 +109,36 @@ def run_summary(posts: DataFrame, scorer: Scorer, rules: RelevanceRules = DEFAUL
     )
 
 
+def detection_report(prepared: DataFrame, found: DataFrame, daily: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Per model, subreddit of the ``prepared`` posts and signal, how many ``found`` posts and days have it."""
+    keys = ["model_used", "subreddit"]
+
+    def tally(rows: DataFrame, signal: str, name: str, **others: Column) -> DataFrame:
+        counts = F.array(*(F.count_if(F.col(signal) == call) for call in votes.SIGNALS)).alias(name)
+        return rows.groupBy(*keys).agg(counts, *(column.alias(title) for title, column in others.items()))
+
+    read = prepared.groupBy("subreddit").agg(F.count("*").alias("rows_in"))
+    runs = (
+        read.withColumn("model_used", F.explode(F.lit(list(models)).cast("array<string>")))
+        .join(tally(found, "signal", "posts", rows_kept=F.count("*"), avg_confidence=F.avg("confidence")), keys, "left")
+        .join(tally(daily, "daily_signal", "days", total_days=F.count("*")), keys, "left")
+        .fillna(0, ["rows_kept", "total_days"])
+        .select("*", F.posexplode(F.lit(list(votes.SIGNALS))).alias("place", "signal"))
+    )
+    posts, days = (F.coalesce(F.get(name, "place"), F.lit(0)) for name in ("posts", "days"))
+    return runs.select(
+        *keys,
+        "signal",
+        posts.alias("posts_with_signal"),
+        F.try_divide(100.0 * posts, "rows_kept").alias("post_pct"),
+        days.alias("days_with_signal"),
+        "rows_in",
+        "rows_kept",
+        "total_days",
+        "avg_confidence",
+    )
+
+
 def with_coin(daily: DataFrame) -> DataFrame:
     """Add the ``coin`` that a subreddit's signals are about, undoing the routing of market posts."""
     subreddit = F.col("subreddit")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from crowdtide import schemas
 from crowdtide.functions.times import COLLECTOR_ZONE
-from crowdtide.models.text import Scorer
-from crowdtide.operators import datasets, hourly, indicators, prices, sentiment
+from crowdtide.models.text import Scorer, StrictScorer
+from crowdtide.operators import datasets, hourly, indicators, lead_lag, prices, sentiment
 from crowdtide.operators.hourly import PATCHY_DATES
 from crowdtide.operators.skew import matching
 from crowdtide.operators.tables import exclude_dates
@@ -35,6 +35,20 @@ def sentiment_coverage(spark: SparkSession, data_dir: str, *, zone: str = "UTC")
     return hourly.coverage(bars, readings, zone)
 
 
+def sentiment_lead_lag(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    zone: str = "UTC",
+    max_lag: int = lead_lag.MAX_LAG_HOURS,
+    excluded_dates: Sequence[str] = PATCHY_DATES,
+) -> DataFrame:
+    """Correlate each sentiment index with the returns of the hours around it. At positive lags sentiment is first."""
+    bars, series = inputs.hourly_bars(spark, data_dir)
+    readings = exclude_dates(load_table(spark, data_dir, "sentiment_history"), excluded_dates)
+    return lead_lag.lead_lag(readings, bars, series, zone, max_lag)
+
+
 def hourly_sentiment_grid(
     spark: SparkSession, data_dir: str, *, excluded_dates: Sequence[str] = PATCHY_DATES
 ) -> DataFrame:
@@ -82,12 +96,13 @@ def posts_to_hourly_features(
 ) -> DataFrame:
     """Go from raw posts and bars to hourly model features, moving snapshot times from ``zone`` to UTC.
 
-    Posts of excluded dates and of subreddits without bars could not reach the result, and are not scored.
+    Posts of excluded dates and of subreddits without bars could not reach the result, and are not scored. A failure
+    of the model stops the job.
     """
     bars, series = inputs.hourly_bars(spark, data_dir)
     traded = load_table(spark, data_dir, "hourly_bars").select("symbol")
     posts = exclude_dates(sentiment.filed_posts(load_posts(spark, data_dir)), excluded_dates)
-    chosen = inputs.sentiment_scorer(spark, data_dir, scorer)
+    chosen = StrictScorer(inputs.sentiment_scorer(spark, data_dir, scorer))
     readings = materialize(sentiment.snapshot_sentiment(matching(posts, traded), chosen))
     return hourly.hourly_features(bars, readings, series, zone=zone, excluded_dates=())
 

@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crowdtide import schemas
+from crowdtide.errors import ModelError
 from crowdtide.models import bundle, text, transformer
 from crowdtide.models.weights import load_weights
-from crowdtide.models.windows import TREND_MODEL, LinearTrendModel
+from crowdtide.models.windows import HOURLY_TREND_MODEL, TREND_MODEL, LinearTrendModel
 from crowdtide.operators import datasets, hourly, prices
 from crowdtide.operators.series import DAILY, HOURLY, Series
 from crowdtide.sources import filesystem
@@ -71,6 +73,15 @@ def saved_trend_model(spark: SparkSession, data_dir: str) -> LinearTrendModel:
     return LinearTrendModel(bundle.DAILY_LAYOUT, weights)
 
 
+def saved_hourly_model(spark: SparkSession, data_dir: str) -> LinearTrendModel | None:
+    """The hourly trend model from the table ``hourly_model_weights``, if the data folder has that table."""
+    path = f"{data_dir}/hourly_model_weights.parquet"
+    if not filesystem.exists(spark, path):
+        return None
+    weights = spark.read.schema(schemas.TABLES["model_weights"]).parquet(path)
+    return LinearTrendModel(bundle.HOURLY_LAYOUT, load_weights(weights, HOURLY_TREND_MODEL))
+
+
 def publish_trend_model(spark: SparkSession, data_dir: str, bundle_dir: str) -> str:
     """Bundle the saved trend model with scalers fitted on all labelled days, and return the bundle's folder."""
     labelled = datasets.labelled_days(daily_features(spark, data_dir))
@@ -79,7 +90,14 @@ def publish_trend_model(spark: SparkSession, data_dir: str, bundle_dir: str) ->
     return bundle_dir
 
 
+def required_transformer(spark: SparkSession, model_dir: str) -> str:
+    """Where workers find the transformer in a folder. A missing one is an error."""
+    if not filesystem.exists(spark, model_dir):
+        raise ModelError(f"There is no transformer at {model_dir}.")
+    return transformer.worker_folder(spark, filesystem.qualified(spark, model_dir))
+
+
 def _transformer_folder(spark: SparkSession, data_dir: str, model: str) -> str | None:
     """Where workers find ``models/<model>`` of the data folder, if it is there."""
-    path = filesystem.qualified(spark, f"{data_dir}/models/{model}")
-    return transformer.worker_folder(spark, path) if filesystem.exists(spark, path) else None
+    path = f"{data_dir}/models/{model}"
+    return required_transformer(spark, path) if filesystem.exists(spark, path) else None

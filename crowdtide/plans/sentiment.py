@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from crowdtide import lexicon
 from crowdtide.models.text import SENTIMENT_MODEL, Scorer, may_fail
-from crowdtide.models.transformer import TransformerClassifier, worker_folder
+from crowdtide.models.transformer import TransformerClassifier
 from crowdtide.operators import sentiment
 from crowdtide.operators.sentiment import READING_KEYS
 from crowdtide.operators.tables import union_tables
-from crowdtide.plans.inputs import sentiment_scorer
+from crowdtide.plans.inputs import required_transformer, sentiment_scorer
 from crowdtide.runtime import materialize, output_folder
-from crowdtide.sources import readings, snapshots
+from crowdtide.sources import readings, sinks, snapshots
 from crowdtide.sources.tables import load_files, load_posts, load_table
 
 log = logging.getLogger(__name__)
@@ -43,14 +43,23 @@ def score_post_sentiment(
     return scored.select("row_id", *_PROBABILITIES, "top_label", *errors)
 
 
-def transformer_sentiment_scores(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:
-    """Score every post, plain and prefixed, with the pretrained sentiment transformer in ``model_dir``."""
-    return score_post_sentiment(spark, data_dir, scorer=TransformerClassifier(worker_folder(spark, model_dir)))
+def transformer_sentiment_scores(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+    """Score every post, plain and prefixed, with a pretrained sentiment transformer and never with another model.
+
+    It is in ``model_dir``, by default ``models/sentiment`` of the data folder.
+    """
+    folder = required_transformer(spark, model_dir or f"{data_dir}/models/{SENTIMENT_MODEL}")
+    return score_post_sentiment(spark, data_dir, scorer=TransformerClassifier(folder))
 
 
 def snapshot_sentiment_indices(spark: SparkSession, data_dir: str, *, scorer: Scorer | None = None) -> DataFrame:
-    """Reduce each loaded snapshot to its mean, vote-weighted and strongly positive sentiment, plain and prefixed."""
-    return sentiment.snapshot_sentiment(load_posts(spark, data_dir), sentiment_scorer(spark, data_dir, scorer))
+    """Reduce each loaded snapshot to its mean, vote-weighted and strongly positive sentiment, plain and prefixed.
+
+    Unless the model is a linear one, the result also counts the ``failed_posts`` that the indices leave out.
+    """
+    chosen = sentiment_scorer(spark, data_dir, scorer)
+    found = sentiment.snapshot_sentiment(load_posts(spark, data_dir), chosen)
+    return found if may_fail(chosen) else found.drop("failed_posts")
 
 
 def batch_folder_sentiment(
@@ -64,7 +73,8 @@ def batch_folder_sentiment(
     """Score the dated folders under ``batches``, keep the results by date, and merge them into one CSV dataset.
 
     Results are saved after every ``dates_per_save`` dates. A run with the same ``output_dir`` skips the coins' dates
-    that have results, so a stop costs at most one such stretch.
+    that have results, so a stop costs at most one such stretch. A date with a file that the model failed on is
+    scored again.
     """
     if dates_per_save < 1:
         raise ValueError("A save must hold at least one date.")
@@ -72,11 +82,12 @@ def batch_folder_sentiment(
     results = readings.results_table(spark, folder)
     chosen = sentiment_scorer(spark, data_dir, scorer)
     files = snapshots.dated_files(load_files(spark, data_dir, "snapshot_files", [snapshots.BATCH_ROOT]))
-    pending = sentiment.pending_dates(files, results.read())
+    pending = sentiment.pending_dates(files, readings.finished_dates(spark, folder))
     dates = results.periods_in(pending)
     for start in range(0, len(dates), dates_per_save):
         stretch = dates[start : start + dates_per_save]
-        saved = readings.score_files(pending.where(F.col("snap_date").between(stretch[0], stretch[-1])), chosen, folder)
+        due = pending.where(F.col("snap_date").between(stretch[0], stretch[-1]))
+        saved = readings.score_files(due, chosen, results, folder)
         log.info("Saved results for %d dates from %s to %s.", len(saved), stretch[0], stretch[-1])
     return readings.write_merged(results, folder)
 
@@ -97,7 +108,8 @@ def merge_sentiment_results(
     """Add the snapshots that the sentiment history lacks to it, without scoring or storing any file twice.
 
     The history is kept by date under ``output_dir``, where only dates with something new are rewritten, and is then
-    merged into one CSV dataset.
+    merged into one CSV dataset. A snapshot that the model fails on is logged in ``failed_snapshots`` and left for
+    the next run.
     """
     folder = output_folder(spark, output_dir)
     table = readings.history_table(spark, folder)
@@ -106,6 +118,11 @@ def merge_sentiment_results(
     fed = sentiment.tidy_history(feed).join(imported, list(READING_KEYS), "left_anti")
     chosen = sentiment_scorer(spark, data_dir, scorer)
     scored = sentiment.new_readings(load_posts(spark, data_dir), union_tables(feed, stored), chosen)
+    if may_fail(chosen):
+        scored = materialize(scored)
+        failed = scored.where("failed_posts > 0").select(*READING_KEYS, "failed_posts")
+        sinks.write_table(failed, f"{folder}/failed_snapshots", append=True)
+        scored = scored.where("failed_posts = 0")
     additions = union_tables(fed.withColumn("origin", F.lit("history")), scored.withColumn("origin", F.lit("new")))
     log.info("Updated %d dates of the history.", len(table.upsert(materialize(additions))))
     return readings.write_merged(table, folder)

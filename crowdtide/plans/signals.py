@@ -2,6 +2,9 @@
 
 ``model`` names a transformer under ``models`` in the data folder, or else a linear model in the table of weights. A
 ``scorer`` takes its place with any model of your own. ``subreddits`` narrows a run to those named.
+
+A failure of the model is never hidden. A result per post has its ``error``, a job that writes lists the posts in the
+report ``failed_posts``, and any other job stops.
 """
 
 import logging
@@ -14,14 +17,14 @@ from pyspark.sql import functions as F
 
 from crowdtide import lexicon
 from crowdtide.errors import ModelError
-from crowdtide.models.text import SIGNAL_MODELS, Scorer, may_fail
-from crowdtide.models.transformer import EntailmentClassifier, worker_folder
+from crowdtide.models.text import SIGNAL_MODELS, Scorer, StrictScorer, may_fail
+from crowdtide.models.transformer import EntailmentClassifier
 from crowdtide.operators import posts, scoring, signals, thresholds
 from crowdtide.operators.thresholds import CONFIDENCE_THRESHOLD
 from crowdtide.plans import ingestion
-from crowdtide.plans.inputs import DEFAULT_SIGNAL_MODEL, daily_bars, signal_scorer
+from crowdtide.plans.inputs import DEFAULT_SIGNAL_MODEL, daily_bars, required_transformer, signal_scorer
 from crowdtide.runtime import in_parallel, materialize, output_folder
-from crowdtide.sources import market, sinks
+from crowdtide.sources import market, post_signals, sinks
 from crowdtide.sources.tables import load_posts
 
 log = logging.getLogger(__name__)
@@ -52,10 +55,18 @@ def classify_zero_shot(
 
 
 def transformer_zero_shot_scores(
-    spark: SparkSession, data_dir: str, *, model_dir: str, labels: Sequence[str] = lexicon.SIGNAL_CANDIDATES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    labels: Sequence[str] = lexicon.SIGNAL_CANDIDATES,
 ) -> DataFrame:
-    """Classify every post against free-text labels with the pretrained entailment transformer in ``model_dir``."""
-    scorer = EntailmentClassifier(worker_folder(spark, model_dir))
+    """Classify every post against free-text labels with a pretrained entailment transformer and no other model.
+
+    It is in ``model_dir``, by default ``models/bart`` of the data folder.
+    """
+    folder = required_transformer(spark, model_dir or f"{data_dir}/models/{DEFAULT_SIGNAL_MODEL}")
+    scorer = EntailmentClassifier(folder)
     scored = scoring.classify_zero_shot(load_posts(spark, data_dir), posts.model_text(), scorer, labels)
     return scored.select("row_id", "scores", "ranked_labels", "top_label", "top_score", "error")
 
@@ -76,7 +87,9 @@ def detect_post_signals(
     scorers = {model: signal_scorer(spark, data_dir, model, scorer)}
     found = signals.detect_post_signals(load_posts(spark, data_dir), scorers)
     audited = materialize(found.select(*POST_SIGNAL_COLUMNS, "audit"))
-    _write_post_signals(audited, folder, "parquet")
+    sinks.write_table(audited, f"{folder}/post_signals", "parquet", by=["model_used", "subreddit"])
+    if may_fail(scorers[model]):
+        _report_failed_posts(audited.select("model_used", "row_id", "subreddit", "audit.error"), folder)
     return audited.drop("audit")
 
 
@@ -91,11 +104,13 @@ def detect_daily_signals(
 ) -> DataFrame:
     """Go from raw posts to one trading signal per subreddit and day, weighted by votes and confidence.
 
-    Writes two CSV datasets: the daily signals to ``predicted_signals``, and those behind them to ``post_signals``.
+    Writes two CSV datasets: the daily signals to ``predicted_signals``, and those behind them to ``post_signals``, each
+    with its text and audit record.
     """
     folder = output_folder(spark, output_dir, "post_signals", market.SIGNAL_ROOT)
     scorers = {model: signal_scorer(spark, data_dir, model, scorer)}
-    return _detect_and_write(_chosen_posts(spark, data_dir, subreddits), scorers, folder).select(*DAILY_SIGNAL_COLUMNS)
+    _, daily = _detect_and_write(_chosen_posts(spark, data_dir, subreddits), scorers, folder, may_fail(scorers[model]))
+    return daily.select(*DAILY_SIGNAL_COLUMNS)
 
 
 def compare_signal_models(
@@ -113,10 +128,47 @@ def compare_signal_models(
     ``failed_models``, and the others go on.
     """
     folder = output_folder(spark, output_dir, "post_signals", market.SIGNAL_ROOT, "reports")
-    loaded, failed = _load_models(spark, data_dir, scorers or dict.fromkeys(models))
-    report = pa.table({"model": pa.array(failed, pa.string()), "error": pa.array(failed.values(), pa.string())})
-    sinks.write_reports(folder, {"failed_models": spark.createDataFrame(report)})
-    return _detect_and_write(_chosen_posts(spark, data_dir, subreddits), loaded, folder)
+    loaded = _load_and_report_models(spark, data_dir, scorers or dict.fromkeys(models), folder)
+    return _detect_and_write(_chosen_posts(spark, data_dir, subreddits), loaded, folder)[1]
+
+
+def archive_post_signals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    models: Sequence[str] = ("bart", "distilbert"),
+    scorers: Mapping[str, Scorer] | None = None,
+) -> DataFrame:
+    """Save every post's signal with its text and audit record, so that a call can be explained without the model.
+
+    Writes ``post_signals`` as CSV by model and subreddit, reports failed models and posts, and returns what reads back.
+    """
+    folder = output_folder(spark, output_dir, "post_signals", "reports")
+    loaded = _load_and_report_models(spark, data_dir, scorers or dict.fromkeys(models), folder)
+    _archive(_detect(load_posts(spark, data_dir), loaded), folder, report_failures=True)
+    return post_signals.read_post_signals(spark, folder)
+
+
+def signal_detection_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    models: Sequence[str] = ("bart", "distilbert"),
+    scorers: Mapping[str, Scorer] | None = None,
+) -> DataFrame:
+    """Run signal detection and account for it: posts in, posts kept, and the posts and days under each signal.
+
+    Writes what ``compare_signal_models`` writes and the report ``detection``, all from one scoring of each post.
+    """
+    folder = output_folder(spark, output_dir, "post_signals", market.SIGNAL_ROOT, "reports")
+    loaded = _load_and_report_models(spark, data_dir, scorers or dict.fromkeys(models), folder)
+    raw = load_posts(spark, data_dir)
+    found, daily = _detect_and_write(raw, loaded, folder)
+    report = materialize(signals.detection_report(posts.preprocess_posts(raw), found, daily, list(loaded)))
+    sinks.write_reports(folder, {"detection": report})
+    return report
 
 
 def signal_run_summary(
@@ -126,16 +178,20 @@ def signal_run_summary(
     return signals.run_summary(load_posts(spark, data_dir), signal_scorer(spark, data_dir, model, scorer))
 
 
-def evaluate_daily_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set every saved daily signal beside its coin's price performance on the same day."""
-    saved = ingestion.read_signal_files(spark, data_dir)
+def evaluate_daily_signals(spark: SparkSession, data_dir: str, *, priced_as: Sequence[str] = ()) -> DataFrame:
+    """Set every saved daily signal beside its coin's price performance on the same day.
+
+    ``priced_as`` names the coin of signals that were saved under another name, as in cryptomarkets-btc=btc.
+    """
+    saved = _saved_signals(spark, data_dir, priced_as)
     paired = signals.signals_with_prices(saved, ingestion.read_performance_files(spark, data_dir))
-    return paired.select("coin", "model_name", "signal_date", "daily_signal", "performance_by_day")
+    coin = F.col("saved_as").alias("coin")
+    return paired.select(coin, "model_name", "signal_date", "daily_signal", "performance_by_day")
 
 
-def signal_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_performance_summary(spark: SparkSession, data_dir: str, *, priced_as: Sequence[str] = ()) -> DataFrame:
     """Compare the models by how prices did, over all coins, on the days of each kind of saved signal."""
-    saved = ingestion.read_signal_files(spark, data_dir)
+    saved = _saved_signals(spark, data_dir, priced_as)
     return signals.performance_by_signal(saved, ingestion.read_performance_files(spark, data_dir))
 
 
@@ -161,7 +217,8 @@ def signal_model_agreement(
     spark: SparkSession, data_dir: str, *, first: str = "bart", second: str = "distilbert"
 ) -> DataFrame:
     """Count how two models' daily signals coincide, to see whether the cheaper one could replace the other."""
-    return signals.signal_agreement(_daily_signals(spark, data_dir, [first, second]), first, second)
+    scorers = {model: signal_scorer(spark, data_dir, model) for model in (first, second)}
+    return signals.signal_agreement(signals.detect_daily_signals(load_posts(spark, data_dir), scorers), first, second)
 
 
 def threshold_post_signals(
@@ -184,6 +241,7 @@ def threshold_post_signals(
         "buy_sell_ratio",
         "signal_strength",
         "signal_direction",
+        *(["error"] if may_fail(chosen) else []),
     )
 
 
@@ -197,7 +255,7 @@ def daily_signal_summary(
 ) -> DataFrame:
     """Summarize each subreddit's day by the score statistics and signal mix of its confident trading posts."""
     dated = posts.dated_posts(load_posts(spark, data_dir))
-    chosen = signal_scorer(spark, data_dir, model, scorer)
+    chosen = StrictScorer(signal_scorer(spark, data_dir, model, scorer))
     return thresholds.daily_signal_summary(thresholds.threshold_signals(dated, chosen, threshold))
 
 
@@ -216,10 +274,11 @@ def threshold_signal_trends(
     """
     folder = output_folder(spark, output_dir, "reports")
     keyed = posts.with_day_key(load_posts(spark, data_dir))
-    judged = thresholds.threshold_signals(keyed, signal_scorer(spark, data_dir, model, scorer), threshold)
-    judged = materialize(
-        judged.select("subreddit", "post_date", "is_trading_relevant", "predicted_signal", *thresholds.MEASURES)
-    )
+    chosen = signal_scorer(spark, data_dir, model, scorer)
+    needed = "row_id", "subreddit", "post_date", "is_trading_relevant", "predicted_signal", "error"
+    judged = materialize(thresholds.threshold_signals(keyed, chosen, threshold).select(*needed, *thresholds.MEASURES))
+    if may_fail(chosen):
+        _report_failed_posts(judged.select("row_id", "subreddit", "error"), folder)
     sinks.write_reports(folder, {"signal_mix": thresholds.overall_signal_mix(judged)})
     return thresholds.signal_trends(thresholds.daily_signal_summary(judged.dropna(subset="post_date")))
 
@@ -229,7 +288,7 @@ def approx_daily_score_medians(
 ) -> DataFrame:
     """Estimate each day's median buy, sell and hold score over the confident trading posts of all subreddits."""
     dated = posts.dated_posts(load_posts(spark, data_dir))
-    chosen = signal_scorer(spark, data_dir, model, scorer)
+    chosen = StrictScorer(signal_scorer(spark, data_dir, model, scorer))
     return thresholds.approx_score_medians(thresholds.threshold_signals(dated, chosen))
 
 
@@ -260,17 +319,47 @@ def _load_models(
     return loaded, failed
 
 
-def _detect_and_write(loaded: DataFrame, scorers: Mapping[str, Scorer], folder: str) -> DataFrame:
-    """Run the models once, write the post signals and the daily ones side by side, and return the daily ones."""
-    found = materialize(signals.detect_post_signals(loaded, scorers).select(*POST_SIGNAL_COLUMNS, "error"))
+def _load_and_report_models(
+    spark: SparkSession, data_dir: str, wanted: Mapping[str, Scorer | None], folder: str
+) -> dict[str, Scorer]:
+    loaded, failed = _load_models(spark, data_dir, wanted)
+    report = pa.table({"model": pa.array(failed, pa.string()), "error": pa.array(failed.values(), pa.string())})
+    sinks.write_reports(folder, {"failed_models": spark.createDataFrame(report)})
+    return loaded
+
+
+def _saved_signals(spark: SparkSession, data_dir: str, priced_as: Sequence[str]) -> DataFrame:
+    """The saved daily signals with the name that they were ``saved_as``, and the ``coin`` whose prices judge them."""
+    coins = dict(pair.split("=", 1) for pair in priced_as)
+    renamed = [F.when(F.col("coin") == name, coin) for name, coin in coins.items()]
+    saved = ingestion.read_signal_files(spark, data_dir)
+    return saved.withColumns({"saved_as": F.col("coin"), "coin": F.coalesce(*renamed, "coin")})
+
+
+def _detect(loaded: DataFrame, scorers: Mapping[str, Scorer]) -> DataFrame:
+    return materialize(post_signals.as_records(signals.detect_post_signals(loaded, scorers)))
+
+
+def _detect_and_write(
+    loaded: DataFrame, scorers: Mapping[str, Scorer], folder: str, report_failures: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Run the models once, write the post signals and the daily ones side by side, and return both."""
+    found = _detect(loaded, scorers)
 
     def write_days() -> DataFrame:
         daily = materialize(signals.daily_weighted_signals(found))
         market.write_signal_tables(daily, folder)
         return daily
 
-    return in_parallel(loaded.sparkSession, write_days, partial(_write_post_signals, found, folder, "csv"))[0]
+    return found, in_parallel(loaded.sparkSession, write_days, partial(_archive, found, folder, report_failures))[0]
+
+
+def _archive(found: DataFrame, folder: str, report_failures: bool) -> None:
+    post_signals.write_post_signals(found, folder)
+    if report_failures:
+        errors = found.select("model_used", "row_id", "subreddit", F.col("scoring_error").alias("error"))
+        _report_failed_posts(errors, folder)
 
 
-def _write_post_signals(found: DataFrame, folder: str, file_format: str) -> None:
-    sinks.write_table(found, f"{folder}/post_signals", file_format, by=["model_used", "subreddit"], order=["row_id"])
+def _report_failed_posts(scored: DataFrame, folder: str) -> None:
+    sinks.write_reports(folder, {"failed_posts": scored.where(F.col("error").isNotNull())})

@@ -40,16 +40,15 @@ def stream_hourly_sentiment(
     output_dir: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
-    lateness: str | None = None,
     scorer: Scorer | None = None,
 ) -> DataFrame:
     """Keep the sentiment indices of every coin and hour current while posts arrive.
 
-    A post counts towards its own hour however late it lands, unless ``lateness``, such as '7 days', sets a limit.
+    A post counts towards its own hour however late it lands. A failure of the model stops the stream.
     """
     arriving = stream_posts(spark, data_dir, files_per_batch)
     chosen = inputs.sentiment_scorer(spark, data_dir, scorer)
-    return posts.stream_hourly_sentiment(arriving, chosen, output_folder(spark, output_dir), every, lateness).result()
+    return posts.stream_hourly_sentiment(arriving, chosen, output_folder(spark, output_dir), every).result()
 
 
 def stream_daily_signals(
@@ -59,17 +58,16 @@ def stream_daily_signals(
     output_dir: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
-    lateness: str | None = None,
     model: str = inputs.DEFAULT_SIGNAL_MODEL,
     scorer: Scorer | None = None,
 ) -> DataFrame:
     """Keep each subreddit's daily trading signal current while posts arrive.
 
-    A post counts towards its own day however late it lands, unless ``lateness``, such as '7 days', sets a limit.
+    A post counts towards its own day however late it lands. A failure of the model stops the stream.
     """
     arriving = stream_posts(spark, data_dir, files_per_batch)
     chosen = inputs.signal_scorer(spark, data_dir, model, scorer)
-    live = posts.stream_daily_signals(arriving, model, chosen, output_folder(spark, output_dir), every, lateness)
+    live = posts.stream_daily_signals(arriving, model, chosen, output_folder(spark, output_dir), every)
     return live.result().select(*DAILY_SIGNAL_COLUMNS)
 
 

@@ -7,7 +7,7 @@ from crowdtide import runtime, schemas
 from crowdtide.models.text import Scorer
 from crowdtide.operators.sentiment import READING_KEYS, file_sentiment
 from crowdtide.operators.tables import union_tables
-from crowdtide.sources import sinks, snapshots
+from crowdtide.sources import filesystem, sinks, snapshots
 from crowdtide.sources.store import StoredTable
 
 TIME_ORDER = ("snap_date", "snap_time", "symbol", "file_name")
@@ -33,23 +33,35 @@ def history_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/history", schema, READING_KEYS, "snap_date", "day", TIME_ORDER)
 
 
-def write_daily_results(readings: DataFrame, folder: str) -> list[str]:
+def write_daily_results(readings: DataFrame, results: StoredTable) -> list[str]:
     """Add readings to their dates' results, and return those dates. Other dates are not touched."""
-    return results_table(readings.sparkSession, folder).upsert(readings)
+    return results.upsert(readings)
 
 
-def score_files(files: DataFrame, scorer: Scorer, folder: str) -> list[str]:
+def score_files(files: DataFrame, scorer: Scorer, results: StoredTable, folder: str) -> list[str]:
     """Score the files of the dated batch folders into the results, and return the dates written.
 
     Broken files, bad records and files that the model fails on are appended to ``quarantine``, a log of every attempt.
     It is written first, so that no date is done without its failures being on record.
     """
-    records = runtime.materialize(snapshots.read_snapshots(files).drop("title", "flair"))
-    readings = runtime.materialize(file_sentiment(records, scorer))
     failed = F.col("failed_posts") > 0
-    unscored = readings.where(failed).select("file_path", F.lit("scoring_failed").alias("problem"))
-    sinks.write_table(union_tables(snapshots.rejects(records), unscored), f"{folder}/quarantine", append=True)
-    return write_daily_results(readings.where(~failed), folder)
+    with (
+        runtime.cached(snapshots.read_snapshots(files).drop("title", "flair")) as records,
+        runtime.cached(file_sentiment(records, scorer)) as readings,
+    ):
+        unscored = readings.where(failed).select("file_path", F.lit("scoring_failed").alias("problem"))
+        sinks.write_table(union_tables(snapshots.rejects(records), unscored), f"{folder}/quarantine", append=True)
+        return write_daily_results(readings.where(~failed), results)
+
+
+def finished_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``symbol`` and ``snap_date`` that has results, unless one of its files still waits to be scored again."""
+    done, log = results_table(spark, folder).read(), f"{folder}/quarantine"
+    if not filesystem.exists(spark, log):
+        return done
+    problems = sinks.read_dataset(spark, log, "file_path string, problem string, record string")
+    waiting = snapshots.dated_files(problems.where("problem = 'scoring_failed'")).join(done, list(READING_KEYS), "anti")
+    return runtime.materialize(done.select("symbol", "snap_date").subtract(waiting.select("symbol", "snap_date")))
 
 
 def write_merged(table: StoredTable, folder: str) -> DataFrame:

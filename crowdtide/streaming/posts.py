@@ -1,14 +1,14 @@
 """Sentiment and signals that stay current while posts and snapshot files arrive.
 
 The aggregates are the batch operators themselves. Spark keeps their running sums as streaming state, a few numbers
-per group however many posts it has, and each micro-batch upserts only the groups it changed. With ``lateness``, a
-watermark frees the state of older groups, and posts that are later still no longer count.
+per group however many posts it has, and each micro-batch upserts only the groups it changed. A post counts however
+late it is. If the model fails on one, the stream stops before anything is stored, and a restart repeats that batch.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from crowdtide.functions.times import hour_timestamp
 from crowdtide.models.text import Scorer
 from crowdtide.operators import sentiment, signals
 from crowdtide.sources import readings
@@ -16,25 +16,19 @@ from crowdtide.sources.store import StoredTable
 from crowdtide.streaming.runner import LiveTable, start
 
 
-def stream_hourly_sentiment(
-    posts: DataFrame, scorer: Scorer, folder: str, every: str | None = None, lateness: str | None = None
-) -> LiveTable:
+def stream_hourly_sentiment(posts: DataFrame, scorer: Scorer, folder: str, every: str | None = None) -> LiveTable:
     """Keep the six indices of every coin and hour in a table under ``folder``."""
-    hours = sentiment.hourly_sentiment(posts, scorer, lateness)
+    hours = sentiment.hourly_sentiment(posts, scorer)
     keys = ("symbol", "hour_ts")
     table = StoredTable(posts.sparkSession, f"{folder}/hourly_sentiment", hours.schema, keys, "hour_ts")
     return LiveTable(start(hours, table.upsert, f"{table.path}/checkpoint", every), table.read)
 
 
 def stream_daily_signals(
-    posts: DataFrame, model: str, scorer: Scorer, folder: str, every: str | None = None, lateness: str | None = None
+    posts: DataFrame, model: str, scorer: Scorer, folder: str, every: str | None = None
 ) -> LiveTable:
     """Keep every subreddit's daily signal in a table under ``folder``."""
-    found = signals.detect_post_signals(posts, {model: scorer}).dropna(subset="post_date")
-    timed = found.withColumn("day_start", hour_timestamp(F.col("post_date"), 0))
-    if lateness:
-        timed = timed.withWatermark("day_start", lateness)
-    days = signals.daily_weighted_signals(timed, [*signals.DAY_KEYS, "day_start"]).drop("day_start")
+    days = signals.detect_daily_signals(posts, {model: scorer})
     keys = ("subreddit", "post_date")
     table = StoredTable(posts.sparkSession, f"{folder}/daily_signals_{model}", days.schema, keys, "post_date")
     return LiveTable(start(days, table.upsert, f"{table.path}/checkpoint", every), table.read)
@@ -46,5 +40,5 @@ def stream_snapshots(files: DataFrame, scorer: Scorer, folder: str, every: str |
     Progress is kept per file, so one that lands in a finished date still gets its reading.
     """
     table = readings.results_table(files.sparkSession, folder)
-    query = start(files, lambda batch: readings.score_files(batch, scorer, folder), f"{table.path}/checkpoint", every)
-    return LiveTable(query, table.read)
+    score = partial(readings.score_files, scorer=scorer, results=table, folder=folder)
+    return LiveTable(start(files, score, f"{table.path}/checkpoint", every), table.read)

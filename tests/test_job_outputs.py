@@ -12,7 +12,19 @@ from pyspark.sql import functions as F
 from crowdtide import cli, lexicon, schemas
 from crowdtide.errors import AlignmentError, EmptyInputError, ModelError
 from crowdtide.operators.scoring import scoring_function
-from crowdtide.plans import daily, forecasts, hourly, hourly_sql, ingestion, posts, sentiment, sentiment_sql, signals
+from crowdtide.plans import (
+    daily,
+    forecasts,
+    hourly,
+    hourly_sql,
+    ingestion,
+    posts,
+    posts_sql,
+    sentiment,
+    sentiment_sql,
+    signals,
+    signals_sql,
+)
 from crowdtide.sources import folders, market, readings, sinks, snapshots
 from tests.awkward_data import HEADER, MARKET_FILES, SNAPSHOT_FILES
 from tests.helpers import (
@@ -73,9 +85,34 @@ def test_collected_snapshots_accumulate_and_can_be_ingested(spark, awkward, data
     second = ingestion.collect_snapshots(spark, str(data), output_dir=out)
 
     written = first.union(second.where("subreddit = 'ETH'")).replace("", None)
-    landed = snapshots.snapshot_records(folders.read_folder(spark, f"{out}/reddit_data"))
+    landed = snapshots.read_posts(snapshots.snapshot_records(folders.read_folder(spark, f"{out}/reddit_data")))
     content = schemas.SNAPSHOT_CSV.names
-    assert_same(landed.select(F.col("file_path").alias("file_name"), *content), written.select("file_name", *content))
+    assert_same(landed.select("file_name", *content), written.select("file_name", *content))
+
+
+def test_a_run_that_brings_only_comments_is_stored_beside_the_earlier_snapshot(spark, data, out):
+    write_table(data, "submissions", [(1, "eth", hour(0), "t", "opening", 1, None, hour(1))])
+    write_table(data, "thread_comments", [])
+    ingestion.collect_snapshots(spark, str(data), output_dir=out)
+    write_table(data, "thread_comments", [(2, 1, True, False, "comment", 1, hour(2))], "later")
+    for _ in range(2):
+        ingestion.collect_snapshots(spark, str(data), output_dir=out)
+    landed = snapshots.read_posts(snapshots.snapshot_records(folders.read_folder(spark, out, ["reddit_data"])))
+    revision = "reddit_data/revisions/000001/reddit_data"
+    assert sorted(map(tuple, landed.select("subreddit", "source_path", "selftext").collect())) == [
+        ("eth", "reddit_data", "opening"),
+        ("eth", revision, "comment"),
+        ("eth", revision, "opening"),
+    ]
+
+
+def test_rejected_sentiment_records_go_to_quarantine(spark, data, out):
+    lines = ["date,time,file", f"{day(0)},100,a.csv", f"{day(0)},200,b.csv,more", "never,0300,c.csv", f"{day(0)},1,"]
+    write_table(data, "market_files", [("sentiments/eth_all.csv", "\n".join(lines))])
+    ingestion.import_raw_files(spark, write_table(data, "snapshot_files", []), output_dir=out)
+    assert len(read_table(out, "sentiment_history")) == 1
+    rejected = {row["record"]: row["problem"] for row in read_csv(f"{out}/quarantine")}
+    assert rejected == dict(zip(lines[2:], ["bad_record", "invalid_time", "no_file_name"]))
 
 
 def test_ingestion_quarantines_reports_and_warns(spark, data, out, caplog):
@@ -175,6 +212,62 @@ def test_saved_daily_signals_read_back(spark, awkward, out):
     assert_same(routed.withColumnRenamed("signal_date", "post_date"), expected)
 
 
+def test_saved_signals_of_routed_posts_meet_the_prices_of_their_coin(spark, data):
+    write_table(data, "snapshot_posts", [(1, "CryptoMarkets", *post(1, "buy btc at this low price")[2:])])
+    mine = {"model": "a_b", "scorer": choking_on("!")}
+    signals.detect_daily_signals(spark, str(data), output_dir=f"{data}/market_files", **mine)
+    write_files(data / "market_files", [("price_datasets/btc_parsed.csv", f"date,performance\n{day(0)},1.5\n")])
+    paired = signals.evaluate_daily_signals(spark, str(data), priced_as=["cryptomarkets-btc=btc"])
+    assert list(map(tuple, paired.collect())) == [("cryptomarkets-btc", "a-b", day(0), "SELL", "1.5")]
+
+
+def test_the_archive_holds_what_the_signal_scoring_and_keyword_statements_give(spark, awkward):
+    expected = f"""
+        SELECT model_used, row_id, s.subreddit, post_date, s.score,
+            coalesce(title, '') || ' ' || coalesce(selftext, '') AS full_text, signal, confidence, s.top_label,
+            s.top_score, buy_score, sell_score, hold_score, neutral_score, {", ".join(lexicon.KEYWORD_COUNTERS)},
+            NULL AS scoring_error
+        FROM ({signals_sql.POST_SIGNALS}) s JOIN ({signals_sql.ZERO_SHOT_SCORES}) z USING (row_id)
+        JOIN ({posts_sql.RULE_VOTES}) v USING (row_id) JOIN snapshot_posts USING (row_id)"""
+    assert_same(signals.archive_post_signals(spark, awkward, models=["bart", "deberta"]), run_sql(awkward, expected))
+
+
+def test_the_detection_report_counts_posts_and_days_and_lists_failures(spark, data, out):
+    body = "buy eth at this price"
+    rows = [post(0, body), post(1, body, "undated.csv"), post(2, f"{body}!"), post(3, "vitalik wrote about eth again")]
+    write_table(data, "snapshot_posts", [*rows, (4, "btc", *rows[3][2:])])
+    report = signals.signal_detection_report(spark, str(data), output_dir=out, scorers={"mine": choking_on("!")})
+    assert [tuple(row.values())[1:-1] for row in records(report, "subreddit", "signal")][3:] == [
+        ("btc", "SELL", 0, None, 0, 1, 0, 0),
+        ("eth", "BUY", 0, 0, 0, 4, 3, 1),
+        ("eth", "HOLD", 0, 0, 0, 4, 3, 1),
+        ("eth", "NEUTRAL", 1, 100 / 3, 0, 4, 3, 1),
+        ("eth", "SELL", 2, 200 / 3, 1, 4, 3, 1),
+    ]
+    assert read_report(out, "failed_posts", "row_id", "error") == {2: "RuntimeError: cannot read !"}
+
+
+def test_no_job_hides_a_failure_of_its_model(spark, data):
+    write_table(data, "snapshot_posts", [post(0, "buy eth at this price!")])
+    failing = {"spark": spark, "data_dir": str(data), "scorer": choking_on("!")}
+    assert column(signals.threshold_post_signals(**failing), "error") == ["RuntimeError: cannot read !"]
+    assert column(sentiment.snapshot_sentiment_indices(**failing), "failed_posts") == [1]
+    for job in (signals.daily_signal_summary, signals.signal_run_summary):
+        with pytest.raises(Exception, match="The model failed on a post"):
+            job(**failing).collect()
+    with pytest.raises(ModelError, match="typo"):
+        signals.signal_model_agreement(spark, str(data), second="typo")
+
+
+def test_a_snapshot_that_the_model_fails_on_is_merged_by_the_next_run(spark, data, out):
+    write_table(data, "snapshot_posts", [post(0, "fine"), post(1, "poison")])
+    write_table(data, "sentiment_history", [])
+    assert sentiment.merge_sentiment_results(spark, str(data), output_dir=out, scorer=choking_on("poison")).isEmpty()
+    assert [row["failed_posts"] for row in read_csv(f"{out}/failed_snapshots")] == [1]
+    merged = sentiment.merge_sentiment_results(spark, str(data), output_dir=out)
+    assert_same(merged, run_sql(str(data), sentiment_sql.MERGED_HISTORY))
+
+
 def test_no_relevant_post_gives_two_empty_tables(spark, data):
     write_table(data, "snapshot_posts", [post(1, "soup for lunch")])
     assert signals.detect_daily_signals(spark, str(data)).isEmpty()
@@ -219,13 +312,15 @@ def test_batch_folders_resume_after_a_crash(spark, awkward, out, crash_before_co
     assert merged == sorted((row["snap_date"], row["snap_time"]) for row in records(resumed))
 
 
-def test_a_file_that_the_model_fails_on_is_reported(spark, data, out):
+def test_a_file_that_the_model_fails_on_is_reported_and_scored_by_the_next_run(spark, data, out):
     bodies = {"a": "fine", "b": "poison"}
     files = [(f"batches/eth/{day(0)}/{name}.csv", f"{HEADER},{body},True,1,\n") for name, body in bodies.items()]
     write_table(data, "snapshot_files", files)
     scored = sentiment.batch_folder_sentiment(spark, str(data), output_dir=out, scorer=choking_on("poison"))
     assert column(scored, "file_name") == ["a.csv"]
     assert read_csv(f"{out}/quarantine") == [{"file_path": files[1][0], "problem": "scoring_failed", "record": None}]
+    repaired = sentiment.batch_folder_sentiment(spark, str(data), output_dir=out)
+    assert_same(repaired, run_sql(str(data), sentiment_sql.BATCH_FILE_INDICES))
 
 
 def test_merging_again_touches_only_dates_with_new_files(spark, awkward, data, out):

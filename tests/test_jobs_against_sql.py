@@ -69,6 +69,7 @@ STATEMENTS = {
     sentiment.merge_sentiment_results: sentiment_sql.MERGED_HISTORY,
     hourly.missing_sentiment_hours: hourly_sql.MISSING_HOURS,
     hourly.sentiment_coverage: hourly_sql.COVERAGE,
+    hourly.sentiment_lead_lag: hourly_sql.LEAD_LAG,
     hourly.hourly_sentiment_grid: hourly_sql.SENTIMENT_GRID,
     hourly.hourly_sentiment_features: hourly_sql.SENTIMENT_FEATURES,
     hourly.hourly_log_returns: hourly_sql.LOG_RETURNS,
@@ -83,6 +84,7 @@ STATEMENTS = {
     hourly.build_hourly_training_set: hourly_sql.TRAINING_SET,
     hourly.upsert_hourly_bars: hourly_sql.CURRENT_BARS,
     daily.export_price_history: daily_sql.PRICE_HISTORY,
+    daily.resample_price_bars: daily_sql.RESAMPLED_BARS,
     daily.trailing_candles: daily_sql.TRAILING_CANDLES,
     daily.latest_price: daily_sql.LATEST_PRICE,
     daily.label_daily_bars: daily_sql.LABELLED_BARS,
@@ -103,6 +105,7 @@ STATEMENTS = {
     forecasts.equity_curves: forecasts_sql.EQUITY_CURVES,
     forecasts.position_balance: forecasts_sql.POSITION_BALANCE,
     forecasts.final_equity: forecasts_sql.FINAL_EQUITY,
+    forecasts.strategy_risk_report: forecasts_sql.RISK_REPORT,
     forecasts.compare_equity: forecasts_sql.EQUITY_SIDE_BY_SIDE,
     streams.stream_snapshot_files: sentiment_sql.BATCH_FILE_INDICES,
     streams.stream_hourly_sentiment: sentiment_sql.HOURLY_INDICES,

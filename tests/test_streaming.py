@@ -5,13 +5,17 @@ The posts and files here are made up for the tests.
 
 import os
 import random
+from pathlib import Path
 
 import pytest
 
+from crowdtide import runtime
 from crowdtide.plans import daily, daily_sql, hourly_sql, inputs, sentiment_sql, signals_sql, streams
 from crowdtide.sources.bars import hourly_bars_table
 from crowdtide.sources.tables import stream_table
+from crowdtide.streaming import indicators
 from crowdtide.streaming.indicators import stream_bar_indicators
+from crowdtide.streaming.predictions import LOG_BUCKETS
 from tests import awkward_data
 from tests.helpers import assert_same, column, day, hour, read_csv, read_table, run_sql, write_files, write_table
 
@@ -78,12 +82,41 @@ def test_a_file_that_lands_late_in_a_finished_date_is_scored(spark, awkward, dat
         pytest.param(streams.stream_daily_signals, "total_posts", "post_date", id="signals"),
     ],
 )
-def test_a_watermark_ends_the_wait_for_late_posts(spark, data, tmp_path, job, count, time):
-    for number, offset in enumerate([0, 9, 9, 0]):
+def test_posts_count_however_late_they_are_and_after_a_failure_of_the_model(spark, data, tmp_path, job, count, time):
+    def arrive(number: int, offset: int) -> None:
         row = (number, "eth", "a", f"x_{day(offset)}_0100.csv", None, "buy eth at this price", True, 1, None, hour(0))
         write_table(data, "snapshot_posts", [row], f"part-{number}")
-        stored = job(spark, str(data), output_dir=str(tmp_path / "out"), lateness="2 days")
-    assert column(stored, count, time) == [1, 2]
+
+    arrive(0, 0)
+    arrive(1, 900)
+    job(spark, str(data), output_dir=str(tmp_path / "out"))
+    arrive(2, 0)
+    with pytest.raises(Exception, match="The model failed on a post"):
+        job(spark, str(data), output_dir=str(tmp_path / "out"), scorer=lambda labels: lambda texts: 1 / 0)
+    assert column(job(spark, str(data), output_dir=str(tmp_path / "out")), count, time) == [2, 1]
+
+
+def test_a_late_bar_rereads_only_its_own_symbol_and_leaves_no_checkpoint(spark, data, tmp_path, monkeypatch):
+    def bar(symbol: str, offset_days: int, fetch: int = 0) -> tuple:
+        return (symbol, hour(24 * offset_days), 5.0 + fetch, 50.0, 1.0, 2.0, 1.0, hour(fetch))
+
+    write_table(data, "hourly_bars", [bar(symbol, offset) for symbol in ("eth", "btc") for offset in (0, 10, 40)])
+    streams.stream_bar_indicators(spark, str(data), output_dir=str(tmp_path))
+    reread, bars_since = [], indicators._bars_since
+
+    def spy(*arguments):
+        rows = bars_since(*arguments)
+        reread.extend(column(rows, "symbol", "symbol"))
+        return rows
+
+    monkeypatch.setattr(indicators, "_bars_since", spy)
+    shared = Path(spark.conf.get(runtime.CHECKPOINT_SETTING))
+    checkpoints = set(shared.glob("*/rdd-*"))
+    write_table(data, "hourly_bars", [bar("eth", 0, fetch=1), bar("btc", 41)], "later")
+    found = streams.stream_bar_indicators(spark, str(data), output_dir=str(tmp_path))
+    assert_same(found, run_sql(str(data), hourly_sql.NEWEST_INDICATORS))
+    assert reread == ["btc"] * 2 + ["eth"] * 3
+    assert set(shared.glob("*/rdd-*")) <= checkpoints
 
 
 def test_indicators_carry_on_from_earlier_months_and_follow_revisions(spark, data, tmp_path):
@@ -124,3 +157,7 @@ def test_a_window_may_reach_beyond_the_remembered_bars(spark, data, tmp_path, bu
         calls = streams.stream_latest_prediction(spark, str(data), output_dir=str(tmp_path), bundle_dir=bundle_dir)
         assert column(calls, "prediction_date") == [day(100)]
         assert_same(calls, daily.latest_prediction(spark, str(data), bundle_dir=bundle_dir).drop("description"))
+        # The other symbols' parts of the log are corrupted on purpose, so that reading them would fail.
+        log = tmp_path / "predictions/fetch_log"
+        others = [f"bucket={n}" for n in range(LOG_BUCKETS) if not (log / f"bucket={n}").exists()]
+        write_files(log, [(f"{folder}/part-0.parquet", "not Parquet") for folder in others])
