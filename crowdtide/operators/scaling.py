@@ -63,6 +63,14 @@ MINMAX = Scaler({"min": F.min, "max": F.max}, _between_extremes)
 STANDARD = Scaler({"min": F.min, "max": F.max, "mean": F.avg, "std": F.stddev_pop}, _in_deviations)
 
 
+def scaler_named(name: str) -> Scaler:
+    """The scaler that jobs and bundles call 'minmax' or 'standard'."""
+    scalers = {"minmax": MINMAX, "standard": STANDARD}
+    if name not in scalers:
+        raise ValueError(f"Unknown scaler {name!r}; choose from {', '.join(scalers)}.")
+    return scalers[name]
+
+
 def minmax_scale(rows: DataFrame, series: Series, columns: Sequence[str], fit_on: Column | None = None) -> DataFrame:
     """Scale features so that the fitted rows span 0 to 1."""
     return MINMAX.fit_apply(rows, series, columns, fit_on)
