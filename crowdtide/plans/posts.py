@@ -87,7 +87,8 @@ def content_tokens(spark: SparkSession, data_dir: str, *, stop_words: Sequence[s
 def lemmatize_corpus(spark: SparkSession, data_dir: str, *, spacy_model: str | None = None) -> DataFrame:
     """Reduce each post of the cleaned corpus to the lemmas of its content words.
 
-    Uses the trained ``spacy_model`` if one is named, and otherwise a dictionary learned from the corpus itself.
+    Uses the trained ``spacy_model`` if one is named, and otherwise suffix rules that are checked against the corpus.
+    Those are only a rough guess: they miss irregular forms and can turn "movies" into "movy".
     """
     if spacy_model:
         lemmatized = lemmas.lemmatize_with_model(clean_corpus(spark, data_dir), lemmas.spacy_lemmatizer(spacy_model))

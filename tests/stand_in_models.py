@@ -1,4 +1,4 @@
-"""Runs the transformer jobs without a pretrained model, since this machine has none and no network.
+"""Made-up models in the form of transformers, so that tests need no pretrained one.
 
 The linear models of ``model_weights`` are exported as ONNX graphs with a transformer's interface and folder layout. The
 library then loads and runs them like any model that a user supplies. This checks tokenizing, pairing, padding, batching
@@ -10,12 +10,11 @@ import uuid
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers, processors
 
 from crowdtide import lexicon
 from crowdtide.models.weights import BIAS, load_weights
-from crowdtide.plans import sentiment, signals
 from crowdtide.runtime import shared_folder
 from crowdtide.sources import filesystem
 from crowdtide.sources.tables import load_table
@@ -24,21 +23,11 @@ _FLOAT, _INT64 = 1, 7
 _PAD, _UNKNOWN, _SEPARATOR = "[PAD]", "[UNK]", "[SEP]"
 
 
-def transformer_sentiment_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The sentiment job, run with a stand-in."""
-    return sentiment.transformer_sentiment_scores(spark, sf_dir, model_dir=export_sentiment_model(spark, sf_dir))
-
-
-def transformer_zero_shot_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The zero-shot job, run with a stand-in."""
-    return signals.transformer_zero_shot_scores(spark, sf_dir, model_dir=export_entailment_model(spark, sf_dir))
-
-
-def export_sentiment_model(spark: SparkSession, sf_dir: str) -> str:
+def export_sentiment_model(spark: SparkSession, data_dir: str) -> str:
     """The folder of a model whose logits are the sum of its tokens' embeddings."""
     # Not the library's order, so that the label mapping matters.
     labels = lexicon.SENTIMENT_LABELS[::-1]
-    words, embeddings = _embeddings(spark, sf_dir, "sentiment", labels)
+    words, embeddings = _embeddings(spark, data_dir, "sentiment", labels)
     nodes = [
         ("CastLike", ["attention_mask", "embeddings"], "mask"),
         *_pooled("embeddings", "mask", "summed"),
@@ -48,10 +37,10 @@ def export_sentiment_model(spark: SparkSession, sf_dir: str) -> str:
     return _export(spark, graph, words, labels)
 
 
-def export_entailment_model(spark: SparkSession, sf_dir: str) -> str:
+def export_entailment_model(spark: SparkSession, data_dir: str) -> str:
     """The folder of a model that entails a hypothesis by the text's logit for the class it names."""
     classes = [label.split()[0] for label in lexicon.SIGNAL_CANDIDATES]
-    words, embeddings = _embeddings(spark, sf_dir, "bart", classes)
+    words, embeddings = _embeddings(spark, data_dir, "bart", classes)
     nodes = [
         ("CastLike", ["attention_mask", "embeddings"], "mask"),
         ("CastLike", ["token_type_ids", "embeddings"], "second"),
@@ -71,8 +60,8 @@ def export_entailment_model(spark: SparkSession, sf_dir: str) -> str:
     return _export(spark, graph, words, ["CONTRADICTION", "NEUTRAL", "ENTAILMENT"])
 
 
-def _embeddings(spark: SparkSession, sf_dir: str, model: str, labels: Sequence[str]) -> tuple[list[str], np.ndarray]:
-    weights = load_weights(load_table(spark, sf_dir, "model_weights"), model)
+def _embeddings(spark: SparkSession, data_dir: str, model: str, labels: Sequence[str]) -> tuple[list[str], np.ndarray]:
+    weights = load_weights(load_table(spark, data_dir, "model_weights"), model)
     known = {BIAS, *labels, *(word for per_label in weights.values() for word in per_label)}
     words = [_PAD, _UNKNOWN, _SEPARATOR, *sorted(known)]
     embeddings = np.float32([[weights.get(label, {}).get(word, 0) for label in labels] for word in words])

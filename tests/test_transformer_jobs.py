@@ -4,9 +4,9 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from _checks.models import transformers
 from crowdtide.plans import inputs, sentiment, signals
 from crowdtide.sources.tables import load_table
+from tests import stand_in_models
 from tests.helpers import assert_same, read_table, write_table
 
 
@@ -19,7 +19,9 @@ def within_context(spark, data_dir, scores):
 @pytest.mark.parametrize("data", ["tiny", "awkward"])
 def test_sentiment(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    found = transformers.transformer_sentiment_scores(spark, data_dir).where("error IS NULL").drop("error")
+    model_dir = stand_in_models.export_sentiment_model(spark, data_dir)
+    found = sentiment.transformer_sentiment_scores(spark, data_dir, model_dir=model_dir)
+    found = found.where("error IS NULL").drop("error")
     expected = sentiment.score_post_sentiment(spark, data_dir)
     assert found.count() == expected.count()
     assert_same(within_context(spark, data_dir, found), within_context(spark, data_dir, expected))
@@ -28,7 +30,9 @@ def test_sentiment(spark, request, data):
 @pytest.mark.parametrize("data", ["tiny", "awkward"])
 def test_zero_shot(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    found = transformers.transformer_zero_shot_scores(spark, data_dir).where("error IS NULL").drop("error")
+    model_dir = stand_in_models.export_entailment_model(spark, data_dir)
+    found = signals.transformer_zero_shot_scores(spark, data_dir, model_dir=model_dir)
+    found = found.where("error IS NULL").drop("error")
     linear = signals.classify_zero_shot(spark, data_dir)
     expected = linear.withColumn("scores", F.array(*linear.columns[1:5])).select(*found.columns)
     assert found.count() == expected.count()
@@ -39,10 +43,11 @@ def test_jobs_find_transformers_in_the_data_folder_by_name(spark, tiny, tmp_path
     posts = read_table(tiny, "snapshot_posts").filter(pc.utf8_length(pc.field("selftext")) < 500)
     data_dir = write_table(tmp_path, "snapshot_posts", posts)
     (tmp_path / "models/broken").mkdir(parents=True)
-    exports = {"sentiment": transformers.export_sentiment_model, "mnli": transformers.export_entailment_model}
+    exports = {"sentiment": stand_in_models.export_sentiment_model, "mnli": stand_in_models.export_entailment_model}
     for name, export in exports.items():
         (tmp_path / "models" / name).symlink_to(export(spark, tiny).removeprefix("file:"))
 
+    assert sentiment.transformer_sentiment_scores(spark, data_dir).where("error IS NULL").count() == len(posts)
     linear = sentiment.snapshot_sentiment_indices(spark, data_dir, scorer=inputs.sentiment_scorer(spark, tiny))
     assert_same(sentiment.snapshot_sentiment_indices(spark, data_dir), linear)
     linear = signals.compare_signal_models(spark, data_dir, scorers={"mnli": inputs.signal_scorer(spark, tiny, "bart")})
