@@ -6,6 +6,7 @@ import logging
 import sys
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,21 +28,21 @@ SESSION_SETTINGS = {
 _SIMPLE_TYPES = (str, int, float)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job of the modules by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser in which each job's keyword parameters are its options."""
     parser = argparse.ArgumentParser(prog="crowdtide", description="Trading signals from forum posts and price bars.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -55,14 +56,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
     """Run one job and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     name, data_dir, save, file_format, order = map(options.pop, ("job", "data_dir", "save", "format", "order_by"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("crowdtide").setLevel(logging.INFO)
     try:
-        result = jobs()[name](_session(name), data_dir, **options)
+        result = jobs(modules)[name](_session(name), data_dir, **options)
         if order:
             result = ordered(result, order.split(","))
         if save:
