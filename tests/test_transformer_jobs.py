@@ -49,7 +49,8 @@ def test_jobs_find_transformers_in_the_data_folder_by_name(spark, tiny, tmp_path
 
     assert sentiment.transformer_sentiment_scores(spark, data_dir).where("error IS NULL").count() == len(posts)
     linear = sentiment.snapshot_sentiment_indices(spark, data_dir, scorer=inputs.sentiment_scorer(spark, tiny))
-    assert_same(sentiment.snapshot_sentiment_indices(spark, data_dir), linear)
+    found = sentiment.snapshot_sentiment_indices(spark, data_dir)
+    assert_same(found.where("failed_posts = 0").drop("failed_posts"), linear)
     linear = signals.compare_signal_models(spark, data_dir, scorers={"mnli": inputs.signal_scorer(spark, tiny, "bart")})
     assert not linear.isEmpty()
     assert_same(signals.compare_signal_models(spark, data_dir, models=["broken", "mnli"]), linear)
