@@ -25,8 +25,8 @@ from crowdtide.llm.minhash import MinHash
 from crowdtide.llm.words import boundaries, ranges
 
 # A tile compares two blocks of a bucket. A block has about this many members, or fewer if they hold this many shingles.
-BLOCK_MEMBERS = 256
-BLOCK_SHINGLES = 500_000
+BLOCK_MEMBERS = 512
+BLOCK_SHINGLES = 1_000_000
 
 # The tables that follow the buckets are written by one task per so many documents, and not in many tiny files.
 _TASK_DOCUMENTS = 20_000
