@@ -1,19 +1,19 @@
-"""The corpus tables of a data folder, each a Parquet file or folder called ``<name>.parquet``."""
+"""The corpus tables of a data folder, each a Parquet file or folder called ``<name>.parquet``.
 
-from pyspark.sql import DataFrame, SparkSession
+- ``documents``: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
+- ``labels``: ``doc_id`` and ``quality``, 0 or 1, for the documents that someone has reviewed
+- ``benchmark``: ``item_id``, ``text``
+- ``pages``: ``page_id``, ``url``, ``html``
+- ``pii_examples``: ``text`` and ``spans``, a list of ``kind``, ``start`` and ``end``
+"""
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "pages": "page_id long, url string, html string",
-    "labels": "doc_id long, quality int, toxic int",
-    "benchmark": "item_id long, text string",
-}
+from pyspark.sql import DataFrame, SparkSession
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with at least the columns of ``SCHEMAS``.
+    """A table with all its columns, including any that no job needs.
 
     Unless the session says otherwise, batches sent to Python are limited to a few megabytes from then on. Spark's own
     limit suits short rows, and with whole documents it would cost each task hundreds of megabytes outside the heap.

@@ -8,9 +8,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import types as T
 
-from crowdtide.llm.tables import SCHEMAS
 from tests.helpers import arrow_table, write_table
 
+SCHEMAS = {
+    "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "pages": "page_id long, url string, html string",
+    "labels": "doc_id long, quality int, toxic int",
+    "benchmark": "item_id long, text string",
+}
+
 SYLLABLES = {
     "en": "th er on an re he in ed nd ha at es or st ing tion".split(),
     "de": "ch ung ein ge ver keit sch ü ß zu lich pf tz au ie ä".split(),
@@ -23,7 +29,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "One",
-    "ÉCOLE école İstanbul ΣΟΦΟΣ\xa0no-break next 中文 🙂 a\x00b",
+    "ÉCOLE école İstanbul ΣΟΦΟΣ\xa0no-break\u2028next 中文 🙂 a\x00b",
     "\n\nline\r\nline\r\nline\n\n",
     "x" * 70_000,
 ]

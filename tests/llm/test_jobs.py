@@ -2,6 +2,7 @@
 
 import pytest
 
+from crowdtide import cli
 from crowdtide.llm import jobs, jobs_sql
 from tests.helpers import assert_same, read_table
 from tests.llm.corpus import ODD_TEXTS, document_rows, run_sql, write_folder
@@ -38,3 +39,10 @@ def test_the_job_returns_what_its_sql_states(spark, data_dir, job):
 @pytest.mark.parametrize("job", [jobs.archive_pages, jobs.check_quality_rules, jobs.deduplicate_lines])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_folder(tmp_path)).collect() == []
+
+
+def test_the_jobs_run_from_the_command_line(spark, tmp_path):
+    data_dir = write_folder(tmp_path, documents=document_rows(["a b c d"]), benchmark=[(1, "b c x")])
+    arguments = ["report_contamination", data_dir, "--width", "2", "--save", f"{data_dir}/found.parquet"]
+    assert cli.main(arguments, [jobs]) == 0
+    assert read_table(data_dir, "found")["n_hit"].to_pylist() == [2]

@@ -95,6 +95,7 @@ def test_masking_covers_both_sources_on_odd_rows(spark, tagger):
     found = records(pii.mask_personal_data(docs, tagger))
     assert [row["masked_text"] for row in found] == [expected for _, expected in cases]
     assert [row["n_masked"] for row in found] == [2, 1, 1, 0] * 2
+    assert pii.find_personal_data(docs.limit(0), tagger).collect() == []
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None), ("a b", [None, (None, 0, 1), ("pin", None, 1)])]])

@@ -7,9 +7,8 @@ from pyspark.sql import types as T
 
 import corpus_pipeline
 from crowdtide import runtime
-from crowdtide.llm.tables import SCHEMAS
 from tests.helpers import arrow_table, write_table
-from tests.llm.corpus import document_rows, edited, prose, write_folder
+from tests.llm.corpus import SCHEMAS, document_rows, edited, prose, write_folder
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):

@@ -16,7 +16,7 @@ from crowdtide.llm.wavelet import BLOCK_BITS, WaveletMatrix, write_wavelet_matri
 from tests.helpers import column, configured, frame, records
 from tests.llm.corpus import ODD_TEXTS, document_rows, prose, write_folder
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　'.,”é中🙂1\0", "  ", "'s", "ll", "the", "Word", "x" * 23, "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000'.,”é中🙂1\0", "  ", "'s", "ll", "the", "Word", "x" * 23, "<|endoftext|>"]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> Path:
