@@ -13,8 +13,8 @@ def connected_components(links: DataFrame, save: Callable[[DataFrame], DataFrame
     of rounds. A round is a minimum, which tasks aggregate before they shuffle, and two joins that adaptive execution
     can split, so the links of a hub never meet in one task. ``save`` cuts the lineage between rounds.
     """
-    ends = links.columns
-    edges = save(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root"))
+    ordered = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
+    edges = save(ordered.where("node != root").distinct())
     while True:
         parents = save(edges.groupBy("node").agg(F.min("root").alias("parent")))
         known = edges.join(parents, "node").join(parents.toDF("root", "grandparent"), "root", "left")

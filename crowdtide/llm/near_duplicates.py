@@ -28,7 +28,8 @@ from crowdtide.llm.words import boundaries, ranges
 BLOCK_MEMBERS = 512
 BLOCK_SHINGLES = 1_000_000
 
-# The tables that follow the buckets are written by one task per so many documents, and not in many tiny files.
+# Tables of ids are written by one task per so many documents, and not in many tiny files. Steps that move texts or sets
+# or call Python keep all their partitions, since a task that took several would hold the buffers of each until it ends.
 _TASK_DOCUMENTS = 20_000
 
 _Save = Callable[[DataFrame], DataFrame]
@@ -57,7 +58,7 @@ def find_near_duplicates(
         def save(rows: DataFrame) -> DataFrame:
             return store(rows.coalesce(tasks))
 
-        suspects = save(_with_shingles(texts, sets, members, minhash, save))
+        suspects = store(_with_shingles(texts, sets, members, minhash, save))
         stars = connected_components(_links_to_first(members, suspects, minhash), save)
         merges = connected_components(_links_between_groups(members, suspects, stars, minhash, save), save)
         groups = _follow(_follow(sets.select("set_hash", F.col("doc_id").alias("group")), stars), merges)
