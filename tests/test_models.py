@@ -18,7 +18,18 @@ from crowdtide.models.distributed import Schedule
 from crowdtide.models.windows import WindowLayout, predict_windows
 from crowdtide.operators.series import DAILY
 from crowdtide.plans import daily, daily_sql, hourly_sql, inputs, training
-from tests.helpers import assert_same, column, day, frame, read_csv, read_table, records, run_sql, write_table
+from tests.helpers import (
+    assert_same,
+    column,
+    configured,
+    day,
+    frame,
+    read_csv,
+    read_table,
+    records,
+    run_sql,
+    write_table,
+)
 
 LAYOUT = WindowLayout(("noise", "a", "b"), 10)
 SAMPLE_SCHEMA = "symbol string, bar_date date, split_name string, class_idx int, features array<array<float>>"
@@ -151,7 +162,9 @@ def test_the_size_of_the_cluster_does_not_change_the_network(spark, separable, m
     curves = []
     for cores in (2, 16):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
-        curves.append(distributed.train_network(separable.repartition(cores), LAYOUT, "perceptron", Schedule(2))[1])
+        samples = separable.repartition(cores)
+        with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10 * cores}):
+            curves.append(distributed.train_network(samples, LAYOUT, "perceptron", Schedule(2))[1])
     assert_same(*curves)
 
 
@@ -161,11 +174,15 @@ def daily_samples(spark, large):
 
 
 def test_many_shards_are_as_accurate_as_one(daily_samples, monkeypatch):
+    def final_accuracy(seed: int) -> float:
+        _, history = distributed.train_network(daily_samples, bundle.DAILY_LAYOUT, "perceptron", Schedule(seed=seed))
+        return column(history, "accuracy", "epoch", "split_name")[-1]
+
+    # The seed alone moves a single run by as much as the margin.
     accuracies = []
     for shard_samples in (10**9, 2_000):
         monkeypatch.setattr(distributed, "MAX_SHARD_SAMPLES", shard_samples)
-        _, history = distributed.train_network(daily_samples, bundle.DAILY_LAYOUT, "perceptron")
-        accuracies.append(column(history, "accuracy", "epoch", "split_name")[-1])
+        accuracies.append(np.mean([final_accuracy(seed) for seed in (42, 43, 44)]))
     assert accuracies[1] == approx(accuracies[0], abs=0.01)
 
 
