@@ -100,9 +100,15 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table of flat rows for broadcasting if its measured size allows. Otherwise a join shuffles it."""
-    varying = [name for name, kind in stored.dtypes if kind in ("string", "binary")]
-    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in varying), F.lit(16 * len(stored.columns)))
-    return F.broadcast(stored) if (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if _fits_broadcast(stored) else stored
+
+
+def as_verdicts(stored: DataFrame) -> DataFrame:
+    """Prepare a stored table of flat rows for a join with whole documents.
+
+    If its measured size allows a broadcast, no text moves. Otherwise the texts are shuffled, but not sorted.
+    """
+    return F.broadcast(stored) if _fits_broadcast(stored) else stored.hint("shuffle_hash")
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: dict[str, Column], how: str = "left") -> DataFrame:
@@ -125,3 +131,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, id_col: s
     chosen = single.orderBy(F.xxhash64(id_col), id_col).limit(max_rows)
     examples = attach(docs, F.broadcast(chosen), {id_col: F.col(id_col)}, "inner")
     return examples.groupBy(id_col).agg(F.max_by(F.struct("*"), F.xxhash64("*")).alias("_row")).select("_row.*")
+
+
+def _fits_broadcast(stored: DataFrame) -> bool:
+    varying = [name for name, kind in stored.dtypes if kind in ("string", "binary")]
+    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in varying), F.lit(16 * len(stored.columns)))
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES

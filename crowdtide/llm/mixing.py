@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdtide.llm.frames import scratch_tables, unused_name
+from crowdtide import runtime
+from crowdtide.llm.frames import as_verdicts, scratch_tables, unused_name
 
 log = logging.getLogger(__name__)
 
@@ -117,8 +118,8 @@ def resample(docs: DataFrame, rated: DataFrame, *, id_col: str = "doc_id") -> Da
     """Each document as often as the ``copies`` of its id in ``rated`` say, the largest if there are several."""
     key, copies = unused_name(), unused_name()
     counts = rated.groupBy(F.col(id_col).alias(key)).agg(F.max("copies").cast("int").alias(copies))
-    # Hashing the counts spares the join a sort of the texts.
-    paired = docs.join(counts.hint("shuffle_hash"), F.col(id_col).eqNullSafe(F.col(key)))
+    wanted = as_verdicts(runtime.materialize(counts.where(F.col(copies) > 0)))
+    paired = docs.join(wanted, F.col(id_col).eqNullSafe(F.col(key)))
     return paired.withColumn(key, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).drop(key, copies)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from crowdtide import runtime
 from crowdtide.llm.components import connected_components
-from crowdtide.llm.frames import attach, broadcast_if_small, list_array, scratch_tables, unused_name, with_text_columns
+from crowdtide.llm.frames import as_verdicts, attach, broadcast_if_small, list_array, scratch_tables, with_text_columns
 from crowdtide.llm.minhash import MinHash
 from crowdtide.llm.words import boundaries, ranges
 
@@ -74,16 +74,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents that ``find_near_duplicates`` keeps, with their own columns. Of repeated rows one stays."""
     groups = find_near_duplicates(docs, minhash, id_col=id_col, text_col=text_col)
-    copies = unused_name()
-    keepers = groups.where("kept").groupBy("doc_id", "text_hash").agg(F.count("*").alias(copies))
+    counted = groups.groupBy("doc_id", "text_hash", "kept").count()
+    # Most documents stay as they are, so only the others are looked up.
+    exceptions = runtime.materialize(counted.where("NOT kept OR count > 1").drop("count"))
     keys = {"doc_id": F.col(id_col), "text_hash": F.xxhash64(text_col)}
-
-    def kept(times: DataFrame) -> DataFrame:
-        # Hashing the keys spares the join a sort of the texts.
-        return attach(docs, times.drop(copies).hint("shuffle_hash"), keys, "left_semi")
-
-    once, repeated = keepers.where(F.col(copies) == 1), keepers.where(F.col(copies) > 1)
-    return kept(once) if repeated.isEmpty() else kept(once).union(kept(repeated).dropDuplicates([id_col, text_col]))
+    single = attach(docs, as_verdicts(exceptions.drop("kept")), keys, "left_anti")
+    repeated = exceptions.where("kept").drop("kept")
+    if repeated.isEmpty():
+        return single
+    return single.union(attach(docs, as_verdicts(repeated), keys, "left_semi").dropDuplicates([id_col, text_col]))
 
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:

@@ -85,7 +85,9 @@ def test_groups_equal_those_of_all_pairs_when_buckets_need_many_tiles(spark, mon
     assert [row["component_id"] for row in found] == groups_by_all_pairs(sets)
 
 
-def test_one_row_of_each_group_stays_with_its_own_columns(spark):
+@pytest.mark.parametrize("broadcast_limit", [-1, frames.MAX_BROADCAST_BYTES])
+def test_one_row_of_each_group_stays_with_its_own_columns(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_limit)
     text = prose(200)
     rows = [(1, text), (1, text), (2, edited(text, 1, 0)), (3, prose(200, 1)), (4, None), (5, None), (None, text)]
     docs = frame(spark, "doc_id long, text string, kept string, text_hash string", [(*row, "a", "b") for row in rows])
