@@ -16,10 +16,13 @@ class Scaler:
     statistics: Mapping[str, Callable[[Column], Column]]
     formula: Callable[..., Column]
 
-    def fit(self, rows: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
-        """One row per series with ``<feature>_<statistic>`` columns, to be kept and applied to other rows."""
-        aggregates = self._aggregates(columns, None)
-        return rows.groupBy(*series.keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    def fit(self, rows: DataFrame, series: Series, columns: Sequence[str], *others: Column) -> DataFrame:
+        """One row per series with ``<feature>_<statistic>`` columns, to be kept and applied to other rows.
+
+        ``others`` are further aggregates to take in the same pass.
+        """
+        statistics = [aggregate.alias(name) for name, aggregate in self._aggregates(columns, None).items()]
+        return rows.groupBy(*series.keys).agg(*statistics, *others)
 
     def apply(self, rows: DataFrame, series: Series, columns: Sequence[str], fitted: DataFrame) -> DataFrame:
         """The rows of the series that were fitted, scaled."""

@@ -62,19 +62,26 @@ def matching(rows: DataFrame, keys: DataFrame, negate: bool = False) -> DataFram
 
 
 def aggregate_with_medians(
-    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], measures: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Mapping[str, Column],
+    measures: Sequence[str],
+    *,
+    stored: bool = False,
 ) -> DataFrame:
     """Per group, the given aggregates and the exact ``<measure>_median`` of each measure.
 
     Spark's exact median keeps every distinct value of a group in one task. So where a group is large, a first pass
     brackets the median with a sketch of bounded rank error, and a second clamps the values into that bracket.
     Clamping keeps their order and with it the median, but leaves only about the square root as many distinct values.
+
+    Those passes read a checkpoint of the rows, unless they are ``stored`` already.
     """
     wanted = [column.alias(name) for name, column in aggregates.items()]
     plain = [F.median(name).alias(f"{name}_median") for name in measures]
     if runtime.is_small(rows):
         return rows.groupBy(*keys).agg(*wanted, *plain)
-    rows = runtime.materialize(rows)
+    rows = rows if stored else runtime.materialize(rows)
     largest = largest_group(rows, keys)
     if largest <= HOT_KEY_ROWS:
         return rows.groupBy(*keys).agg(*wanted, *plain)

@@ -75,10 +75,15 @@ def overall_signal_mix(signals: DataFrame) -> DataFrame:
     return signals.agg(*(count.alias(name) for name, count in counts.items()))
 
 
-def daily_signal_summary(signals: DataFrame, keys: Sequence[str] = ("subreddit", "post_date")) -> DataFrame:
-    """Per day, the relevant posts' score statistics to four places, their signal mix and ``net_bullish_sentiment``."""
+def daily_signal_summary(
+    signals: DataFrame, keys: Sequence[str] = ("subreddit", "post_date"), *, stored: bool = False
+) -> DataFrame:
+    """Per day, the relevant posts' score statistics to four places, their signal mix and ``net_bullish_sentiment``.
+
+    Signals that are ``stored``, so that reading them again runs no model, are not copied for the medians' passes.
+    """
     relevant = signals.where("is_trading_relevant").select(*keys, "predicted_signal", *MEASURES)
-    days = aggregate_with_medians(relevant, keys, daily_score_stats() | daily_signal_mix(), MEASURES)
+    days = aggregate_with_medians(relevant, keys, daily_score_stats() | daily_signal_mix(), MEASURES, stored=stored)
     statistics = [f"{name}_{kind}" for name in MEASURES for kind in ("mean", "median", "std")]
     summary = days.select(
         *keys,

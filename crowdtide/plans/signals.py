@@ -280,7 +280,7 @@ def threshold_signal_trends(
     if may_fail(chosen):
         _report_failed_posts(judged.select("row_id", "subreddit", "error"), folder)
     sinks.write_reports(folder, {"signal_mix": thresholds.overall_signal_mix(judged)})
-    return thresholds.signal_trends(thresholds.daily_signal_summary(judged.dropna(subset="post_date")))
+    return thresholds.signal_trends(thresholds.daily_signal_summary(judged.dropna(subset="post_date"), stored=True))
 
 
 def approx_daily_score_medians(

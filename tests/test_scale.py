@@ -236,3 +236,24 @@ def test_scans_are_pruned_and_limits_are_pushed_down(plan_of):
 
 def test_keyword_filters_lower_the_text_once(plan_of):
     assert plan_of(posts.relevance_trading).count("lower(") == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "checkpoints", "scans"),
+    [(signals.threshold_signal_trends, 1, 1), (hourly.sentiment_coverage, 2, 2), (daily.model_bundle_round_trip, 1, 1)],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_reused_rows_are_computed_and_stored_once(spark, tiny, monkeypatch, capsys, job, checkpoints, scans):
+    kind, stored = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+
+    def spy(rows):
+        rows.explain("formatted")
+        stored.append(capsys.readouterr().out)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(runtime, "SMALL_TABLE_BYTES", -1)
+    monkeypatch.setattr(kind, "checkpoint", spy)
+    job(spark, tiny).explain("formatted")
+    assert tiny not in capsys.readouterr().out
+    assert (len(stored), count_nodes("".join(stored), "Scan parquet")) == (checkpoints, scans)
