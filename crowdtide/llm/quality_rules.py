@@ -1,15 +1,16 @@
 """Rule-based quality filtering: basic text statistics, and bands of acceptable compression ratios.
 
 Prose compresses within a narrow range that depends on its length. Text that compresses far better repeats itself, and
-text that compresses far worse is noise, such as encoded or encrypted data.
+text that compresses far worse is noise, such as encoded or encrypted data. Where that range lies differs
+between corpora and scripts, so it is fitted to the documents themselves.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtide.llm.frames import with_text_columns
@@ -19,7 +20,10 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
 
 # A text's length in bytes, and the lowest and highest ratio of compressed to raw size that prose of that length has.
-# The bands leave room for scripts of two and three bytes a letter. Limits between two lengths are interpolated.
+# Limits between two lengths are interpolated.
+Limits = Sequence[tuple[int, float, float]]
+
+# For a script with too few texts to fit its own. These bands are wide enough for one to three bytes a letter.
 PROSE_LIMITS = (
     (16, 0.80, np.inf),
     (32, 0.65, np.inf),
@@ -31,10 +35,26 @@ PROSE_LIMITS = (
     (65536, 0.12, 0.60),
 )
 
-_OPENS_WORD_CHARACTER = bytes(byte for byte in range(256) if byte not in WHITESPACE and byte >> 6 != 0b10)
+# Texts are grouped by length, with two buckets to each doubling. A bucket's quartiles count from this many texts on.
+MIN_BUCKET_TEXTS = 20
+
+# A fitted limit lies this many times as far from the median as the quartile: three deviations of a normal distribution.
+QUARTILE_REACH = 4.5
+
+# The least room below and above the median, as shares of it. Names, numbers and keys lift the ratio of sound prose.
+MIN_MARGINS = 0.07, 0.25
+
+# Each length follows the median of this many buckets, so one that is flooded with near copies does not set its band.
+_NEAREST_BUCKETS = 3
 
-_MEASURES = """
-    n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
+_FITTED_LENGTHS = [round(2 ** (step / 4)) for step in range(16, 97)]
+
+_OPENS_CHARACTER = bytes(byte for byte in range(256) if byte >> 6 != 0b10)
+_OPENS_WORD_CHARACTER = bytes(byte for byte in _OPENS_CHARACTER if byte not in WHITESPACE)
+
+_STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+_MEASURES = f"""
+    {_STATISTICS},
     ratio double, min_ratio double, max_ratio double,
     n_chunks long, n_repetitive_chunks long, n_incompressible_chunks long
 """
@@ -46,29 +66,42 @@ class CompressionBands:
 
     A whole text must lie in the band of its length. So must all but ``max_chunk_share`` of its chunks of
     ``chunk_bytes``, which catches a text whose bad parts hide in the average.
+
+    ``by_width`` has the limits of scripts by their bytes per character, to the nearest half. Others take ``limits``.
     """
 
-    limits: Sequence[tuple[int, float, float]] = PROSE_LIMITS
+    limits: Limits = PROSE_LIMITS
     chunk_bytes: int = 1024
     max_chunk_share: float = 0.3
     level: int = 3
+    by_width: Mapping[float, Limits] = field(default_factory=dict)
 
-    def band(self, length: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lowest and highest acceptable ratio at a length in bytes."""
-        lengths, lows, highs = zip(*self.limits)
+    def band(self, length: int | np.ndarray, width: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and highest acceptable ratio at a length in bytes, for ``width`` bytes per character."""
+        lengths, lows, highs = zip(*self.by_width.get(width, self.limits))
         position = np.log(np.maximum(length, 1))
         return np.interp(position, np.log(lengths), lows), np.interp(position, np.log(lengths), highs)
 
+    def ratios(self, texts: Sequence[bytes]) -> list[float | None]:
+        """Each text's compressed size over its raw size. An empty text has no ratio."""
+        compress = zstandard.ZstdCompressor(level=self.level, write_content_size=False).compress
+        return [len(compress(text)) / len(text) if text else None for text in texts]
+
     def measure(self, texts: Sequence[bytes]) -> list:
         """Per text: its ratio, its band, and how many chunks it has in all, below their band and above it."""
-        compress = zstandard.ZstdCompressor(level=self.level, write_content_size=False).compress
-        low, high = (float(limit) * self.chunk_bytes for limit in self.band(self.chunk_bytes))
-        ratios, tallies = [], []
-        for text in texts:
-            ratios.append(len(compress(text)) / len(text) if text else None)
-            sizes = [len(compress(chunk)) for chunk in self._chunks(text)]
-            tallies.append((len(sizes), sum(size < low for size in sizes), sum(size > high for size in sizes)))
-        return [ratios, *self.band(np.array([len(text) for text in texts])), *zip(*tallies)]
+        lengths, widths = np.array([len(text) for text in texts]), _widths(texts)
+        whole, of_chunks = np.empty((2, len(texts), 2))
+        for width in np.unique(widths):
+            alike = widths == width
+            whole[alike] = np.column_stack(self.band(lengths[alike], width))
+            of_chunks[alike] = self.band(self.chunk_bytes, width)
+        chunks = [self._chunks(text) for text in texts]
+        ratios = iter(self.ratios([chunk for own in chunks for chunk in own]))
+        tallies = []
+        for own, (low, high) in zip(chunks, of_chunks.tolist()):
+            found = [next(ratios) for _ in own]
+            tallies.append((len(found), sum(ratio < low for ratio in found), sum(ratio > high for ratio in found)))
+        return [self.ratios(texts), *whole.T, *zip(*tallies)]
 
     def _chunks(self, text: bytes) -> list[bytes]:
         """Chunks of equal size that cover the text, the last overlapping its neighbour. A shorter text has none."""
@@ -77,34 +110,68 @@ class CompressionBands:
         return [text[start : start + self.chunk_bytes] for start in starts]
 
 
-def apply_quality_rules(
+def fit_bands(
     docs: DataFrame,
     bands: CompressionBands = CompressionBands(),
     *,
     min_words: int = 50,
     max_repeat_percent: int = 50,
     text_col: str = "text",
+) -> CompressionBands:
+    """``bands`` with limits around the ratios that are usual in ``docs`` at each length and bytes per character.
+
+    Every text that passes the base rules counts, and equal texts count once. Most of them must be prose. A script that
+    has no bucket of ``MIN_BUCKET_TEXTS`` keeps the limits of ``bands``.
+    """
+
+    def compute(texts: Sequence[bytes]) -> list:
+        return [*_statistics(texts), _widths(texts), [len(text) for text in texts], bands.ratios(texts)]
+
+    schema = f"{_STATISTICS}, width double, length long, ratio double"
+    measured = with_text_columns(docs.select(F.col(text_col).alias("text")), "text", schema, compute)
+    passed = measured.where(_base_reason(min_words, max_repeat_percent).isNull() & (F.col("length") > 0))
+    distinct = passed.select(F.xxhash64("text"), "width", "length", "ratio").distinct()
+
+    # Rounding bounds the values that an exact percentile has to count, however many texts a bucket has.
+    quartiles = F.percentile(F.round("ratio", 3), [0.25, 0.5, 0.75])
+    buckets = distinct.groupBy("width", F.floor(2 * F.log2("length"))).agg(F.count("*"), F.avg("length"), quartiles)
+    found = {}
+    for width, _, count, length, ratios in sorted(buckets.collect()):
+        if count >= MIN_BUCKET_TEXTS:
+            found.setdefault(width, []).append([length, *ratios])
+    fitted = {width: _fitted_limits(np.array(rows), bands, width) for width, rows in found.items()}
+    return replace(bands, by_width={**bands.by_width, **fitted})
+
+
+def apply_quality_rules(
+    docs: DataFrame,
+    bands: CompressionBands | None = None,
+    *,
+    min_words: int = 50,
+    max_repeat_percent: int = 50,
+    text_col: str = "text",
 ) -> DataFrame:
     """Add each text's statistics, its compression ratios and the verdict ``kept``, with a ``reason`` if it is false.
 
     ``base_failed`` marks a text with fewer than ``min_words`` words, or with over ``max_repeat_percent`` of them in
-    three-word windows that occur twice. Any other text is kept if it lies within ``bands``.
+    three-word windows that occur twice. Any other text is kept if it lies within ``bands``. Without them,
+    ``fit_bands`` first makes a pass over ``docs``.
 
     Words are separated by ASCII white space. A null text is empty: its counts are 0, its ratio is null and it is too
-    short. Every row is judged alone and on its whole text, so repeated rows get the same verdict.
+    short. Every row is judged on its whole text, so repeated rows get the same verdict.
     """
+    if bands is None:
+        bands = fit_bands(docs, min_words=min_words, max_repeat_percent=max_repeat_percent, text_col=text_col)
     measured = with_text_columns(docs, text_col, _MEASURES, lambda texts: [*_statistics(texts), *bands.measure(texts)])
-    short = F.col("n_words") < min_words
-    repeats = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
+    base = _base_reason(min_words, max_repeat_percent)
     odd_chunks = F.col("n_repetitive_chunks") + F.col("n_incompressible_chunks")
     reason = (
-        F.when(short, "too_short")
-        .when(repeats, "repeated_words")
+        F.when(base.isNotNull(), base)
         .when(F.col("ratio") < F.col("min_ratio"), "repetitive")
         .when(F.col("ratio") > F.col("max_ratio"), "incompressible")
         .when(odd_chunks > bands.max_chunk_share * F.col("n_chunks"), "chunks_out_of_band")
     )
-    return measured.withColumns({"base_failed": short | repeats, "kept": reason.isNull(), "reason": reason})
+    return measured.withColumns({"base_failed": base.isNotNull(), "kept": reason.isNull(), "reason": reason})
 
 
 def repeated_words(words: Words, width: int = REPEAT_WINDOW) -> np.ndarray:
@@ -127,6 +194,42 @@ def duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def _base_reason(min_words: int, max_repeat_percent: int) -> Column:
+    repeats = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
+    return F.when(F.col("n_words") < min_words, "too_short").when(repeats, "repeated_words")
+
+
+def _fitted_limits(buckets: np.ndarray, fallback: CompressionBands, width: float) -> Limits:
+    """One script's limits, from a row of mean length and three quartiles for each of its buckets.
+
+    The ratio of prose is nearly linear in one over the root of its length. That trend carries the quartiles over to
+    lengths with few texts. Too few buckets to show a trend speak only for their own lengths.
+    """
+    lengths, quartiles = buckets[:, 0], buckets[:, 1:]
+    shortness, medians = lengths**-0.5, quartiles[:, 1]
+    has_trend = len(buckets) >= _NEAREST_BUCKETS
+    one, other = np.triu_indices(len(buckets), 1)
+    slope = np.median((medians[one] - medians[other]) / (shortness[one] - shortness[other])) if has_trend else 0.0
+    levels = quartiles - slope * shortness[:, None]
+    limits = []
+    for length in _FITTED_LENGTHS:
+        doublings = abs(np.log2(lengths / length))
+        nearest = np.argsort(doublings)[: _NEAREST_BUCKETS if has_trend else 1]
+        lower, median, upper = np.median(levels[nearest], axis=0) + slope * length**-0.5
+        low = median - max(QUARTILE_REACH * (median - lower), MIN_MARGINS[0] * median)
+        high = median + max(QUARTILE_REACH * (upper - median), MIN_MARGINS[1] * median)
+        if not has_trend and doublings.min() > 0.5:
+            low, high = fallback.band(length, width)
+        limits.append((length, float(low), float(high)))
+    return limits
+
+
+def _widths(texts: Sequence[bytes]) -> np.ndarray:
+    """Each text's bytes per character, to the nearest half."""
+    characters = np.maximum(count_bytes(texts, _OPENS_CHARACTER), 1)
+    return np.round(2 * np.array([len(text) for text in texts]) / characters) / 2
+
+
 def _statistics(texts: Sequence[bytes]) -> list:
     words = Words(texts)
     return [

@@ -2,9 +2,10 @@
 
 import zstandard
 
-from crowdtide.llm.quality_rules import CompressionBands, apply_quality_rules
-from tests.helpers import frame, records
-from tests.llm.corpus import noise, plan_of, prose
+from crowdtide.llm import jobs
+from crowdtide.llm.quality_rules import CompressionBands, apply_quality_rules, fit_bands
+from tests.helpers import column, frame, records
+from tests.llm.corpus import document_rows, edited, noise, plan_of, prose, write_folder
 
 
 def test_statistics_worked_out_by_hand(spark):
@@ -44,3 +45,23 @@ def test_limits_depend_on_length_and_chunks_cover_the_whole_text():
     ratios, _, _, chunks, _, _ = bands.measure([text[:999], text[:1000], text[:2001]])
     assert chunks == (0, 1, 3)
     assert ratios[1] == len(zstandard.ZstdCompressor(write_content_size=False).compress(text[:1000])) / 1000
+
+
+def test_bands_fitted_to_the_corpus_reject_lightly_padded_text_and_keep_every_script(spark, tmp_path):
+    # All texts are made up: prose, the same in other alphabets, and prose that is deliberately padded.
+    cyrillic, chinese = ({letter: start + letter for letter in range(97, 123)} for start in (0x3CF, 0x4E00))
+    latin = [prose(words, 1000 * words + seed) for words in (150, 300, 600, 1200, 2400) for seed in range(30)]
+    clean = [*latin, *(text.translate(cyrillic) for text in latin), latin[-1].translate(chinese), prose(50_000)]
+    padded = [prose(words).replace(" ", "$$$ ") for words in (400, 1500, 20_000)]
+    junk = [*padded, *[padded[1]] * 100, *(edited(padded[0], 1, seed) for seed in range(100))]
+    judged = jobs.check_quality_rules(spark, write_folder(tmp_path, documents=document_rows(clean + junk)))
+    assert column(judged, "reason", "doc_id") == [None] * len(clean) + ["repetitive"] * len(junk)
+
+
+def test_texts_of_one_length_narrow_only_the_band_of_that_length(spark):
+    texts = [prose(600, seed) for seed in range(40)]
+    bands = fit_bands(frame(spark, "text string", [(text,) for text in texts]))
+    ratios = bands.ratios([text.encode() for text in texts])
+    low, high = bands.band(len(texts[0]))
+    assert 0.9 * min(ratios) < low < min(ratios) and max(ratios) < high
+    assert bands.band(65536) == CompressionBands().band(65536)
