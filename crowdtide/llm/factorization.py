@@ -4,6 +4,8 @@ Every feature has a weight and a short vector, and each pair of features interac
 The sum over all pairs is half of the squared sum minus the sum of squares, so a row costs time linear in its features.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -51,13 +53,18 @@ class FactorizationMachine:
         n_features: int,
         *,
         rank: int = 8,
-        steps: int = 400,
+        epochs: int = 3,
+        min_steps: int = 400,
         batch_size: int = 64,
         rate: float = 0.1,
         penalty: float = 1e-3,
         seed: int = 0,
     ) -> "FactorizationMachine":
-        """Minimise the log loss by AdaGrad on random batches. A feature that no row has stays without effect."""
+        """Minimise the log loss by AdaGrad in shuffled passes over all rows.
+
+        There are ``epochs`` passes, or more if few rows need them to make ``min_steps`` batches. A feature that no row
+        has stays without effect.
+        """
         random = np.random.default_rng(seed)
         prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
         parameters = np.zeros((n_features, 1 + rank), np.float32)
@@ -67,8 +74,7 @@ class FactorizationMachine:
 
         # Starting above zero keeps the first sight of a rare word from moving it by a full step.
         squares, bias_squares = np.full_like(parameters, 1e-3), 1e-3
-        for _ in range(steps if len(labels) else 0):
-            chosen = random.choice(len(labels), min(batch_size, len(labels)), replace=False)
+        for chosen in _batches(len(labels), batch_size, epochs, min_steps, random):
             bias_slope, touched, slopes = model._gradient(rows.take(chosen), labels[chosen])
             slopes += penalty * parameters[touched]
             squares[touched] = total = squares[touched] + slopes**2
@@ -103,5 +109,12 @@ class FactorizationMachine:
         return float(errors.sum()), rows.features[order[first]], np.add.reduceat(slopes, first)
 
 
+def _batches(n_rows: int, size: int, epochs: int, min_steps: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Row numbers in even batches of at most ``size``. Each pass has every row once."""
+    per_pass = math.ceil(n_rows / size)
+    for _ in range(max(epochs, math.ceil(min_steps / per_pass)) if n_rows else 0):
+        yield from np.array_split(random.permutation(n_rows), per_pass)
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)

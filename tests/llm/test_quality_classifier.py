@@ -40,6 +40,13 @@ def test_it_learns_an_interaction_that_no_linear_model_can():
     assert FactorizationMachine.fit(rows, labels, 4).probabilities(rows) == pytest.approx(labels, abs=0.05)
 
 
+@pytest.mark.parametrize("count", [10_000, 30_001])
+def test_every_row_is_trained_on_however_many_there_are(count):
+    rows = SparseRows(np.arange(count + 1), np.arange(count), np.ones(count, np.float32))
+    labels = np.arange(count) % 2
+    assert (np.sign(FactorizationMachine.fit(rows, labels, count).weights) == 2 * labels - 1).all()
+
+
 def test_held_out_documents_are_judged_right_and_their_labels_are_never_read(spark, tmp_path):
     held_out = [zlib.crc32(str(number).encode()) % 5 == 0 for number in range(240)]
     docs = document_rows([*map(made_up_text, range(240)), *ODD_TEXTS])
