@@ -1,17 +1,11 @@
 """Reducing a cleaned corpus to the lemmas of its content words."""
 
-from collections.abc import Callable, Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtide.errors import ModelError
 from crowdtide.operators.skew import as_lookup
 
-# Any picklable callable that loads a language model and returns its function from texts to their lemmas.
-Lemmatizer = Callable[[], Callable[[list[str]], list[list[str]]]]
-
 # Regular English inflections, most specific first: a pattern, the base form it suggests, and whether the spelling
 # alone settles that form.
 INFLECTIONS = (
@@ -47,33 +41,13 @@ MAX_RARITY = 50
 _GUESS = "struct<rule: int, lemma: string, settled: boolean>"
 
 
-def spacy_lemmatizer(model: str) -> Lemmatizer:
-    """A trained spaCy model such as 'en_core_web_sm', which must be installed on every worker."""
-
-    def load() -> Callable[[list[str]], list[list[str]]]:
-        try:
-            import spacy
-        except ImportError as error:
-            raise ModelError("Lemmatizing with a trained model needs the package spacy on every worker.") from error
-        language = spacy.load(model, disable=["parser", "ner"])
-        return lambda texts: [
-            [token.lemma_ for token in parsed if len(token) > 1 and not token.is_stop]
-            for parsed in language.pipe(texts)
-        ]
-
-    return load
+def as_dictionary(entries: DataFrame) -> DataFrame:
+    """A table of ``word`` and ``lemma`` in lower case, with one row per word.
 
-
-def lemmatize_with_model(corpus: DataFrame, lemmatizer: Lemmatizer) -> DataFrame:
-    """Add the ``lemmas`` of each lower-cased ``clean_text``. The model is loaded once per task."""
-
-    @F.arrow_udf("array<string>")
-    def lemmas(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lemmatize = lemmatizer()
-        for texts in batches:
-            yield pa.array(lemmatize(texts.to_pylist()), pa.list_(pa.string()))
-
-    return corpus.withColumn("lemmas", lemmas(F.lower("clean_text")))
+    Rows that lack either are ignored. Of a word's several lemmas, the first in the alphabet counts.
+    """
+    lowered = entries.select(*(F.lower(F.trim(name)).alias(name) for name in ("word", "lemma")))
+    return lowered.where("word != '' AND lemma != ''").groupBy("word").agg(F.min("lemma").alias("lemma"))
 
 
 def learn_lemmas(tokenized: DataFrame) -> DataFrame:

@@ -84,17 +84,15 @@ def content_tokens(spark: SparkSession, data_dir: str, *, stop_words: Sequence[s
     return clean_corpus(spark, data_dir).select("row_id", tokens.alias("tokens"))
 
 
-def lemmatize_corpus(spark: SparkSession, data_dir: str, *, spacy_model: str | None = None) -> DataFrame:
+def lemmatize_corpus(spark: SparkSession, data_dir: str, *, dictionary: str | None = None) -> DataFrame:
     """Reduce each post of the cleaned corpus to the lemmas of its content words.
 
-    Uses the trained ``spacy_model`` if one is named, and otherwise suffix rules that are checked against the corpus.
-    Those are only a rough guess: they miss irregular forms and can turn "movies" into "movy".
+    ``dictionary`` is the path of a Parquet table of ``word`` and ``lemma``. Without one, suffix rules are checked
+    against the corpus. Those are only a rough guess: they miss irregular forms and can turn "movies" into "movy".
     """
-    if spacy_model:
-        lemmatized = lemmas.lemmatize_with_model(clean_corpus(spark, data_dir), lemmas.spacy_lemmatizer(spacy_model))
-        return lemmatized.select("row_id", "lemmas")
     tokenized = materialize(content_tokens(spark, data_dir))
-    return lemmas.lemmatize_with_dictionary(tokenized, lemmas.learn_lemmas(tokenized))
+    entries = lemmas.as_dictionary(spark.read.parquet(dictionary)) if dictionary else lemmas.learn_lemmas(tokenized)
+    return lemmas.lemmatize_with_dictionary(tokenized, entries)
 
 
 def split_posts_by_subreddit(

@@ -179,6 +179,14 @@ def test_lemmas_come_from_the_cleaned_corpus(spark, data):
     }
 
 
+def test_a_supplied_dictionary_gives_each_word_one_lemma_in_any_case(spark, data, out):
+    write_table(data, "snapshot_posts", [post(0, "Whales WROTE about movies and coins")])
+    entries = [("Movies", "Movie"), ("movies", "movy"), ("wrote", "write"), ("wrote", "write"), ("coins", None)]
+    frame(spark, "word string, lemma string", entries).write.parquet(f"{out}/dictionary")
+    found = posts.lemmatize_corpus(spark, str(data), dictionary=f"{out}/dictionary")
+    assert column(found, "lemmas") == [["title", "whales", "write", "movie", "coins"]]
+
+
 def test_a_post_that_fails_to_score_is_neutral_and_harms_no_other(spark, data, out):
     write_table(data, "snapshot_posts", [post(n, f"buy eth at this price {n}{'!' * (n == 3)}") for n in range(6)])
     found = signals.detect_post_signals(spark, str(data), output_dir=out, model="mine", scorer=choking_on("!"))

@@ -214,9 +214,3 @@ def test_without_evidence_only_unambiguous_endings_are_removed(spark):
     tokenized = frame(spark, "row_id int, tokens array<string>", [(0, list(forms)), (1, misspelled)])
     found = column(lemmas.lemmatize_with_dictionary(tokenized, lemmas.learn_lemmas(tokenized)), "lemmas", "row_id")
     assert found[0] == list(forms.values())
-
-
-def test_a_supplied_lemmatizer_gets_whole_lower_cased_texts(spark):
-    rows = frame(spark, "clean_text string", [("Coins Rise",)])
-    lemmatized = lemmas.lemmatize_with_model(rows, lambda: lambda texts: [text.split()[::-1] for text in texts])
-    assert column(lemmatized, "lemmas") == [["rise", "coins"]]
