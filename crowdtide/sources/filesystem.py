@@ -32,8 +32,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
-def hidden_files(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The files below a folder that Spark's readers pass over, because a name on their path starts with _ or a dot."""
+def hidden_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The path and size of each file that Spark's readers pass over, as a name on its path starts with _ or a dot."""
     system, _ = _resolve(spark, folder)
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     for depth in itertools.count():
@@ -43,7 +43,8 @@ def hidden_files(spark: SparkSession, folder: str) -> Iterator[str]:
         for entry in system.globStatus(_resolve(spark, f"{level}/[_.]*")[1]):
             below = system.listFiles(entry.getPath(), True)
             while below.hasNext():
-                yield below.next().getPath().toString()
+                status = below.next()
+                yield status.getPath().toString(), status.getLen()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

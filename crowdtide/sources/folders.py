@@ -1,20 +1,22 @@
 """A folder tree of raw text files as a table of ``file_path`` (relative) and ``file_text`` (null if unreadable)."""
 
+import codecs
 import re
-from collections.abc import Sequence
-from urllib.parse import quote
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtide import schemas
+from crowdtide.functions.numbers import any_of
 from crowdtide.operators.skew import matching
 from crowdtide.operators.tables import empty_table, union_tables
 from crowdtide.runtime import materialize
 from crowdtide.sources import filesystem
 from crowdtide.sources.csv_files import cut_into_pieces
-from crowdtide.sources.task_files import open_file
+from crowdtide.sources.listing import list_files
+from crowdtide.sources.task_files import is_reachable_folder, open_file, read_lines
 
 # Spark cannot name the files it writes, so a file is written as the folder ``file=<name>`` holding its parts.
 FILE_PARTITION = "file"
@@ -23,6 +25,9 @@ _WRITTEN_PART = rf"{FILE_PARTITION}=([^/]+)/part-[^/]+\z"
 # Stands for a slash in the name of such a file, where it would otherwise read as the end of a folder's name.
 _SLASH_IN_NAME = "\N{DIVISION SLASH}"
 
+# Spark's readers pass over a file if a name on its path starts like this.
+_HIDDEN = r"(?:^|/)[_.]"
+
 # What Spark and Hadoop leave beside the data that they write.
 _MARKERS = r"(?:^|/)(?:_SUCCESS$|\.[^/]*\.crc$|_temporary/|_spark_metadata/|\.spark-staging-)"
 
@@ -43,7 +48,7 @@ def read_folder(spark: SparkSession, folder: str, roots: Sequence[str] = ()) ->
     """Every file at any depth of a folder, or of those of its subfolders ``roots`` that exist.
 
     A file can have several rows: its pieces if it is large, or its parts if Spark wrote it. Each has the header.
-    Whatever its size, a file with any byte that is not UTF-8 has one row without text.
+    Whatever its size, a file with any byte that is not UTF-8 has one row without text. An I/O error fails the task.
     """
     wanted = [f"{folder}/{root}" for root in roots] or [folder]
     present = [path for path in wanted if filesystem.exists(spark, path)]
@@ -56,15 +61,13 @@ def read_folder(spark: SparkSession, folder: str, roots: Sequence[str] = ()) ->
     files = [_whole(scan.where(~large), base), scan.where(large & ~is_csv).select(path)]
     if not scan.where(large & is_csv).select(path).isEmpty():
         text = spark.read.options(**_SCAN_OPTIONS).text(present, lineSep="\n")
-        files.append(_in_pieces(text.where(large & is_csv), base))
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        lines = text.where(large & is_csv).select(_FILE_URI, place.alias("place"), F.col("value").alias("line"))
+        files.append(_in_pieces(lines, base))
 
-    # Scans pass over files of no bytes. Only the listing that Spark has already made knows of them.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    listed = listing.select(_relative(F.col("uri"), base).alias("file_path"))
-    blank = listed.join(scan.select(path), "file_path", "left_anti").withColumn("file_text", F.lit(""))
-    hidden = [name for root in present for name in filesystem.hidden_files(spark, root)]
-    hidden = [name for name in hidden if not re.search(_MARKERS, name[len(base) :])]
-    return union_tables(*files, blank, *([_read_in_tasks(spark, hidden, base)] if hidden else []))
+    blank, hidden = _passed_over(scan, [filesystem.qualified(spark, root) for root in present], base)
+    hidden = hidden.where(~F.substr("location", F.lit(len(base) + 1)).rlike(_MARKERS))
+    return union_tables(*files, blank.withColumn("file_text", F.lit("")), *_read_in_tasks(hidden, base))
 
 
 def file_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,31 +103,79 @@ def _whole(scan: DataFrame, base: str) -> DataFrame:
     return scan.select(*_file_columns(F.col(_FILE_URI), F.col("content").cast("string"), base))
 
 
-def _in_pieces(text: DataFrame, base: str) -> DataFrame:
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = materialize(text.select(_FILE_URI, place.alias("place"), F.col("value").alias("line")))
+def _in_pieces(lines: DataFrame, base: str) -> DataFrame:
+    lines = materialize(lines)
     unreadable = lines.where(~F.is_valid_utf8("line")).select("file_path").distinct()
     pieces = union_tables(cut_into_pieces(matching(lines, unreadable, negate=True), PIECE_BYTES), unreadable)
     return pieces.select(*_file_columns(F.col("file_path"), F.col("file_text"), base))
 
 
-def _read_in_tasks(spark: SparkSession, locations: list[str], base: str) -> DataFrame:
-    """Files that no Spark source will open. Only CSV files are read, and one that a task cannot reach is unreadable."""
-
-    def read(location: str) -> bytes | None:
+def _passed_over(scan: DataFrame, roots: list[str], base: str) -> tuple[DataFrame, DataFrame]:
+    """What a scan leaves out: the ``file_path`` of empty files, and the ``location`` and ``size`` of hidden ones."""
+    spark = scan.sparkSession
+    if all(map(is_reachable_folder, roots)):
+        listed, location = list_files(spark, roots), F.col("location")
+        is_hidden = any_of(
+            location.startswith(f"{root.rstrip('/')}/") & F.substr(location, F.lit(len(root) + 1)).rlike(_HIDDEN)
+            for root in roots
+        )
+        blank = listed.where(~is_hidden & (F.col("size") == 0))
+        return blank.select(_relative(_escaped(location), base).alias("file_path")), listed.where(is_hidden)
+
+    # Tasks cannot list a store that only Hadoop reaches, so the application's own process has to.
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    listed = uris.select(_relative(F.col("uri"), base).alias("file_path"))
+    blank = listed.join(scan.select(_relative(F.col(_FILE_URI), base).alias("file_path")), "file_path", "left_anti")
+    hidden = [entry for root in roots for entry in filesystem.hidden_files(spark, root)]
+    return blank, spark.createDataFrame(hidden, "location string, size long")
+
+
+def _read_in_tasks(listed: DataFrame, base: str) -> list[DataFrame]:
+    """Files that no Spark source will open. Only CSV files are read, and a small one that is gone has no row."""
+
+    def read(location: str) -> list[bytes | None]:
+        if not location.endswith(".csv"):
+            return [None]
         try:
             with open_file(location) as source:
-                return source.read()
-        except (OSError, pa.ArrowInvalid):
-            return None
-
-    @F.arrow_udf("binary")
-    def contents(names: pa.Array) -> pa.Array:
-        return pa.array([read(name) if name.endswith(".csv") else None for name in names.to_pylist()], pa.binary())
-
-    listed = spark.createDataFrame(pa.table({"location": locations, "uri": [quote(name, "/:") for name in locations]}))
-    loaded = listed.withColumn("content", contents.asNondeterministic()("location"))
-    return loaded.select(*_file_columns(F.col("uri"), F.col("content").cast("string"), base))
+                return [source.read()]
+        except FileNotFoundError:
+            return []
+
+    @F.arrow_udf("array<binary>")
+    def contents(locations: pa.Array) -> pa.Array:
+        return pa.array([read(location) for location in locations.to_pylist()], pa.list_(pa.binary()))
+
+    location = F.col("location")
+    to_read = F.when(location.endswith(".csv"), F.col("size")).otherwise(0)
+    total, largest = listed.agg(F.sum(to_read), F.max(to_read)).first()
+    if total is None:
+        return []
+    tasks = total // PIECE_BYTES + 1
+    small = listed.where(to_read <= PIECE_BYTES).repartition(tasks)
+    loaded = small.select(location, F.explode(contents(location)).alias("content"))
+    files = [loaded.select(*_file_columns(_escaped(location), F.col("content").cast("string"), base))]
+    if largest > PIECE_BYTES:
+        files.append(_in_pieces(_lines_by_range(listed.where(to_read > PIECE_BYTES), PIECE_BYTES, tasks), base))
+    return files
+
+
+def _lines_by_range(listed: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
+    """The ``line`` at each ``place`` of large files, whose ranges of bytes are dealt out to ``tasks``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            lines = dict(read_lines(row["location"], row["start"], row["start"] + range_bytes))
+            if 0 in lines:
+                lines[0] = lines[0].removeprefix(codecs.BOM_UTF8)
+            if lines:
+                columns = [pa.repeat(row["location"], len(lines)), list(lines), list(lines.values())]
+                yield pa.record_batch(columns, ["location", "place", "line"])
+
+    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes)))
+    ranges = listed.select("location", starts.alias("start")).repartition(tasks)
+    found = ranges.mapInArrow(read, "location string, place long, line binary")
+    return found.select(_escaped(F.col("location")).alias("file_path"), "place", F.col("line").cast("string"))
 
 
 def _file_columns(uri: Column, raw: Column, base: str) -> list[Column]:
@@ -140,6 +191,11 @@ def _relative(uri: Column, base: str) -> Column:
     return F.concat(F.regexp_replace(path, _WRITTEN_PART, ""), name)
 
 
+def _escaped(location: Column) -> Column:
+    """A plain path in the form that ``_unescaped`` turns back into it."""
+    return F.replace(location, F.lit("%"), F.lit("%25"))
+
+
 def _unescaped(text: Column) -> Column:
     """Undo percent escapes. In a path, unlike in a query string, a plus is no space."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -1,5 +1,8 @@
 """Files that a task opens itself, on any store that Arrow reaches: a shared mount, HDFS, S3 or GCS."""
 
+import io
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyarrow import fs
 
@@ -10,6 +13,34 @@ def open_file(location: str) -> pa.NativeFile:
     return store.open_input_file(path)
 
 
+def read_lines(location: str, start: int, end: int) -> Iterator[tuple[int, bytes]]:
+    """The offset and content of each line that begins in a range of bytes. The last is read to its end."""
+    with open_file(location) as source:
+        source.seek(max(start - 1, 0))
+        lines = io.BufferedReader(source, 1 << 20)
+        offset = start - 1 + len(lines.readline(end - start + 1)) if start else 0
+        while offset < end and (line := lines.readline()):
+            yield offset, line.removesuffix(b"\n")
+            offset += len(line)
+
+
+def list_folder(location: str) -> list[tuple[str, int | None]]:
+    """The location and size of what lies directly in a folder, which may be gone. Subfolders have no size."""
+    store, path = locate(location)
+    entries = store.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    present = [entry for entry in entries if entry.type in (fs.FileType.File, fs.FileType.Directory)]
+    return [(f"{location.rstrip('/')}/{entry.base_name}", entry.size if entry.is_file else None) for entry in present]
+
+
+def is_reachable_folder(location: str) -> bool:
+    """Whether Arrow knows a path's store and finds a folder there."""
+    try:
+        store, path = locate(location)
+        return store.get_file_info(path).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def locate(location: str) -> tuple[fs.FileSystem, str]:
     """Arrow's store and path for an absolute Hadoop path, which unlike a URI has no escapes."""
     scheme, _, rest = location.partition(":")

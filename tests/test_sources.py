@@ -139,6 +139,34 @@ def test_names_that_spark_hides_are_read_but_its_own_markers_are_not(spark, tmp_
     assert dict(folders.read_folder(spark, str(tmp_path), ["ETH"]).collect()) == files
 
 
+def test_large_hidden_files_are_listed_by_tasks_and_read_in_pieces(spark, tmp_path, every_file_is_large, monkeypatch):
+    monkeypatch.delattr(filesystem, "hidden_files")
+    text = '"a",b\r\n' + "".join(f'"é\n{n}",{"x" * n * n}\n' for n in range(9)) + "last,row"
+    write_files(tmp_path, [("_old/big 1%.csv", f"\N{BYTE ORDER MARK}{text}")])
+    pieces = runtime.materialize(folders.read_folder(spark, str(tmp_path)))
+    assert pieces.count() > 5
+    schema = schemas.schema_of({"a": schemas.STRING, "b": schemas.STRING})
+    whole = frame(spark, schemas.RAW_FILE, [("_old/big 1%.csv", text)])
+    assert_same(csv_files.csv_records(pieces, schema), csv_files.csv_records(whole, schema))
+
+
+def test_an_io_error_on_a_hidden_file_fails_the_task(spark, tmp_path):
+    write_files(tmp_path, [("_a.csv", "a")])
+    files = folders.read_folder(spark, str(tmp_path))
+    (tmp_path / "_a.csv").unlink()
+    assert files.select("file_text").collect() == []
+    (tmp_path / "_a.csv").mkdir()
+    with pytest.raises(Exception, match="is a directory"):
+        files.collect()
+
+
+def test_a_store_that_tasks_cannot_list_is_still_read(spark, tmp_path):
+    files = {"a.csv": "a", "deep/blank.csv": "", ".notes": None}
+    write_files(tmp_path, files.items())
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounted.link./in", tmp_path.as_uri())
+    assert dict(folders.read_folder(spark, "viewfs://mounted/in").collect()) == files
+
+
 def test_files_that_a_path_filter_rules_out_are_never_opened(spark, tmp_path):
     write_files(tmp_path, [("batches/eth/2025-01-01/a.csv", "too long"), ("batches/eth/2025-01-02/a.csv", "ok")])
     files = snapshots.dated_files(folders.read_folder(spark, str(tmp_path)))
