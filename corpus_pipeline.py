@@ -18,6 +18,9 @@ from crowdtide.llm.near_duplicates import drop_near_duplicates
 from crowdtide.llm.quality_classifier import score_quality, train_quality_model
 from crowdtide.llm.tables import load_table
 
+# The least share of all words that balancing the languages aims to keep.
+MIN_KEPT_SHARE = 0.5
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on ``labels`` rejects. Without any label, all stay."""
@@ -37,8 +40,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def balance_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large languages in favour of the small ones. No document is repeated."""
-    return resample(docs, jobs.plan_domain_mixture(spark, sf_dir, docs=docs, max_rate=1.0))
+    """Thin out the large languages in favour of the small ones. No document is repeated.
+
+    A language too small to reach its share with ``MIN_KEPT_SHARE`` of all words kept stays short of that share.
+    """
+    rated = jobs.plan_domain_mixture(spark, sf_dir, docs=docs, max_rate=1.0, min_kept_share=MIN_KEPT_SHARE)
+    return resample(docs, rated)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

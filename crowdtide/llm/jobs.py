@@ -104,13 +104,15 @@ def plan_domain_mixture(
     weights: Sequence[str] = (),
     exponent: float = 0.7,
     max_rate: float = 4.0,
+    min_kept_share: float = 0.0,
     docs: DataFrame | None = None,
 ) -> DataFrame:
     """Give each document the sampling rate and the copies that bring the domains to their target shares of words.
 
     The documents in ``labels`` have been reviewed, so their ``domain_col`` teaches the classifier; every document is
     then placed by its text alone. ``weights`` are written like en=0.5. Without them a domain's target follows its
-    present size to the power of ``exponent``.
+    present size to the power of ``exponent``. A domain too scarce to reach its share with ``min_kept_share`` of all
+    words kept stays short of it.
     """
     docs = _documents(spark, data_dir, docs)
     reviewed = docs.select("doc_id", domain_col).join(load_table(spark, data_dir, "labels"), "doc_id", "left_semi")
@@ -118,7 +120,9 @@ def plan_domain_mixture(
     classified = domains.with_domain_posteriors(docs.select("doc_id", "text"), model)
     members = runtime.materialize(classified.select("doc_id", F.col("n_words").alias("n_tokens"), "posteriors"))
     targets = {name: float(weight) for name, _, weight in (pair.rpartition("=") for pair in weights)}
-    mixture = mixing.fit_mixture(members, model.domains, targets or None, exponent=exponent, max_rate=max_rate)
+    mixture = mixing.fit_mixture(
+        members, model.domains, targets or None, exponent=exponent, max_rate=max_rate, min_kept_share=min_kept_share
+    )
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
     shares = (mixture.targets / (mixture.targets.sum() or 1)).tolist()
     return mixing.with_rates(members, mixture).select(

@@ -53,6 +53,7 @@ def fit_mixture(
     exponent: float = 0.7,
     total_tokens: float | None = None,
     max_rate: float = 4.0,
+    min_kept_share: float = 0.0,
     tolerance: float = 1e-3,
     max_steps: int = 50,
     tokens_col: str = "n_tokens",
@@ -61,7 +62,8 @@ def fit_mixture(
 
     ``weights`` are the domains' relative targets, with 0 for one that is not named. Without them, a domain's weight is
     its present tokens to the power of ``exponent``, which lifts the small ones. ``total_tokens`` defaults to the size
-    of the corpus, or less if ``max_rate`` allows a domain no more.
+    of the corpus, or less if ``max_rate`` allows a domain no more. A domain so scarce that it would bring the total
+    below ``min_kept_share`` of the corpus does not set it: it gives all it can and stays short, with a warning.
 
     The descent starts from equal rates and ends when every domain is within ``tolerance`` of its target. Targets that
     cannot be met give the closest mixture and a warning. A domain without tokens is left out. A row with null or
@@ -69,6 +71,8 @@ def fit_mixture(
     """
     if max_rate <= 0 or min((weights or {}).values(), default=0) < 0 or set(weights or ()) - set(domains):
         raise ValueError(f"max_rate must be positive, and weights must be nonnegative and for some of {list(domains)}.")
+    if not 0 <= min_kept_share <= 1:
+        raise ValueError("min_kept_share must be from 0 to 1.")
     size = len(domains)
     tokens = F.greatest(F.col(tokens_col).cast("double"), F.lit(0.0))
     with scratch_tables(members.sparkSession) as save:
@@ -77,6 +81,12 @@ def fit_mixture(
         available = gram.sum(axis=1)
         wanted = available**exponent if weights is None else np.array([weights.get(name, 0.0) for name in domains])
         targets = _targets(available, wanted, total_tokens, max_rate)
+        if total_tokens is None and 0 < targets.sum() < min_kept_share * available.sum():
+            due = _enlarged(targets, available, max_rate, min_kept_share)
+            targets = np.minimum(due, max_rate * available)
+            scarce = [name for name, short in zip(domains, targets < (1 - tolerance) * due) if short]
+            if scarce:
+                log.warning("%s have too few tokens for their weights and stay short.", scarce)
         rate = float(min(targets.sum() / available.sum(), max_rate)) if available.any() else min(1.0, max_rate)
         mixture = Mixture(list(domains), available, targets, rate * available, rate, max_rate)
 
@@ -136,6 +146,18 @@ def _targets(available: np.ndarray, weights: np.ndarray, total: float | None, ma
     return shares * (min(available.sum(), *(max_rate * available[used] / shares[used])) if total is None else total)
 
 
+def _enlarged(targets: np.ndarray, available: np.ndarray, max_rate: float, min_kept_share: float) -> np.ndarray:
+    """``targets`` grown so that ``min_kept_share`` of the corpus or more is kept, and at most its size.
+
+    Each domain bounds the total by what is kept when it runs out. A bound that lies below the floor by some factor is
+    put above it by that factor, so a domain loses its say gradually as it gets scarcer.
+    """
+    most, floor = max_rate * available, min_kept_share * available.sum()
+    factors = np.sort(most[targets > 0] / targets[targets > 0])
+    kept = np.minimum(np.outer(factors, targets), most).sum(axis=1)
+    return targets * np.interp(min(available.sum(), *np.maximum(kept, floor**2 / kept)), kept, factors)
+
+
 def _expected_tokens(rows: DataFrame, mixture: Mixture) -> np.ndarray:
     return _summed(rows, len(mixture.domains), lambda tokens, shares: (tokens * mixture.rates(shares)) @ shares)
 

@@ -37,6 +37,13 @@ def test_rates_worked_out_by_hand_with_odd_rows_and_a_target_out_of_reach(spark,
         fit_mixture(members, "abc", {"typo": 1})
 
 
+def test_a_domain_too_scarce_for_the_least_kept_share_does_not_set_the_total(spark, caplog):
+    members = frame(spark, MEMBERS, zip(range(3), [9000, 1000, 10], np.eye(3).tolist())).coalesce(1)
+    mixture = fit_mixture(members, "abc", max_rate=1, min_kept_share=0.5)
+    assert mixture.rates(np.eye(3)) == pytest.approx([(1 / 9) ** 0.3, 1, 1])
+    assert "['c'] have too few tokens" in caplog.text
+
+
 def test_resampling_repeats_and_drops_rows_and_keeps_their_columns(spark):
     docs = frame(spark, "doc_id long, copies string", [(1, "a"), (2, "b"), (3, "c"), (3, "c"), (None, "d")])
     rated = frame(spark, "doc_id long, copies long", [(1, 0), (2, 3), (3, 1), (3, 1), (None, 1)])

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 import corpus_pipeline
 from crowdtide import runtime
-from tests.helpers import arrow_table, write_table
+from tests.helpers import arrow_table, column, frame, write_table
 from tests.llm.corpus import SCHEMAS, document_rows, edited, prose, write_folder
 
 
@@ -40,3 +40,12 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, mo
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path)).collect() == []
+
+
+def test_a_tiny_language_stays_whole_without_shrinking_the_others(spark, tmp_path):
+    languages = ["en"] * 150 + ["de"] * 50 + ["fr"]
+    rows = [(n, prose(100, n, lang), lang, None, None) for n, lang in enumerate(languages)]
+    data_dir = write_folder(tmp_path, labels=[(row[0], 1, 0) for row in rows])
+    kept = column(corpus_pipeline.balance_languages(spark, frame(spark, SCHEMAS["documents"], rows), data_dir), "lang")
+    assert (kept.count("fr"), kept.count("de")) == (1, 50)
+    assert 95 < kept.count("en") < 120
