@@ -4,6 +4,7 @@ Operators never build windows over a series themselves. They ask a ``Series`` fo
 totals or moving averages. A plain ``Series`` answers with one window per key, which costs a whole chain of operators
 a single shuffle and suits bars, whose number per coin the calendar limits. ``sized_for`` checks that premise and
 hands back a ``SlicedSeries`` where it fails, which gives the same answers without putting any series into one task.
+A chain of operators that runs through ``apply`` pays for slicing only on the rows of the series that need it.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from crowdtide import runtime
 from crowdtide.functions.numbers import total
+from crowdtide.operators.skew import as_lookup
 from crowdtide.operators.smoothing import Average, smooth
 from crowdtide.operators.tables import join_on_keys, top_per_group
 
@@ -25,6 +27,9 @@ Columns = Mapping[str, Column]
 # The longest series that one task is given whole. That is two centuries of hourly bars, or four years of minutes.
 MAX_SERIES_ROWS = 2_000_000
 
+# The cuts between slices are chosen from so many sampled times per slice.
+_SAMPLES_PER_SLICE = 20
+
 
 class Fold(NamedTuple):
     """A running value: the aggregate that computes it, and how an earlier and a later result combine."""
@@ -56,18 +61,37 @@ class Series:
         return replace(self, keys=(*keys, *self.keys))
 
     def sized_for(self, rows: DataFrame) -> "Series":
-        """This series if none in ``rows`` is too long for one task, else its sliced form.
+        """This series if none in ``rows`` is too long for one task, else a sliced form that knows which ones are.
 
         The check reads only the key and time columns, and is skipped for small tables and for series of dates.
         """
         if dict(rows.dtypes)[self.time] == "date" or runtime.is_small(rows):
             return self
-        lengths = rows.groupBy(*self.keys).agg(F.approx_count_distinct(self.time).alias("length"))
-        longest, overall = lengths.agg(F.max("length"), F.sum("length")).first()
-        if (longest or 0) <= MAX_SERIES_ROWS:
-            return self
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        return SlicedSeries(self.keys, self.time, max(math.ceil(overall / MAX_SERIES_ROWS), 4 * cores))
+        lengths = rows.groupBy(*self.keys).agg(F.approx_count_distinct(self.time).alias("_length"))
+        with runtime.cached(lengths.where(F.col("_length") > MAX_SERIES_ROWS)) as long:
+            overall = long.agg(F.sum("_length")).first()[0]
+            if not overall:
+                return self
+            long_keys = as_lookup(long.select(*self.keys))
+        slices = max(math.ceil(overall / MAX_SERIES_ROWS), 4 * rows.sparkSession.sparkContext.defaultParallelism)
+        sliced = self.sliced(join_on_keys(rows, long_keys, self.keys, "left_semi"), slices, overall)
+        return replace(sliced, long_keys=long_keys)
+
+    def sliced(self, rows: DataFrame, slices: int, length: int | None = None) -> "SlicedSeries":
+        """This series cut where ``rows``, which hold about ``length`` times, fall into ``slices`` of similar size."""
+        place = F.struct(*self.row_key)
+        one_in = max((length or rows.count()) // (slices * _SAMPLES_PER_SLICE), 1)
+        places = F.sort_array(F.collect_set(place)).alias("places")
+        sampled = rows.where(F.pmod(F.xxhash64(place), one_in) == 0).agg(places)
+        stride = F.ceil(F.size("places") / slices)
+        chosen = F.filter("places", lambda _, index: (index > 0) & (index % stride == 0))
+        # A literal is shared by all rows of a task, where a joined array would be copied into each.
+        cuts = F.from_json(F.lit(sampled.select(F.to_json(chosen)).first()[0]), sampled.schema["places"].dataType)
+        return SlicedSeries(self.keys, self.time, _rank_among(place, F.sort_array(cuts), slices))
+
+    def apply(self, work: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
+        """The result of ``work(*tables, series)``, a chain of operators in which no series affects another."""
+        return work(*tables, self)
 
     def with_nearby(
         self, rows: DataFrame, build: Callable[[WindowSpec], Columns], before: int = 0, after: int = 0
@@ -94,15 +118,26 @@ class Series:
         return smooth(rows, self.keys, self.time, averages)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class SlicedSeries(Series):
-    """Series that are cut into consecutive stretches, ``slices`` of about equal size in all.
+    """Series that are cut into consecutive stretches. The cuts are chosen once, and ``slice_of`` applies them to a row.
 
     Each operation works on the slices in parallel. What a slice needs to know of the others comes from a summary
-    of one row per slice.
+    of one row per slice. ``long_keys`` names the series that are too long for a task, if there may be others too.
     """
 
-    slices: int
+    slice_of: Column
+    long_keys: DataFrame | None = None
+
+    def apply(self, work: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
+        """Only the long series are worked on in slices. The others take the plain plan, which has no checkpoint."""
+        if self.long_keys is None:
+            return work(*tables, self)
+        short, long = (
+            [join_on_keys(table, self.long_keys, self.long_keys.columns, how) for table in tables]
+            for how in ("left_anti", "left_semi")
+        )
+        return work(*short, Series(self.keys, self.time)).unionByName(work(*long, replace(self, long_keys=None)))
 
     def with_nearby(
         self, rows: DataFrame, build: Callable[[WindowSpec], Columns], before: int = 0, after: int = 0
@@ -156,9 +191,8 @@ class SlicedSeries(Series):
         return Series((*self.keys, "_slice"), self.time)
 
     def _cut(self, rows: DataFrame) -> DataFrame:
-        """Number the slices in time order. The checkpoint fixes the sampled bounds for every later reader."""
-        ranged = rows.repartitionByRange(self.slices, *self.row_key)
-        return runtime.materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+        """The rows with their ``_slice``. They are read for the summaries and for the result, hence the checkpoint."""
+        return runtime.materialize(rows.withColumn("_slice", self.slice_of))
 
     def _joined_by_slice(self, cut: DataFrame, per_series: DataFrame) -> DataFrame:
         per_slice = join_on_keys(cut.select(*self._stretch.keys).distinct(), per_series, self.keys)
@@ -197,6 +231,14 @@ class SlicedSeries(Series):
         return summaries.withColumns({seed: chained(F.col(seed)) for seed in seeds})
 
 
+def _rank_among(value: Column, cuts: Column, most: int) -> Column:
+    """How many of at ``most`` so many sorted ``cuts`` are not above a value, by binary search."""
+    steps = F.lit([1 << bit for bit in reversed(range(most.bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda rank, step: F.when(F.get(cuts, rank + step - 1) <= value, rank + step).otherwise(rank)
+    )
+
+
 def _ordered(keys: Sequence[str], time: str, backward: bool = False) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(F.desc(time) if backward else F.asc(time))
 

@@ -24,21 +24,23 @@ def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
 
 
-def salted_join(many: DataFrame, one: DataFrame, key: str, spread_by: str, census: DataFrame) -> DataFrame:
-    """An inner join that spreads each hot key of ``many`` over as many tasks as it needs.
+def salted_join(
+    many: DataFrame, one: DataFrame, key: str, spread_by: str, census: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that spreads each hot key of ``many`` over as many tasks as it needs.
 
     ``census`` is a cheap table with about the key frequencies of ``many``. Rows of a hot key are dealt out by a hash
     of ``spread_by``, and only the hot keys' rows of ``one`` are replicated.
     """
     if runtime.is_small(census):
-        return many.join(one, key)
+        return many.join(one, key, how)
     counts = census.groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
     hottest = counts.orderBy(F.desc("count"), key).limit(MAX_SALTED_KEYS)
     hot = F.broadcast(hottest.select(key, F.ceil(F.col("count") / HOT_KEY_ROWS).cast("int").alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     dealt = many.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
     copied = one.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"]).drop("_salt")
+    return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:

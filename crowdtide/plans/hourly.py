@@ -5,6 +5,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from crowdtide.functions.times import COLLECTOR_ZONE
 from crowdtide.models.text import Scorer, StrictScorer
 from crowdtide.operators import datasets, hourly, indicators, lead_lag, prices, sentiment
 from crowdtide.operators.hourly import PATCHY_DATES
+from crowdtide.operators.series import Series
 from crowdtide.operators.skew import matching
 from crowdtide.operators.tables import exclude_dates
 from crowdtide.plans import inputs
@@ -46,7 +48,7 @@ def sentiment_lead_lag(
     """Correlate each sentiment index with the returns of the hours around it. At positive lags sentiment is first."""
     bars, series = inputs.hourly_bars(spark, data_dir)
     readings = exclude_dates(load_table(spark, data_dir, "sentiment_history"), excluded_dates)
-    return lead_lag.lead_lag(readings, bars, series, zone, max_lag)
+    return series.apply(partial(lead_lag.lead_lag, zone=zone, max_lag=max_lag), readings, bars)
 
 
 def hourly_sentiment_grid(
@@ -67,7 +69,7 @@ def hourly_sentiment_features(
 def hourly_log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every coin's bar-to-bar log returns of the four prices and the volume."""
     bars, series = inputs.hourly_bars(spark, data_dir)
-    return prices.log_diffs(bars, series).drop(*schemas.BAR_VALUES)
+    return series.apply(prices.log_diffs, bars).drop(*schemas.BAR_VALUES)
 
 
 def clip_bars_to_sentiment(
@@ -76,7 +78,7 @@ def clip_bars_to_sentiment(
     """Keep each coin's hourly bars from the first to the last day on which it has sentiment."""
     bars, series = inputs.hourly_bars(spark, data_dir)
     readings = exclude_dates(load_table(spark, data_dir, "sentiment_history"), excluded_dates)
-    return hourly.clip_to_readings(bars, readings, series)
+    return series.apply(hourly.clip_to_readings, bars, readings)
 
 
 def join_price_sentiment(
@@ -104,34 +106,37 @@ def posts_to_hourly_features(
     posts = exclude_dates(sentiment.filed_posts(load_posts(spark, data_dir)), excluded_dates)
     chosen = StrictScorer(inputs.sentiment_scorer(spark, data_dir, scorer))
     readings = materialize(sentiment.snapshot_sentiment(matching(posts, traded), chosen))
-    return hourly.hourly_features(bars, readings, series, zone=zone, excluded_dates=())
+    return series.apply(partial(hourly.hourly_features, zone=zone, excluded_dates=()), bars, readings)
 
 
 def close_ema(spark: SparkSession, data_dir: str, *, spans: Sequence[int] = (25, 50)) -> DataFrame:
     """Smooth every coin's hourly close with exponential moving averages over its whole history."""
     bars, series = inputs.hourly_bars(spark, data_dir)
     closes = indicators.priced_bars(bars).select(*series.row_key, "close_price")
-    return indicators.ema(closes, series, "close_price", *spans)
+    return series.apply(lambda rows, kind: indicators.ema(rows, kind, "close_price", *spans), closes)
 
 
 def hull_moving_average(spark: SparkSession, data_dir: str, *, span: int = indicators.HULL_SPAN) -> DataFrame:
     """Compute a Hull-style moving average of every coin's hourly close, which lags little, and its gradient."""
+
+    def smooth(closes: DataFrame, kind: Series) -> DataFrame:
+        return indicators.hull_gradient(indicators.hull_ma(closes, kind, span=span).drop("close_price"), kind)
+
     bars, series = inputs.hourly_bars(spark, data_dir)
-    closes = indicators.priced_bars(bars).select(*series.row_key, "close_price")
-    return indicators.hull_gradient(indicators.hull_ma(closes, series, span=span).drop("close_price"), series)
+    return series.apply(smooth, indicators.priced_bars(bars).select(*series.row_key, "close_price"))
 
 
 def average_true_range(spark: SparkSession, data_dir: str, *, span: int = indicators.ATR_SPAN) -> DataFrame:
     """Measure every coin's hourly volatility as its average true range."""
     bars, series = inputs.hourly_bars(spark, data_dir)
     ranges = indicators.priced_bars(bars).select(*series.row_key, *indicators.RANGE_PRICES)
-    return indicators.atr(ranges, series, span).drop(*indicators.RANGE_PRICES)
+    return series.apply(partial(indicators.atr, span=span), ranges).drop(*indicators.RANGE_PRICES)
 
 
 def trend_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every hourly bar, with hindsight, as a turn up or down or as part of the trend that followed one."""
     bars, series = inputs.hourly_bars(spark, data_dir)
-    labelled = indicators.label_bars(bars.select(*series.row_key, *indicators.RANGE_PRICES), series)
+    labelled = series.apply(indicators.label_bars, bars.select(*series.row_key, *indicators.RANGE_PRICES))
     return labelled.select(*series.row_key, "raw_label", "trend_label", "train_label", "class_idx")
 
 
@@ -151,8 +156,13 @@ def build_hourly_training_set(
     excluded_dates: Sequence[str] = PATCHY_DATES,
 ) -> DataFrame:
     """Go from hourly bars and sentiment readings to scaled, labelled windows, split in time order."""
-    rows, series = inputs.hourly_features(spark, data_dir, zone, excluded_dates, labelled=True)
-    samples = datasets.build_training_set(rows, series, schemas.HOURLY_FEATURES, lookback)
+
+    def build(bars: DataFrame, readings: DataFrame, kind: Series) -> DataFrame:
+        rows = hourly.hourly_features(bars, readings, kind, labelled=True, zone=zone, excluded_dates=excluded_dates)
+        return datasets.build_training_set(rows, kind, schemas.HOURLY_FEATURES, lookback)
+
+    bars, series = inputs.hourly_bars(spark, data_dir)
+    samples = series.apply(build, bars, load_table(spark, data_dir, "sentiment_history"))
     return samples.select(*series.row_key, "features", "class_idx", "one_hot", "split_name")
 
 

@@ -1,6 +1,7 @@
 """Inputs that several jobs prepare in the same way."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,8 +48,8 @@ def hourly_features(
     """The complete hourly feature rows, with close and class if ``labelled``, and their kind of series."""
     bars, series = hourly_bars(spark, data_dir)
     readings = load_table(spark, data_dir, "sentiment_history")
-    rows = hourly.hourly_features(bars, readings, series, labelled=labelled, zone=zone, excluded_dates=excluded_dates)
-    return rows, series
+    build = partial(hourly.hourly_features, labelled=labelled, zone=zone, excluded_dates=excluded_dates)
+    return series.apply(build, bars, readings), series
 
 
 def signal_scorer(spark: SparkSession, data_dir: str, model: str, supplied: text.Scorer | None = None) -> text.Scorer:

@@ -6,6 +6,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A table below this size is a fraction of one input split, so no group in it can overload a task.
 SMALL_TABLE_BYTES = 16 * 1024 * 1024
 
+# Cuts the lineage of rows by computing them into the shared folder.
+Save = Callable[[DataFrame], DataFrame]
+
 _setup = threading.Lock()
 
 
@@ -61,6 +65,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def saved(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like ``materialize``, but as a new Parquet table, which is smaller and is read column by column."""
+    spark = rows.sparkSession
+    path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextlib.contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Save]:
+    """Gives a function like ``saved`` whose tables are removed when the block ends."""
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    try:
+        yield partial(saved, folder=folder)
+    finally:
+        filesystem.discard(spark, folder)
+
+
 @contextlib.contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Unlike a checkpoint, this leaves nothing behind."""

@@ -124,7 +124,9 @@ SIZE_AWARE = [
     signals.daily_signal_summary,
     sentiment.batch_folder_sentiment,
     sentiment.merge_sentiment_results,
+    hourly.sentiment_lead_lag,
     hourly.posts_to_hourly_features,
+    hourly.hull_moving_average,
     hourly.build_hourly_training_set,
     daily.export_price_history,
     daily.trailing_candles,

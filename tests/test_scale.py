@@ -54,7 +54,7 @@ def lopsided(spark):
 @pytest.mark.parametrize("operation", OPERATIONS)
 def test_sliced_series_give_the_same_answers(lopsided, operation, slices):
     apply = OPERATIONS[operation]
-    assert_same(apply(SlicedSeries(("symbol",), "ts", slices), lopsided), apply(HOURLY, lopsided))
+    assert_same(apply(HOURLY.sliced(lopsided, slices), lopsided), apply(HOURLY, lopsided))
 
 
 def test_only_long_series_are_sliced(lopsided, every_key_is_hot):
@@ -63,6 +63,25 @@ def test_only_long_series_are_sliced(lopsided, every_key_is_hot):
     assert HOURLY.sized_for(fetched_often) is HOURLY
 
 
+def test_the_cuts_are_a_literal_and_give_slices_of_similar_size(spark):
+    rows = spark.range(20_000).select(F.lit("eth").alias("symbol"), F.timestamp_seconds(F.pow("id", 2)).alias("ts"))
+    cut = rows.withColumn("slice", HOURLY.sliced(rows, 10).slice_of)
+    assert "from_json" not in cut._jdf.queryExecution().optimizedPlan().toString()
+    slices = column(cut, "slice", "ts")
+    assert slices == sorted(slices)
+    assert len(set(slices)) == 10 and max(Counter(slices).values()) < 4_000
+
+
+def test_only_the_rows_of_a_long_series_are_checkpointed(lopsided, every_key_is_hot, monkeypatch):
+    def chain(rows, series):
+        return OPERATIONS["totals"](series, OPERATIONS["product"](series, OPERATIONS["averages"](series, rows)))
+
+    series, stored, materialize = HOURLY.sized_for(lopsided), set(), runtime.materialize
+    monkeypatch.setattr(runtime, "materialize", lambda rows: stored.update(column(rows, "symbol")) or materialize(rows))
+    assert_same(series.apply(chain, lopsided), chain(lopsided, HOURLY))
+    assert stored == {"hot"}
+
+
 def test_averages_carry_over_arrow_batches(spark, lopsided):
     expected, average = [], {}
     for row in records(lopsided.dropna(subset="symbol"), "symbol", "ts"):
