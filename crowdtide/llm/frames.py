@@ -1,20 +1,19 @@
-"""DataFrame steps that the corpus operators share: batched text functions, scratch tables, lookups and samples."""
+"""DataFrame steps that the corpus operators share: batched text functions, lookups and samples."""
 
-import contextlib
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from crowdtide import runtime
 from crowdtide.llm.words import boundaries
-from crowdtide.sources import filesystem
+from crowdtide.operators.skew import salted_join
 
 # Texts are worked on in chunks of about this size, whose arrays stay within a processor's cache.
 CHUNK_BYTES = 512 * 1024
@@ -79,30 +78,21 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-@contextlib.contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Gives a function that cuts lineage by writing rows to a new table in the shared folder and reading them back.
-
-    Unlike a checkpoint, such a table is read column by column. The tables are removed when the block ends.
-    """
-    folder = f"{runtime.shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-
-    def save(rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
-    try:
-        yield save
-    finally:
-        filesystem.discard(spark, folder)
-
-
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table of flat rows for broadcasting if its measured size allows. Otherwise a join shuffles it."""
     return F.broadcast(stored) if _fits_broadcast(stored) else stored
 
 
+def join_stored(rows: DataFrame, stored: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left join with a stored table of flat rows, in which no task gets all ``rows`` of a hot key.
+
+    The table is broadcast if its measured size allows. Otherwise hot keys are salted by a hash of ``spread_by``.
+    """
+    if _fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), key, how)
+    return salted_join(rows, stored, key, spread_by, rows, how)
+
+
 def as_verdicts(stored: DataFrame) -> DataFrame:
     """Prepare a stored table of flat rows for a join with whole documents.
 
@@ -120,6 +110,19 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: dict[str, Column], how: str
     return (joined.withColumns(added) if added else joined).drop(*aliases.values())
 
 
+def keep_marked(docs: DataFrame, marks: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The documents whose row of ``doc_id`` and ``text_hash`` in ``marks`` is ``kept``. Of repeated rows one stays."""
+    counted = marks.groupBy("doc_id", "text_hash", "kept").count()
+    # Most documents stay as they are, so only the others are looked up.
+    exceptions = runtime.materialize(counted.where("NOT kept OR count > 1").drop("count"))
+    keys = {"doc_id": F.col(id_col), "text_hash": F.xxhash64(text_col)}
+    single = attach(docs, as_verdicts(exceptions.drop("kept")), keys, "left_anti")
+    repeated = exceptions.where("kept").drop("kept")
+    if repeated.isEmpty():
+        return single
+    return single.union(attach(docs, as_verdicts(repeated), keys, "left_semi").dropDuplicates([id_col, text_col]))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, id_col: str = "doc_id") -> DataFrame:
     """At most ``max_rows`` documents with the columns of their row in ``labels``, chosen by a hash of the id.
 

@@ -1,4 +1,4 @@
-"""The corpus jobs. Each takes a session and a data folder, has keyword options, and returns a row per input row.
+"""The corpus jobs. Each takes a session and a data folder, has keyword options, and returns a report.
 
 Jobs that write take an ``output_dir``. Without one they write to a new folder under ``spark.checkpoint.dir``.
 """
@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from crowdtide import runtime
 from crowdtide.errors import ModelError
-from crowdtide.llm import decontamination, domains, line_dedup, mixing, pii, quality_classifier, token_shards
+from crowdtide.llm import decontamination, domains, line_dedup, mixing, pii, quality_classifier, spelling, token_shards
 from crowdtide.llm.minhash import MinHash
 from crowdtide.llm.near_duplicates import find_near_duplicates
+from crowdtide.llm.prefix_trie import build_prefix_trie, digest_endings
 from crowdtide.llm.quality_rules import apply_quality_rules
+from crowdtide.llm.simhash import SimHash, find_simhash_duplicates
 from crowdtide.llm.tables import load_table
 from crowdtide.llm.warc_reader import read_warc
 from crowdtide.llm.warc_writer import PAGE_ID, REFERS_TO_PAGE_ID, write_warc
@@ -168,6 +170,42 @@ def group_near_duplicates(
     return find_near_duplicates(docs, MinHash(shingle_words, min_percent)).drop("text_hash")
 
 
+def describe_prefix_trie(
+    spark: SparkSession, data_dir: str, *, turns: DataFrame | None = None, conversations: DataFrame | None = None
+) -> DataFrame:
+    """Give every distinct beginning of a conversation its members, its branches and the bytes that sharing it saves.
+
+    ``turns`` defaults to the table ``conversations``. A node is named by its depth and its smallest member.
+    """
+    trie = build_prefix_trie(load_table(spark, data_dir, "conversations") if turns is None else turns, conversations)
+    figures = "n_convs", "n_children", "n_leaves", "saved_tokens"
+    return digest_endings(trie).select("conv_id", "depth", "parent_conv_id", *figures, "ends_sha256")
+
+
+def group_by_simhash(spark: SparkSession, data_dir: str, *, shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """Give every document its fingerprint and its group of near fingerprints, and mark the one of each that stays."""
+    groups = find_simhash_duplicates(load_table(spark, data_dir, "documents"), SimHash(shingle_words, radius))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))).drop("text_hash")
+
+
+def group_spellings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_length: int = 5,
+    min_count: int = 3,
+    occurrences: DataFrame | None = None,
+) -> DataFrame:
+    """List the corpus's words, each with the more frequent spelling that it is a variant of.
+
+    ``occurrences`` has a row for every use of a ``word``, and defaults to the runs of letters in the documents.
+    """
+    if occurrences is None:
+        occurrences = spelling.word_occurrences(load_table(spark, data_dir, "documents"), min_length=min_length)
+    vocabulary = spelling.count_words(occurrences, min_length=min_length, min_count=min_count)
+    return spelling.group_spelling_variants(vocabulary)
+
+
 def _documents(spark: SparkSession, data_dir: str, docs: DataFrame | None) -> DataFrame:
     return load_table(spark, data_dir, "documents") if docs is None else docs
 

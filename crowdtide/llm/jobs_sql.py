@@ -112,3 +112,33 @@ WITH RECURSIVE split AS (
 SELECT doc_id, n AS n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
 FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n
 """
+
+# Takes a statement for the ``conv_id``, ``depth``, ``role`` and ``text`` of every turn.
+PREFIX_TRIE_OF = """
+WITH turns AS ({}), steps AS (
+    SELECT conv_id, depth, strlen(text) AS bytes,
+        list([role, text]) OVER (PARTITION BY conv_id ORDER BY depth) AS path
+    FROM turns UNION ALL SELECT DISTINCT conv_id, 0, 0, [] FROM conversations
+), visits AS (
+    SELECT *, depth = max(depth) OVER (PARTITION BY conv_id) AS is_last FROM steps
+), nodes AS (
+    SELECT path, depth, bytes, min(conv_id) AS conv_id, count(*) AS n_convs, bool_and(is_last) AS is_leaf,
+        sha256(coalesce(string_agg(conv_id::VARCHAR, ',' ORDER BY conv_id) FILTER (is_last), '')) AS ends_sha256
+    FROM visits GROUP BY path, depth, bytes
+), subtrees AS (
+    SELECT path[:above] AS path, count(*) FILTER (depth = above + 1) AS n_children,
+        count(*) FILTER (is_leaf) AS n_leaves, sum((n_convs - 1) * bytes)::BIGINT AS saved_tokens
+    FROM (SELECT *, unnest(range(depth + 1)) AS above FROM nodes) GROUP BY 1
+)
+SELECT node.conv_id, node.depth, parent.conv_id AS parent_conv_id, node.n_convs, n_children, n_leaves, saved_tokens,
+    node.ends_sha256
+FROM nodes node JOIN subtrees ON subtrees.path = node.path
+LEFT JOIN nodes parent ON parent.depth = node.depth - 1 AND parent.path = node.path[:node.depth - 1]
+"""
+
+PREFIX_TRIE = PREFIX_TRIE_OF.format("""
+    SELECT conv_id, role, text, row_number() OVER (
+        PARTITION BY conv_id ORDER BY turn NULLS FIRST, role, sha256(strlen(role) || ':' || role || ':' || text)
+    ) AS depth
+    FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations)
+""")

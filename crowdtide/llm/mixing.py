@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtide import runtime
-from crowdtide.llm.frames import as_verdicts, scratch_tables, unused_name
+from crowdtide.llm.frames import as_verdicts, unused_name
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def fit_mixture(
         raise ValueError("min_kept_share must be from 0 to 1.")
     size = len(domains)
     tokens = F.greatest(F.col(tokens_col).cast("double"), F.lit(0.0))
-    with scratch_tables(members.sparkSession) as save:
+    with runtime.scratch_tables(members.sparkSession) as save:
         rows = save(members.select(tokens.alias("tokens"), _posteriors(size).alias("posteriors")))
         gram = _summed(rows, size, lambda tokens, shares: (shares.T * tokens) @ shares)
         available = gram.sum(axis=1)

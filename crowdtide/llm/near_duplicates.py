@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from crowdtide import runtime
 from crowdtide.llm.components import connected_components
-from crowdtide.llm.frames import as_verdicts, attach, broadcast_if_small, list_array, scratch_tables, with_text_columns
+from crowdtide.llm.frames import broadcast_if_small, keep_marked, list_array, with_text_columns
 from crowdtide.llm.minhash import MinHash
 from crowdtide.llm.words import boundaries, ranges
 
@@ -48,7 +48,7 @@ def find_near_duplicates(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    with scratch_tables(docs.sparkSession) as store:
+    with runtime.scratch_tables(docs.sparkSession) as store:
         sketches = store(_sketches(texts, minhash))
         first = F.min(F.struct("doc_id", "text_hash", "bands", "signature")).alias("first")
         sets = store(sketches.dropna().groupBy("set_hash").agg(first).select("set_hash", "first.*"))
@@ -74,15 +74,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents that ``find_near_duplicates`` keeps, with their own columns. Of repeated rows one stays."""
     groups = find_near_duplicates(docs, minhash, id_col=id_col, text_col=text_col)
-    counted = groups.groupBy("doc_id", "text_hash", "kept").count()
-    # Most documents stay as they are, so only the others are looked up.
-    exceptions = runtime.materialize(counted.where("NOT kept OR count > 1").drop("count"))
-    keys = {"doc_id": F.col(id_col), "text_hash": F.xxhash64(text_col)}
-    single = attach(docs, as_verdicts(exceptions.drop("kept")), keys, "left_anti")
-    repeated = exceptions.where("kept").drop("kept")
-    if repeated.isEmpty():
-        return single
-    return single.union(attach(docs, as_verdicts(repeated), keys, "left_semi").dropDuplicates([id_col, text_col]))
+    return keep_marked(docs, groups, id_col, text_col)
 
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:

@@ -3,6 +3,7 @@
 - ``documents``: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
 - ``labels``: ``doc_id`` and ``quality``, 0 or 1, for the documents that someone has reviewed
 - ``benchmark``: ``item_id``, ``text``
+- ``conversations``: ``conv_id``, ``turn``, ``role``, ``text``
 - ``pages``: ``page_id``, ``url``, ``html``
 - ``pii_examples``: ``text`` and ``spans``, a list of ``kind``, ``start`` and ``end``
 """

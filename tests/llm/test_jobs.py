@@ -13,6 +13,7 @@ STATEMENTS = {
     jobs.deduplicate_lines: jobs_sql.DEDUPLICATED_LINES,
     jobs.report_contamination: jobs_sql.CONTAMINATION,
     jobs.group_near_duplicates: jobs_sql.NEAR_DUPLICATE_GROUPS,
+    jobs.describe_prefix_trie: jobs_sql.PREFIX_TRIE,
 }
 
 
@@ -27,6 +28,7 @@ def data_dir(spark, tiny, tmp_path_factory):
         documents=sample("documents") + document_rows(odd, lang=None, first_id=1000),
         pages=sample("pages") + [(1000 + number, None, text) for number, text in enumerate(odd)],
         benchmark=sample("benchmark") + list(enumerate(ODD_TEXTS, start=99)),
+        conversations=sample("conversations") + [(1000 + n % 14, n // 20 or None, None, t) for n, t in enumerate(odd)],
     )
 
 

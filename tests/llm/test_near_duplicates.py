@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from crowdtide import runtime
 from crowdtide.llm import frames, near_duplicates
 from crowdtide.llm.components import connected_components
 from crowdtide.llm.minhash import MinHash
@@ -62,7 +63,7 @@ def test_components_of_a_shuffled_path_a_hub_and_odd_links(spark):
     path = random.Random(0).sample(range(40), 40)
     links = [*itertools.pairwise(path), *((999, leaf) for leaf in range(100, 400))]
     links += [(-1, -2), (-2, -1), (77, 77), (None, 78)]
-    with frames.scratch_tables(spark) as save:
+    with runtime.scratch_tables(spark) as save:
         found = dict(connected_components(frame(spark, "a long, b long", links).coalesce(1), save).collect())
     assert found == dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 400), 999], 100) | {-1: -2}
 
