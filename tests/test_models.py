@@ -1,6 +1,7 @@
 """Training, saving and serving trend models."""
 
 import datetime
+import json
 import math
 from collections import Counter
 from dataclasses import replace
@@ -145,7 +146,7 @@ def test_classes_that_training_lacks_still_get_a_probability(separable, classes)
 
 def test_many_shards_learn_and_add_up_alike_in_a_tree(separable, monkeypatch):
     monkeypatch.setattr(distributed, "MAX_SHARD_SAMPLES", 60)
-    schedule = Schedule(epochs=2, batch_size=8, learning_rate=0.02)
+    schedule = Schedule(epochs=2, batch_size=8, learning_rate=0.02, block_momentum=0.5)
     flat, history = distributed.train_network(separable, LAYOUT, "perceptron", schedule)
     monkeypatch.setattr(distributed, "FAN_IN", 2)
     tree, _ = distributed.train_network(separable.repartition(5), LAYOUT, "perceptron", schedule)
@@ -157,6 +158,22 @@ def test_many_shards_learn_and_add_up_alike_in_a_tree(separable, monkeypatch):
     assert last["samples"] == 100 and last["accuracy"] > 0.9
 
 
+def test_one_sample_more_than_a_shard_holds_does_not_change_the_optimizer(spark, tmp_path):
+    window = F.array_repeat(F.array_repeat(F.lit(0.5).cast("float"), len(LAYOUT.features)), LAYOUT.steps)
+    same = {"features": window, "class_idx": F.lit(2), "split_name": F.lit("train")}
+    schedule = Schedule(epochs=2, batch_size=10_000, learning_rate=0.002, block_momentum=0.3)
+    one, two = (
+        distributed.train_network(spark.range(count).withColumns(same), LAYOUT, "perceptron", schedule)[0]
+        for count in (distributed.MAX_SHARD_SAMPLES, distributed.MAX_SHARD_SAMPLES + 1)
+    )
+    assert two.weights == approx(one.weights, abs=1e-5)
+    # A step of Adam is as long as the learning rate, and the momentum repeats a share of the first.
+    start = networks.initial_weights("perceptron", LAYOUT.steps, len(LAYOUT.features), schedule.seed)
+    assert abs(two.weights - start).max() == approx(0.002 * 2.3, rel=0.01)
+    (tmp_path / "model.json").write_text(json.dumps(bundle._save_model(two, str(tmp_path))))
+    assert Schedule(**bundle._load_model(spark, str(tmp_path), LAYOUT).schedule) == schedule
+
+
 def test_the_size_of_the_cluster_does_not_change_the_network(spark, separable, monkeypatch):
     monkeypatch.setattr(distributed, "MAX_SHARD_SAMPLES", 150)
     curves = []
@@ -174,15 +191,17 @@ def daily_samples(spark, large):
 
 
 def test_many_shards_are_as_accurate_as_one(daily_samples, monkeypatch):
-    def final_accuracy(seed: int) -> float:
-        _, history = distributed.train_network(daily_samples, bundle.DAILY_LAYOUT, "perceptron", Schedule(seed=seed))
+    def final_accuracy(schedule: Schedule) -> float:
+        _, history = distributed.train_network(daily_samples, bundle.DAILY_LAYOUT, "perceptron", schedule)
         return column(history, "accuracy", "epoch", "split_name")[-1]
 
+    shards = math.ceil(daily_samples.where("split_name = 'train'").count() / 2_000)
+    made_up_for = {"learning_rate": 0.008, "block_momentum": 0.6 * (1 - 1 / shards)}
     # The seed alone moves a single run by as much as the margin.
     accuracies = []
-    for shard_samples in (10**9, 2_000):
+    for shard_samples, settings in ((10**9, {}), (2_000, made_up_for)):
         monkeypatch.setattr(distributed, "MAX_SHARD_SAMPLES", shard_samples)
-        accuracies.append(np.mean([final_accuracy(seed) for seed in (42, 43, 44)]))
+        accuracies.append(np.mean([final_accuracy(Schedule(seed=seed, **settings)) for seed in (42, 43, 44)]))
     assert accuracies[1] == approx(accuracies[0], abs=0.01)
 
 
