@@ -20,7 +20,7 @@ from crowdtide import runtime
 from crowdtide.functions.numbers import total
 from crowdtide.operators.skew import as_lookup
 from crowdtide.operators.smoothing import Average, smooth
-from crowdtide.operators.tables import join_on_keys, top_per_group
+from crowdtide.operators.tables import join_on_keys, top_per_group, union_tables
 
 Columns = Mapping[str, Column]
 
@@ -113,6 +113,12 @@ class Series:
         """Add the columns of a table with one row per series. Series that it lacks are left out."""
         return rows.join(attributes, list(self.keys))
 
+    def joined(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """An inner join on keys and time. Its one shuffle is by series, and so also serves the windows that follow."""
+        both = union_tables(left, right).repartition(*self.keys)
+        values = [F.max(name).alias(name) for name in both.columns if name not in self.row_key]
+        return both.groupBy(*self.row_key).agg(*values, F.count("*").alias("_sides")).where("_sides = 2").drop("_sides")
+
     def with_averages(self, rows: DataFrame, averages: Sequence[Average]) -> DataFrame:
         """Add exponential moving averages over the series' whole history."""
         return smooth(rows, self.keys, self.time, averages)
@@ -172,6 +178,10 @@ class SlicedSeries(Series):
         """A series' row is copied to each of its slices, which keeps the join free of hot keys."""
         return self._joined_by_slice(self._cut(rows), attributes)
 
+    def joined(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The time is part of the join's key, which spreads a long series."""
+        return left.join(right, self.row_key)
+
     def with_averages(self, rows: DataFrame, averages: Sequence[Average]) -> DataFrame:
         """A slice turns the average that enters it into ``decay * average + inflow``, so the slices can be chained."""
         names = {average.name for average in averages}
