@@ -14,6 +14,7 @@ from crowdtide.models import bundle
 from crowdtide.models.windows import TrendModel, predict_windows
 from crowdtide.operators import datasets, indicators, prices, resampling, scaling
 from crowdtide.operators.datasets import DAILY_LOOKBACK
+from crowdtide.operators.recent import listed_days, recent_features
 from crowdtide.operators.series import DAILY, HOURLY
 from crowdtide.operators.tables import union_tables
 from crowdtide.operators.timeseries import trailing_range
@@ -166,17 +167,19 @@ def latest_prediction(
 ) -> DataFrame:
     """Serve tomorrow's trend call for every coin from its newest bars. Run it again to refresh the calls.
 
-    Serves the bundle in ``bundle_dir`` or, without one, bundles the saved trend model first. Coins that have no
-    scaler or too few complete days are listed in the report ``too_little_data`` of each numbered run.
+    Serves the bundle in ``bundle_dir`` or, without one, bundles the saved trend model first. Serving reads only
+    the recent prices of each coin. Coins that have no scaler or too few complete days are listed in the report
+    ``too_little_data`` of each numbered run.
     """
     fetches = load_table(spark, data_dir, "daily_bars")
-    if fetches.isEmpty():
+    listed = materialize(listed_days(fetches))
+    if listed.isEmpty():
         raise EmptyInputError(f"There are no daily bars in {data_dir} to predict from.")
     folder = sinks.next_run(spark, output_folder(spark, output_dir))
     served = bundle.load_artifacts(spark, bundle_dir or inputs.publish_trend_model(spark, data_dir, f"{folder}/bundle"))
-    calls = materialize(bundle.latest_prediction(inputs.daily_features(spark, data_dir), served))
-    unserved = fetches.select("symbol").distinct().join(calls, "symbol", "left_anti")
-    sinks.write_reports(folder, {"too_little_data": unserved})
+    features = recent_features(fetches, listed.join(served.scaler, "symbol", "left_semi"), served.layout.steps)
+    calls = materialize(bundle.latest_prediction(features, served))
+    sinks.write_reports(folder, {"too_little_data": listed.select("symbol").join(calls, "symbol", "left_anti")})
     return calls
 
 
