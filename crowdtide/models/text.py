@@ -1,7 +1,9 @@
 """Text scorers: the interface that scoring jobs accept, and linear models loaded from a table of weights."""
 
+import hashlib
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, is_dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -63,9 +65,35 @@ class StrictScorer:
         return self.scorer(labels)
 
 
+@dataclass(frozen=True)
+class StoredScorer:
+    """A scorer whose answers are kept under ``folder``, so that no run asks it about the same text again."""
+
+    scorer: Scorer
+    model: str
+    folder: str
+
+    def __call__(self, labels: Sequence[str]) -> BatchFunction:
+        return self.scorer(labels)
+
+    def key(self, labels: Sequence[str]) -> str:
+        """A digest of all that a score depends on besides its text.
+
+        That is the model's name, the labels in order, and the scorer's attribute ``version`` or else its dataclass
+        fields, such as the weights of a linear model. A scorer that has neither is known by its name alone.
+        """
+
+        def describe(value: object) -> object:
+            settings = {f.name: getattr(value, f.name) for f in fields(value)} if is_dataclass(value) else None
+            return getattr(value, "version", settings)
+
+        described = json.dumps([self.model, list(labels), self.scorer], sort_keys=True, default=describe)
+        return hashlib.sha256(described.encode()).hexdigest()[:32]
+
+
 def may_fail(scorer: Scorer) -> bool:
     """Whether a scorer might not load on a worker, or fail on a text. The linear models never do."""
-    return not isinstance(scorer, LinearScorer)
+    return may_fail(scorer.scorer) if isinstance(scorer, StoredScorer) else not isinstance(scorer, LinearScorer)
 
 
 def load_scorer(weights: DataFrame, name: str) -> LinearScorer:

@@ -1,7 +1,7 @@
-"""Running a text model over a column, in Arrow batches and without a shuffle."""
+"""Running a text model over a column: in Arrow batches and without a shuffle, or through a table of stored scores."""
 
 import pickle
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from crowdtide import lexicon
 from crowdtide.errors import ModelError
 from crowdtide.functions.numbers import first_max, pick, rank_labels, softmax
-from crowdtide.models.text import BatchFunction, Scorer, StrictScorer
+from crowdtide.models.text import BatchFunction, Scorer, StoredScorer, StrictScorer
 from crowdtide.operators.tables import compute_once
+from crowdtide.sources.scores import ScoreTable
+
+# Every executor gets a copy of a scorer.
+MAX_SCORER_BYTES = 256 * 1024 * 1024
 
 RESULT_TYPE = "struct<logits: array<double>, error: string>"
 _RESULT = pa.struct([("logits", pa.list_(pa.float64())), ("error", pa.string())])
@@ -28,8 +32,11 @@ def scoring_function(
     A model that cannot be loaded fails the job. A text that cannot be scored only gets its error, unless the scorer
     is strict. Null text is not scored. ``batch_size`` limits how many texts the model is given at once.
     """
+    pickled = cloudpickle.dumps(scorer)
+    if len(pickled) > MAX_SCORER_BYTES:
+        raise ModelError(f"The scorer holds over {MAX_SCORER_BYTES:,} bytes; let it load its model on the workers.")
     # A Python worker keeps a broadcast value between tasks, and with it the model that is loaded into it.
-    shared = spark.sparkContext.broadcast({"scorer": cloudpickle.dumps(scorer)})
+    shared = spark.sparkContext.broadcast({"scorer": pickled})
     strict = isinstance(scorer, StrictScorer)
 
     @F.arrow_udf(RESULT_TYPE)
@@ -49,6 +56,21 @@ def scoring_function(
     return score_texts.asNondeterministic()
 
 
+def with_results(
+    rows: DataFrame, texts: Mapping[str, Column], scorer: Scorer, labels: Sequence[str], batch_size: int | None = None
+) -> DataFrame:
+    """Add the result of ``scoring_function`` for each of ``texts``, under its name.
+
+    A ``StoredScorer`` first scores the distinct texts that its table lacks, and the rows then look theirs up. A stream
+    cannot wait for that, and asks the model itself.
+    """
+    score = scoring_function(rows.sparkSession, scorer, labels, batch_size)
+    stored = scorer.scorer if isinstance(scorer, StrictScorer) else scorer
+    if isinstance(stored, StoredScorer) and not rows.isStreaming:
+        return ScoreTable(rows.sparkSession, stored, labels).look_up(rows, texts, score)
+    return rows.withColumns({name: score(text) for name, text in texts.items()})
+
+
 def check_scorer(spark: SparkSession, scorer: Scorer, labels: Sequence[str]) -> None:
     """Raise ``ModelError`` if a worker cannot load the model, before a long job finds out."""
     try:
@@ -76,8 +98,7 @@ def classify_zero_shot(
     batch_size: int | None = None,
 ) -> DataFrame:
     """Score ``text`` against candidate labels. Adds the columns of ``with_label_scores``, and ``error``."""
-    score = scoring_function(posts.sparkSession, scorer, labels, batch_size)
-    scored = posts.withColumn("_result", score(text)).select(*posts.columns, "_result.*")
+    scored = with_results(posts, {"_result": text}, scorer, labels, batch_size).select(*posts.columns, "_result.*")
     return with_label_scores(scored, labels).drop("logits")
 
 
