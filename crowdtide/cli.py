@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdtide.errors import CrowdtideError
 from crowdtide.operators.tables import ordered
-from crowdtide.plans import daily, forecasts, hourly, ingestion, posts, sentiment, signals, streams, training
+from crowdtide.plans import daily, forecasts, hourly, ingestion, posts, scores, sentiment, signals, streams, training
+from crowdtide.plans.inputs import SCORE_DIR_SETTING
 from crowdtide.sources import sinks
 
-JOB_MODULES = (ingestion, posts, signals, sentiment, hourly, daily, training, forecasts, streams)
+JOB_MODULES = (ingestion, posts, signals, sentiment, scores, hourly, daily, training, forecasts, streams)
 
 # Every other setting comes from ``spark-submit`` or the cluster's defaults.
 SESSION_SETTINGS = {
@@ -41,6 +42,7 @@ def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[...,
 def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser in which each job's keyword parameters are its options."""
     parser = argparse.ArgumentParser(prog="crowdtide", description="Trading signals from forum posts and price bars.")
+    parser.add_argument("--score-dir", metavar="PATH", help="reuse and add to the text scores that are stored there")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
@@ -63,7 +65,10 @@ def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] =
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("crowdtide").setLevel(logging.INFO)
     try:
-        result = jobs(modules)[name](_session(name), data_dir, **options)
+        spark = _session(name)
+        if score_dir := options.pop("score_dir"):
+            spark.conf.set(SCORE_DIR_SETTING, score_dir)
+        result = jobs(modules)[name](spark, data_dir, **options)
         if order:
             result = ordered(result, order.split(","))
         if save:

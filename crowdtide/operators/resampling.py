@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crowdtide.functions.times import hour_timestamp
 from crowdtide.operators.series import DAILY, HOURLY, Series
+from crowdtide.schemas import BAR_VALUES
 
 # Hourly bars give the intervals that divide a day, in seconds, and daily bars those of the calendar.
 _SECONDS = {f"{hours}h": 3600 * hours for hours in (1, 2, 3, 4, 6, 8, 12)}
@@ -19,11 +20,11 @@ def source_series(interval: str) -> Series:
     return HOURLY if interval in _SECONDS else DAILY
 
 
-def resample(bars: DataFrame, interval: str) -> DataFrame:
+def resample(bars: DataFrame, interval: str, *aggregates: Column) -> DataFrame:
     """One bar per symbol and period that holds any, stamped ``ts`` with the period's start in UTC.
 
     Weeks start on Monday. Each value skips nulls, so a period opens at its first known open and closes at its last
-    known close. ``source_bars`` counts all its bars.
+    known close. ``source_bars`` counts all its bars, and any further ``aggregates`` follow.
     """
     series = source_series(interval)
     if series is HOURLY:
@@ -41,5 +42,23 @@ def resample(bars: DataFrame, interval: str) -> DataFrame:
         F.min_by("open_price", time_if_known("open_price")).alias("open_price"),
         F.sum("volume").alias("volume"),
         F.count("*").alias("source_bars"),
+        *aggregates,
     )
     return periods.withColumnRenamed("period", "ts")
+
+
+def to_hours(bars: DataFrame) -> DataFrame:
+    """Hourly bars from bars of an hour or less, one per symbol and time, whose length is found from the times alone.
+
+    ``bar_minutes`` is the greatest common divisor of 60 and all of a symbol's minutes past the hour. An hour
+    ``is_complete`` if its ``source_bars`` fill it, and stays if they do not.
+    """
+    minute = F.pmod(F.floor(F.unix_seconds("ts") / 60), 60).cast("int")
+    seen = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), minute)).alias("_minutes")
+    hours = resample(bars, "1h", seen).drop("bar_interval")
+    # The minutes are the bits of one number. A length fits if none of them falls between its multiples.
+    off_grid = {length: sum(1 << n for n in range(60) if n % length) for length in range(60, 0, -1) if 60 % length == 0}
+    fitting = [F.when(F.col("_minutes").bitwiseAND(mask) == 0, length) for length, mask in off_grid.items()]
+    pooled = HOURLY.with_totals(hours, {"_minutes": F.bit_or("_minutes")})
+    measured = pooled.select(*HOURLY.row_key, *BAR_VALUES, F.coalesce(*fitting).alias("bar_minutes"), "source_bars")
+    return measured.withColumn("is_complete", F.col("source_bars") * F.col("bar_minutes") == 60)

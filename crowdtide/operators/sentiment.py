@@ -1,6 +1,7 @@
 """Sentiment of posts, and the six indices that sum up a snapshot or an hour."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from crowdtide.functions.numbers import first_max, pick, softmax_scores
 from crowdtide.functions.text import coin_name, mask_tokens, outlook_prefix
 from crowdtide.functions.times import date_from_filename, hour_from_hhmm, hour_timestamp, pad_hhmm, time_from_filename
 from crowdtide.models.text import Scorer, StrictScorer
-from crowdtide.operators.scoring import scoring_function
+from crowdtide.operators.scoring import with_results
 from crowdtide.operators.skew import matching
 from crowdtide.operators.tables import compute_once, null_non_finite
 
@@ -37,10 +38,8 @@ def score_sentiment(
 ) -> DataFrame:
     """Add each label's rounded probability, plain and as ``<label>_prefix``, the plain ``top_label`` and ``error``."""
     labels = lexicon.SENTIMENT_LABELS
-    score = scoring_function(posts.sparkSession, scorer, labels, batch_size)
-    scored = with_sentiment_texts(posts, subreddit).withColumns(
-        {"_plain": score(F.col("plain_text")), "_prefixed": score(F.col("prefixed_text"))}
-    )
+    texts = {"_plain": F.col("plain_text"), "_prefixed": F.col("prefixed_text")}
+    scored = with_results(with_sentiment_texts(posts, subreddit), texts, scorer, labels, batch_size)
     plain, prefixed = F.col("_plain.logits"), F.col("_prefixed.logits")
     return scored.select(
         *posts.columns,
@@ -51,37 +50,55 @@ def score_sentiment(
     )
 
 
-def sentiment_mean(positive: Column) -> Column:
+class Mean(NamedTuple):
+    """An index, as the value that each post brings to it and the weight that the post has there."""
+
+    value: Column
+    weight: Column
+
+
+def sentiment_mean(positive: Column) -> Mean:
     """The mean positive probability."""
-    return F.avg(positive)
+    return Mean(positive, F.lit(1.0))
 
 
-def sentiment_weighted(positive: Column, score: Column) -> Column:
+def sentiment_weighted(positive: Column, score: Column) -> Mean:
     """The mean positive probability weighted by votes. A post without net upvotes weighs 1."""
-    weight = F.greatest(score, F.lit(1)).cast("double")
-    return F.sum(weight * positive) / F.sum(F.when(positive.isNotNull(), weight))
+    return Mean(positive, F.greatest(score, F.lit(1)).cast("double"))
 
 
-def sentiment_strong_share(positive: Column, cut: float = STRONG_POSITIVE) -> Column:
+def sentiment_strong_share(positive: Column, cut: float = STRONG_POSITIVE) -> Mean:
     """The share of posts whose positive probability is strictly above ``cut``."""
-    return F.avg((positive > cut).cast("double"))
+    return Mean((positive > cut).cast("double"), F.lit(1.0))
 
 
-def sentiment_indices(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, its ``posts``, the six indices, and the number of ``failed_posts`` that the indices leave out."""
-    indices = {}
+def sentiment_sums(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, its ``posts``, ``failed_posts`` and the sums behind the indices. Those of several batches add up."""
+    means = {}
     for suffix in ("", "_prefix"):
         positive = F.col(f"positive{suffix}")
-        indices[f"b_b1{suffix}"] = sentiment_mean(positive)
-        indices[f"b_b2{suffix}"] = sentiment_weighted(positive, F.col("score"))
-        indices[f"b_a4{suffix}"] = sentiment_strong_share(positive)
+        means[f"b_b1{suffix}"] = sentiment_mean(positive)
+        means[f"b_b2{suffix}"] = sentiment_weighted(positive, F.col("score"))
+        means[f"b_a4{suffix}"] = sentiment_strong_share(positive)
     return scored.groupBy(*keys).agg(
         F.count("*").alias("posts"),
-        *(indices[name].alias(name) for name in schemas.SENTIMENT_INDICES),
         F.count("error").alias("failed_posts"),
+        *(F.sum(weight * value).alias(f"{name}_sum") for name, (value, weight) in means.items()),
+        *(F.sum(F.when(value.isNotNull(), weight)).alias(f"{name}_weight") for name, (value, weight) in means.items()),
     )
 
 
+def with_indices(sums: DataFrame) -> DataFrame:
+    """Add the six indices to the rows of ``sentiment_sums``."""
+    indices = {name: F.col(f"{name}_sum") / F.col(f"{name}_weight") for name in schemas.SENTIMENT_INDICES}
+    return sums.withColumns(indices)
+
+
+def sentiment_indices(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, its ``posts``, the six indices, and the number of ``failed_posts`` that the indices leave out."""
+    return with_indices(sentiment_sums(scored, keys)).select(*keys, "posts", *schemas.SENTIMENT_INDICES, "failed_posts")
+
+
 def filed_posts(posts: DataFrame) -> DataFrame:
     """The loaded posts whose snapshot has a date, with the ``symbol`` and ``snap_date`` it is filed under."""
     keyed = compute_once(posts, symbol=F.lower("subreddit"), snap_date=date_from_filename(F.col("file_name")))
@@ -110,18 +127,18 @@ def file_sentiment(records: DataFrame, scorer: Scorer) -> DataFrame:
     return readings.select(*READING_KEYS, time, "posts", *schemas.SENTIMENT_INDICES, "file_path", "failed_posts")
 
 
-def hourly_sentiment(posts: DataFrame, scorer: Scorer) -> DataFrame:
-    """The indices of each coin and hour, pooling all snapshots of that hour. Works on streams too.
+def score_by_hour(posts: DataFrame, scorer: Scorer) -> DataFrame:
+    """What the indices need of each post whose snapshot has an hour, with its ``symbol`` and ``hour_ts``.
 
-    A stream keeps a few sums per hour for ever, so a post counts however late it is. A post that is left out of
-    the sums cannot be added later, so a failure of the model stops the query.
+    Works on streams too. A post that is left out of an hour cannot be added later, so a failure of the model stops
+    the query.
     """
     name = F.col("file_name")
     timed = compute_once(posts, _date=date_from_filename(name), _time=time_from_filename(name))
     placed = compute_once(timed, hour_ts=hour_timestamp(F.col("_date"), hour_from_hhmm(F.col("_time"))))
     placed = placed.where(F.col("hour_ts").isNotNull())
     scored = score_sentiment(placed, StrictScorer(scorer)).withColumn("symbol", F.lower("subreddit"))
-    return sentiment_indices(scored, ["symbol", "hour_ts"]).drop("failed_posts")
+    return scored.select("symbol", "hour_ts", "positive", "positive_prefix", "score", "error")
 
 
 def pending_dates(inputs: DataFrame, done: DataFrame) -> DataFrame:

@@ -11,15 +11,20 @@ from crowdtide.functions.numbers import parse_number, total
 from crowdtide.functions.relevance import DEFAULT_RULES, RelevanceRules
 from crowdtide.models.text import Scorer, StrictScorer
 from crowdtide.operators.posts import model_text, preprocess_posts, relevance_trading, with_trading_text
-from crowdtide.operators.scoring import RESULT_TYPE, scoring_function, with_label_scores
+from crowdtide.operators.scoring import RESULT_TYPE, with_label_scores, with_results
 from crowdtide.operators.series import DAILY
-from crowdtide.operators.tables import compute_once
+from crowdtide.operators.tables import compute_once, union_tables
 
 DAY_KEYS = ("model_used", "subreddit", "post_date")
+DAY_VALUES = (
+    "daily_signal", "signal_strength", "buy_ratio", "sell_ratio", "hold_ratio", "total_posts", "avg_confidence",
+    "total_score",
+)
 
 # Shares closer than this are a tie, so that the order in which weights are summed cannot decide a day.
 TIE_MARGIN = 1e-9
 
+_WEIGHTS = {signal: f"{signal.lower()}_weight" for signal in votes.SIGNALS}
 _MODEL_RESULTS = f"array<struct<model_used: string, _result: {RESULT_TYPE}>>"
 
 
@@ -55,74 +60,98 @@ def detect_post_signals(
     return classify_posts(relevance_trading(preprocess_posts(posts, rules=rules), rules), scorers, batch_size)
 
 
-def daily_weighted_signals(signals: DataFrame, keys: Sequence[str] = DAY_KEYS) -> DataFrame:
-    """One signal per dated day, from posts that weigh ``ln(1 + score) * confidence``. Works on streams too.
+def judge_posts(
+    prepared: DataFrame, scorers: Mapping[str, Scorer], rules: RelevanceRules = DEFAULT_RULES
+) -> DataFrame:
+    """Like ``classify_posts`` for all preprocessed posts. Models see only those that the trading filter ``kept``."""
+    text = F.col("trading_text")
+    judged = compute_once(with_trading_text(prepared), kept=rules.passes_trading(text))
+    return classify_posts(judged.withColumn("trading_text", F.when(F.col("kept"), text)), scorers)
+
+
+def daily_signal_sums(signals: DataFrame, keys: Sequence[str] = DAY_KEYS) -> DataFrame:
+    """Per dated day, the weight behind each signal and the other sums of its posts. Those of several batches add up.
 
-    A downvoted post weighs nothing. A day without any weight is NEUTRAL, with all its shares 0.
+    A post weighs ``ln(1 + score) * confidence``, and a downvoted one nothing.
     """
     weight = F.log1p(F.greatest("score", F.lit(0))) * F.col("confidence")
     weighted = signals.where(F.col("post_date").isNotNull()).withColumn("_weight", weight)
-    days = weighted.groupBy(*keys).agg(
-        *(F.sum(F.when(F.col("signal") == s, F.col("_weight")).otherwise(0.0)).alias(s) for s in votes.SIGNALS),
+    return weighted.groupBy(*keys).agg(
+        *(F.sum(F.when(F.col("signal") == s, F.col("_weight")).otherwise(0.0)).alias(w) for s, w in _WEIGHTS.items()),
         F.count("*").alias("total_posts"),
-        F.avg("confidence").alias("avg_confidence"),
+        F.sum("confidence").alias("total_confidence"),
         F.coalesce(F.sum("score"), F.lit(0)).alias("total_score"),
     )
-    whole = total(map(F.col, votes.SIGNALS))
-    shared = days.withColumns({s: F.coalesce(F.try_divide(F.col(s), whole), F.lit(0.0)) for s in votes.SIGNALS})
-    called = shared.withColumn("daily_signal", votes.clear_leader({s: F.col(s) for s in votes.SIGNALS}, TIE_MARGIN))
-    return called.select(
-        *keys,
-        "daily_signal",
-        F.coalesce(*(F.when(F.col("daily_signal") == s, F.col(s)) for s in votes.SIGNALS)).alias("signal_strength"),
-        *(F.col(call).alias(f"{call.lower()}_ratio") for call in votes.CALLS),
-        "total_posts",
-        "avg_confidence",
-        "total_score",
-    )
 
 
-def detect_daily_signals(
+def with_daily_signal(sums: DataFrame) -> DataFrame:
+    """Add each day's signal and shares to the rows of ``daily_signal_sums``. A day without weight is NEUTRAL."""
+    whole = total(map(F.col, _WEIGHTS.values()))
+    names = {signal: f"{signal.lower()}_ratio" for signal in votes.SIGNALS}
+    shared = sums.withColumns({names[s]: F.coalesce(F.try_divide(w, whole), F.lit(0.0)) for s, w in _WEIGHTS.items()})
+    shares = {signal: F.col(name) for signal, name in names.items()}
+    called = shared.withColumn("daily_signal", votes.clear_leader(shares, TIE_MARGIN))
+    strength = F.coalesce(*(F.when(F.col("daily_signal") == signal, share) for signal, share in shares.items()))
+    confidence = F.col("total_confidence") / F.col("total_posts")
+    return called.withColumns({"signal_strength": strength, "avg_confidence": confidence})
+
+
+def daily_weighted_signals(signals: DataFrame, keys: Sequence[str] = DAY_KEYS) -> DataFrame:
+    """One signal per dated day, from the signals of its posts weighted by votes and confidence."""
+    return with_daily_signal(daily_signal_sums(signals, keys)).select(*keys, *DAY_VALUES)
+
+
+def dated_post_signals(
     posts: DataFrame, scorers: Mapping[str, Scorer], rules: RelevanceRules = DEFAULT_RULES
 ) -> DataFrame:
-    """From raw posts to each model's signal per subreddit and day, in one scan and one shuffle.
+    """From raw posts to what daily signals need of those about trading. Works on streams too.
 
     Undated posts never reach a model. The days have no place for a post's error, so a model's failure stops the query.
     """
     dated = preprocess_posts(posts, rules=rules).where(F.col("post_date").isNotNull())
     strict = {model: StrictScorer(scorer) for model, scorer in scorers.items()}
-    return daily_weighted_signals(classify_posts(relevance_trading(dated, rules), strict))
+    return classify_posts(relevance_trading(dated, rules), strict).select(*DAY_KEYS, "signal", "confidence", "score")
+
+
+def detect_daily_signals(
+    posts: DataFrame, scorers: Mapping[str, Scorer], rules: RelevanceRules = DEFAULT_RULES
+) -> DataFrame:
+    """From raw posts to each model's signal per subreddit and day, in one scan and one shuffle."""
+    return daily_weighted_signals(dated_post_signals(posts, scorers, rules))
+
+
+def signal_totals(kept: Column) -> dict[str, Column]:
+    """Aggregates over the classified posts for which ``kept`` holds: their number, signals and mean confidence."""
+    return {
+        "rows_kept": F.count_if(kept),
+        **{f"{signal.lower()}_posts": F.count_if(kept & (F.col("signal") == signal)) for signal in votes.SIGNALS},
+        "avg_confidence": F.avg(F.when(kept, F.col("confidence"))),
+    }
 
 
 def run_summary(posts: DataFrame, scorer: Scorer, rules: RelevanceRules = DEFAULT_RULES) -> DataFrame:
     """Per subreddit, the posts that reach the trading filter, those it keeps, and their signals, from one scan."""
-    text, kept = F.col("trading_text"), F.col("_kept")
-    judged = compute_once(with_trading_text(preprocess_posts(posts, rules=rules)), _kept=rules.passes_trading(text))
-    signals = classify_posts(judged.withColumn("trading_text", F.when(kept, text)), {"model": StrictScorer(scorer)})
-    return signals.groupBy("subreddit").agg(
+    judged = judge_posts(preprocess_posts(posts, rules=rules), {"model": StrictScorer(scorer)}, rules)
+    rows_kept, *others = (column.alias(name) for name, column in signal_totals(F.col("kept")).items())
+    return judged.groupBy("subreddit").agg(
         F.count("*").alias("rows_in"),
-        F.count_if(kept).alias("rows_kept"),
-        (100.0 * F.count_if(kept) / F.count("*")).alias("kept_pct"),
-        *(F.count_if(kept & (F.col("signal") == s)).alias(f"{s.lower()}_posts") for s in votes.SIGNALS),
-        F.avg(F.when(kept, F.col("confidence"))).alias("avg_confidence"),
-        F.count_distinct(F.when(kept, F.col("post_date"))).alias("signal_days"),
+        rows_kept,
+        (100.0 * F.count_if("kept") / F.count("*")).alias("kept_pct"),
+        *others,
+        F.count_distinct(F.when(F.col("kept"), F.col("post_date"))).alias("signal_days"),
     )
 
 
-def detection_report(prepared: DataFrame, found: DataFrame, daily: DataFrame, models: Sequence[str]) -> DataFrame:
-    """Per model, subreddit of the ``prepared`` posts and signal, how many ``found`` posts and days have it."""
-    keys = ["model_used", "subreddit"]
-
-    def tally(rows: DataFrame, signal: str, name: str, **others: Column) -> DataFrame:
-        counts = F.array(*(F.count_if(F.col(signal) == call) for call in votes.SIGNALS)).alias(name)
-        return rows.groupBy(*keys).agg(counts, *(column.alias(title) for title, column in others.items()))
-
-    read = prepared.groupBy("subreddit").agg(F.count("*").alias("rows_in"))
+def detection_report(judged: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per model, subreddit of the ``judged`` posts and signal, how many kept posts and how many days have it."""
+    keys, totals = ["model_used", "subreddit"], signal_totals(F.col("kept"))
+    post_counts = F.array(*(totals.pop(f"{signal.lower()}_posts") for signal in votes.SIGNALS)).alias("posts")
+    day_counts = F.array(*(F.count_if(F.col("daily_signal") == signal) for signal in votes.SIGNALS)).alias("days")
     runs = (
-        read.withColumn("model_used", F.explode(F.lit(list(models)).cast("array<string>")))
-        .join(tally(found, "signal", "posts", rows_kept=F.count("*"), avg_confidence=F.avg("confidence")), keys, "left")
-        .join(tally(daily, "daily_signal", "days", total_days=F.count("*")), keys, "left")
-        .fillna(0, ["rows_kept", "total_days"])
+        judged.groupBy(*keys)
+        .agg(post_counts, F.count("*").alias("rows_in"), *(column.alias(name) for name, column in totals.items()))
+        .join(daily.groupBy(*keys).agg(day_counts, F.count("*").alias("total_days")), keys, "left")
+        .fillna(0, ["total_days"])
         .select("*", F.posexplode(F.lit(list(votes.SIGNALS))).alias("place", "signal"))
     )
     posts, days = (F.coalesce(F.get(name, "place"), F.lit(0)) for name in ("posts", "days"))
@@ -146,9 +175,15 @@ def with_coin(daily: DataFrame) -> DataFrame:
     return daily.withColumn("coin", F.coalesce(*routed, subreddit))
 
 
+def with_performance(days: DataFrame, performance: DataFrame, date: str) -> DataFrame:
+    """Rows that no date has many of, beside their coin's performance records of the same day, or beside null."""
+    return days.join(performance.withColumnRenamed("perf_date", date), ["coin", date], "left")
+
+
 def signals_with_prices(signals: DataFrame, performance: DataFrame, date: str = "signal_date") -> DataFrame:
-    """Each signal beside its coin's performance records of the same day, or beside null if there are none."""
-    return signals.join(performance.withColumnRenamed("perf_date", date), ["coin", date], "left")
+    """Like ``with_performance`` for any signals. Undated ones match nothing, so they bypass the join."""
+    dated = F.col(date).isNotNull()
+    return union_tables(with_performance(signals.where(dated), performance, date), signals.where(~dated))
 
 
 def performance_by_signal(signals: DataFrame, performance: DataFrame) -> DataFrame:
@@ -168,7 +203,7 @@ def performance_by_signal(signals: DataFrame, performance: DataFrame) -> DataFra
         )
     )
     calls = signals.dropna(subset="daily_signal").groupBy("coin", "signal_date", "model_name", "daily_signal").count()
-    matched = signals_with_prices(calls, days).fillna({"records": 1, "measured": 0, "up": 0})
+    matched = with_performance(calls, days, "signal_date").fillna({"records": 1, "measured": 0, "up": 0})
     records, measured, up, changes = (F.sum(F.col("count") * F.col(name)) for name in days.columns[2:])
     return matched.groupBy("model_name", "daily_signal").agg(
         records.alias("signal_rows"),
@@ -178,24 +213,28 @@ def performance_by_signal(signals: DataFrame, performance: DataFrame) -> DataFra
     )
 
 
-def next_day_returns(daily: DataFrame, bars: DataFrame) -> DataFrame:
-    """Per model and kind of signal, how the coin's close moved from the signal's day to the day after.
+def with_next_returns(daily: DataFrame, bars: DataFrame) -> DataFrame:
+    """Add each daily signal's ``coin`` and ``next_return``, the move of its close from that day to the next, if known.
 
     A day's posts partly react to that day's prices, so only the next day can show whether a signal predicts anything.
     """
 
     def following(window: WindowSpec) -> dict[str, Column]:
         is_next_day = F.lead("bar_date").over(window) == F.date_add("bar_date", 1)
-        return {"change": F.when(is_next_day, F.lead("close_price").over(window) / F.col("close_price") - 1)}
+        return {"next_return": F.when(is_next_day, F.lead("close_price").over(window) / F.col("close_price") - 1)}
 
     moves = DAILY.with_nearby(bars.where(F.col("close_price") > 0), following, after=1)
-    moves = moves.select(F.col("symbol").alias("coin"), F.col("bar_date").alias("perf_date"), "change")
-    paired = signals_with_prices(with_coin(daily), moves, "post_date")
-    return paired.groupBy("model_used", "daily_signal").agg(
+    moves = moves.select(F.col("symbol").alias("coin"), F.col("bar_date").alias("perf_date"), "next_return")
+    return with_performance(with_coin(daily), moves, "post_date")
+
+
+def next_day_returns(daily: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per model and kind of signal, statistics of ``with_next_returns``."""
+    return with_next_returns(daily, bars).groupBy("model_used", "daily_signal").agg(
         F.count("*").alias("signal_days"),
-        F.count("change").alias("measured_days"),
-        F.count_if(F.col("change") > 0).alias("up_days"),
-        F.avg("change").alias("mean_return"),
+        F.count("next_return").alias("measured_days"),
+        F.count_if(F.col("next_return") > 0).alias("up_days"),
+        F.avg("next_return").alias("mean_return"),
     )
 
 
@@ -211,12 +250,12 @@ def signal_agreement(daily: DataFrame, first: str, second: str) -> DataFrame:
 
 def _ask_models(posts: DataFrame, scorers: Mapping[str, Scorer], batch_size: int | None) -> DataFrame:
     """Add ``_results``, an array with each model's name and answer."""
-    results = []
+    asked = posts.withColumn("_text", F.when(F.col("trading_text").isNotNull(), model_text()))
+    answers = {name: f"_result{number}" for number, name in enumerate(scorers)}
     for name, scorer in scorers.items():
-        score = scoring_function(posts.sparkSession, scorer, lexicon.SIGNAL_CANDIDATES, batch_size)
-        results.append(F.struct(F.lit(name), score(F.col("_text"))))
-    texts = posts.withColumn("_text", F.when(F.col("trading_text").isNotNull(), model_text()))
-    return texts.withColumn("_results", F.array(*results).cast(_MODEL_RESULTS)).drop("_text")
+        asked = with_results(asked, {answers[name]: F.col("_text")}, scorer, lexicon.SIGNAL_CANDIDATES, batch_size)
+    results = F.array(*(F.struct(F.lit(name), F.col(answer).alias("_result")) for name, answer in answers.items()))
+    return asked.select(*posts.columns, results.cast(_MODEL_RESULTS).alias("_results"))
 
 
 def _audit_record() -> Column:

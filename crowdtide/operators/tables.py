@@ -70,6 +70,17 @@ def exclude_dates(rows: DataFrame, dates: Sequence[str | datetime.date], column:
     return rows.where(~F.col(column).isin(*excluded) | F.col(column).isNull())
 
 
+def in_spans(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
+    """The rows as ``count`` deliveries that cover equal spans of a timestamp, oldest first. No rows give none."""
+    if count < 1:
+        raise ValueError("There must be at least one delivery.")
+    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    if first is None:
+        return []
+    cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * number // count)) for number in range(count + 1)]
+    return [rows.where((F.col(time) >= start) & (F.col(time) < end)) for start, end in zip(cuts, cuts[1:])]
+
+
 def union_tables(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, by column name. A column that a table lacks is null."""
     return functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crowdtide import schemas
 from crowdtide.functions.times import COLLECTOR_ZONE
@@ -17,18 +16,18 @@ from crowdtide.operators import datasets, hourly, indicators, lead_lag, prices,
 from crowdtide.operators.hourly import PATCHY_DATES
 from crowdtide.operators.series import Series
 from crowdtide.operators.skew import matching
-from crowdtide.operators.tables import exclude_dates
-from crowdtide.plans import inputs
+from crowdtide.operators.tables import exclude_dates, in_spans
+from crowdtide.plans import ingestion, inputs
 from crowdtide.runtime import materialize, output_folder
 from crowdtide.sources.bars import apply_fetches, hourly_bars_table
-from crowdtide.sources.tables import load_posts, load_table
+from crowdtide.sources.tables import load_posts, load_series, load_table
 
 log = logging.getLogger(__name__)
 
 
 def missing_sentiment_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the hours without a sentiment reading on each date, to find the days on which collection failed."""
-    return hourly.missing_hours(load_table(spark, data_dir, "sentiment_history"))
+    return hourly.missing_hours(load_series(spark, data_dir, "sentiment_history"))
 
 
 def sentiment_coverage(spark: SparkSession, data_dir: str, *, zone: str = "UTC") -> DataFrame:
@@ -47,7 +46,7 @@ def sentiment_lead_lag(
 ) -> DataFrame:
     """Correlate each sentiment index with the returns of the hours around it. At positive lags sentiment is first."""
     bars, series = inputs.hourly_bars(spark, data_dir)
-    readings = exclude_dates(load_table(spark, data_dir, "sentiment_history"), excluded_dates)
+    readings = exclude_dates(load_series(spark, data_dir, "sentiment_history"), excluded_dates)
     return series.apply(partial(lead_lag.lead_lag, zone=zone, max_lag=max_lag), readings, bars)
 
 
@@ -55,14 +54,14 @@ def hourly_sentiment_grid(
     spark: SparkSession, data_dir: str, *, excluded_dates: Sequence[str] = PATCHY_DATES
 ) -> DataFrame:
     """Spread irregular sentiment readings over 24 slots per date, each reading holding until the next or midnight."""
-    return hourly.hourly_grid(exclude_dates(load_table(spark, data_dir, "sentiment_history"), excluded_dates))
+    return hourly.hourly_grid(exclude_dates(load_series(spark, data_dir, "sentiment_history"), excluded_dates))
 
 
 def hourly_sentiment_features(
     spark: SparkSession, data_dir: str, *, gaps: str = "interpolate", excluded_dates: Sequence[str] = PATCHY_DATES
 ) -> DataFrame:
     """Close the gaps that remain in hourly sentiment and lag it by one row, so that a model may use it."""
-    readings = exclude_dates(load_table(spark, data_dir, "sentiment_history"), excluded_dates)
+    readings = exclude_dates(load_series(spark, data_dir, "sentiment_history"), excluded_dates)
     return hourly.sentiment_features(readings, gaps=gaps)
 
 
@@ -77,7 +76,7 @@ def clip_bars_to_sentiment(
 ) -> DataFrame:
     """Keep each coin's hourly bars from the first to the last day on which it has sentiment."""
     bars, series = inputs.hourly_bars(spark, data_dir)
-    readings = exclude_dates(load_table(spark, data_dir, "sentiment_history"), excluded_dates)
+    readings = exclude_dates(load_series(spark, data_dir, "sentiment_history"), excluded_dates)
     return series.apply(hourly.clip_to_readings, bars, readings)
 
 
@@ -162,10 +161,29 @@ def build_hourly_training_set(
         return datasets.build_training_set(rows, kind, schemas.HOURLY_FEATURES, lookback)
 
     bars, series = inputs.hourly_bars(spark, data_dir)
-    samples = series.apply(build, bars, load_table(spark, data_dir, "sentiment_history"))
+    samples = series.apply(build, bars, load_series(spark, data_dir, "sentiment_history"))
     return samples.select(*series.row_key, "features", "class_idx", "one_hot", "split_name")
 
 
+def refresh_hourly_training_set(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    buckets: int | None = None,
+    lookback: int = datasets.HOURLY_LOOKBACK,
+    zone: str = "UTC",
+    excluded_dates: Sequence[str] = PATCHY_DATES,
+) -> DataFrame:
+    """Add a delivery of bars and readings to those stored by symbol, and build the training set from all of them.
+
+    Only the delivery is shuffled by symbol. The history in ``output_dir`` lies that way already.
+    """
+    folder, tables = output_folder(spark, output_dir), ("hourly_bars", "sentiment_history")
+    ingestion.store_series_by_symbol(spark, data_dir, output_dir=folder, tables=tables, buckets=buckets)
+    return build_hourly_training_set(spark, folder, lookback=lookback, zone=zone, excluded_dates=excluded_dates)
+
+
 def upsert_hourly_bars(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, deliveries: int = 2
 ) -> DataFrame:
@@ -174,14 +192,8 @@ def upsert_hourly_bars(
     The fetches are applied oldest first in ``deliveries`` equal spans of fetch time, each committed on its own, so a
     long backfill shows its progress. Running it again with the same ``output_dir`` loses and doubles nothing.
     """
-    if deliveries < 1:
-        raise ValueError("There must be at least one delivery.")
     table = hourly_bars_table(spark, output_folder(spark, output_dir))
-    fetches, fetched = load_table(spark, data_dir, "hourly_bars"), F.col("fetched_at")
-    first, last = fetches.agg(F.unix_micros(F.min(fetched)), F.unix_micros(F.max(fetched))).first()
-    if first is not None:
-        cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * n // deliveries)) for n in range(deliveries + 1)]
-        for number, (start, end) in enumerate(zip(cuts, cuts[1:]), start=1):
-            days = apply_fetches(table, fetches.where((fetched >= start) & (fetched < end)))
-            log.info("Delivery %d of %d updated %d days.", number, deliveries, len(days))
+    for number, fetches in enumerate(in_spans(load_table(spark, data_dir, "hourly_bars"), "fetched_at", deliveries), 1):
+        days = apply_fetches(table, fetches)
+        log.info("Delivery %d of %d updated %d days.", number, deliveries, len(days))
     return table.read()

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from crowdtide import schemas
 from crowdtide.errors import EmptyInputError
 from crowdtide.functions.times import COLLECTOR_ZONE, SNAPSHOT_FOLDER, utc_date
-from crowdtide.operators import indicators, threads
+from crowdtide.operators import indicators, resampling, threads
 from crowdtide.operators.sentiment import READING_KEYS
 from crowdtide.operators.series import DAILY, HOURLY
 from crowdtide.operators.tables import latest_by, row_counts, union_tables
 from crowdtide.runtime import in_parallel, materialize, output_folder
 from crowdtide.sources import filesystem, folders, market, sinks, snapshots
+from crowdtide.sources.series_tables import SERIES_TABLES, add_delivery
 from crowdtide.sources.tables import load_files, load_table
 
 log = logging.getLogger(__name__)
@@ -114,8 +115,8 @@ def import_raw_files(
     """Turn folders of CSV files into a data folder that the other jobs can run on, and count each table's rows.
 
     Writes ``snapshot_posts``, ``hourly_bars``, ``sentiment_history`` and ``daily_bars``, the last with trend labels
-    derived from the prices. Of a bar or reading that a file repeats, the last record counts. What cannot be read goes
-    to ``quarantine``, and a table that would be empty is not written.
+    derived from the prices. Of a bar or reading that a file repeats, the last record counts, and bars shorter than an
+    hour are combined into hours. What cannot be read goes to ``quarantine``, and an empty table is not written.
     """
     folder = output_folder(spark, output_dir, "snapshot_posts.parquet", "quarantine")
     post_records, price_records, sentiment_records = in_parallel(
@@ -131,7 +132,7 @@ def import_raw_files(
     days = latest_by(bars.where(daily).withColumn("bar_date", utc_date(F.col("ts"))), DAILY.row_key, "row_id")
     tables = {
         "snapshot_posts": snapshots.read_posts(post_records, keep=["row_id"]),
-        "hourly_bars": latest_by(bars.where(~daily), HOURLY.row_key, "row_id"),
+        "hourly_bars": resampling.resample(latest_by(bars.where(~daily), HOURLY.row_key, "row_id"), "1h"),
         "daily_bars": days,
         "sentiment_history": latest_by(market.accepted(sentiment_records), READING_KEYS, "row_id"),
     }
@@ -154,12 +155,10 @@ def import_labelled_bars(spark: SparkSession, data_dir: str, *, output_dir: str
 
     Stores them as ``daily_bars``, so that ``output_dir`` is a data folder for the daily training jobs. A Train_label
     other than 1 to 4 becomes null and is never derived from the prices. Of a date that a file repeats, the last record
-    counts. What cannot be read goes to ``quarantine``.
+    counts. Every file and record that cannot be loaded goes to ``quarantine``.
     """
     folder = output_folder(spark, output_dir, "daily_bars.parquet", "quarantine")
-    if not filesystem.exists(spark, data_dir):
-        raise EmptyInputError(f"There is no folder {data_dir}.")
-    records = _numbered(market.labelled_price_records(folders.read_folder(spark, data_dir)))
+    records = _numbered(market.labelled_price_records(_whole_folder(spark, data_dir)))
     sinks.write_table(market.rejects(records), f"{folder}/quarantine")
     days = latest_by(market.read_bars(records).withColumn("bar_date", utc_date(F.col("ts"))), DAILY.row_key, "row_id")
     fetches = days.withColumn("fetched_at", F.current_timestamp()).select(*schemas.TABLES["daily_bars"].names)
@@ -167,6 +166,54 @@ def import_labelled_bars(spark: SparkSession, data_dir: str, *, output_dir: str
     return load_table(spark, folder, "daily_bars").drop("fetched_at")
 
 
+def import_intraday_bars(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Load a folder of price files with bars of an hour or less, each called <symbol>.csv, as true hourly bars.
+
+    Stores them as ``hourly_bars``, so that ``output_dir`` is a data folder for the hourly jobs. Each hour has the
+    length and number of its bars, and says whether they fill it. Of a time that a file repeats, the bar with the most
+    volume counts. Every file and record that cannot be loaded goes to ``quarantine``.
+    """
+    folder = output_folder(spark, output_dir, "hourly_bars.parquet", "quarantine")
+    records = materialize(market.intraday_price_records(_whole_folder(spark, data_dir)))
+    sinks.write_table(market.rejects(records), f"{folder}/quarantine")
+    fullest = F.max(F.struct(*reversed(schemas.BAR_VALUES))).alias("bar")
+    bars = market.read_bars(records).groupBy(*HOURLY.row_key).agg(fullest).select(*HOURLY.row_key, "bar.*")
+    hours, path = resampling.to_hours(bars), f"{folder}/hourly_bars.parquet"
+    sinks.write_table(hours.withColumn("fetched_at", F.current_timestamp()), path, "parquet")
+    return sinks.read_dataset(spark, path, hours.schema, "parquet")
+
+
+def store_series_by_symbol(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    tables: Sequence[str] = tuple(SERIES_TABLES),
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add bars and readings to tables that are bucketed by symbol and sorted by time, and count each symbol's rows.
+
+    ``output_dir`` becomes a data folder from which the series jobs read each coin without a shuffle. Later deliveries
+    only add files to the buckets of their own coins. ``buckets`` defaults to the number of cores, and cannot change.
+    """
+    if not tables or not SERIES_TABLES.keys() >= set(tables):
+        raise ValueError(f"Name some of the tables {', '.join(SERIES_TABLES)}.")
+    folder = output_folder(spark, output_dir)
+
+    def store(name: str) -> DataFrame:
+        stored = add_delivery(load_table(spark, data_dir, name), folder, name, buckets).read()
+        counts = stored.groupBy("symbol").agg(F.count_distinct(*SERIES_TABLES[name]).alias("row_count"))
+        return counts.select(F.lit(name).alias("name"), "*")
+
+    return union_tables(*in_parallel(spark, *(partial(store, name) for name in dict.fromkeys(tables))))
+
+
+def _whole_folder(spark: SparkSession, folder: str) -> DataFrame:
+    if not filesystem.exists(spark, folder):
+        raise EmptyInputError(f"There is no folder {folder}.")
+    return folders.read_folder(spark, folder)
+
+
 def _market_files(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return load_files(spark, data_dir, "market_files", [root])
 

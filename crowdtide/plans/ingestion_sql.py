@@ -142,6 +142,12 @@ WITH bars AS ({PRICE_FILE_BARS}), readings AS (
     {_MARKET_RECORDS} AND symbol <> '' AND snap_date IS NOT NULL AND file_name IS NOT NULL
 )
 SELECT 'snapshot_posts' AS name, count(*) AS row_count FROM ({INGESTED_POSTS})
-UNION ALL SELECT 'hourly_bars', count(DISTINCT (symbol, ts)) FROM bars WHERE bar_interval = '1h'
+UNION ALL SELECT 'hourly_bars', count(DISTINCT (symbol, floor(epoch(ts) / 3600))) FROM bars WHERE bar_interval = '1h'
 UNION ALL SELECT 'daily_bars', count(DISTINCT (symbol, floor(epoch(ts) / 86400))) FROM bars WHERE bar_interval = '1d'
 UNION ALL SELECT 'sentiment_history', count(*) FROM readings"""
+
+SERIES_ROW_COUNTS = """
+SELECT 'hourly_bars' AS name, symbol, count(DISTINCT ts) AS row_count FROM hourly_bars GROUP BY symbol
+UNION ALL SELECT 'daily_bars', symbol, count(DISTINCT bar_date) FROM daily_bars GROUP BY symbol
+UNION ALL SELECT 'sentiment_history', symbol, count(DISTINCT (snap_date, file_name)) FROM sentiment_history GROUP BY 2
+"""

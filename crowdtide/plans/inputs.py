@@ -13,7 +13,10 @@ from crowdtide.models.windows import HOURLY_TREND_MODEL, TREND_MODEL, LinearTren
 from crowdtide.operators import datasets, hourly, prices
 from crowdtide.operators.series import DAILY, HOURLY, Series
 from crowdtide.sources import filesystem
-from crowdtide.sources.tables import load_table
+from crowdtide.sources.tables import load_series, load_table
+
+# Names the folder whose stored scores all text jobs use and add to. If it is unset, each job asks its model afresh.
+SCORE_DIR_SETTING = "spark.crowdtide.scoreDir"
 
 DEFAULT_SIGNAL_MODEL = "bart"
 INTERVALS = ("1d", "1h")
@@ -28,13 +31,17 @@ def is_daily(interval: str) -> bool:
 
 def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every daily bar."""
-    return prices.normalize_bars(load_table(spark, data_dir, "daily_bars"), DAILY).drop("fetched_at")
+    return prices.normalize_bars(load_series(spark, data_dir, "daily_bars"), DAILY).drop("fetched_at")
 
 
 def hourly_bars(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Series]:
     """The current version of every hourly bar, and the kind of series that their lengths call for."""
     fetches = load_table(spark, data_dir, "hourly_bars")
-    return prices.normalize_bars(fetches, HOURLY).drop("fetched_at"), HOURLY.sized_for(fetches)
+    series = HOURLY.sized_for(fetches)
+    # A bucket is read by one task, which would not do for a series that needs slices.
+    if series is HOURLY:
+        fetches = load_series(spark, data_dir, "hourly_bars")
+    return prices.normalize_bars(fetches, HOURLY).drop("fetched_at"), series
 
 
 def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +54,7 @@ def hourly_features(
 ) -> tuple[DataFrame, Series]:
     """The complete hourly feature rows, with close and class if ``labelled``, and their kind of series."""
     bars, series = hourly_bars(spark, data_dir)
-    readings = load_table(spark, data_dir, "sentiment_history")
+    readings = load_series(spark, data_dir, "sentiment_history")
     build = partial(hourly.hourly_features, labelled=labelled, zone=zone, excluded_dates=excluded_dates)
     return series.apply(build, bars, readings), series
 
@@ -55,8 +62,9 @@ def hourly_features(
 def signal_scorer(spark: SparkSession, data_dir: str, model: str, supplied: text.Scorer | None = None) -> text.Scorer:
     """The scorer that the caller supplied, else the named entailment transformer, else the named linear model."""
     if not supplied and (folder := _transformer_folder(spark, data_dir, model)):
-        return transformer.EntailmentClassifier(folder)
-    return supplied or text.load_signal_scorer(load_table(spark, data_dir, "model_weights"), model)
+        supplied = transformer.EntailmentClassifier(folder)
+    chosen = supplied or text.load_signal_scorer(load_table(spark, data_dir, "model_weights"), model)
+    return _with_stored_scores(spark, chosen, model)
 
 
 def sentiment_scorer(
@@ -64,8 +72,9 @@ def sentiment_scorer(
 ) -> text.Scorer:
     """The scorer that the caller supplied, else the named sentiment transformer, else the named linear model."""
     if not supplied and (folder := _transformer_folder(spark, data_dir, model)):
-        return transformer.TransformerClassifier(folder)
-    return supplied or text.load_scorer(load_table(spark, data_dir, "model_weights"), model)
+        supplied = transformer.TransformerClassifier(folder)
+    chosen = supplied or text.load_scorer(load_table(spark, data_dir, "model_weights"), model)
+    return _with_stored_scores(spark, chosen, model)
 
 
 def saved_trend_model(spark: SparkSession, data_dir: str) -> LinearTrendModel:
@@ -98,6 +107,11 @@ def required_transformer(spark: SparkSession, model_dir: str) -> str:
     return transformer.worker_folder(spark, filesystem.qualified(spark, model_dir))
 
 
+def _with_stored_scores(spark: SparkSession, scorer: text.Scorer, model: str) -> text.Scorer:
+    folder = spark.conf.get(SCORE_DIR_SETTING, None)
+    return text.StoredScorer(scorer, model, folder) if folder and not isinstance(scorer, text.StoredScorer) else scorer
+
+
 def _transformer_folder(spark: SparkSession, data_dir: str, model: str) -> str | None:
     """Where workers find ``models/<model>`` of the data folder, if it is there."""
     path = f"{data_dir}/models/{model}"

@@ -17,7 +17,7 @@ from crowdtide.operators.sentiment import READING_KEYS
 from crowdtide.operators.tables import union_tables
 from crowdtide.plans.inputs import required_transformer, sentiment_scorer
 from crowdtide.runtime import materialize, output_folder
-from crowdtide.sources import readings, sinks, snapshots
+from crowdtide.sources import filesystem, readings, sinks, snapshots
 from crowdtide.sources.tables import load_files, load_posts, load_table
 
 log = logging.getLogger(__name__)
@@ -79,7 +79,7 @@ def batch_folder_sentiment(
     if dates_per_save < 1:
         raise ValueError("A save must hold at least one date.")
     folder = output_folder(spark, output_dir)
-    results = readings.results_table(spark, folder)
+    results, resumed = readings.results_table(spark, folder), filesystem.exists(spark, folder)
     chosen = sentiment_scorer(spark, data_dir, scorer)
     files = snapshots.dated_files(load_files(spark, data_dir, "snapshot_files", [snapshots.BATCH_ROOT]))
     pending = sentiment.pending_dates(files, readings.finished_dates(spark, folder))
@@ -87,7 +87,8 @@ def batch_folder_sentiment(
     for start in range(0, len(dates), dates_per_save):
         stretch = dates[start : start + dates_per_save]
         due = pending.where(F.col("snap_date").between(stretch[0], stretch[-1]))
-        saved = readings.score_files(due, chosen, results, folder)
+        with readings.score_files(due, chosen) as scored:
+            saved = scored.save(results, folder, repeated=resumed)
         log.info("Saved results for %d dates from %s to %s.", len(saved), stretch[0], stretch[-1])
     return readings.write_merged(results, folder)
 

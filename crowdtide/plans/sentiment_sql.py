@@ -61,6 +61,12 @@ BATCH_FILE_INDICES = f"""
 SELECT subreddit AS symbol, snap_date, file_name, {FILE_TIME} AS snap_time, {_INDICES}
 FROM ({_scored(_BATCH_RECORDS)}) GROUP BY ALL"""
 
+FILE_LEDGER = f"""
+SELECT file_path, {real_date("split_part(file_path, '/', 3)")} AS snap_date,
+    if(status = 'ok', 'scored', 'rejected') AS state, nullif(status, 'ok') AS problem, 1 AS attempts
+FROM ({ingestion_sql.SNAPSHOT_AUDIT})
+WHERE regexp_full_match(file_path, 'batches(/[^/]+){{3}}') AND snap_date IS NOT NULL"""
+
 PENDING_DATES = f"""
 SELECT symbol, snap_date, count(DISTINCT (source_path, file_name)) AS files, count(*) AS posts
 FROM (SELECT *, lower(subreddit) AS symbol, {FILE_DATE} AS snap_date FROM snapshot_posts)

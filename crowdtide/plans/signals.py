@@ -12,19 +12,20 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtide import lexicon
 from crowdtide.errors import ModelError
 from crowdtide.models.text import SIGNAL_MODELS, Scorer, StrictScorer, may_fail
 from crowdtide.models.transformer import EntailmentClassifier
-from crowdtide.operators import posts, scoring, signals, thresholds
+from crowdtide.operators import portfolio, posts, scoring, signals, thresholds
+from crowdtide.operators.equity import CAPITAL
 from crowdtide.operators.thresholds import CONFIDENCE_THRESHOLD
 from crowdtide.plans import ingestion
 from crowdtide.plans.inputs import DEFAULT_SIGNAL_MODEL, daily_bars, required_transformer, signal_scorer
 from crowdtide.runtime import in_parallel, materialize, output_folder
-from crowdtide.sources import market, post_signals, sinks
+from crowdtide.sources import filesystem, market, post_signals, sinks
 from crowdtide.sources.tables import load_posts
 
 log = logging.getLogger(__name__)
@@ -33,10 +34,9 @@ POST_SIGNAL_COLUMNS = (
     "row_id", "subreddit", "post_date", "score", "rule_signal", "top_label", "top_score", "signal", "confidence",
     "model_used",
 )
-DAILY_SIGNAL_COLUMNS = (
-    "subreddit", "post_date", "daily_signal", "signal_strength", "buy_ratio", "sell_ratio", "hold_ratio",
-    "total_posts", "avg_confidence", "total_score", "model_used",
-)
+DAILY_SIGNAL_COLUMNS = ("subreddit", "post_date", *signals.DAY_VALUES, "model_used")
+
+RUN_TOTALS = "reports/run_totals.json"
 
 
 def classify_zero_shot(
@@ -105,12 +105,12 @@ def detect_daily_signals(
     """Go from raw posts to one trading signal per subreddit and day, weighted by votes and confidence.
 
     Writes two CSV datasets: the daily signals to ``predicted_signals``, and those behind them to ``post_signals``, each
-    with its text and audit record.
+    with its text and audit record. The report ``run_totals.json`` counts the posts and signals of the run.
     """
-    folder = output_folder(spark, output_dir, "post_signals", market.SIGNAL_ROOT)
+    folder = output_folder(spark, output_dir, "post_signals", market.SIGNAL_ROOT, RUN_TOTALS)
     scorers = {model: signal_scorer(spark, data_dir, model, scorer)}
-    _, daily = _detect_and_write(_chosen_posts(spark, data_dir, subreddits), scorers, folder, may_fail(scorers[model]))
-    return daily.select(*DAILY_SIGNAL_COLUMNS)
+    found = _detect(_chosen_posts(spark, data_dir, subreddits), scorers, folder)
+    return _write_signals(found, folder, may_fail(scorers[model])).select(*DAILY_SIGNAL_COLUMNS)
 
 
 def compare_signal_models(
@@ -129,7 +129,7 @@ def compare_signal_models(
     """
     folder = output_folder(spark, output_dir, "post_signals", market.SIGNAL_ROOT, "reports")
     loaded = _load_and_report_models(spark, data_dir, scorers or dict.fromkeys(models), folder)
-    return _detect_and_write(_chosen_posts(spark, data_dir, subreddits), loaded, folder)[1]
+    return _write_signals(_detect(_chosen_posts(spark, data_dir, subreddits), loaded, folder), folder)
 
 
 def archive_post_signals(
@@ -146,7 +146,7 @@ def archive_post_signals(
     """
     folder = output_folder(spark, output_dir, "post_signals", "reports")
     loaded = _load_and_report_models(spark, data_dir, scorers or dict.fromkeys(models), folder)
-    _archive(_detect(load_posts(spark, data_dir), loaded), folder, report_failures=True)
+    _archive(_detect(load_posts(spark, data_dir), loaded, folder), folder, report_failures=True)
     return post_signals.read_post_signals(spark, folder)
 
 
@@ -160,13 +160,12 @@ def signal_detection_report(
 ) -> DataFrame:
     """Run signal detection and account for it: posts in, posts kept, and the posts and days under each signal.
 
-    Writes what ``compare_signal_models`` writes and the report ``detection``, all from one scoring of each post.
+    Writes what ``compare_signal_models`` writes and the report ``detection``, all from one pass over the posts.
     """
     folder = output_folder(spark, output_dir, "post_signals", market.SIGNAL_ROOT, "reports")
     loaded = _load_and_report_models(spark, data_dir, scorers or dict.fromkeys(models), folder)
-    raw = load_posts(spark, data_dir)
-    found, daily = _detect_and_write(raw, loaded, folder)
-    report = materialize(signals.detection_report(posts.preprocess_posts(raw), found, daily, list(loaded)))
+    judged = _detect(load_posts(spark, data_dir), loaded, folder, with_dropped=True)
+    report = materialize(signals.detection_report(judged, _write_signals(judged.where("kept"), folder)))
     sinks.write_reports(folder, {"detection": report})
     return report
 
@@ -183,10 +182,10 @@ def evaluate_daily_signals(spark: SparkSession, data_dir: str, *, priced_as: Seq
 
     ``priced_as`` names the coin of signals that were saved under another name, as in cryptomarkets-btc=btc.
     """
-    saved = _saved_signals(spark, data_dir, priced_as)
+    shown = "model_name", "signal_date", "daily_signal"
+    saved = materialize(_saved_signals(spark, data_dir, priced_as).select("saved_as", "coin", *shown))
     paired = signals.signals_with_prices(saved, ingestion.read_performance_files(spark, data_dir))
-    coin = F.col("saved_as").alias("coin")
-    return paired.select(coin, "model_name", "signal_date", "daily_signal", "performance_by_day")
+    return paired.select(F.col("saved_as").alias("coin"), *shown, "performance_by_day")
 
 
 def signal_performance_summary(spark: SparkSession, data_dir: str, *, priced_as: Sequence[str] = ()) -> DataFrame:
@@ -200,7 +199,7 @@ def posts_to_signal_performance(
 ) -> DataFrame:
     """Go in one query from raw posts to each model's daily signals beside that day's price performance."""
     daily = signals.with_coin(_daily_signals(spark, data_dir, models))
-    paired = signals.signals_with_prices(daily, ingestion.read_performance_files(spark, data_dir), "post_date")
+    paired = signals.with_performance(daily, ingestion.read_performance_files(spark, data_dir), "post_date")
     return paired.select(
         "model_used", "subreddit", "coin", "post_date", "daily_signal", "signal_strength", "performance_by_day"
     )
@@ -213,6 +212,25 @@ def next_day_signal_returns(
     return signals.next_day_returns(_daily_signals(spark, data_dir, models), daily_bars(spark, data_dir))
 
 
+def backtest_crowd_portfolio(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    models: Sequence[str] = ("bart", "distilbert"),
+    capital: float = CAPITAL,
+) -> DataFrame:
+    """Go from raw posts to the equity of trading all coins on the crowd's signals, beside that of holding them all.
+
+    A day's signals are traded on the day after. Reports each model's ``final_equity`` beside the market's.
+    """
+    folder = output_folder(spark, output_dir, "reports")
+    traded = signals.with_next_returns(_daily_signals(spark, data_dir, models), daily_bars(spark, data_dir))
+    curves = materialize(portfolio.crowd_portfolio(traded, capital))
+    sinks.write_reports(folder, {"final_equity": portfolio.final_equities(curves)})
+    return curves
+
+
 def signal_model_agreement(
     spark: SparkSession, data_dir: str, *, first: str = "bart", second: str = "distilbert"
 ) -> DataFrame:
@@ -336,22 +354,37 @@ def _saved_signals(spark: SparkSession, data_dir: str, priced_as: Sequence[str])
     return saved.withColumns({"saved_as": F.col("coin"), "coin": F.coalesce(*renamed, "coin")})
 
 
-def _detect(loaded: DataFrame, scorers: Mapping[str, Scorer]) -> DataFrame:
-    return materialize(post_signals.as_records(signals.detect_post_signals(loaded, scorers)))
+def _detect(loaded: DataFrame, scorers: Mapping[str, Scorer], folder: str, with_dropped: bool = False) -> DataFrame:
+    """Run the filters and models once, and report the totals that were observed on the way, which costs no job.
+
+    Returns the archive's records, marked as ``kept``, and if asked for also those that the trading filter dropped.
+    """
+    judged, observation = signals.judge_posts(posts.preprocess_posts(loaded), scorers), Observation()
+    records = post_signals.as_records(judged)
+    records = records.observe(observation, F.to_json(F.struct(*map(_run_totals, scorers))).alias("totals"))
+    stored = materialize(records if with_dropped else records.where("kept"))
+    log.info("Totals of the run: %s", observation.get["totals"])
+    filesystem.create_text(loaded.sparkSession, f"{folder}/{RUN_TOTALS}", observation.get["totals"])
+    return stored
+
+
+def _run_totals(model: str) -> Column:
+    own = F.col("model_used") == model
+    totals = {"rows_in": F.count_if(own), **signals.signal_totals(own & F.col("kept"))}
+    totals["kept_pct"] = F.try_divide(100.0 * totals["rows_kept"], totals["rows_in"])
+    totals["failed_posts"] = F.count_if(own & F.col("scoring_error").isNotNull())
+    return F.struct(*(column.alias(name) for name, column in totals.items())).alias(model)
 
 
-def _detect_and_write(
-    loaded: DataFrame, scorers: Mapping[str, Scorer], folder: str, report_failures: bool = True
-) -> tuple[DataFrame, DataFrame]:
-    """Run the models once, write the post signals and the daily ones side by side, and return both."""
-    found = _detect(loaded, scorers)
+def _write_signals(found: DataFrame, folder: str, report_failures: bool = True) -> DataFrame:
+    """Write the post signals and the daily ones side by side, and return the daily ones."""
 
     def write_days() -> DataFrame:
         daily = materialize(signals.daily_weighted_signals(found))
         market.write_signal_tables(daily, folder)
         return daily
 
-    return found, in_parallel(loaded.sparkSession, write_days, partial(_archive, found, folder, report_failures))[0]
+    return in_parallel(found.sparkSession, write_days, partial(_archive, found, folder, report_failures))[0]
 
 
 def _archive(found: DataFrame, folder: str, report_failures: bool) -> None:

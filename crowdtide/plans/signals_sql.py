@@ -94,14 +94,31 @@ _TWO_MODELS = rf"""
 SELECT *, regexp_replace(subreddit, '^cryptomarkets_(btc|eth)$', '\1') AS coin
 FROM ({_daily_signals("bart", "distilbert")})"""
 
-NEXT_DAY_RETURNS = f"""
+_WITH_NEXT_RETURNS = f"""
 WITH daily AS ({_TWO_MODELS}), closes AS (FROM ({daily_sql.CURRENT_BARS}) WHERE close_price > 0), moves AS (
     SELECT today.symbol AS coin, today.bar_date AS post_date, tomorrow.close_price / today.close_price - 1 AS change
     FROM closes today JOIN closes tomorrow ON tomorrow.symbol = today.symbol AND tomorrow.bar_date = today.bar_date + 1
 )
+FROM daily LEFT JOIN moves USING (coin, post_date)"""
+
+NEXT_DAY_RETURNS = f"""
 SELECT model_used, daily_signal, count(*) AS signal_days, count(change) AS measured_days,
     count(*) FILTER (change > 0) AS up_days, avg(change) AS mean_return
-FROM daily LEFT JOIN moves USING (coin, post_date) GROUP BY ALL"""
+FROM ({_WITH_NEXT_RETURNS}) GROUP BY ALL"""
+
+CROWD_PORTFOLIO = f"""
+WITH positions AS (
+    SELECT model_used, post_date, coin, change,
+        sign(count(*) FILTER (daily_signal = 'BUY') - count(*) FILTER (daily_signal = 'SELL')) AS held
+    FROM ({_WITH_NEXT_RETURNS}) WHERE change IS NOT NULL GROUP BY ALL
+), traded AS (
+    SELECT model_used, post_date + 1 AS trade_date, count(*) AS coins, count(*) FILTER (held = 1) AS long_coins,
+        count(*) FILTER (held = -1) AS short_coins, avg(held * change) AS portfolio_return, avg(change) AS market_return
+    FROM positions GROUP BY ALL
+)
+SELECT *, 10000 * product(1 + portfolio_return) OVER past AS equity,
+    10000 * product(1 + market_return) OVER past AS market_equity
+FROM traded WINDOW past AS (PARTITION BY model_used ORDER BY trade_date)"""
 
 MODEL_AGREEMENT = f"""
 WITH daily AS ({_TWO_MODELS})

@@ -5,6 +5,8 @@ from its checkpoint. With ``every``, such as '5 minutes', it keeps running inste
 of a backlog one micro-batch takes on.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdtide.models.bundle import load_artifacts
@@ -13,9 +15,11 @@ from crowdtide.plans import inputs
 from crowdtide.plans.signals import DAILY_SIGNAL_COLUMNS
 from crowdtide.runtime import output_folder
 from crowdtide.sources import filesystem
+from crowdtide.sources.ledger import FileLedger
 from crowdtide.sources.snapshots import BATCH_ROOT
-from crowdtide.sources.tables import stream_files, stream_posts, stream_table
+from crowdtide.sources.tables import load_files, stream_files, stream_posts, stream_table
 from crowdtide.streaming import indicators, posts, predictions
+from crowdtide.streaming.files import SnapshotIntake
 
 
 def stream_snapshot_files(
@@ -27,10 +31,26 @@ def stream_snapshot_files(
     files_per_batch: int | None = None,
     scorer: Scorer | None = None,
 ) -> DataFrame:
-    """Score the snapshot files of the dated batch folders as they land, each exactly once."""
-    files = stream_files(spark, data_dir, "snapshot_files", BATCH_ROOT, files_per_batch)
-    chosen = inputs.sentiment_scorer(spark, data_dir, scorer)
-    return posts.stream_snapshots(files, chosen, output_folder(spark, output_dir), every).result()
+    """Score the snapshot files of the dated batch folders as they land, each exactly once.
+
+    A file that the model fails on is reported and tried again later. ``ledger`` records what became of each.
+    """
+    tree, chosen = f"{data_dir}/snapshot_files", inputs.sentiment_scorer(spark, data_dir, scorer)
+    intake = SnapshotIntake(spark, chosen, output_folder(spark, output_dir))
+    if filesystem.exists(spark, tree):
+        return intake.follow_folder(tree, every, files_per_batch).result()
+    arriving = stream_files(spark, data_dir, "snapshot_files", BATCH_ROOT, files_per_batch)
+    landed = partial(load_files, spark, data_dir, "snapshot_files", [BATCH_ROOT])
+    return intake.follow_table(arriving, landed, every).result()
+
+
+def snapshot_file_ledger(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, scorer: Scorer | None = None
+) -> DataFrame:
+    """Catch up with the dated batch folders, and say of every file whether it was scored, rejected or failed."""
+    folder = output_folder(spark, output_dir)
+    stream_snapshot_files(spark, data_dir, output_dir=folder, scorer=scorer)
+    return FileLedger(spark, folder).table.read().select("file_path", "snap_date", "state", "problem", "attempts")
 
 
 def stream_hourly_sentiment(

@@ -1,7 +1,5 @@
 """Small metadata operations on whatever file system a path belongs to: local, HDFS or an object store."""
 
-import itertools
-import re
 import uuid
 from collections.abc import Iterator
 
@@ -32,19 +30,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
-def hidden_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
-    """The path and size of each file that Spark's readers pass over, as a name on its path starts with _ or a dot."""
-    system, _ = _resolve(spark, folder)
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    for depth in itertools.count():
-        level = literal + "/[^_.]*" * depth
-        if not system.globStatus(_resolve(spark, f"{level}/*")[1]):
-            return
-        for entry in system.globStatus(_resolve(spark, f"{level}/[_.]*")[1]):
-            below = system.listFiles(entry.getPath(), True)
-            while below.hasNext():
-                status = below.next()
-                yield status.getPath().toString(), status.getLen()
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """The location, size and modification time, in nanoseconds, of each file at any depth of a folder."""
+    system, location = _resolve(spark, folder)
+    for entry in system.listStatus(location):
+        if entry.isDirectory():
+            yield from walk(spark, entry.getPath().toString())
+        else:
+            yield entry.getPath().toString(), entry.getLen(), entry.getModificationTime() * 1_000_000
 
 
 def read_text(spark: SparkSession, path: str) -> str:

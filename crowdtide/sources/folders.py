@@ -1,22 +1,24 @@
-"""A folder tree of raw text files as a table of ``file_path`` (relative) and ``file_text`` (null if unreadable)."""
+"""A folder tree of raw text files as a table of ``file_path`` (relative) and ``file_text`` (null if unreadable).
+
+A tree is listed once, into a stored manifest, and tasks then open just the files that the manifest names. So every
+listed file is accounted for whatever happens to it afterwards, and one that lands later waits for the next listing.
+Spark's own file sources would list again, and would pass over empty files and names that start with _ or a dot.
+"""
 
 import codecs
 import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtide import schemas
-from crowdtide.functions.numbers import any_of
 from crowdtide.operators.skew import matching
 from crowdtide.operators.tables import empty_table, union_tables
-from crowdtide.runtime import materialize
-from crowdtide.sources import filesystem
+from crowdtide.runtime import Save, materialize, saved
+from crowdtide.sources import filesystem, listing
 from crowdtide.sources.csv_files import cut_into_pieces
-from crowdtide.sources.listing import list_files
-from crowdtide.sources.task_files import is_reachable_folder, open_file, read_lines
+from crowdtide.sources.task_files import is_reachable_folder, read_file, read_lines
 
 # Spark cannot name the files it writes, so a file is written as the folder ``file=<name>`` holding its parts.
 FILE_PARTITION = "file"
@@ -25,175 +27,128 @@ _WRITTEN_PART = rf"{FILE_PARTITION}=([^/]+)/part-[^/]+\z"
 # Stands for a slash in the name of such a file, where it would otherwise read as the end of a folder's name.
 _SLASH_IN_NAME = "\N{DIVISION SLASH}"
 
-# Spark's readers pass over a file if a name on its path starts like this.
-_HIDDEN = r"(?:^|/)[_.]"
-
 # What Spark and Hadoop leave beside the data that they write.
 _MARKERS = r"(?:^|/)(?:_SUCCESS$|\.[^/]*\.crc$|_temporary/|_spark_metadata/|\.spark-staging-)"
 
-# Spark applies filters on this metadata column to its list of files, so those that fail them are never opened.
-_FILE_URI = "_metadata.file_path"
 _SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
 
-# Collectors rename their temporary files, so one that was listed may be gone by the time it is read.
-_SCAN_OPTIONS = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
-
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-
 # A larger CSV file is read by many tasks, and arrives as several rows of about this size.
 PIECE_BYTES = 16 * 1024 * 1024
 
+# A task reads about this much, with each file counting as at least so large for the cost of opening it.
+_TASK_BYTES, _OPENING_BYTES = 32 * 1024 * 1024, 32 * 1024
 
-def read_folder(spark: SparkSession, folder: str, roots: Sequence[str] = ()) -> DataFrame:
-    """Every file at any depth of a folder, or of those of its subfolders ``roots`` that exist.
 
-    A file can have several rows: its pieces if it is large, or its parts if Spark wrote it. Each has the header.
-    Whatever its size, a file with any byte that is not UTF-8 has one row without text. An I/O error fails the task.
-    """
-    wanted = [f"{folder}/{root}" for root in roots] or [folder]
-    present = [path for path in wanted if filesystem.exists(spark, path)]
-    if not present:
-        return empty_table(spark, schemas.RAW_FILE)
-    base = filesystem.qualified(spark, folder)
-    scan = _scan(spark, present)
-    path = _relative(F.col(_FILE_URI), base).alias("file_path")
-    large, is_csv = F.col("_metadata.file_size") > PIECE_BYTES, F.col(_FILE_URI).endswith(".csv")
-    files = [_whole(scan.where(~large), base), scan.where(large & ~is_csv).select(path)]
-    if not scan.where(large & is_csv).select(path).isEmpty():
-        text = spark.read.options(**_SCAN_OPTIONS).text(present, lineSep="\n")
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        lines = text.where(large & is_csv).select(_FILE_URI, place.alias("place"), F.col("value").alias("line"))
-        files.append(_in_pieces(lines, base))
-
-    blank, hidden = _passed_over(scan, [filesystem.qualified(spark, root) for root in present], base)
-    hidden = hidden.where(~F.substr("location", F.lit(len(base) + 1)).rlike(_MARKERS))
-    return union_tables(*files, blank.withColumn("file_text", F.lit("")), *_read_in_tasks(hidden, base))
-
-
-def file_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_path`` of each non-empty file in a folder, which may be missing. No file is opened."""
-    if not filesystem.exists(spark, folder):
-        return empty_table(spark, "file_path string")
-    base = filesystem.qualified(spark, folder)
-    return _scan(spark, [folder]).select(_relative(F.col(_FILE_URI), base).alias("file_path"))
+def read_folder(spark: SparkSession, folder: str, roots: Sequence[str] = ()) -> DataFrame:
+    """Every file at any depth of a folder, or of those of its subfolders ``roots`` that exist."""
+    return read_manifest(take_manifest(spark, folder, roots), folder)
 
 
-def with_slashes(name: Column) -> Column:
-    """A name, or a part of one, that was cut from a ``file_path``, with any slash that it was written with."""
-    return F.replace(name, F.lit(_SLASH_IN_NAME), F.lit("/"))
+def take_manifest(spark: SparkSession, folder: str, roots: Sequence[str] = (), save: Save = saved) -> DataFrame:
+    """The ``file_path``, ``location``, ``size`` and ``modified`` time of the files that ``read_folder`` would read.
 
+    A file that Spark wrote has a row for each of its parts. The folder may be missing, and no file is opened.
+    """
+    base = filesystem.qualified(spark, folder).rstrip("/")
+    present = [path for path in [f"{base}/{root}" for root in roots] or [base] if filesystem.exists(spark, path)]
+    listed = listing.list_files(spark, present, save) if present else empty_table(spark, listing.ENTRY)
+    path = F.substr("location", F.lit(len(base) + 2))
+    name = F.replace(_unescaped(F.regexp_extract(path, _WRITTEN_PART, 1)), F.lit("/"), F.lit(_SLASH_IN_NAME))
+    named = F.concat(F.regexp_replace(path, _WRITTEN_PART, ""), name)
+    return listed.where(~path.rlike(_MARKERS)).select(named.alias("file_path"), "*")
 
-def stream_folder(spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files under one subfolder as they land. Each must appear whole, as it does when it is renamed into place."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_SCAN_OPTIONS)
-    scan = reader.options(**stream_options(files_per_batch)).load(f"{folder}/{root}")
-    return _whole(scan, filesystem.qualified(spark, folder))
 
+def read_manifest(manifest: DataFrame, folder: str) -> DataFrame:
+    """The files that some or all rows of a folder's manifest name. Each has a row, even if it is gone by now.
 
-def stream_options(files_per_batch: int | None) -> dict[str, str | int]:
-    """Options for a file stream. By default Spark would skip a file that arrives with a week-old modification time."""
-    return {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
+    A file can have several rows: its pieces if it is large, or its parts if Spark wrote it. Each has the header.
+    Only CSV files are opened. Whatever its size, one that is gone or has any byte that is not UTF-8 has a single row
+    without text. Any other I/O error fails the task.
+    """
+    size, is_csv = F.col("size"), F.col("file_path").endswith(".csv")
+    to_open = manifest.where(is_csv & (size > 0))
+    count, total, largest = to_open.agg(F.count("*"), F.sum(size + _OPENING_BYTES), F.max(size)).first()
+    files = [manifest.where(~is_csv | (size == 0)).select("file_path", F.when(is_csv, "").alias("file_text"))]
+    if count:
+        tasks = max(total // _TASK_BYTES + 1, min(count, manifest.sparkSession.sparkContext.defaultParallelism))
+        by_tasks = is_reachable_folder(filesystem.qualified(manifest.sparkSession, folder))
+        small, large = to_open.where(size <= PIECE_BYTES), to_open.where(size > PIECE_BYTES)
+        files.append(_decoded(_read_contents(small, tasks) if by_tasks else _scan_contents(small)))
+        if largest > PIECE_BYTES:
+            files.append(_decoded(_in_pieces(_read_lines(large, tasks) if by_tasks else _scan_lines(large))))
+    return union_tables(*files)
 
 
-def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.format("binaryFile").options(**_SCAN_OPTIONS).load(paths)
+def with_slashes(name: Column) -> Column:
+    """A name, or a part of one, that was cut from a ``file_path``, with any slash that it was written with."""
+    return F.replace(name, F.lit(_SLASH_IN_NAME), F.lit("/"))
 
 
-def _whole(scan: DataFrame, base: str) -> DataFrame:
-    return scan.select(*_file_columns(F.col(_FILE_URI), F.col("content").cast("string"), base))
+def _read_contents(files: DataFrame, tasks: int) -> DataFrame:
+    """Add each file's ``content``. As an expression, it is not evaluated for files that a later filter rules out."""
 
+    @F.arrow_udf("binary")
+    def contents(locations: pa.Array) -> pa.Array:
+        return pa.array([read_file(location) for location in locations.to_pylist()], pa.binary())
 
-def _in_pieces(lines: DataFrame, base: str) -> DataFrame:
-    lines = materialize(lines)
-    unreadable = lines.where(~F.is_valid_utf8("line")).select("file_path").distinct()
-    pieces = union_tables(cut_into_pieces(matching(lines, unreadable, negate=True), PIECE_BYTES), unreadable)
-    return pieces.select(*_file_columns(F.col("file_path"), F.col("file_text"), base))
+    return files.repartition(tasks).withColumn("content", contents("location"))
 
 
-def _passed_over(scan: DataFrame, roots: list[str], base: str) -> tuple[DataFrame, DataFrame]:
-    """What a scan leaves out: the ``file_path`` of empty files, and the ``location`` and ``size`` of hidden ones."""
-    spark = scan.sparkSession
-    if all(map(is_reachable_folder, roots)):
-        listed, location = list_files(spark, roots), F.col("location")
-        is_hidden = any_of(
-            location.startswith(f"{root.rstrip('/')}/") & F.substr(location, F.lit(len(root) + 1)).rlike(_HIDDEN)
-            for root in roots
-        )
-        blank = listed.where(~is_hidden & (F.col("size") == 0))
-        return blank.select(_relative(_escaped(location), base).alias("file_path")), listed.where(is_hidden)
+def _read_lines(files: DataFrame, tasks: int) -> DataFrame:
+    """The ``line`` at each ``place`` of files whose ranges of bytes are dealt out to ``tasks``. Null if one is gone."""
 
-    # Tasks cannot list a store that only Hadoop reaches, so the application's own process has to.
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    listed = uris.select(_relative(F.col("uri"), base).alias("file_path"))
-    blank = listed.join(scan.select(_relative(F.col(_FILE_URI), base).alias("file_path")), "file_path", "left_anti")
-    hidden = [entry for root in roots for entry in filesystem.hidden_files(spark, root)]
-    return blank, spark.createDataFrame(hidden, "location string, size long")
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            try:
+                lines = dict(read_lines(row["location"], row["start"], row["start"] + PIECE_BYTES))
+                if row["start"] == 0:
+                    lines[0] = lines.get(0, b"").removeprefix(codecs.BOM_UTF8)
+            except FileNotFoundError:
+                lines = {row["start"]: None}
+            if lines:
+                names = {name: pa.repeat(row[name], len(lines)) for name in ("file_path", "location")}
+                yield pa.record_batch(names | {"place": list(lines), "line": pa.array(lines.values(), pa.binary())})
 
+    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(PIECE_BYTES)))
+    ranges = files.select("file_path", "location", starts.alias("start")).repartition(tasks)
+    return ranges.mapInArrow(read, "file_path string, location string, place long, line binary")
 
-def _read_in_tasks(listed: DataFrame, base: str) -> list[DataFrame]:
-    """Files that no Spark source will open. Only CSV files are read, and a small one that is gone has no row."""
 
-    def read(location: str) -> list[bytes | None]:
-        if not location.endswith(".csv"):
-            return [None]
-        try:
-            with open_file(location) as source:
-                return [source.read()]
-        except FileNotFoundError:
-            return []
+def _scan_contents(files: DataFrame) -> DataFrame:
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return _scan(files, files.sparkSession.read.format("binaryFile").schema(schema), F.col("content"))
 
-    @F.arrow_udf("array<binary>")
-    def contents(locations: pa.Array) -> pa.Array:
-        return pa.array([read(location) for location in locations.to_pylist()], pa.list_(pa.binary()))
 
-    location = F.col("location")
-    to_read = F.when(location.endswith(".csv"), F.col("size")).otherwise(0)
-    total, largest = listed.agg(F.sum(to_read), F.max(to_read)).first()
-    if total is None:
-        return []
-    tasks = total // PIECE_BYTES + 1
-    small = listed.where(to_read <= PIECE_BYTES).repartition(tasks)
-    loaded = small.select(location, F.explode(contents(location)).alias("content"))
-    files = [loaded.select(*_file_columns(_escaped(location), F.col("content").cast("string"), base))]
-    if largest > PIECE_BYTES:
-        files.append(_in_pieces(_lines_by_range(listed.where(to_read > PIECE_BYTES), PIECE_BYTES, tasks), base))
-    return files
+def _scan_lines(files: DataFrame) -> DataFrame:
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    reader = files.sparkSession.read.format("text").schema("line string").option("lineSep", "\n")
+    return _scan(files, reader, place, F.col("line"))
 
 
-def _lines_by_range(listed: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
-    """The ``line`` at each ``place`` of large files, whose ranges of bytes are dealt out to ``tasks``."""
+def _scan(files: DataFrame, reader: DataFrameReader, *columns: Column) -> DataFrame:
+    """Add what a Spark source reads, for a store that tasks cannot open. It is null where the source skips a file."""
+    present = (row.location for row in files.toLocalIterator() if filesystem.exists(files.sparkSession, row.location))
+    patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location) for location in present]
+    scan = reader.options(recursiveFileLookup=True, ignoreMissingFiles=True).load(patterns)
+    read = scan.select(_unescaped(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")).alias("key"), *columns)
+    return files.withColumn("key", F.regexp_replace("location", _SCHEME_AND_HOST, "")).join(read, "key", "left")
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            lines = dict(read_lines(row["location"], row["start"], row["start"] + range_bytes))
-            if 0 in lines:
-                lines[0] = lines[0].removeprefix(codecs.BOM_UTF8)
-            if lines:
-                columns = [pa.repeat(row["location"], len(lines)), list(lines), list(lines.values())]
-                yield pa.record_batch(columns, ["location", "place", "line"])
 
-    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes)))
-    ranges = listed.select("location", starts.alias("start")).repartition(tasks)
-    found = ranges.mapInArrow(read, "location string, place long, line binary")
-    return found.select(_escaped(F.col("location")).alias("file_path"), "place", F.col("line").cast("string"))
+def _in_pieces(lines: DataFrame) -> DataFrame:
+    """The ``content`` of large files in pieces. One that cannot be read or holds no record stays whole."""
+    part, line = F.struct("file_path", "location").alias("file_path"), F.col("line")
+    lines = materialize(lines.select(part, "place", line.cast("string")))
+    readable, blank = F.bool_and(line.isNotNull() & F.is_valid_utf8(line)), F.bool_and(line.isin("", "\r"))
+    verdicts = lines.groupBy("file_path").agg(readable.alias("readable"), blank.alias("blank"))
+    whole = verdicts.where("NOT readable OR blank").select("file_path", F.when(F.col("readable"), ""))
+    pieces = cut_into_pieces(matching(lines, whole.select("file_path"), negate=True), PIECE_BYTES)
+    return pieces.union(whole).select("file_path.file_path", F.col("file_text").alias("content"))
 
 
-def _file_columns(uri: Column, raw: Column, base: str) -> list[Column]:
+def _decoded(files: DataFrame) -> DataFrame:
+    raw = F.col("content").cast("string")
     text = F.when(raw.startswith("\N{BYTE ORDER MARK}"), F.substr(raw, F.lit(2))).otherwise(raw)
-    return [_relative(uri, base).alias("file_path"), F.try_validate_utf8(text).alias("file_text")]
-
-
-def _relative(uri: Column, base: str) -> Column:
-    """A file's path below ``base``. The parts of a file that Spark wrote all get that file's name."""
-    start = len(re.sub(_SCHEME_AND_HOST, "", base).rstrip("/")) + 2
-    path = F.substr(_unescaped(F.regexp_replace(uri, _SCHEME_AND_HOST, "")), F.lit(start))
-    name = F.replace(_unescaped(F.regexp_extract(path, _WRITTEN_PART, 1)), F.lit("/"), F.lit(_SLASH_IN_NAME))
-    return F.concat(F.regexp_replace(path, _WRITTEN_PART, ""), name)
-
-
-def _escaped(location: Column) -> Column:
-    """A plain path in the form that ``_unescaped`` turns back into it."""
-    return F.replace(location, F.lit("%"), F.lit("%25"))
+    return files.select("file_path", F.try_validate_utf8(text).alias("file_text"))
 
 
 def _unescaped(text: Column) -> Column:

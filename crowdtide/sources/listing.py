@@ -1,29 +1,54 @@
 """The files of a folder tree as a table, including those that Spark's readers pass over."""
 
-from collections.abc import Iterator, Sequence
+import collections
+import itertools
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdtide.operators.tables import union_tables
-from crowdtide.runtime import materialize
-from crowdtide.sources.task_files import list_folder
+from crowdtide.runtime import Save
+from crowdtide.sources import filesystem
+from crowdtide.sources.task_files import is_reachable_folder, list_folder
 
+# A task descends into so many folders beyond those that it was given, and hands the others to the next pass.
+FOLDERS_PER_TASK = 256
 
-def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
-    """The ``location`` and ``size`` of every file below absolute ``roots``. Tasks list each level's folders."""
+ENTRY = "location string, size long, modified long"
+_ENTRY = pa.schema({"location": pa.string(), "size": pa.int64(), "modified": pa.int64()})
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"location": pa.string(), "size": pa.int64()})
-        for batch in batches:
-            for folder in batch["location"].to_pylist():
-                if found := list_folder(folder):
-                    yield pa.record_batch(list(zip(*found)), schema)
 
-    folders, levels = spark.createDataFrame(pa.table({"location": list(roots)})), []
-    while count := folders.count():
+def list_files(spark: SparkSession, roots: Sequence[str], save: Save) -> DataFrame:
+    """The ``location``, ``size`` and ``modified`` time of every file below absolute ``roots``, stored by ``save``.
+
+    A small tree takes one pass, and a large one fans out over the cluster. Tasks cannot list a store that only Hadoop
+    reaches, so there the application's own process has to.
+    """
+    if not all(map(is_reachable_folder, roots)):
+        found = _as_batches(entry for root in roots for entry in filesystem.walk(spark, root))
+        return save(spark.createDataFrame(pa.Table.from_batches(found, _ENTRY)))
+    folders, count, passes = spark.createDataFrame(pa.table({"location": list(roots)})), len(roots), []
+    while count:
         spread = folders.repartition(min(count, spark.sparkContext.defaultParallelism))
-        level = materialize(spread.mapInArrow(entries, "location string, size long"))
-        levels.append(level.where("size IS NOT NULL"))
-        folders = level.where("size IS NULL").select("location")
-    return union_tables(*levels)
+        found = save(spread.mapInArrow(lambda batches: _as_batches(_descend(batches)), ENTRY))
+        passes.append(found.where("size IS NOT NULL"))
+        folders = found.where("size IS NULL").select("location")
+        count = folders.count()
+    return union_tables(*passes)
+
+
+def _descend(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The files below some folders, breadth first, and then without a size the folders that are still to be listed."""
+    waiting = collections.deque(folder for batch in batches for folder in batch["location"].to_pylist())
+    for _ in range(len(waiting) + FOLDERS_PER_TASK):
+        for location, size, modified in list_folder(waiting.popleft()) if waiting else ():
+            if size is None:
+                waiting.append(location)
+            else:
+                yield location, size, modified
+    yield from ((folder, None, None) for folder in waiting)
+
+
+def _as_batches(entries: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch(list(zip(*chunk)), _ENTRY) for chunk in itertools.batched(entries, 10_000))

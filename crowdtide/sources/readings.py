@@ -1,17 +1,27 @@
 """Stored sentiment readings: one per snapshot file, kept by date and in time order."""
 
+import contextlib
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtide import runtime, schemas
 from crowdtide.models.text import Scorer
 from crowdtide.operators.sentiment import READING_KEYS, file_sentiment
-from crowdtide.operators.tables import union_tables
+from crowdtide.operators.tables import empty_table, union_tables
 from crowdtide.sources import filesystem, sinks, snapshots
 from crowdtide.sources.store import StoredTable
 
 TIME_ORDER = ("snap_date", "snap_time", "symbol", "file_name")
 
+# A date's results are kept in so many groups of symbols, and new readings rewrite only their own group.
+RESULT_BUCKETS = 8
+
+SCORING_FAILED = "scoring_failed"
+
+_PROBLEM = "file_path string, problem string, record string"
 _IDENTITY = {
     "symbol": schemas.STRING,
     "snap_date": schemas.DATE,
@@ -24,7 +34,7 @@ _INDICES = dict.fromkeys(schemas.SENTIMENT_INDICES, schemas.DOUBLE)
 def results_table(spark: SparkSession, folder: str) -> StoredTable:
     """The readings that were scored from batch folders, each with its number of posts."""
     schema = schemas.schema_of({**_IDENTITY, "posts": schemas.LONG, **_INDICES})
-    return StoredTable(spark, f"{folder}/results", schema, READING_KEYS, "snap_date", "day", TIME_ORDER)
+    return StoredTable(spark, f"{folder}/results", schema, READING_KEYS, "snap_date", "day", TIME_ORDER, RESULT_BUCKETS)
 
 
 def history_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -34,33 +44,55 @@ def history_table(spark: SparkSession, folder: str) -> StoredTable:
 
 
 def write_daily_results(readings: DataFrame, results: StoredTable) -> list[str]:
-    """Add readings to their dates' results, and return those dates. Other dates are not touched."""
+    """Add readings to their dates' results, and return those dates. Other dates and buckets are not touched."""
     return results.upsert(readings)
 
 
-def score_files(files: DataFrame, scorer: Scorer, results: StoredTable, folder: str) -> list[str]:
-    """Score the files of the dated batch folders into the results, and return the dates written.
+class ScoredFiles(NamedTuple):
+    """The ``records`` of files from the dated batch folders, and the ``readings`` that a model made of them."""
+
+    records: DataFrame
+    readings: DataFrame
+
+    def save(self, results: StoredTable, folder: str, repeated: bool) -> list[str]:
+        """Add the sound readings to the results, and return the dates written.
+
+        Broken files, bad records and files that the model failed on are appended to ``quarantine`` first, so that no
+        date is done without its failures being on record. If the files may be ``repeated``, nothing is reported twice.
+        """
+        problems = union_tables(snapshots.rejects(self.records), self._failures())
+        if repeated:
+            problems = problems.exceptAll(_reported(results.spark, folder))
+        sinks.write_table(problems, f"{folder}/quarantine", append=True)
+        return write_daily_results(self.readings.where("failed_posts = 0"), results)
 
-    Broken files, bad records and files that the model fails on are appended to ``quarantine``, a log of every attempt.
-    It is written first, so that no date is done without its failures being on record.
-    """
-    failed = F.col("failed_posts") > 0
+    def problems(self) -> DataFrame:
+        """Every ``file_path`` with the ``problem`` that kept it from being scored, if any."""
+        audit = snapshots.audit_files(self.records).join(self._failures(), "file_path", "left")
+        return audit.select("file_path", F.coalesce("problem", F.nullif("status", F.lit("ok"))).alias("problem"))
+
+    def _failures(self) -> DataFrame:
+        return self.readings.where("failed_posts > 0").select("file_path", F.lit(SCORING_FAILED).alias("problem"))
+
+
+@contextlib.contextmanager
+def score_files(files: DataFrame, scorer: Scorer) -> Iterator[ScoredFiles]:
+    """Read and score the files of the dated batch folders once, for the length of a block."""
     with (
         runtime.cached(snapshots.read_snapshots(files).drop("title", "flair")) as records,
         runtime.cached(file_sentiment(records, scorer)) as readings,
     ):
-        unscored = readings.where(failed).select("file_path", F.lit("scoring_failed").alias("problem"))
-        sinks.write_table(union_tables(snapshots.rejects(records), unscored), f"{folder}/quarantine", append=True)
-        return write_daily_results(readings.where(~failed), results)
+        yield ScoredFiles(records, readings)
 
 
 def finished_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``symbol`` and ``snap_date`` that has results, unless one of its files still waits to be scored again."""
-    done, log = results_table(spark, folder).read(), f"{folder}/quarantine"
-    if not filesystem.exists(spark, log):
+    results = results_table(spark, folder)
+    done = results.read()
+    if not results.folders():
         return done
-    problems = sinks.read_dataset(spark, log, "file_path string, problem string, record string")
-    waiting = snapshots.dated_files(problems.where("problem = 'scoring_failed'")).join(done, list(READING_KEYS), "anti")
+    failed = snapshots.dated_files(_reported(spark, folder).where(F.col("problem") == SCORING_FAILED))
+    waiting = failed.join(done, list(READING_KEYS), "anti")
     return runtime.materialize(done.select("symbol", "snap_date").subtract(waiting.select("symbol", "snap_date")))
 
 
@@ -69,3 +101,8 @@ def write_merged(table: StoredTable, folder: str) -> DataFrame:
     rows = table.read()
     sinks.write_table(rows, sinks.next_run(table.spark, f"{folder}/merged"), order=TIME_ORDER)
     return rows
+
+
+def _reported(spark: SparkSession, folder: str) -> DataFrame:
+    log = f"{folder}/quarantine"
+    return sinks.read_dataset(spark, log, _PROBLEM) if filesystem.exists(spark, log) else empty_table(spark, _PROBLEM)

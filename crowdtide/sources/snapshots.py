@@ -13,7 +13,7 @@ from crowdtide.operators.skew import matching
 from crowdtide.runtime import materialize
 from crowdtide.sources import filesystem, sinks
 from crowdtide.sources.csv_files import csv_records
-from crowdtide.sources.folders import file_paths, with_slashes
+from crowdtide.sources.folders import take_manifest, with_slashes
 
 # Where collectors drop snapshots, where dated batches lie, and the price files that stray into those folders.
 DROP_ROOTS = (SNAPSHOT_FOLDER, "ETH", "BTC")
@@ -22,6 +22,9 @@ SKIPPED_NAMES = ("BTC_prices.csv", "ETH_preprocessed.csv")
 
 REQUIRED_COLUMNS = ("title", "selftext", "is_comment", "score")
 
+# A file whose parts differ has the first of their statuses.
+_STATUSES = ("ignored", "unreadable", "bad_header", "ok", "empty")
+
 _DATED_PATH = rf"^{BATCH_ROOT}/([^/]+)/([^/]+)/([^/]+)\z"
 
 
@@ -46,9 +49,11 @@ def snapshot_records(files: DataFrame, skip_names: Sequence[str] = SKIPPED_NAMES
 
 
 def audit_files(records: DataFrame) -> DataFrame:
-    """Each file's status with its numbers of good and bad records."""
-    return records.groupBy("file_path", "status").agg(
-        F.count_if("is_good").alias("good_rows"), F.count("bad_record").alias("bad_rows")
+    """One row per file, with its status and its numbers of good and bad records."""
+    statuses = F.lit(list(_STATUSES))
+    status = F.element_at(statuses, F.min(F.array_position(statuses, F.col("status"))).cast("int"))
+    return records.groupBy("file_path").agg(
+        status.alias("status"), F.count_if("is_good").alias("good_rows"), F.count("bad_record").alias("bad_rows")
     )
 
 
@@ -99,7 +104,7 @@ def write_snapshots(posts: DataFrame, folder: str) -> None:
         versions = versions.subtract(sinks.read_dataset(spark, ledger, versions.schema, "parquet"))
     new = posts
     if filesystem.exists(spark, folder):
-        names = file_paths(spark, folder).select(with_slashes(F.col("file_path")).alias("file_name"))
+        names = take_manifest(spark, folder).select(with_slashes(F.col("file_path")).alias("file_name"))
         taken, versions = materialize(names), materialize(versions)
         new, revised = matching(posts, taken, negate=True), matching(posts, taken.join(versions, "file_name", "semi"))
         if not revised.isEmpty():

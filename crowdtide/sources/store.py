@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +42,7 @@ class StoredTable:
     and an update that was cut off can simply be repeated. ``superseded`` lists the folders that may be deleted, and
     with ``KEEP_VERSIONS_SETTING`` a long run deletes those among them that it wrote itself.
 
+    With several ``buckets``, a hash of the first key splits each period into parts that are rewritten on their own.
     Files are sorted by ``order``, else by key. The table takes one writer at a time.
     """
 
@@ -52,10 +53,11 @@ class StoredTable:
     time: str | None = None
     period: str = "day"
     order: tuple[str, ...] = ()
+    buckets: int = 1
     _head: _Head = field(default_factory=_Head, init=False, repr=False, compare=False)
 
     def folders(self) -> dict[str, str]:
-        """The current folder of each period, relative to the table."""
+        """The current folder of each part, relative to the table. A part is a period, or is ``<period>_<bucket>``."""
         head, number = self._head, self._last_commit()
         if number != head.number:
             head.number, head.folders = number, json.loads(filesystem.read_text(self.spark, self._commit_file(number)))
@@ -73,11 +75,11 @@ class StoredTable:
         """The periods that rows fall into. The calendar bounds their number, whatever the number of rows."""
         return sorted(row[0] for row in rows.select(self.period_of()).distinct().collect())
 
-    def read(self, periods: Iterable[str] | None = None) -> DataFrame:
-        """The committed rows of all periods, or of those given."""
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The committed rows of all parts, or of those given."""
         current = self.folders()
-        wanted = current if periods is None else current.keys() & set(periods)
-        paths = [f"{self.path}/{current[period]}" for period in sorted(wanted)]
+        wanted = current if parts is None else current.keys() & set(parts)
+        paths = [f"{self.path}/{current[part]}" for part in sorted(wanted)]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
 
     def upsert(self, incoming: DataFrame, version: str | None = None) -> list[str]:
@@ -85,17 +87,22 @@ class StoredTable:
 
         With ``version``, the row with the greater value in that column stays. Otherwise the incoming one does.
         """
+
+        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
+            if version:
+                return latest_by(stored.unionByName(new), self.keys, version)
+            return stored.join(new, list(self.keys), "left_anti").unionByName(new)
+
+        return self.merge(incoming, replace)
+
+    def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
+        """Rewrite the parts that rows fall into as ``combine(stored, incoming)``. A new table just takes them."""
         incoming = incoming.select(*self.schema.names)
         if not self.folders():
             return self._commit(incoming)
         with cached(incoming):
-            touched = self.periods_in(incoming)
-            if not touched:
-                return []
-            stored = self.read(touched)
-            if version:
-                return self._commit(latest_by(stored.unionByName(incoming), self.keys, version))
-            return self._commit(stored.join(incoming, list(self.keys), "left_anti").unionByName(incoming))
+            touched = [row[0] for row in incoming.select(self._part()).distinct().collect()]
+            return self._commit(combine(self.read(touched), incoming)) if touched else []
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer needs. Ask while no update is running."""
@@ -103,10 +110,14 @@ class StoredTable:
         written = {folder for update in updates for folder in self._written(update).values()}
         return sorted(f"{self.path}/{folder}" for folder in written - set(self.folders().values()))
 
+    def _part(self) -> Column:
+        bucket = [F.pmod(F.hash(self.keys[0]), self.buckets)] if self.buckets > 1 else []
+        return F.concat_ws("_", self.period_of(), *bucket)
+
     def _commit(self, rows: DataFrame) -> list[str]:
         number, current = self._head.number + 1, self._head.folders
         update = f"data/{uuid.uuid4().hex}"
-        placed = sinks.gathered(rows.withColumn(_PERIOD, self.period_of()), [_PERIOD])
+        placed = sinks.gathered(rows.withColumn(_PERIOD, self._part()), [_PERIOD])
         in_order = placed.sortWithinPartitions(_PERIOD, *self.order or self.keys)
         in_order.write.partitionBy(_PERIOD).parquet(f"{self.path}/{update}")
         written = self._written(update)
@@ -114,7 +125,7 @@ class StoredTable:
             filesystem.create_text(self.spark, self._commit_file(number), json.dumps(current | written))
             self._head.number, self._head.folders = number, current | written
             self._expire(written.values(), [current[period] for period in written.keys() & current.keys()])
-        return sorted(written)
+        return sorted({part.partition("_")[0] for part in written})
 
     def _expire(self, written: Iterable[str], replaced: Iterable[str]) -> None:
         keep, head = self.spark.conf.get(KEEP_VERSIONS_SETTING, None), self._head

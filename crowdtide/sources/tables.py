@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crowdtide import schemas
 from crowdtide.functions.numbers import any_of
 from crowdtide.sources import filesystem, folders
+from crowdtide.sources.buckets import BucketedTable
 
 # A scan that would occupy at most this share of the cores is spread out. A large table is never shuffled for that.
 SPREAD_BELOW = 0.5
@@ -21,9 +22,17 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def load_series(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``load_table``. If the table is stored in buckets of symbols, work on each symbol needs no shuffle."""
+    table = BucketedTable.find(spark, f"{data_dir}/{name}.parquet", schemas.TABLES[name])
+    return table.read() if table else load_table(spark, data_dir, name)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of its Parquet files, present and future."""
-    reader = spark.readStream.schema(schemas.TABLES[name]).options(**folders.stream_options(files_per_batch))
+    # By default Spark would skip a file that arrives with a week-old modification time.
+    options = {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
+    reader = spark.readStream.schema(schemas.TABLES[name]).options(**options)
     # The file source takes a folder or a pattern. This pattern matches the table alone, be it a file or a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
@@ -55,9 +64,7 @@ def load_files(spark: SparkSession, data_dir: str, name: str, roots: Sequence[st
 def stream_files(
     spark: SparkSession, data_dir: str, name: str, root: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Like ``load_files``, as a stream in which every file appears once."""
-    if filesystem.exists(spark, f"{data_dir}/{name}"):
-        return folders.stream_folder(spark, f"{data_dir}/{name}", root, files_per_batch)
+    """The files under ``root`` of a tree that is kept as a table, as a stream."""
     files = _under(stream_table(spark, data_dir, name, files_per_batch), [root])
     return _spread(files, load_table(spark, data_dir, name), F.col("file_path"))
 

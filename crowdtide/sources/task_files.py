@@ -6,6 +6,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 
+# Connecting to a store is slow, so a task does it once.
+_stores: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 def open_file(location: str) -> pa.NativeFile:
     """A file for reading at any offset."""
@@ -13,6 +16,15 @@ def open_file(location: str) -> pa.NativeFile:
     return store.open_input_file(path)
 
 
+def read_file(location: str) -> bytes | None:
+    """The content of a file, or nothing if it is gone."""
+    try:
+        with open_file(location) as source:
+            return source.read()
+    except FileNotFoundError:
+        return None
+
+
 def read_lines(location: str, start: int, end: int) -> Iterator[tuple[int, bytes]]:
     """The offset and content of each line that begins in a range of bytes. The last is read to its end."""
     with open_file(location) as source:
@@ -24,12 +36,12 @@ def read_lines(location: str, start: int, end: int) -> Iterator[tuple[int, bytes
             offset += len(line)
 
 
-def list_folder(location: str) -> list[tuple[str, int | None]]:
-    """The location and size of what lies directly in a folder, which may be gone. Subfolders have no size."""
+def list_folder(location: str) -> Iterator[tuple[str, int | None, int | None]]:
+    """The location, size and modification time of what lies in a folder, which may be gone. Subfolders have no size."""
     store, path = locate(location)
-    entries = store.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    present = [entry for entry in entries if entry.type in (fs.FileType.File, fs.FileType.Directory)]
-    return [(f"{location.rstrip('/')}/{entry.base_name}", entry.size if entry.is_file else None) for entry in present]
+    for entry in store.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+        if entry.type in (fs.FileType.File, fs.FileType.Directory):
+            yield f"{location.rstrip('/')}/{entry.base_name}", entry.size if entry.is_file else None, entry.mtime_ns
 
 
 def is_reachable_folder(location: str) -> bool:
@@ -47,5 +59,8 @@ def locate(location: str) -> tuple[fs.FileSystem, str]:
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
     authority, _, path = rest.removeprefix("//").partition("/")
-    store, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    uri = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
+    if uri not in _stores:
+        _stores[uri] = fs.FileSystem.from_uri(uri)
+    store, root = _stores[uri]
     return store, f"{root.rstrip('/')}/{path}"

@@ -4,8 +4,6 @@ A late or revised bar can change everything after it, so no bounded streaming st
 micro-batch is therefore upserted into a stored table of bars, and the symbols it touches are recomputed from there.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,7 +42,8 @@ def stream_bar_indicators(fetches: DataFrame, folder: str, every: str | None = N
         shown = newest.select("symbol", "mark.ts", "mark.bars", "mark.hull_sma", "mark.gradient", "mark.atr")
         return shown.withColumnRenamed("ts", "last_ts")
 
-    return LiveTable(start(fetches, partial(_update_indicators, bars, table), f"{table.path}/checkpoint", every), read)
+    query = start(fetches, lambda batch, _: _update_indicators(bars, table, batch), f"{table.path}/checkpoint", every)
+    return LiveTable(query, read)
 
 
 def _update_indicators(bars: StoredTable, table: StoredTable, batch: DataFrame) -> None:

@@ -1,44 +1,29 @@
-"""Sentiment and signals that stay current while posts and snapshot files arrive.
+"""Sentiment and signals that stay current while posts arrive.
 
-The aggregates are the batch operators themselves. Spark keeps their running sums as streaming state, a few numbers
-per group however many posts it has, and each micro-batch upserts only the groups it changed. A post counts however
-late it is. If the model fails on one, the stream stops before anything is stored, and a restart repeats that batch.
+The sums are those of the batch operators, and a post counts however late it is. If the model fails on one, the stream
+stops before anything is stored, and a restart repeats that batch.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
+from crowdtide import schemas
 from crowdtide.models.text import Scorer
 from crowdtide.operators import sentiment, signals
-from crowdtide.sources import readings
-from crowdtide.sources.store import StoredTable
-from crowdtide.streaming.runner import LiveTable, start
+from crowdtide.streaming.runner import LiveTable
+from crowdtide.streaming.sums import keep_sums
 
 
 def stream_hourly_sentiment(posts: DataFrame, scorer: Scorer, folder: str, every: str | None = None) -> LiveTable:
     """Keep the six indices of every coin and hour in a table under ``folder``."""
-    hours = sentiment.hourly_sentiment(posts, scorer)
-    keys = ("symbol", "hour_ts")
-    table = StoredTable(posts.sparkSession, f"{folder}/hourly_sentiment", hours.schema, keys, "hour_ts")
-    return LiveTable(start(hours, table.upsert, f"{table.path}/checkpoint", every), table.read)
+    scored, keys, path = sentiment.score_by_hour(posts, scorer), ("symbol", "hour_ts"), f"{folder}/hourly_sentiment"
+    query, read = keep_sums(scored, keys, sentiment.sentiment_sums, sentiment.with_indices, path, every)
+    return LiveTable(query, lambda: read().select(*keys, "posts", *schemas.SENTIMENT_INDICES))
 
 
 def stream_daily_signals(
     posts: DataFrame, model: str, scorer: Scorer, folder: str, every: str | None = None
 ) -> LiveTable:
     """Keep every subreddit's daily signal in a table under ``folder``."""
-    days = signals.detect_daily_signals(posts, {model: scorer})
-    keys = ("subreddit", "post_date")
-    table = StoredTable(posts.sparkSession, f"{folder}/daily_signals_{model}", days.schema, keys, "post_date")
-    return LiveTable(start(days, table.upsert, f"{table.path}/checkpoint", every), table.read)
-
-
-def stream_snapshots(files: DataFrame, scorer: Scorer, folder: str, every: str | None = None) -> LiveTable:
-    """Score each file of the dated batch folders once, and keep the readings by date under ``folder``.
-
-    Progress is kept per file, so one that lands in a finished date still gets its reading.
-    """
-    table = readings.results_table(files.sparkSession, folder)
-    score = partial(readings.score_files, scorer=scorer, results=table, folder=folder)
-    return LiveTable(start(files, score, f"{table.path}/checkpoint", every), table.read)
+    found, path = signals.dated_post_signals(posts, {model: scorer}), f"{folder}/daily_signals_{model}"
+    query, read = keep_sums(found, signals.DAY_KEYS, signals.daily_signal_sums, signals.with_daily_signal, path, every)
+    return LiveTable(query, lambda: read().select(*signals.DAY_KEYS, *signals.DAY_VALUES))

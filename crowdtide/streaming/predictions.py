@@ -1,33 +1,34 @@
 """Trend calls that stay current while daily bars arrive.
 
-Beside its call, a symbol's stored row remembers its newest bars, which is normally all that a micro-batch needs. But
-revisions can void so many of them that the window reaches further back. For that case every fetch is also appended to
-a log, so the calls are exact whatever arrives.
+Spark's keyed state remembers each symbol's newest bars, which is normally all that a micro-batch needs. But revisions
+can void so many of them that the window reaches further back. For that case every fetch is also appended to a log, so
+the calls are exact whatever arrives. Log and calls are kept in buckets of symbols, and a batch touches only its own.
 """
 
-from functools import partial
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crowdtide import runtime, schemas
 from crowdtide.models.bundle import Bundle, latest_prediction
 from crowdtide.operators.prices import normalize_bars, price_features
 from crowdtide.operators.series import DAILY
-from crowdtide.operators.tables import top_per_group
+from crowdtide.operators.tables import null_non_finite
 from crowdtide.sources import sinks
 from crowdtide.sources.store import StoredTable
 from crowdtide.streaming.runner import LiveTable, start
 
 REMEMBERED_BARS = 40
-
-# The log has a folder for each of so many groups of symbols, so that looking one up reads only its group.
 LOG_BUCKETS = 32
 
-_FETCH = schemas.TABLES["daily_bars"]
-_BAR = T.StructType([field for field in _FETCH if field.name != "symbol"])
-_ROW = schemas.schema_of(
+# Times cross to Python as plain numbers, which no time zone can shift.
+_BAR = {"day": schemas.INT, **dict.fromkeys(schemas.BAR_VALUES, schemas.DOUBLE), "fetched": schemas.LONG}
+_STATE = schemas.schema_of({name: T.ArrayType(kind) for name, kind in _BAR.items()})
+_CALL = schemas.schema_of(
     {
         "symbol": schemas.STRING,
         "prediction_date": schemas.DATE,
@@ -35,38 +36,63 @@ _ROW = schemas.schema_of(
         "probability": schemas.DOUBLE,
         "stored_label": schemas.INT,
         "trend_name": schemas.STRING,
-        "bars": T.ArrayType(_BAR),
     }
 )
 
 
 def stream_latest_prediction(fetches: DataFrame, bundle: Bundle, folder: str, every: str | None = None) -> LiveTable:
     """Keep each symbol's call for the next day in a table under ``folder``."""
-    table = StoredTable(fetches.sparkSession, f"{folder}/predictions", _ROW, ("symbol",))
-    query = start(fetches, partial(_update, table, bundle), f"{table.path}/checkpoint", every)
-    return LiveTable(query, lambda: table.read().dropna(subset="pred_class").drop("bars"))
+    table = StoredTable(fetches.sparkSession, f"{folder}/predictions", _CALL, ("symbol",), buckets=LOG_BUCKETS)
+    bars = _with_remembered_bars(fetches)
+    query = start(bars, lambda batch, _: _update(table, bundle, batch), f"{table.path}/checkpoint", every)
+    return LiveTable(query, lambda: table.read().dropna(subset="pred_class"))
+
+
+def _with_remembered_bars(fetches: DataFrame) -> DataFrame:
+    """For each symbol of a micro-batch, the bars that arrived and, marked as ``remembered``, its newest ones."""
+    times = {"day": F.unix_date("bar_date"), "fetched": F.unix_micros("fetched_at")}
+    plain = null_non_finite(fetches, schemas.BAR_VALUES).withColumns(times).select("symbol", *_BAR)
+    # A stream allows no aggregate here, so a bar that was fetched very often shrinks chunk by chunk instead.
+    shrunk = plain.mapInPandas(lambda chunks: map(_latest, chunks), plain.schema)
+    marked = T.StructType([*plain.schema, T.StructField("remembered", schemas.BOOLEAN)])
+    by_symbol = shrunk.groupBy("symbol")
+    bars = by_symbol.applyInPandasWithState(_remember, marked, _STATE, "update", GroupStateTimeout.NoTimeout)
+    restored = {"bar_date": F.date_from_unix_date("day"), "fetched_at": F.timestamp_micros("fetched")}
+    return bars.withColumns(restored).drop(*times)
+
+
+def _remember(key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    known = [pd.DataFrame({"symbol": key[0], **dict(zip(_BAR, state.get))})] if state.exists else []
+    for chunk in chunks:
+        known = [_latest(pd.concat([*known, chunk])).tail(REMEMBERED_BARS)]
+        yield chunk.assign(remembered=False)
+    state.update(tuple(known[0][name].tolist() for name in _BAR))
+    yield known[0].assign(remembered=True)
+
+
+def _latest(fetches: pd.DataFrame) -> pd.DataFrame:
+    return fetches.sort_values(["day", "fetched"]).drop_duplicates(["symbol", "day"], keep="last", ignore_index=True)
 
 
 def _update(table: StoredTable, bundle: Bundle, batch: DataFrame) -> None:
     log = f"{table.path}/fetch_log"
-    remembered = table.read().join(batch.select("symbol").distinct(), "symbol").select("symbol", F.inline("bars"))
-    known = normalize_bars(remembered.unionByName(batch), DAILY)
-    newest = top_per_group(known, DAILY.keys, [F.desc(DAILY.time)], REMEMBERED_BARS, "place")
-    # A replayed batch is logged twice, which is harmless: only each bar's latest fetch is ever read.
-    sinks.write_table(batch.withColumn("bucket", _bucket()), log, "parquet", by=["bucket"], append=True)
-
-    with runtime.cached(newest):
-        features = price_features(newest)
+    with runtime.cached(batch):
+        # A replayed batch is logged twice, which is harmless: only each bar's latest fetch is ever read.
+        arrived = batch.where("NOT remembered").drop("remembered").withColumn("bucket", _bucket())
+        sinks.write_table(arrived, log, "parquet", by=["bucket"], append=True)
+
+        newest = batch.where("remembered")
+        features, symbols = price_features(newest), newest.groupBy("symbol").count()
         served = features.groupBy("symbol").count().where(F.col("count") >= bundle.layout.steps)
-        starved = newest.where(F.col("place") == REMEMBERED_BARS).select("symbol").join(served, "symbol", "left_anti")
+        starved = symbols.where(F.col("count") == REMEMBERED_BARS).join(served, "symbol", "left_anti")
         if buckets := [row[0] for row in starved.select(_bucket()).distinct().collect()]:
-            logged = table.spark.read.schema(_FETCH).parquet(*(f"{log}/bucket={bucket}" for bucket in buckets))
+            reader = table.spark.read.schema(schemas.TABLES["daily_bars"])
+            logged = reader.parquet(*(f"{log}/bucket={bucket}" for bucket in buckets)).drop("train_label")
             history = normalize_bars(logged.join(starved, "symbol", "left_semi"), DAILY)
             features = features.join(starved, "symbol", "left_anti").union(price_features(history))
 
         # A symbol that has lost its full window gets a null call, which withdraws the earlier one.
-        bars = newest.groupBy("symbol").agg(F.collect_list(F.struct(*_BAR.names)).alias("bars"))
-        table.upsert(bars.join(latest_prediction(features, bundle), "symbol", "left"))
+        table.upsert(symbols.join(latest_prediction(features, bundle), "symbol", "left"))
 
 
 def _bucket() -> Column:

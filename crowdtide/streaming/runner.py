@@ -20,17 +20,13 @@ class LiveTable(NamedTuple):
 
 
 def start(
-    rows: DataFrame, apply: Callable[[DataFrame], object], checkpoint: str, every: str | None = None
+    rows: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Pass each micro-batch's new or changed rows to ``apply``.
+    """Pass each micro-batch's new or changed rows to ``apply``, with the batch's number.
 
     With ``every``, such as '1 minute', the query runs until it is stopped. Without, it works through what has arrived
-    and ends, which suits a schedule. After a crash Spark replays the unfinished batch, so ``apply`` must be
-    idempotent, as upserts are. Together that applies every input exactly once.
+    and ends, which suits a schedule. After a crash Spark replays the unfinished batch under the same number, so
+    ``apply`` must be idempotent, as upserts are. Together that applies every input exactly once.
     """
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        apply(batch)
-
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply_batch)
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

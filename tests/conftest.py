@@ -16,6 +16,7 @@ from crowdtide import runtime
 from crowdtide.operators import series, skew
 from crowdtide.sources import filesystem
 from tests import awkward_data
+from tests.helpers import read_table, write_table
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +64,18 @@ def awkward(tmp_path_factory) -> str:
     return awkward_data.write(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture
+def data(tmp_path, awkward) -> Path:
+    """A data folder with model weights, for tests to add tables to."""
+    write_table(tmp_path / "data", "model_weights", read_table(awkward, "model_weights"))
+    return tmp_path / "data"
+
+
+@pytest.fixture
+def out(tmp_path) -> str:
+    return str(tmp_path / "out")
+
+
 @pytest.fixture
 def every_key_is_hot(monkeypatch):
     """Makes operators take the paths that they keep for large tables with oversized groups."""

@@ -2,10 +2,13 @@
 
 import contextlib
 import datetime
+import json
 import math
+import uuid
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -25,6 +28,34 @@ def day(offset: int) -> datetime.date:
     return START.date() + datetime.timedelta(days=offset)
 
 
+def post(row_id: int, body: str | None, file_name: str = f"x_{day(0)}_0100.csv") -> tuple:
+    return (row_id, "eth", "a", file_name, None, body, True, 3, None, hour(0))
+
+
+def choking_on(word: str, log: Path | None = None):
+    """A scorer that favours the second label, and fails on any batch in which a text holds the word.
+
+    Each text that it does score is noted in the folder ``log``, where ``scored_texts`` finds it.
+    """
+
+    def load(labels):
+        def score(texts):
+            if any(word in text for text in texts.to_pylist()):
+                raise RuntimeError(f"cannot read {word}")
+            if log:
+                log.mkdir(exist_ok=True)
+                (log / uuid.uuid4().hex).write_text(json.dumps(texts.to_pylist()))
+            return np.tile(np.eye(len(labels))[1], (len(texts), 1))
+
+        return score
+
+    return load
+
+
+def scored_texts(log: Path) -> list[str]:
+    return sorted(text for path in log.glob("*") for text in json.loads(path.read_text()))
+
+
 @contextlib.contextmanager
 def configured(spark, settings: dict):
     """Changes settings from their defaults for a while."""

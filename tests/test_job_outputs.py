@@ -3,7 +3,9 @@
 The posts, files and scorers here are made up for the tests.
 """
 
+import json
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -25,14 +27,18 @@ from crowdtide.plans import (
     signals,
     signals_sql,
 )
+from crowdtide.plans.inputs import signal_scorer
 from crowdtide.sources import folders, market, readings, sinks, snapshots
+from crowdtide.sources.tables import load_table
 from tests.awkward_data import HEADER, MARKET_FILES, SNAPSHOT_FILES
 from tests.helpers import (
     assert_same,
+    choking_on,
     column,
     day,
     frame,
     hour,
+    post,
     read_csv,
     read_report,
     read_table,
@@ -43,40 +49,10 @@ from tests.helpers import (
 )
 
 
-def choking_on(word: str):
-    """A scorer that favours the second label, and fails on any batch in which a text holds the word."""
-
-    def load(labels):
-        def score(texts):
-            if any(word in text for text in texts.to_pylist()):
-                raise RuntimeError(f"cannot read {word}")
-            return np.tile(np.eye(len(labels))[1], (len(texts), 1))
-
-        return score
-
-    return load
-
-
 def unloadable(labels):
     raise OSError("no such model file")
 
 
-def post(row_id: int, body: str, file_name: str = f"x_{day(0)}_0100.csv") -> tuple:
-    return (row_id, "eth", "a", file_name, None, body, True, 3, None, hour(0))
-
-
-@pytest.fixture
-def data(tmp_path, awkward):
-    """A data folder with model weights, for tests to add tables to."""
-    write_table(tmp_path / "data", "model_weights", read_table(awkward, "model_weights"))
-    return tmp_path / "data"
-
-
-@pytest.fixture
-def out(tmp_path) -> str:
-    return str(tmp_path / "out")
-
-
 def test_collected_snapshots_accumulate_and_can_be_ingested(spark, awkward, data, out):
     for name in ("submissions", "thread_comments"):
         write_table(data, name, read_table(awkward, name))
@@ -253,6 +229,21 @@ def test_the_detection_report_counts_posts_and_days_and_lists_failures(spark, da
         ("eth", "SELL", 2, 200 / 3, 1, 4, 3, 1),
     ]
     assert read_report(out, "failed_posts", "row_id", "error") == {2: "RuntimeError: cannot read !"}
+    totals = json.loads(Path(out, signals.RUN_TOTALS).read_text())["mine"]
+    assert totals.pop("avg_confidence") == pytest.approx(records(report, "subreddit")[-1]["avg_confidence"])
+    mix = {"buy_posts": 0, "sell_posts": 2, "hold_posts": 0, "neutral_posts": 1}
+    assert totals == {"rows_in": 5, "rows_kept": 3, "kept_pct": 60, "failed_posts": 1} | mix
+
+
+def test_the_totals_of_a_run_cost_no_job_of_their_own(spark, awkward, out):
+    rows, scorers = load_table(spark, awkward, "snapshot_posts"), {"bart": signal_scorer(spark, awkward, "bart")}
+    spark.sparkContext.setJobGroup(out, "detection")
+    signals._detect(rows, scorers, out)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(out)) == 1
+    totals, summary = json.loads(Path(out, signals.RUN_TOTALS).read_text()), run_sql(awkward, signals_sql.RUN_SUMMARY)
+    for name in ("rows_in", "rows_kept", "buy_posts", "sell_posts", "hold_posts", "neutral_posts"):
+        assert totals["bart"][name] == sum(summary[name].to_pylist())
 
 
 def test_no_job_hides_a_failure_of_its_model(spark, data):
@@ -311,7 +302,7 @@ def test_batch_folders_resume_after_a_crash(spark, awkward, out, crash_before_co
     with crash_before_commit(after=1):
         sentiment.batch_folder_sentiment(spark, awkward, output_dir=out, dates_per_save=1)
     done = readings.results_table(spark, out).folders()
-    assert list(done) == [str(day(0))]
+    assert [part.partition("_")[0] for part in done] == [str(day(0))]
 
     resumed = sentiment.batch_folder_sentiment(spark, awkward, output_dir=out)
     assert_same(resumed, run_sql(awkward, sentiment_sql.BATCH_FILE_INDICES))

@@ -15,6 +15,8 @@ from crowdtide.plans import (
     ingestion_sql,
     posts,
     posts_sql,
+    scores,
+    scores_sql,
     sentiment,
     sentiment_sql,
     signals,
@@ -33,6 +35,7 @@ STATEMENTS = {
     ingestion.read_signal_files: ingestion_sql.SAVED_SIGNALS,
     ingestion.read_performance_files: ingestion_sql.DAILY_PERFORMANCE,
     ingestion.import_raw_files: ingestion_sql.IMPORTED_ROW_COUNTS,
+    ingestion.store_series_by_symbol: ingestion_sql.SERIES_ROW_COUNTS,
     posts.compose_post_text: posts_sql.COMPOSED_TEXT,
     posts.relevance_basic: posts_sql.BASIC_RELEVANCE,
     posts.relevance_advanced: posts_sql.ADVANCED_RELEVANCE,
@@ -57,6 +60,7 @@ STATEMENTS = {
     signals.signal_performance_summary: signals_sql.PERFORMANCE_BY_SIGNAL,
     signals.posts_to_signal_performance: signals_sql.DETECTED_SIGNALS_WITH_PERFORMANCE,
     signals.next_day_signal_returns: signals_sql.NEXT_DAY_RETURNS,
+    signals.backtest_crowd_portfolio: signals_sql.CROWD_PORTFOLIO,
     signals.signal_model_agreement: signals_sql.MODEL_AGREEMENT,
     signals.threshold_post_signals: signals_sql.THRESHOLD_SIGNALS,
     signals.daily_signal_summary: signals_sql.DAILY_SUMMARY,
@@ -67,6 +71,7 @@ STATEMENTS = {
     sentiment.batch_folder_sentiment: sentiment_sql.BATCH_FILE_INDICES,
     sentiment.pending_sentiment_dates: sentiment_sql.PENDING_DATES,
     sentiment.merge_sentiment_results: sentiment_sql.MERGED_HISTORY,
+    scores.update_text_scores: scores_sql.STORED_SCORES,
     hourly.missing_sentiment_hours: hourly_sql.MISSING_HOURS,
     hourly.sentiment_coverage: hourly_sql.COVERAGE,
     hourly.sentiment_lead_lag: hourly_sql.LEAD_LAG,
@@ -82,6 +87,7 @@ STATEMENTS = {
     hourly.trend_labels: hourly_sql.TREND_LABELS,
     hourly.labelled_hourly_features: hourly_sql.LABELLED_FEATURES,
     hourly.build_hourly_training_set: hourly_sql.TRAINING_SET,
+    hourly.refresh_hourly_training_set: hourly_sql.TRAINING_SET,
     hourly.upsert_hourly_bars: hourly_sql.CURRENT_BARS,
     daily.export_price_history: daily_sql.PRICE_HISTORY,
     daily.resample_price_bars: daily_sql.RESAMPLED_BARS,
@@ -108,6 +114,7 @@ STATEMENTS = {
     forecasts.strategy_risk_report: forecasts_sql.RISK_REPORT,
     forecasts.compare_equity: forecasts_sql.EQUITY_SIDE_BY_SIDE,
     streams.stream_snapshot_files: sentiment_sql.BATCH_FILE_INDICES,
+    streams.snapshot_file_ledger: sentiment_sql.FILE_LEDGER,
     streams.stream_hourly_sentiment: sentiment_sql.HOURLY_INDICES,
     streams.stream_daily_signals: signals_sql.DAILY_SIGNALS,
     streams.stream_bar_indicators: hourly_sql.NEWEST_INDICATORS,

@@ -15,13 +15,14 @@ from pytest import approx
 from crowdtide import runtime
 from crowdtide.operators import skew
 from crowdtide.operators.series import HOURLY, LAST_KNOWN, PRODUCT, SUM, SlicedSeries
+from crowdtide.operators.signals import signals_with_prices
 from crowdtide.operators.smoothing import Average
 from crowdtide.operators.thresholds import SCORES
 from crowdtide.plans import daily, forecasts, hourly, ingestion, posts, posts_sql, sentiment, signals, signals_sql
 from crowdtide.plans.common_sql import FILE_DATE
 from crowdtide.plans.inputs import signal_scorer
 from crowdtide.sources import tables
-from tests.helpers import assert_same, column, configured, frame, hour, read_csv, records, run_sql, write_table
+from tests.helpers import assert_same, column, configured, day, frame, hour, read_csv, records, run_sql, write_table
 
 OPERATIONS = {
     "nearby": lambda series, rows: series.with_nearby(
@@ -130,6 +131,16 @@ def test_hot_keys_beyond_the_salted_ones_are_still_joined(spark, every_key_is_ho
     assert_same(skew.salted_join(many, one, "key", "id", many), many.join(one, "key"))
 
 
+def test_undated_signals_bypass_the_join_with_prices(spark):
+    dates = F.when(F.col("id") < 2, F.lit(day(0))).alias("signal_date")
+    saved = spark.range(4_000, numPartitions=4).select("id", F.lit("eth").alias("coin"), dates)
+    moves = frame(spark, "coin string, perf_date date, change int", [("eth", day(0), 5), ("eth", None, 9)])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        paired = records(signals_with_prices(saved, moves).withColumn("task", F.spark_partition_id()), "id")
+    assert [row["change"] for row in paired] == [5] * 2 + [None] * 3_998
+    assert max(Counter(row["task"] for row in paired).values()) <= 1_000
+
+
 def test_a_job_outlives_its_workers(spark, awkward, tmp_path):
     healthy = signal_scorer(spark, awkward, "bart")
 
@@ -259,7 +270,12 @@ def test_keyword_filters_lower_the_text_once(plan_of):
 
 @pytest.mark.parametrize(
     ("job", "checkpoints", "scans"),
-    [(signals.threshold_signal_trends, 1, 1), (hourly.sentiment_coverage, 2, 2), (daily.model_bundle_round_trip, 1, 1)],
+    [
+        (signals.threshold_signal_trends, 1, 1),
+        (signals.signal_detection_report, 3, 1),
+        (hourly.sentiment_coverage, 2, 2),
+        (daily.model_bundle_round_trip, 1, 1),
+    ],
     ids=lambda value: getattr(value, "__name__", value),
 )
 def test_reused_rows_are_computed_and_stored_once(spark, tiny, monkeypatch, capsys, job, checkpoints, scans):

@@ -16,7 +16,7 @@ from crowdtide import runtime, schemas
 from crowdtide.errors import CrowdtideError
 from crowdtide.operators import series
 from crowdtide.plans import ingestion, sentiment, signals
-from crowdtide.sources import csv_files, filesystem, folders, sinks, snapshots
+from crowdtide.sources import csv_files, filesystem, folders, listing, readings, sinks, snapshots
 from crowdtide.sources.store import KEEP_VERSIONS_SETTING, StoredTable
 from tests import awkward_data
 from tests.helpers import (
@@ -140,7 +140,7 @@ def test_names_that_spark_hides_are_read_but_its_own_markers_are_not(spark, tmp_
 
 
 def test_large_hidden_files_are_listed_by_tasks_and_read_in_pieces(spark, tmp_path, every_file_is_large, monkeypatch):
-    monkeypatch.delattr(filesystem, "hidden_files")
+    monkeypatch.delattr(filesystem, "walk")
     text = '"a",b\r\n' + "".join(f'"é\n{n}",{"x" * n * n}\n' for n in range(9)) + "last,row"
     write_files(tmp_path, [("_old/big 1%.csv", f"\N{BYTE ORDER MARK}{text}")])
     pieces = runtime.materialize(folders.read_folder(spark, str(tmp_path)))
@@ -154,26 +154,28 @@ def test_an_io_error_on_a_hidden_file_fails_the_task(spark, tmp_path):
     write_files(tmp_path, [("_a.csv", "a")])
     files = folders.read_folder(spark, str(tmp_path))
     (tmp_path / "_a.csv").unlink()
-    assert files.select("file_text").collect() == []
+    assert column(files, "file_text") == [None]
     (tmp_path / "_a.csv").mkdir()
     with pytest.raises(Exception, match="is a directory"):
         files.collect()
 
 
-def test_a_store_that_tasks_cannot_list_is_still_read(spark, tmp_path):
-    files = {"a.csv": "a", "deep/blank.csv": "", ".notes": None}
+def test_a_store_that_tasks_cannot_list_is_still_read(spark, tmp_path, every_file_is_large):
+    files = {"a [1] 5%.csv": "a", "deep/blank.csv": "", ".notes": None, "large.csv": "a\n" + "b" * 40 + "\n"}
     write_files(tmp_path, files.items())
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounted.link./in", tmp_path.as_uri())
     assert dict(folders.read_folder(spark, "viewfs://mounted/in").collect()) == files
 
 
 def test_files_that_a_path_filter_rules_out_are_never_opened(spark, tmp_path):
-    write_files(tmp_path, [("batches/eth/2025-01-01/a.csv", "too long"), ("batches/eth/2025-01-02/a.csv", "ok")])
+    write_files(tmp_path, [("batches/eth/2025-01-01/a.csv", "a trap"), ("batches/eth/2025-01-02/a.csv", "ok")])
     files = snapshots.dated_files(folders.read_folder(spark, str(tmp_path)))
-    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": 5}):
-        assert column(files.where("snap_date > '2025-01-01'"), "file_text") == ["ok"]
-        with pytest.raises(Exception, match="exceeds the max length"):
-            files.collect()
+    (tmp_path / "batches/eth/2025-01-01/a.csv").unlink()
+    (tmp_path / "batches/eth/2025-01-01/a.csv").mkdir()
+    assert column(files.where("snap_date > '2025-01-01'"), "file_text") == ["ok"]
+    assert column(files.select("snap_date"), "snap_date", "snap_date")[0].day == 1
+    with pytest.raises(Exception, match="is a directory"):
+        files.collect()
 
 
 def test_a_file_that_is_renamed_after_the_listing_stops_nothing(spark, tmp_path):
@@ -183,6 +185,33 @@ def test_a_file_that_is_renamed_after_the_listing_stops_nothing(spark, tmp_path)
     assert column(audit, "status", "file_path") == ["ok", "ignored"]
 
 
+def test_every_listed_file_has_one_audit_row_whatever_becomes_of_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "PIECE_BYTES", 100)
+    small, large = (awkward_data.HEADER + "t,b,True,1,\n" * count for count in (1, 20))
+    files = {"gone.csv": small, "large gone.csv": large, "large.csv": large, "lines.csv": "\n" * 200, "cut.csv": large}
+    write_files(tmp_path, (files | {"file=parts.csv/part-0": small, "file=parts.csv/part-1": ""}).items())
+    manifest = folders.take_manifest(spark, str(tmp_path))
+    for name in ("gone.csv", "large gone.csv"):
+        (tmp_path / name).unlink()
+    write_files(tmp_path, [("cut.csv", ""), ("later.csv", small)])
+    audit = snapshots.audit_files(snapshots.snapshot_records(folders.read_manifest(manifest, str(tmp_path))))
+    assert [tuple(row.values())[:3] for row in records(audit, "file_path")] == [
+        ("cut.csv", "empty", 0),
+        ("gone.csv", "unreadable", 0),
+        ("large gone.csv", "unreadable", 0),
+        ("large.csv", "ok", 20),
+        ("lines.csv", "empty", 0),
+        ("parts.csv", "ok", 1),
+    ]
+
+
+def test_a_tree_that_is_too_large_for_one_task_is_listed_in_passes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "FOLDERS_PER_TASK", 2)
+    paths = sorted(f"{coin}/{date}/{name}.csv" for coin in "abc" for date in range(4) for name in "xy")
+    write_files(tmp_path, [(path, "") for path in paths])
+    assert column(folders.take_manifest(spark, str(tmp_path)), "file_path", "file_path") == paths
+
+
 def test_a_byte_order_mark_is_not_part_of_a_file(spark, tmp_path):
     write_files(tmp_path, [("a.csv", "\N{BYTE ORDER MARK}title")])
     assert column(folders.read_folder(spark, str(tmp_path)), "file_text") == ["title"]
@@ -208,6 +237,16 @@ def test_upserts_rewrite_only_the_periods_they_touch(spark, table):
     assert table.upsert(frame(spark, table.schema, [])) == []
 
 
+def test_new_results_of_one_coin_leave_the_other_buckets_of_their_day_alone(spark, tmp_path):
+    results = readings.results_table(spark, str(tmp_path))
+    rows = [(f"coin{n // 2}", day(0), f"{n}.csv", "0100", 1, *[0.5] * 6) for n in range(20)]
+    readings.write_daily_results(frame(spark, results.schema, rows[1:]), results)
+    before = results.folders()
+    assert readings.write_daily_results(frame(spark, results.schema, rows[:1]), results) == [str(day(0))]
+    assert len(before) > 3 and len(results.folders().items() - before.items()) == 1
+    assert_same(results.read(), frame(spark, results.schema, rows))
+
+
 def test_an_upsert_asks_no_more_of_the_store_after_many_commits(spark, table, tmp_path, monkeypatch):
     calls, row = [], frame(spark, table.schema, [("a", day(0), 1)])
     for name in ("exists", "list_names", "read_text"):

@@ -10,22 +10,18 @@ from pathlib import Path
 import pytest
 
 from crowdtide import runtime
+from crowdtide.models.bundle import load_artifacts
 from crowdtide.plans import daily, daily_sql, hourly_sql, inputs, sentiment_sql, signals_sql, streams
 from crowdtide.sources.bars import hourly_bars_table
-from crowdtide.sources.tables import stream_table
+from crowdtide.sources.tables import stream_posts, stream_table
 from crowdtide.streaming import indicators
 from crowdtide.streaming.indicators import stream_bar_indicators
-from crowdtide.streaming.predictions import LOG_BUCKETS
+from crowdtide.streaming.posts import stream_hourly_sentiment
+from crowdtide.streaming.predictions import LOG_BUCKETS, stream_latest_prediction
 from tests import awkward_data
 from tests.helpers import assert_same, column, day, hour, read_csv, read_table, run_sql, write_files, write_table
 
 
-@pytest.fixture
-def data(tmp_path, awkward):
-    write_table(tmp_path / "data", "model_weights", read_table(awkward, "model_weights"))
-    return tmp_path / "data"
-
-
 @pytest.fixture(scope="module")
 def bundle_dir(spark, awkward, tmp_path_factory):
     return inputs.publish_trend_model(spark, awkward, str(tmp_path_factory.mktemp("served") / "bundle"))
@@ -96,6 +92,44 @@ def test_posts_count_however_late_they_are_and_after_a_failure_of_the_model(spar
     assert column(job(spark, str(data), output_dir=str(tmp_path / "out")), count, time) == [2, 1]
 
 
+def test_hourly_sums_keep_no_state_and_a_replayed_batch_adds_nothing(spark, data, tmp_path):
+    def arrive(number: int, offset: int) -> None:
+        row = (number, "eth", "a", f"x_{day(offset)}_0100.csv", None, "buy " * number, True, number, None, hour(0))
+        write_table(data, "snapshot_posts", [row], f"part-{number}")
+
+    def run():
+        arriving, scorer = stream_posts(spark, str(data), 1), inputs.sentiment_scorer(spark, str(data))
+        live = stream_hourly_sentiment(arriving, scorer, str(tmp_path))
+        assert_same(live.result(), run_sql(str(data), sentiment_sql.HOURLY_INDICES))
+        return live.query.recentProgress
+
+    arrive(0, 0)
+    arrive(1, 40)
+    run()
+    arrive(2, 0)
+    assert [progress.stateOperators for progress in run()] == [[]]
+    # As if the stream had died between the table's commit and its own.
+    for marker in (tmp_path / "hourly_sentiment/checkpoint/commits").glob("*2*"):
+        marker.unlink()
+    assert [(progress.batchId, progress.numInputRows) for progress in run()] == [(2, 1)]
+
+
+def test_a_new_bar_touches_only_the_state_and_the_bucket_of_its_symbol(spark, data, tmp_path, bundle_dir):
+    def run(symbols: list[str], days: range):
+        bars = [(symbol, day(n), 2.0 + n, 200.0, 1.0, 2.0, 5.0, None, hour(0)) for symbol in symbols for n in days]
+        write_table(data, "daily_bars", bars, f"part-{days[0]}")
+        arriving = stream_table(spark, str(data), "daily_bars")
+        live = stream_latest_prediction(arriving, load_artifacts(spark, bundle_dir), str(tmp_path))
+        return column(live.result(), "prediction_date", "symbol"), live.query.lastProgress.stateOperators[0]
+
+    assert run(["btc", "eth", *"abcdef"], range(50))[0] == [day(50)] * 2
+    before = set(tmp_path.glob("predictions/data/*/period=*"))
+    dates, state = run(["eth"], range(50, 51))
+    assert dates == [day(50), day(51)]
+    assert (state.numRowsTotal, state.numRowsUpdated) == (8, 1)
+    assert len(before) > 4 and len(set(tmp_path.glob("predictions/data/*/period=*")) - before) == 1
+
+
 def test_a_late_bar_rereads_only_its_own_symbol_and_leaves_no_checkpoint(spark, data, tmp_path, monkeypatch):
     def bar(symbol: str, offset_days: int, fetch: int = 0) -> tuple:
         return (symbol, hour(24 * offset_days), 5.0 + fetch, 50.0, 1.0, 2.0, 1.0, hour(fetch))
