@@ -18,7 +18,7 @@ def plan_of(rows) -> str:
 def test_training_sets_from_buckets_need_fewer_shuffles(spark, tiny, out):
     ingestion.store_series_by_symbol(spark, tiny, output_dir=out, buckets=3)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        for job, before, after in ((hourly.build_hourly_training_set, 7, 3), (daily.build_daily_training_set, 2, 0)):
+        for job, before, after in ((hourly.build_hourly_training_set, 6, 2), (daily.build_daily_training_set, 2, 0)):
             assert [plan_of(job(spark, data_dir)).count("Exchange") for data_dir in (tiny, out)] == [before, after]
 
 
