@@ -23,7 +23,7 @@ REPEAT_WINDOW = 3
 # Limits between two lengths are interpolated.
 Limits = Sequence[tuple[int, float, float]]
 
-# For a script with too few texts to fit its own. These bands are wide enough for one to three bytes a letter.
+# What the limits of a script with few texts lean towards. These bands are wide enough for one to three bytes a letter.
 PROSE_LIMITS = (
     (16, 0.80, np.inf),
     (32, 0.65, np.inf),
@@ -35,8 +35,8 @@ PROSE_LIMITS = (
     (65536, 0.12, 0.60),
 )
 
-# Texts are grouped by length, with two buckets to each doubling. A bucket's quartiles count from this many texts on.
-MIN_BUCKET_TEXTS = 20
+# Texts are grouped by length, with two buckets to each doubling. A bucket's weight grows with each text up to so many.
+FULL_BUCKET_TEXTS = 20
 
 # A fitted limit lies this many times as far from the median as the quartile: three deviations of a normal distribution.
 QUARTILE_REACH = 4.5
@@ -44,7 +44,7 @@ QUARTILE_REACH = 4.5
 # The least room below and above the median, as shares of it. Names, numbers and keys lift the ratio of sound prose.
 MIN_MARGINS = 0.07, 0.25
 
-# Each length follows the median of this many buckets, so one that is flooded with near copies does not set its band.
+# Each length follows the median of buckets that weigh this much, so one flooded with near copies does not set its band.
 _NEAREST_BUCKETS = 3
 
 _FITTED_LENGTHS = [round(2 ** (step / 4)) for step in range(16, 97)]
@@ -120,8 +120,8 @@ def fit_bands(
 ) -> CompressionBands:
     """``bands`` with limits around the ratios that are usual in ``docs`` at each length and bytes per character.
 
-    Every text that passes the base rules counts, and equal texts count once. Most of them must be prose. A script that
-    has no bucket of ``MIN_BUCKET_TEXTS`` keeps the limits of ``bands``.
+    Every text that passes the base rules counts, and equal texts count once. Most of them must be prose. The fewer
+    texts a script has, the closer it stays to the limits of ``bands``, and no single text makes them jump.
     """
 
     def compute(texts: Sequence[bytes]) -> list:
@@ -137,8 +137,7 @@ def fit_bands(
     buckets = distinct.groupBy("width", F.floor(2 * F.log2("length"))).agg(F.count("*"), F.avg("length"), quartiles)
     found = {}
     for width, _, count, length, ratios in sorted(buckets.collect()):
-        if count >= MIN_BUCKET_TEXTS:
-            found.setdefault(width, []).append([length, *ratios])
+        found.setdefault(width, []).append([min(count / FULL_BUCKET_TEXTS, 1), length, *ratios])
     fitted = {width: _fitted_limits(np.array(rows), bands, width) for width, rows in found.items()}
     return replace(bands, by_width={**bands.by_width, **fitted})
 
@@ -158,7 +157,8 @@ def apply_quality_rules(
     ``fit_bands`` first makes a pass over ``docs``.
 
     Words are separated by ASCII white space. A null text is empty: its counts are 0, its ratio is null and it is too
-    short. Every row is judged on its whole text, so repeated rows get the same verdict.
+    short. Every row is judged on its whole text, so repeated rows get the same verdict. An empty table gives no rows,
+    and columns with the names of added ones are replaced.
     """
     if bands is None:
         bands = fit_bands(docs, min_words=min_words, max_repeat_percent=max_repeat_percent, text_col=text_col)
@@ -200,30 +200,40 @@ def _base_reason(min_words: int, max_repeat_percent: int) -> Column:
 
 
 def _fitted_limits(buckets: np.ndarray, fallback: CompressionBands, width: float) -> Limits:
-    """One script's limits, from a row of mean length and three quartiles for each of its buckets.
+    """One script's limits, from a row of weight, mean length and three quartiles for each of its buckets.
 
-    The ratio of prose is nearly linear in one over the root of its length. That trend carries the quartiles over to
-    lengths with few texts. Too few buckets to show a trend speak only for their own lengths.
+    The ratio of prose is nearly linear in one over the root of its length. That trend pools the buckets and carries
+    their quartiles over to lengths with few texts. It is trusted as far as the weight of all buckets goes, or that of
+    those near a length, and ``fallback`` makes up the rest.
     """
-    lengths, quartiles = buckets[:, 0], buckets[:, 1:]
+    weights, lengths, quartiles = buckets[:, 0], buckets[:, 1], buckets[:, 2:]
     shortness, medians = lengths**-0.5, quartiles[:, 1]
-    has_trend = len(buckets) >= _NEAREST_BUCKETS
+    trend = np.clip((weights.sum() - 1) / (_NEAREST_BUCKETS - 1), 0, 1)
     one, other = np.triu_indices(len(buckets), 1)
-    slope = np.median((medians[one] - medians[other]) / (shortness[one] - shortness[other])) if has_trend else 0.0
+    slopes = (medians[one] - medians[other]) / (shortness[one] - shortness[other])
+    slope = trend * _weighted_median(slopes, weights[one] * weights[other]) if trend else 0.0
     levels = quartiles - slope * shortness[:, None]
     limits = []
     for length in _FITTED_LENGTHS:
         doublings = abs(np.log2(lengths / length))
-        nearest = np.argsort(doublings)[: _NEAREST_BUCKETS if has_trend else 1]
-        lower, median, upper = np.median(levels[nearest], axis=0) + slope * length**-0.5
+        nearest = np.argsort(doublings)
+        shares = np.diff(np.minimum(np.cumsum(weights[nearest]), _NEAREST_BUCKETS), prepend=0)
+        lower, median, upper = (_weighted_median(level, shares) + slope * length**-0.5 for level in levels[nearest].T)
         low = median - max(QUARTILE_REACH * (median - lower), MIN_MARGINS[0] * median)
         high = median + max(QUARTILE_REACH * (upper - median), MIN_MARGINS[1] * median)
-        if not has_trend and doublings.min() > 0.5:
-            low, high = fallback.band(length, width)
+        trust = max(trend, weights @ np.clip(2 - 2 * doublings, 0, 1))
+        if trust < 1:
+            low, high = trust * np.array([low, high]) + (1 - trust) * np.array(fallback.band(length, width))
         limits.append((length, float(low), float(high)))
     return limits
 
 
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    """Interpolated, so that it moves gradually with the weights."""
+    order = [index for index in np.argsort(values) if weights[index] > 0]
+    return float(np.interp(weights.sum() / 2, np.cumsum(weights[order]) - weights[order] / 2, values[order]))
+
+
 def _widths(texts: Sequence[bytes]) -> np.ndarray:
     """Each text's bytes per character, to the nearest half."""
     characters = np.maximum(count_bytes(texts, _OPENS_CHARACTER), 1)

@@ -65,3 +65,13 @@ def test_texts_of_one_length_narrow_only_the_band_of_that_length(spark):
     low, high = bands.band(len(texts[0]))
     assert 0.9 * min(ratios) < low < min(ratios) and max(ratios) < high
     assert bands.band(65536) == CompressionBands().band(65536)
+
+
+def test_the_bands_tighten_gradually_with_the_number_of_texts(spark):
+    def floor(count: int) -> float:
+        texts = [(prose(600, seed),) for seed in range(count)]
+        return float(fit_bands(frame(spark, "text string", texts)).band(len(prose(600)))[0])
+
+    none, half, nineteen, twenty = map(floor, (0, 10, 19, 20))
+    assert none + 0.05 < half < twenty - 0.05
+    assert abs(twenty - nineteen) < 0.08 * (twenty - none)
