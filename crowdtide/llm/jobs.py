@@ -3,6 +3,8 @@
 Jobs that write take an ``output_dir``. Without one they write to a new folder under ``spark.checkpoint.dir``.
 """
 
+import datetime
+import json
 import os
 from collections.abc import Sequence
 
@@ -18,14 +20,35 @@ from crowdtide.llm.prefix_trie import build_prefix_trie, digest_endings
 from crowdtide.llm.quality_rules import apply_quality_rules
 from crowdtide.llm.simhash import SimHash, find_simhash_duplicates
 from crowdtide.llm.tables import load_table
+from crowdtide.llm.url_lists import judge_captures, validity_intervals
 from crowdtide.llm.warc_reader import read_warc
 from crowdtide.llm.warc_writer import PAGE_ID, REFERS_TO_PAGE_ID, write_warc
+from crowdtide.sources import filesystem
 
 # The quality score from which a document counts as good. It is below one half because losing good text costs more.
 QUALITY_CUT = 0.3
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
+MIXTURE_REPORT = "reports/mixture.json"
+
+
+def check_url_lists(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    expire_days: int | None = None,
+    captures: DataFrame | None = None,
+    entries: DataFrame | None = None,
+) -> DataFrame:
+    """Judge every capture by the block and allow lists as they stood when it was fetched.
+
+    ``captures`` and ``entries`` default to the tables ``captures`` and ``url_lists``.
+    """
+    captures = load_table(spark, data_dir, "captures") if captures is None else captures
+    entries = load_table(spark, data_dir, "url_lists") if entries is None else entries
+    return judge_captures(captures, validity_intervals(entries, expire_days and datetime.timedelta(expire_days)))
+
 
 def archive_pages(
     spark: SparkSession, data_dir: str, *, min_revisit_bytes: int = 0, output_dir: str | None = None
@@ -107,6 +130,8 @@ def plan_domain_mixture(
     exponent: float = 0.7,
     max_rate: float = 4.0,
     min_kept_share: float = 0.0,
+    total_tokens: float | None = None,
+    output_dir: str | None = None,
     docs: DataFrame | None = None,
 ) -> DataFrame:
     """Give each document the sampling rate and the copies that bring the domains to their target shares of words.
@@ -114,17 +139,20 @@ def plan_domain_mixture(
     The documents in ``labels`` have been reviewed, so their ``domain_col`` teaches the classifier; every document is
     then placed by its text alone. ``weights`` are written like en=0.5. Without them a domain's target follows its
     present size to the power of ``exponent``. A domain too scarce to reach its share with ``min_kept_share`` of all
-    words kept stays short of it.
+    words kept stays short of it. ``total_tokens`` defaults to as many as the weights allow, up to the corpus's size.
+    Each domain's available, target and expected words are reported as ``mixture.json``.
     """
+    folder = runtime.output_folder(spark, output_dir, MIXTURE_REPORT)
     docs = _documents(spark, data_dir, docs)
     reviewed = docs.select("doc_id", domain_col).join(load_table(spark, data_dir, "labels"), "doc_id", "left_semi")
     model = domains.train_domain_model(docs, reviewed, label_col=domain_col)
     classified = domains.with_domain_posteriors(docs.select("doc_id", "text"), model)
-    members = runtime.materialize(classified.select("doc_id", F.col("n_words").alias("n_tokens"), "posteriors"))
+    sized = F.xxhash64("text").alias("text_hash"), F.col("n_words").alias("n_tokens")
+    members = runtime.materialize(classified.select("doc_id", *sized, "posteriors"))
     targets = {name: float(weight) for name, _, weight in (pair.rpartition("=") for pair in weights)}
-    mixture = mixing.fit_mixture(
-        members, model.domains, targets or None, exponent=exponent, max_rate=max_rate, min_kept_share=min_kept_share
-    )
+    limits = {"max_rate": max_rate, "min_kept_share": min_kept_share, "total_tokens": total_tokens}
+    mixture = mixing.fit_mixture(members, model.domains, targets or None, exponent=exponent, **limits)
+    filesystem.create_text(spark, f"{folder}/{MIXTURE_REPORT}", json.dumps(mixture.report()))
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
     shares = (mixture.targets / (mixture.targets.sum() or 1)).tolist()
     return mixing.with_rates(members, mixture).select(
@@ -135,6 +163,7 @@ def plan_domain_mixture(
         "posteriors",
         "rate",
         "copies",
+        "text_hash",
     )
 
 

@@ -1,12 +1,12 @@
 """Mixing a corpus to target weights when a document may belong to several domains in part.
 
 A document with t tokens, posteriors p and rate r is expected to add r·t·p tokens to the domains. The rates are fitted
-by least squares on the gap between those totals and their targets, with accelerated projected gradient descent: every
-step moves all rates against the gradient and clips them to their bounds.
+by least squares on the gap between those totals and their targets, with projected gradient descent: every step moves
+all rates against the gradient and clips them to their bounds.
 
 The gradient for a document is its posteriors times one short vector per step. Those vectors are all the state there is,
-so a task works out its documents' rates afresh and a lost executor loses nothing. A step is one pass that returns one
-sum per domain.
+so a task works out its documents' rates afresh and a lost executor loses nothing. A step is one pass that tries several
+scalings of the gradient at once and returns a few small sums for each. The best one is taken.
 """
 
 import logging
@@ -19,10 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtide import runtime
-from crowdtide.llm.frames import as_verdicts, unused_name
+from crowdtide.llm.frames import as_verdicts, attach, unused_name
 
 log = logging.getLogger(__name__)
 
+# The projected gradient counts as gone once no step moves more than this share of what a domain may be off by.
+_STATIONARY = 0.03
+
+# Rates at their bounds do not move, so the ideal step can be far longer than the safe one. These divide the safe one.
+_DAMPINGS = 0.25 ** np.arange(8)
+
+# A total that overlapping domains limit stays up to this share below that limit, where the descent would crawl.
+_MARGIN = 0.02
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -34,16 +43,32 @@ class Mixture:
     expected: np.ndarray
     initial_rate: float
     max_rate: float
-    steps: tuple[tuple[float, np.ndarray], ...] = ()
+    steps: tuple[np.ndarray, ...] = ()
 
     def rates(self, posteriors: np.ndarray) -> np.ndarray:
-        """The rates of documents with these posteriors. Each step is a momentum and the gradient's vector."""
-        rates = previous = np.full(len(posteriors), self.initial_rate)
-        for momentum, slope in self.steps:
-            moved = rates + momentum * (rates - previous) - np.einsum("ij,j->i", posteriors, slope)
-            rates, previous = np.clip(moved, 0, self.max_rate), rates
+        """The rates of documents with these posteriors."""
+        rates = np.full(len(posteriors), self.initial_rate)
+        for slope in self.steps:
+            rates = self.stepped(rates, posteriors, slope)
         return rates
 
+    def stepped(self, rates: np.ndarray, posteriors: np.ndarray, slope: np.ndarray) -> np.ndarray:
+        """The rates after one more step, which is given by the gradient's vector."""
+        return np.clip(rates - np.einsum("ij,j->i", posteriors, slope), 0, self.max_rate)
+
+    def allowed(self, tolerance: float) -> np.ndarray:
+        """By how many tokens each domain may miss its target."""
+        return tolerance * np.where(self.targets > 0, self.targets, self.targets.sum())
+
+    def is_met(self, tolerance: float) -> bool:
+        """Whether every domain is within ``tolerance`` of its target."""
+        return bool((abs(self.expected - self.targets) <= self.allowed(tolerance)).all())
+
+    def report(self) -> dict[str, dict[str, float]]:
+        """Each domain's available, target and expected tokens."""
+        tokens = np.column_stack([self.available, self.targets, self.expected]).tolist()
+        return {name: dict(zip(("available", "target", "expected"), row)) for name, row in zip(self.domains, tokens)}
+
 
 def fit_mixture(
     members: DataFrame,
@@ -55,19 +80,20 @@ def fit_mixture(
     max_rate: float = 4.0,
     min_kept_share: float = 0.0,
     tolerance: float = 1e-3,
-    max_steps: int = 50,
     tokens_col: str = "n_tokens",
 ) -> Mixture:
     """Fit a rate from 0 to ``max_rate`` for each row of ``members``, which has ``posteriors`` over ``domains``.
 
     ``weights`` are the domains' relative targets, with 0 for one that is not named. Without them, a domain's weight is
     its present tokens to the power of ``exponent``, which lifts the small ones. ``total_tokens`` defaults to the size
-    of the corpus, or less if ``max_rate`` allows a domain no more. A domain so scarce that it would bring the total
-    below ``min_kept_share`` of the corpus does not set it: it gives all it can and stays short, with a warning.
-
-    The descent starts from equal rates and ends when every domain is within ``tolerance`` of its target. Targets that
-    cannot be met give the closest mixture and a warning. A domain without tokens is left out. A row with null or
-    negative tokens, or without a posterior per domain, adds nothing. Repeated rows each count.
+    of the corpus or, if less, to within 2% of the largest total at which the rates can give these weights. A domain so
+    scarce that it would bring the total below ``min_kept_share`` of the corpus does not set it: it gives all it can and
+    stays short, with a warning.
+
+    The descent starts from equal rates, and runs until every domain is within ``tolerance`` of its target or the
+    projected gradient vanishes. In that case the targets cannot be met, and it gives the closest mixture and a warning.
+    A domain without tokens is left out, so an empty table has no targets. A row with null or negative tokens, or
+    without a posterior per domain, adds nothing. Repeated rows each count, and equal posteriors get equal rates.
     """
     if max_rate <= 0 or min((weights or {}).values(), default=0) < 0 or set(weights or ()) - set(domains):
         raise ValueError(f"max_rate must be positive, and weights must be nonnegative and for some of {list(domains)}.")
@@ -81,37 +107,30 @@ def fit_mixture(
         available = gram.sum(axis=1)
         wanted = available**exponent if weights is None else np.array([weights.get(name, 0.0) for name in domains])
         targets = _targets(available, wanted, total_tokens, max_rate)
-        if total_tokens is None and 0 < targets.sum() < min_kept_share * available.sum():
+        least = min_kept_share * available.sum() if total_tokens is None else total_tokens
+        if total_tokens is None and 0 < targets.sum() < least:
             due = _enlarged(targets, available, max_rate, min_kept_share)
             targets = np.minimum(due, max_rate * available)
+            least = targets.sum()
             scarce = [name for name, short in zip(domains, targets < (1 - tolerance) * due) if short]
             if scarce:
                 log.warning("%s have too few tokens for their weights and stay short.", scarce)
         rate = float(min(targets.sum() / available.sum(), max_rate)) if available.any() else min(1.0, max_rate)
-        mixture = Mixture(list(domains), available, targets, rate * available, rate, max_rate)
-
-        # Weighing the gaps by the inverse Gram matrix makes 1 the ideal step size, however unequal the domains are.
-        whitening = np.linalg.pinv(gram, rcond=1e-9, hermitian=True)
-        allowed = tolerance * np.where(targets > 0, targets, targets.sum())
-        previous = mixture.expected
-        for step in range(max_steps):
-            if (abs(mixture.expected - targets) <= allowed).all():
-                return mixture
-            if step > 1 and (abs(mixture.expected - previous) <= allowed / max_steps).all():
-                break
-            momentum = max(step - 1, 0) / (step + 2)
-            slope = whitening @ (mixture.expected + momentum * (mixture.expected - previous) - targets)
-            moved = replace(mixture, steps=(*mixture.steps, (momentum, slope)))
-            previous, mixture = mixture.expected, replace(moved, expected=_expected_tokens(rows, moved))
-    if (abs(mixture.expected - targets) > allowed).any():
-        log.warning("At best %s get %s tokens, not %s.", domains, mixture.expected.round(), targets.round())
+        start = Mixture(list(domains), available, targets, rate * available, rate, max_rate)
+        mixture = _descend(rows, start, gram, tolerance, least)
+        if targets.any() and not mixture.targets.any():
+            # No total worth having gives these weights, so the closest mixture of the full size has to do.
+            mixture = _descend(rows, start, gram, tolerance, targets.sum())
+    if not mixture.is_met(tolerance):
+        log.warning("At best %s get %s tokens, not %s.", domains, mixture.expected.round(), mixture.targets.round())
     return mixture
 
 
 def with_rates(members: DataFrame, mixture: Mixture, *, seed: int = 0, id_col: str = "doc_id") -> DataFrame:
     """Add each row's ``rate``, and its ``copies``: the rate rounded up or down by a draw that is right on average.
 
-    The draw is a hash of ``seed`` and the id, so a retried task repeats it, as do rows that share an id or have none.
+    The draw is a hash of ``seed`` and the id, so a retried task repeats it, as do rows that share an id. A row without
+    an id draws by its ``text_hash``, if there is such a column. Columns with the two names are replaced.
     """
     size = len(mixture.domains)
 
@@ -119,18 +138,54 @@ def with_rates(members: DataFrame, mixture: Mixture, *, seed: int = 0, id_col: s
     def rates(posteriors: pa.Array) -> pa.Array:
         return pa.array(mixture.rates(posteriors.flatten().to_numpy().reshape(-1, size)))
 
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col), 11) / 2**53
+    by_text = [F.when(F.col(id_col).isNull(), F.col("text_hash"))] if "text_hash" in members.columns else []
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, *by_text), 11) / 2**53
     rated = members.withColumn("rate", rates.asNondeterministic()(_posteriors(size)))
     return rated.withColumn("copies", F.floor(F.col("rate") + draw))
 
 
-def resample(docs: DataFrame, rated: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
-    """Each document as often as the ``copies`` of its id in ``rated`` say, the largest if there are several."""
-    key, copies = unused_name(), unused_name()
-    counts = rated.groupBy(F.col(id_col).alias(key)).agg(F.max("copies").cast("int").alias(copies))
-    wanted = as_verdicts(runtime.materialize(counts.where(F.col(copies) > 0)))
-    paired = docs.join(wanted, F.col(id_col).eqNullSafe(F.col(key)))
-    return paired.withColumn(key, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).drop(key, copies)
+def resample(docs: DataFrame, rated: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each document as often as its ``copies`` in ``rated`` say, the largest if there are several.
+
+    Rows match by id and, if ``rated`` has the column ``text_hash``, by the ``xxhash64`` of their text as well.
+    """
+    keys = {id_col: F.col(id_col)} | ({"text_hash": F.xxhash64(text_col)} if "text_hash" in rated.columns else {})
+    copies = unused_name()
+    counts = rated.groupBy(*keys).agg(F.max("copies").cast("int").alias(copies))
+    paired = attach(docs, as_verdicts(runtime.materialize(counts.where(F.col(copies) > 0))), keys, "inner")
+    return paired.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).drop(copies)
+
+
+def _descend(rows: DataFrame, start: Mixture, gram: np.ndarray, tolerance: float, least: float) -> Mixture:
+    """Step until the targets are met or nothing moves. Targets that prove too large shrink, to ``least`` at most.
+
+    A gradient also values each domain's tokens. No rates are worth more than those that take all they can of the
+    documents with a positive value, so targets that are worth more than that are too large by at least that factor.
+    """
+    # Weighing the gaps by the inverse Gram matrix makes 1 a safe step size, however unequal the domains are.
+    whitening, mixture, movable, reach = _inverse(gram), start, gram, 1.0
+    while not mixture.is_met(tolerance) and mixture.targets.any():
+        scalings = [whitening / damping for damping in _DAMPINGS]
+        scalings += [_inverse(movable + damping * (gram - movable)) for damping in _DAMPINGS[1:]]
+        slopes = np.array(scalings) @ (mixture.expected - mixture.targets)
+        expected, moved, greediest, *grams = _try_steps(rows, mixture, slopes).swapaxes(0, 1)
+        gaps = expected - mixture.targets
+        best = np.argmin((gaps @ whitening * gaps).sum(axis=1))
+        mixture = replace(mixture, expected=expected[best], steps=(*mixture.steps, slopes[best]))
+        movable = np.array(grams)[:, best]
+
+        wanted, attainable = -slopes @ start.targets, -(slopes * greediest).sum(axis=1)
+        reach = min([reach, *attainable[wanted > 0] / wanted[wanted > 0]])
+        share = max(reach * max(reach, 1 - _MARGIN), least / start.targets.sum())
+        if share * start.targets.sum() < (1 - tolerance / 2) * mixture.targets.sum() and not mixture.is_met(tolerance):
+            mixture = replace(mixture, targets=start.targets * (share if share > tolerance else 0))
+        elif (moved[best] <= _STATIONARY * mixture.allowed(tolerance)).all():
+            break
+    return mixture
+
+
+def _inverse(gram: np.ndarray) -> np.ndarray:
+    return np.linalg.pinv(gram, rcond=1e-9, hermitian=True)
 
 
 def _posteriors(size: int) -> Column:
@@ -158,8 +213,23 @@ def _enlarged(targets: np.ndarray, available: np.ndarray, max_rate: float, min_k
     return targets * np.interp(min(available.sum(), *np.maximum(kept, floor**2 / kept)), kept, factors)
 
 
-def _expected_tokens(rows: DataFrame, mixture: Mixture) -> np.ndarray:
-    return _summed(rows, len(mixture.domains), lambda tokens, shares: (tokens * mixture.rates(shares)) @ shares)
+def _try_steps(rows: DataFrame, mixture: Mixture, slopes: np.ndarray) -> np.ndarray:
+    """For each slope, rows of one figure per domain that say where a step would lead.
+
+    They are the expected tokens, the tokens moved, those of an endless step, and the Gram matrix of the documents
+    whose rates end up between their bounds.
+    """
+
+    def measure(tokens: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        rates, outcomes = mixture.rates(shares), []
+        for slope in slopes:
+            stepped = mixture.stepped(rates, shares, slope)
+            between = (stepped > 0) & (stepped < mixture.max_rate)
+            factors = [stepped, abs(stepped - rates), mixture.max_rate * (shares @ slope < 0), *(shares.T * between)]
+            outcomes.append((tokens * np.array(factors)) @ shares)
+        return np.array(outcomes)
+
+    return _summed(rows, len(mixture.domains), measure)
 
 
 def _summed(rows: DataFrame, size: int, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:

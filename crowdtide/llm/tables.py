@@ -5,6 +5,8 @@
 - ``benchmark``: ``item_id``, ``text``
 - ``conversations``: ``conv_id``, ``turn``, ``role``, ``text``
 - ``pages``: ``page_id``, ``url``, ``html``
+- ``captures``: ``url``, ``fetched_at``
+- ``url_lists``: ``list_name``, ``verdict``, ``pattern``, ``action``, ``effective_at``
 - ``pii_examples``: ``text`` and ``spans``, a list of ``kind``, ``start`` and ``end``
 """
 

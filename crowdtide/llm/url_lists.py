@@ -4,7 +4,8 @@ Domains change hands and hacked sites are cleaned, so today's list misjudges an
 of dated entries with these columns:
 
 - ``list_name``, and ``verdict``, which is ``block`` or ``allow``
-- ``pattern``: a host, which covers its subdomains, with or without leading path segments, as in ``example.com/ads``
+- ``pattern``: a host, which covers its subdomains, with or without leading path segments, as in ``example.com/ads``.
+  With a query, as in ``example.com/watch?v=1``, it covers only that very path, wherever it has those parameters.
 - ``action``, which is ``add`` or ``remove``, and its time ``effective_at``
 """
 
@@ -14,12 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtide import runtime
-from crowdtide.llm.frames import attach, broadcast_if_small
+from crowdtide.llm.frames import attach, broadcast_if_small, join_stored
+from crowdtide.operators.tables import compute_once
 
-_RULE = ["list_name", "verdict", "host", "path"]
+_RULE = ["list_name", "verdict", "host", "path", "query"]
 
-# The optional scheme and credentials, then the host (1), the optional port and the path (2).
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#@]*+@)*+(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+# The optional scheme and credentials, then the host (1), the optional port, the path (2) and the query (3).
+_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#@]*+@)*+(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)\??([^#\s]*)"
 
 
 def validity_intervals(entries: DataFrame, expire_after: datetime.timedelta | None = None) -> DataFrame:
@@ -34,6 +36,7 @@ def validity_intervals(entries: DataFrame, expire_after: datetime.timedelta | No
         F.lower("verdict").alias("verdict"),
         _host(F.col("pattern")).alias("host"),
         F.array_join(_segments(F.col("pattern")), "/").alias("path"),
+        F.array_join(_parameters(F.col("pattern")), "&").alias("query"),
         F.col("effective_at").cast("timestamp").alias("at"),
         F.lower("action").alias("action"),
     ).where("host != '' AND at IS NOT NULL AND action IN ('add', 'remove') AND verdict IN ('block', 'allow')")
@@ -54,20 +57,29 @@ def judge_captures(
     """Add ``blocked`` to every capture, with the rule of ``validity_intervals`` that decided it as of its fetch time.
 
     The rule is given as ``list_name``, ``verdict``, ``pattern``, ``valid_from`` and ``valid_to``. Of the
-    ``n_active_rules`` that matched, the longest host decides, then the longest path, then ``allow`` before ``block``,
-    then the first list name. Hosts match in any case and paths as written.
+    ``n_active_rules`` that matched, the longest host decides, then the longest path, then the longest query, then
+    ``allow`` before ``block``, then the first list name. Hosts match in any case. Paths and parameters match in their
+    own case, after escapes are decoded and dot segments resolved.
 
-    A capture without a URL or a time matches nothing and is not blocked. Repeated captures are each judged alike.
+    A capture without a URL or a time matches nothing and is not blocked. Repeated captures are each judged alike, and
+    an empty table gives no rows. A column of the captures with the name of an added one, such as ``verdict`` or
+    ``pattern``, is replaced.
     """
-    rules = runtime.materialize(intervals.withColumn("pattern", F.concat_ws("/", "host", F.nullif("path", F.lit("")))))
+    place, query = F.concat_ws("/", "host", F.nullif("path", F.lit(""))), F.nullif("query", F.lit(""))
+    # A rule is found by its first parameter, so the rules for many pages under one path do not all meet each capture.
+    key = F.concat_ws("?", place, F.substring_index(query, "&", 1))
+    rules = runtime.materialize(intervals.withColumns({"pattern": F.concat_ws("?", place, query), "key": key}))
     depths = rules.agg(F.max(F.size(F.split("host", r"\."))), F.max(F.size(F.split("path", "/")))).first()
     fetches = captures.select(F.col(url_col).alias("url"), F.col(time_col).cast("timestamp").alias("at")).distinct()
-    candidates = fetches.withColumn("pattern", F.explode(_patterns(F.col("url"), *(depth or 1 for depth in depths))))
+    url = F.col("url")
+    parsed = compute_once(fetches, site=_host(url), segments=_segments(url), parameters=_parameters(url))
+    candidates = parsed.select("url", "at", F.explode(_keys(*(depth or 1 for depth in depths))).alias("key"))
 
     # A rule's intervals are disjoint, so this as-of join finds at most one for each capture and rule.
     in_force = (F.col("valid_from") <= F.col("at")) & F.coalesce(F.col("at") < F.col("valid_to"), F.lit(True))
-    active = candidates.join(broadcast_if_small(rules), "pattern").where(in_force)
-    precedence = F.struct(-F.length("host"), -F.length("path"), "verdict", "list_name")
+    has_parameters = query.isNull() | (F.size(F.array_except(F.split("query", "&"), _parameters(url))) == 0)
+    active = join_stored(candidates, rules, "key", "url").where(in_force & has_parameters)
+    precedence = F.struct(-F.length("host"), -F.length("path"), -F.length("query"), "verdict", "list_name")
     rule = F.min_by(F.struct("list_name", "verdict", "pattern", "valid_from", "valid_to"), precedence)
     decided = active.groupBy("url", "at").agg(rule.alias("rule"), F.count("*").alias("n_active_rules"))
     verdicts = runtime.materialize(decided.select("url", "at", "rule.*", "n_active_rules"))
@@ -84,12 +96,38 @@ def _host(url: Column) -> Column:
 
 
 def _segments(url: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_extract(url, _URL, 2), "/"), "")
+    def follow(path: Column, segment: Column) -> Column:
+        parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(path, segment))
 
+    written = F.array_remove(_decoded_parts(F.regexp_extract(url, _URL, 2), "/"), ".")
+    resolved = F.aggregate(written, F.array().cast("array<string>"), follow)
+    return F.when(F.array_contains(written, ".."), resolved).otherwise(written)
 
-def _patterns(url: Column, max_labels: int, max_segments: int) -> Column:
-    """Every pattern that would cover a URL, up to the depth of the deepest rule."""
-    host, segments = _host(url), _segments(url)
-    hosts = F.array_distinct(F.array(*(F.substring_index(host, ".", -count) for count in range(1, max_labels + 1))))
-    paths = F.array_distinct(F.array(*(F.slice(segments, 1, count) for count in range(max_segments + 1))))
-    return F.flatten(F.transform(hosts, lambda suffix: F.transform(paths, lambda path: F.concat_ws("/", suffix, path))))
+
+def _parameters(url: Column) -> Column:
+    return F.sort_array(F.array_distinct(_decoded_parts(F.regexp_extract(url, _URL, 3), "&")))
+
+
+def _decoded_parts(text: Column, separator: str) -> Column:
+    """The non-empty parts of a path or query. Escaped delimiters and malformed escapes stay, and a plus is a plus."""
+
+    def decode(part: Column) -> Column:
+        guarded = F.regexp_replace(part, "(?i)%(?=2F|3F|26|25)", "%25")
+        return F.coalesce(F.try_url_decode(F.replace(guarded, F.lit("+"), F.lit("%2B"))), part)
+
+    parts = F.array_remove(F.split(text, separator), "")
+    return F.when(text.contains("%"), F.transform(parts, decode)).otherwise(parts)
+
+
+def _keys(max_labels: int, max_segments: int) -> Column:
+    """The key of every rule that could cover a parsed URL, up to the depth of the deepest rule."""
+    hosts = F.array_distinct(F.array(*(F.substring_index("site", ".", -count) for count in range(1, max_labels + 1))))
+    paths = F.array_distinct(F.array(*(F.slice("segments", 1, count) for count in range(max_segments + 1))))
+    parameters = F.when(F.size("segments") <= max_segments, F.col("parameters")).otherwise(F.array())
+
+    def under(host: Column) -> Column:
+        pages = F.transform(parameters, lambda own: F.concat_ws("?", F.concat_ws("/", host, "segments"), own))
+        return F.concat(F.transform(paths, lambda path: F.concat_ws("/", host, path)), pages)
+
+    return F.flatten(F.transform(hosts, under))

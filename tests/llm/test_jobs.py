@@ -15,6 +15,9 @@ STATEMENTS = {
     jobs.group_near_duplicates: jobs_sql.NEAR_DUPLICATE_GROUPS,
     jobs.describe_prefix_trie: jobs_sql.PREFIX_TRIE,
 }
+WITHOUT_SQL = [
+    jobs.tokenize_documents, jobs.plan_domain_mixture, jobs.score_documents, jobs.group_by_simhash, jobs.group_spellings
+]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +41,7 @@ def test_the_job_returns_what_its_sql_states(spark, data_dir, job):
     assert_same(job(spark, data_dir).select(expected.column_names), expected)
 
 
-@pytest.mark.parametrize("job", [jobs.archive_pages, jobs.check_quality_rules, jobs.deduplicate_lines])
+@pytest.mark.parametrize("job", [*STATEMENTS, *WITHOUT_SQL])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_folder(tmp_path)).collect() == []
 

@@ -1,10 +1,13 @@
 """Domain posteriors, fitted rates and resampling."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crowdtide.llm import jobs
-from crowdtide.llm.mixing import fit_mixture, resample, with_rates
+from crowdtide.llm.mixing import Mixture, fit_mixture, resample, with_rates
 from tests.helpers import column, frame, records
 from tests.llm.corpus import ODD_TEXTS, document_rows, prose, write_folder
 
@@ -25,6 +28,42 @@ def test_expected_tokens_meet_the_targets_when_memberships_are_soft_and_bounds_b
     assert (abs(copies - rates) < 1).all()
 
 
+def closest_totals(tokens: np.ndarray, posteriors: np.ndarray, targets: np.ndarray, max_rate: float = 4) -> np.ndarray:
+    """Bounded least squares by another method: coordinate descent, which fits one document's rate at a time."""
+    root = np.linalg.cholesky(np.linalg.inv((posteriors.T * tokens) @ posteriors))
+    columns, rates, gap = (tokens[:, None] * posteriors) @ root, np.zeros(len(tokens)), -targets @ root
+    for index in np.random.default_rng(0).integers(len(tokens), size=4_000 * len(tokens)):
+        own = columns[index]
+        change = min(max(rates[index] - own @ gap / (own @ own), 0), max_rate) - rates[index]
+        rates[index], gap = rates[index] + change, gap + change * own
+    return (tokens * rates) @ posteriors
+
+
+@pytest.mark.parametrize(("last", "total"), [(8, 4_000), (3, None), (3, 70_000)])
+def test_soft_memberships_give_the_totals_of_an_independent_solver(spark, last, total):
+    chance = np.random.default_rng(0)
+    tokens, posteriors = chance.integers(1, 500, 300), chance.dirichlet([1.0, 0.4, 0.2], 300)
+    members = frame(spark, MEMBERS, zip(range(300), tokens.tolist(), posteriors.tolist())).coalesce(1)
+    mixture = fit_mixture(members, "abc", {"a": 1, "b": 1, "c": last}, total_tokens=total)
+    reached = (tokens * mixture.rates(posteriors)) @ posteriors
+    assert reached == pytest.approx(closest_totals(tokens, posteriors, mixture.targets), rel=0.002)
+    assert mixture.is_met(0.001) is (total != 70_000)
+    if total is None:
+        larger = 1.05 * mixture.targets
+        assert closest_totals(tokens, posteriors, larger) != pytest.approx(larger, rel=0.01)
+
+
+def test_rows_without_an_id_and_texts_under_one_id_are_sampled_at_their_own_rates(spark):
+    rows = [(None, f"text {n}", [1.0, 0.0]) for n in range(400)] + [(1, "kept", [0.0, 1.0]), (1, "tied", [0.5, 0.5])]
+    clashing = dict.fromkeys(["rate", "copies"], F.lit("mine"))
+    docs = frame(spark, "doc_id long, text string, posteriors array<double>", rows).withColumns(clashing)
+    mixture = Mixture("ab", *np.ones((3, 2)), initial_rate=2, max_rate=3, steps=(np.array([1.75, -1.75]),))
+    mixed = resample(docs, with_rates(docs.withColumn("text_hash", F.xxhash64("text")), mixture))
+    copies = Counter(column(mixed.where("rate = 'mine'"), "text"))
+    assert (copies.pop("kept"), copies.pop("tied")) == (3, 2)
+    assert 70 < copies.total() == len(copies) < 130
+
+
 def test_rates_worked_out_by_hand_with_odd_rows_and_a_target_out_of_reach(spark, caplog):
     a, b = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
     rows = [(1, 40, a), (1, 40, a), (None, 10, b), (3, None, a), (4, -5, b), (5, 9, None), (6, 9, [None, 1.0, 0.0])]

@@ -1,8 +1,10 @@
 """The pipeline removes what was planted for each stage and nothing else."""
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import types as T
 
 import corpus_pipeline
@@ -35,6 +37,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, mo
     assert {tuple(row.values()) for row in mixed.to_pylist()} < set(rows)
     assert mixed["lang"].to_pylist().count("de") == 15
     assert 25 < mixed["lang"].to_pylist().count("en") < 55
+    german = json.loads((tmp_path / "reports/mixture.json").read_text())["de"]
+    assert german == pytest.approx(dict.fromkeys(["available", "target", "expected"], 15 * 200), rel=0.01)
     assert sorted(tokenized["doc_id"].to_pylist()) == sorted(mixed["doc_id"].to_pylist())
 
 
