@@ -39,13 +39,20 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return decontaminate(docs, load_table(spark, sf_dir, "benchmark"))
 
 
-def balance_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def balance_languages(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    *,
+    min_kept_share: float = MIN_KEPT_SHARE,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Thin out the large languages in favour of the small ones. No document is repeated.
 
-    A language too small to reach its share with ``MIN_KEPT_SHARE`` of all words kept stays short of that share.
+    A language too small to reach its share with ``min_kept_share`` of all words kept stays short of that share.
     """
-    rated = jobs.plan_domain_mixture(spark, sf_dir, docs=docs, max_rate=1.0, min_kept_share=MIN_KEPT_SHARE)
-    return resample(docs, rated)
+    options = {"max_rate": 1.0, "min_kept_share": min_kept_share, "output_dir": output_dir}
+    return resample(docs, jobs.plan_domain_mixture(spark, sf_dir, docs=docs, **options))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,11 +69,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written under ``spark.checkpoint.dir`` and read back."""
-    folder = runtime.output_folder(spark, None)
+def run(
+    spark: SparkSession, sf_dir: str, *, output_dir: str | None = None, min_kept_share: float = MIN_KEPT_SHARE
+) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written under ``output_dir`` and read back.
+
+    That is by default a new folder under ``spark.checkpoint.dir``. It also gets the report on the languages' targets.
+    """
+    folder = runtime.output_folder(spark, output_dir, *(name for name, _ in STAGES))
+    options = {"mixing": {"min_kept_share": min_kept_share, "output_dir": folder}}
     docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        stage(spark, docs, sf_dir, **options.get(name, {})).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
