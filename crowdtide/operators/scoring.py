@@ -57,18 +57,25 @@ def scoring_function(
 
 
 def with_results(
-    rows: DataFrame, texts: Mapping[str, Column], scorer: Scorer, labels: Sequence[str], batch_size: int | None = None
+    rows: DataFrame,
+    questions: Sequence[tuple[Scorer, Mapping[str, Column]]],
+    labels: Sequence[str],
+    batch_size: int | None = None,
 ) -> DataFrame:
-    """Add the result of ``scoring_function`` for each of ``texts``, under its name.
+    """For each scorer and each of its named texts, add the result of ``scoring_function``, all in one Python stage.
 
-    A ``StoredScorer`` first scores the distinct texts that its table lacks, and the rows then look theirs up. A stream
-    cannot wait for that, and asks the model itself.
+    A ``StoredScorer`` instead first scores the distinct texts that its table lacks, and the rows then look theirs up.
+    A stream cannot wait for that, and asks the model itself.
     """
-    score = scoring_function(rows.sparkSession, scorer, labels, batch_size)
-    stored = scorer.scorer if isinstance(scorer, StrictScorer) else scorer
-    if isinstance(stored, StoredScorer) and not rows.isStreaming:
-        return ScoreTable(rows.sparkSession, stored, labels).look_up(rows, texts, score)
-    return rows.withColumns({name: score(text) for name, text in texts.items()})
+    asked = []
+    for scorer, texts in questions:
+        score = scoring_function(rows.sparkSession, scorer, labels, batch_size)
+        stored = scorer.scorer if isinstance(scorer, StrictScorer) else scorer
+        if isinstance(stored, StoredScorer) and not rows.isStreaming:
+            rows = ScoreTable(rows.sparkSession, stored, labels).look_up(rows, texts, score)
+        else:
+            asked += [score(text).alias(name) for name, text in texts.items()]
+    return rows.select("*", *asked)
 
 
 def check_scorer(spark: SparkSession, scorer: Scorer, labels: Sequence[str]) -> None:
@@ -98,8 +105,8 @@ def classify_zero_shot(
     batch_size: int | None = None,
 ) -> DataFrame:
     """Score ``text`` against candidate labels. Adds the columns of ``with_label_scores``, and ``error``."""
-    scored = with_results(posts, {"_result": text}, scorer, labels, batch_size).select(*posts.columns, "_result.*")
-    return with_label_scores(scored, labels).drop("logits")
+    scored = with_results(posts, [(scorer, {"_result": text})], labels, batch_size)
+    return with_label_scores(scored.select(*posts.columns, "_result.*"), labels).drop("logits")
 
 
 def _attempt(model: BatchFunction, texts: pa.Array, width: int, strict: bool = False) -> pa.Array:

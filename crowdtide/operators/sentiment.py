@@ -39,7 +39,7 @@ def score_sentiment(
     """Add each label's rounded probability, plain and as ``<label>_prefix``, the plain ``top_label`` and ``error``."""
     labels = lexicon.SENTIMENT_LABELS
     texts = {"_plain": F.col("plain_text"), "_prefixed": F.col("prefixed_text")}
-    scored = with_results(with_sentiment_texts(posts, subreddit), texts, scorer, labels, batch_size)
+    scored = with_results(with_sentiment_texts(posts, subreddit), [(scorer, texts)], labels, batch_size)
     plain, prefixed = F.col("_plain.logits"), F.col("_prefixed.logits")
     return scored.select(
         *posts.columns,

@@ -250,10 +250,10 @@ def signal_agreement(daily: DataFrame, first: str, second: str) -> DataFrame:
 
 def _ask_models(posts: DataFrame, scorers: Mapping[str, Scorer], batch_size: int | None) -> DataFrame:
     """Add ``_results``, an array with each model's name and answer."""
-    asked = posts.withColumn("_text", F.when(F.col("trading_text").isNotNull(), model_text()))
+    texts = posts.withColumn("_text", F.when(F.col("trading_text").isNotNull(), model_text()))
     answers = {name: f"_result{number}" for number, name in enumerate(scorers)}
-    for name, scorer in scorers.items():
-        asked = with_results(asked, {answers[name]: F.col("_text")}, scorer, lexicon.SIGNAL_CANDIDATES, batch_size)
+    questions = [(scorer, {answers[name]: F.col("_text")}) for name, scorer in scorers.items()]
+    asked = with_results(texts, questions, lexicon.SIGNAL_CANDIDATES, batch_size)
     results = F.array(*(F.struct(F.lit(name), F.col(answer).alias("_result")) for name, answer in answers.items()))
     return asked.select(*posts.columns, results.cast(_MODEL_RESULTS).alias("_results"))
 
