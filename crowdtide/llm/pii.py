@@ -59,7 +59,8 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger, *, text_col: str = "
     The patterns give the leftmost matches of each kind that pass its test. The tagger adds every span of its own that
     is not inside one of those. Spans are ordered by kind, those of ``PATTERNS`` first, and then by start.
 
-    A null text is empty and has no spans. Every row is searched alone and to its end.
+    A null text is empty and has no spans. Every row is searched alone and to its end. An empty table gives no rows,
+    and a column that is already called ``spans`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
     return with_text_columns(

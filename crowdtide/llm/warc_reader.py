@@ -49,11 +49,14 @@ _MAX_STORED_BLOCK = 65535
 
 _READ_BYTES = 1 << 20
 _INFLATE_BYTES = 1 << 14
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES, _HEADER_BYTES = 4 << 20, 1 << 10
+
+# A member that inflates to more is validated first and then inflated again, record by record.
+_HELD_BYTES = 4 << 20
 
 
 class Member(NamedTuple):
-    """A stretch of an archive and what it inflates to, which is None if it is damaged."""
+    """A stretch of an archive and what it inflates to, which is None if it is damaged and empty if it is huge."""
 
     start: int
     end: int
@@ -82,6 +85,10 @@ class Archive:
                 yield member
             position = member.end
 
+    def chunks(self, member: Member) -> Iterable[bytes]:
+        """What a sound member inflates to, in chunks of bounded size."""
+        return [member.content] if member.content else (chunk for chunk, _ in self._inflate(member.start))
+
     def _anchor(self, start: int, end: int) -> int:
         """An offset that a reader from the file's start passes, at or before the first member in the range.
 
@@ -118,19 +125,27 @@ class Archive:
 
     def _member_at(self, start: int) -> Member | None:
         """The member at an offset, if there is a whole one that holds a record."""
-        inflater, content, position = zlib.decompressobj(wbits=31), bytearray(), start
+        content, end = bytearray(), None
+        try:
+            for chunk, end in self._inflate(start):
+                if len(content) <= _HELD_BYTES:
+                    content += chunk
+                if not b"WARC/".startswith(content[:5]):
+                    return None
+        except zlib.error:
+            return None
+        if end is None or not _VERSION.match(content):
+            return None
+        return Member(start, end, bytes(content) if len(content) <= _HELD_BYTES else b"")
+
+    def _inflate(self, position: int) -> Iterator[tuple[bytes, int | None]]:
+        """The chunks of the gzip member at an offset. If it is whole, the last comes with the offset of its end."""
+        inflater = zlib.decompressobj(wbits=31)
         while not inflater.eof and position < self.size:
             piece = self._read(position)
-            position += len(piece)
-            try:
-                content += inflater.decompress(piece)
-            except zlib.error:
-                return None
-            if not b"WARC/".startswith(content[:5]):
-                return None
-        if not inflater.eof or not _VERSION.match(content):
-            return None
-        return Member(start, position - len(inflater.unused_data), bytes(content))
+            chunk = inflater.decompress(piece, _READ_BYTES)
+            position += len(piece) - len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
+            yield chunk, position if inflater.eof else None
 
     def _read(self, position: int) -> bytes:
         end = min(position + _INFLATE_BYTES, self.size)
@@ -148,6 +163,7 @@ def read_warc(spark: SparkSession, path: str, *, split_bytes: int = 64 << 20, wi
 
     ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) describe the full payload: they are measured, except that a
     revisit states them. Each damaged stretch of a file gives one row with an ``error``, and reading goes on behind it.
+    Memory follows the largest record, even if a whole archive is one member. Empty files and folders give no rows.
     """
     archives = _list_archives(spark, path).where("n_bytes > 0")
     total = archives.agg(F.sum("n_bytes")).first()[0] or 1
@@ -160,8 +176,9 @@ def read_warc(spark: SparkSession, path: str, *, split_bytes: int = 64 << 20, wi
     def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (split for batch in batches for split in batch.to_pylist()):
             with open_file(split["file"]) as source:
-                for members in _batched(Archive(source).members(split["start"], split["start"] + split_bytes)):
-                    rows = [row for member in members for row in _rows(split["file"], member)]
+                archive = Archive(source)
+                members = archive.members(split["start"], split["start"] + split_bytes)
+                for rows in _batched(row for member in members for row in _rows(split["file"], archive, member)):
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     return splits.mapInArrow(read_splits, from_arrow_schema(schema))
@@ -175,11 +192,11 @@ def _list_archives(spark: SparkSession, path: str) -> DataFrame:
     return listing.select(F.col("path").alias("file"), F.col("length").alias("n_bytes"))
 
 
-def _batched(members: Iterable[Member]) -> Iterator[list[Member]]:
+def _batched(rows: Iterable[dict]) -> Iterator[list[dict]]:
     batch, size = [], 0
-    for member in members:
-        batch.append(member)
-        size += len(member.content or b"")
+    for row in rows:
+        batch.append(row)
+        size += len(row.get("payload") or b"") + _HEADER_BYTES
         if size >= _BATCH_BYTES:
             yield batch
             batch, size = [], 0
@@ -187,22 +204,27 @@ def _batched(members: Iterable[Member]) -> Iterator[list[Member]]:
         yield batch
 
 
-def _rows(file: str, member: Member) -> Iterator[dict]:
+def _rows(file: str, archive: Archive, member: Member) -> Iterator[dict]:
     """The records of a member. There is one, unless a writer has put several into it."""
     place = {"file": file, "offset": member.start, "compressed_bytes": member.end - member.start}
-    content, position = member.content, 0
-    if content is None:
+    if member.content is None:
         yield place | {"error": "not a gzip member with a WARC record"}
         return
-    while position < len(content):
-        header_end = content.find(_BLANK_LINE, position)
-        headers = _fields(content[position:header_end]) if header_end > 0 and _VERSION.match(content, position) else {}
-        length, block_start = _content_length(headers), header_end + len(_BLANK_LINE)
-        if length is None or block_start + length > len(content):
-            yield place | {"error": "malformed or truncated record"}
-            return
-        yield place | _record(headers, content[block_start : block_start + length])
-        position = _LINE_ENDS.match(content, block_start + length).end()
+    pending, malformed = bytearray(), place | {"error": "malformed or truncated record"}
+    for chunk in archive.chunks(member):
+        pending += chunk if pending else chunk.lstrip(b"\r\n")
+        while (header_end := pending.find(_BLANK_LINE)) >= 0:
+            headers = _fields(pending[:header_end]) if _VERSION.match(pending) else {}
+            length, block_start = _content_length(headers), header_end + len(_BLANK_LINE)
+            if length is None:
+                yield malformed
+                return
+            if block_start + length > len(pending):
+                break
+            yield place | _record(headers, bytes(pending[block_start : block_start + length]))
+            del pending[: _LINE_ENDS.match(pending, block_start + length).end()]
+    if pending:
+        yield malformed
 
 
 def _record(headers: dict[str, str], block: bytes) -> dict:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crowdtide import runtime
 from crowdtide.llm.files import claim_folder, commit_manifest, create, task_file_name
-from crowdtide.llm.frames import broadcast_if_small
+from crowdtide.llm.frames import join_stored
 
 # Extension fields that carry a page's id and, in a revisit, that of the page which holds its payload.
 PAGE_ID = "Page-ID"
@@ -42,6 +42,7 @@ def write_warc(
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a ``response``
     and the others are ``revisit`` records that refer to it. Pages that tie for the largest id are all responses, and a
     null id ranks lowest. A null payload is empty, a null URL is ``about:blank``, and a missing time is 1 January 1970.
+    An empty table gives an empty manifest, and other columns are ignored.
     """
     folder = claim_folder(pages.sparkSession, folder)
     seconds = F.unix_seconds(F.col(time_col).cast("timestamp")) if time_col else F.lit(None).cast("long")
@@ -51,10 +52,11 @@ def write_warc(
 
     groups = records.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     repeated = groups.agg(F.max("capture").alias("original"), F.count("*").alias("copies")).where("copies > 1")
-    originals = broadcast_if_small(runtime.materialize(repeated.select("digest", "original.*")))
+    originals = runtime.materialize(repeated.select("digest", "original.*"))
     is_revisit = F.col("id").isNotNull() & ~F.col("id").eqNullSafe(F.col("capture.id"))
     original = F.when(is_revisit, F.struct("id", "url", "seconds"))
-    resolved = records.join(originals, "digest", "left").select(*records.columns, original.alias("original"))
+    paired = join_stored(records, originals, "digest", "capture", "left")
+    resolved = paired.select(*records.columns, original.alias("original"))
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = (gzip.compress(_record(**row), level, mtime=0) for batch in batches for row in batch.to_pylist())
