@@ -3,14 +3,13 @@
 1. Each text is sketched where it lies. Texts with equal sets become one, however many copies there are.
 2. Sets that share a band key form a bucket. Each member is compared with the bucket's first alone, which joins a large
    group of near copies at a cost in proportion to its size.
-3. A bucket whose members still lie in several groups may hide further links. It is cut into tiles of bounded size, in
-   which members of different groups are compared. A tile returns only the links that join groups.
+3. A bucket whose members still lie in several groups may hide further links. Members with too much text of their own
+   to have any, such as the pages of a site's template, are ruled out by counting. The rest is cut into tiles of bounded
+   size, in which members of different groups are compared. A tile returns only the links that join groups.
 
 So no candidate is dropped because its bucket is large, and the pairs within a group are never listed.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -20,20 +19,22 @@ from pyspark.sql import functions as F
 
 from crowdtide import runtime
 from crowdtide.llm.components import connected_components
-from crowdtide.llm.frames import broadcast_if_small, keep_marked, list_array, with_text_columns
+from crowdtide.llm.frames import broadcast_if_small, join_stored, keep_marked, list_array, with_text_columns
 from crowdtide.llm.minhash import MinHash
 from crowdtide.llm.words import boundaries, ranges
+from crowdtide.runtime import Save
 
 # A tile compares two blocks of a bucket. A block has about this many members, or fewer if they hold this many shingles.
 BLOCK_MEMBERS = 512
 BLOCK_SHINGLES = 1_000_000
 
+# For a bucket of at most so many groups, comparing the members costs less than ruling some out first.
+_FEW_GROUPS = 32
+
 # Tables of ids are written by one task per so many documents, and not in many tiny files. Steps that move texts or sets
 # or call Python keep all their partitions, since a task that took several would hold the buffers of each until it ends.
 _TASK_DOCUMENTS = 20_000
 
-_Save = Callable[[DataFrame], DataFrame]
-
 
 def find_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), *, id_col: str = "doc_id", text_col: str = "text"
@@ -45,6 +46,7 @@ def find_near_duplicates(
 
     A null text or one without words has no shingles and is a group of its own. So is a row without an id, whose group
     is null. Repeated rows get the same result. Different texts under one id are each compared, as that one document.
+    An empty table gives no rows, and other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
@@ -87,15 +89,14 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return with_text_columns(texts, "text", schema, compute).drop("text")
 
 
-def _shared_buckets(sets: DataFrame, save: _Save) -> DataFrame:
+def _shared_buckets(sets: DataFrame, save: Save) -> DataFrame:
     """The members of each ``bucket`` apart from its ``first``, with the bucket's ``size``."""
     entries = sets.select("doc_id", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-    shared = broadcast_if_small(save(buckets.where("size > 1")))
-    return entries.join(shared, "bucket").where("doc_id != first")
+    return join_stored(entries, save(buckets.where("size > 1")), "bucket", "doc_id").where("doc_id != first")
 
 
-def _with_shingles(texts: DataFrame, sets: DataFrame, members: DataFrame, minhash: MinHash, save: _Save) -> DataFrame:
+def _with_shingles(texts: DataFrame, sets: DataFrame, members: DataFrame, minhash: MinHash, save: Save) -> DataFrame:
     """The sketch and the full set of each document that shares a bucket. Only their texts are shingled again."""
 
     def compute(chunk: list[bytes]) -> list:
@@ -125,11 +126,12 @@ def _links_to_first(members: DataFrame, suspects: DataFrame, minhash: MinHash) -
 
 
 def _links_between_groups(
-    members: DataFrame, suspects: DataFrame, groups: DataFrame, minhash: MinHash, save: _Save
+    members: DataFrame, suspects: DataFrame, groups: DataFrame, minhash: MinHash, save: Save
 ) -> DataFrame:
     """Links between the roots of ``groups``, from the pairs of a bucket that its first member is no part of."""
     sizes = _follow(suspects.select("doc_id", "n_shingles", F.col("doc_id").alias("group")), groups)
     grouped = save(members.where("size > 2").select("bucket", "doc_id").join(sizes, "doc_id"))
+    grouped = _without_hopeless(grouped, suspects, minhash, save)
     load = F.sum(F.greatest(F.col("n_shingles"), F.lit(BLOCK_SHINGLES // BLOCK_MEMBERS))).alias("load")
     main = F.max(F.struct("load", "group")).alias("main")
     by_bucket = grouped.groupBy("bucket", "group").agg(load).groupBy("bucket").agg(main, F.sum("load").alias("load"))
@@ -157,6 +159,29 @@ def _links_between_groups(
     return needed.groupBy("tile").applyInArrow(compare, "left long, right long")
 
 
+def _without_hopeless(members: DataFrame, suspects: DataFrame, minhash: MinHash, save: Save) -> DataFrame:
+    """Leave out of buckets with many groups the members that provably have no link to another group there.
+
+    Two sets of different groups can have only shingles in common that several groups hold, so their intersection is at
+    most the mean of their numbers of those. That makes a link depend on the sum of two ``slack`` values.
+    """
+    counted = members.groupBy("bucket").agg(F.count_distinct("group").alias("groups"))
+    mixed = save(counted.where(F.col("groups") > _FEW_GROUPS).select("bucket"))
+    if mixed.isEmpty():
+        return members
+    in_mixed = join_stored(members, mixed, "bucket", "doc_id")
+    involved = save(in_mixed.drop("bucket").distinct())
+    sets = suspects.select("doc_id", "shingles").join(broadcast_if_small(involved), "doc_id")
+    held = sets.select("doc_id", "group", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("several"))
+    common = join_stored(held, save(holders.where("several")), "shingle", "doc_id").groupBy("doc_id").count()
+    slack = (100 + minhash.min_percent) * F.coalesce("count", F.lit(0)) - 2 * minhash.min_percent * F.col("n_shingles")
+    slacks = save(involved.join(common, "doc_id", "left").select("doc_id", slack.alias("slack")))
+    most = save(in_mixed.join(slacks, "doc_id").groupBy("bucket").agg(F.max("slack").alias("most")))
+    judged = join_stored(members, most, "bucket", "doc_id", "left").join(slacks, "doc_id", "left")
+    return save(judged.where("most IS NULL OR slack + most >= 0").select(*members.columns))
+
+
 def _tile_links(members: pa.Table, minhash: MinHash, lowest_estimate: float) -> list[tuple[int, int]]:
     """Enough links between the groups of a tile to connect all that a similar pair of its two blocks connects."""
     tile, blocks, groups = members["tile"][0].as_py(), members["block"].to_numpy(), members["group"].to_numpy().copy()
