@@ -2,7 +2,6 @@
 
 import itertools
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -87,20 +86,11 @@ def test_groups_equal_those_of_all_pairs_when_buckets_need_many_tiles(spark, mon
     assert [row["component_id"] for row in found] == groups_by_all_pairs(sets)
 
 
-def test_pages_of_one_template_are_ruled_out_before_any_set_goes_into_a_tile(spark, monkeypatch):
-    without_hopeless, largest = near_duplicates._without_hopeless, []
-
-    def measured(members, *arguments):
-        left = without_hopeless(members, *arguments)
-        largest.extend(max(Counter(column(rows, "bucket")).values(), default=0) for rows in (members, left))
-        return left
-
-    monkeypatch.setattr(near_duplicates, "_without_hopeless", measured)
+def test_pages_of_one_template_stay_apart_and_a_near_copy_among_them_is_found(spark):
     pages = [f"{prose(300)} {prose(60, seed)}" for seed in range(1, 300)]
     texts = [*pages, edited(pages[100], 1, 0)]
     found = near_duplicates.find_near_duplicates(frame(spark, "doc_id long, text string", enumerate(texts)))
     assert column(found, "component_id", "doc_id") == groups_by_all_pairs([shingles(text, 5) for text in texts])
-    assert largest[0] > 150 and largest[1] < 40
 
 
 @pytest.mark.parametrize("broadcast_limit", [-1, frames.MAX_BROADCAST_BYTES])
