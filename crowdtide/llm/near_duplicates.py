@@ -3,24 +3,35 @@
 1. Each text is sketched where it lies. Texts with equal sets become one, however many copies there are.
 2. Sets that share a band key form a bucket. Each member is compared with the bucket's first alone, which joins a large
    group of near copies at a cost in proportion to its size.
-3. A bucket whose members still lie in several groups may hide further links. It is cut into tiles of bounded size, in
-   which members of different groups are compared. A tile returns only the links that join groups.
+3. A bucket whose members still lie in several groups may hide further links. Where it is crowded, members with too
+   much text of their own, such as the pages of one template, are ruled out by counting, at a linear cost.
+4. The rest is cut into tiles of bounded size, in which the sketches of different groups are compared. Only members
+   whose sketches leave a link possible have their sets fetched. A tile returns only the links that join groups.
 
 So no candidate is dropped because its bucket is large, and the pairs within a group are never listed.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtide import runtime
 from crowdtide.llm.components import connected_components
 from crowdtide.llm.frames import broadcast_if_small, join_stored, keep_marked, list_array, with_text_columns
 from crowdtide.llm.minhash import MinHash
-from crowdtide.llm.words import boundaries, ranges
+from crowdtide.llm.overlap_bounds import (
+    Lists,
+    count_own_shingles,
+    least_difference_column,
+    least_differences,
+    parity_bitmaps,
+)
+from crowdtide.llm.words import boundaries
 from crowdtide.runtime import Save
 
 # A tile compares two blocks of a bucket. A block has about this many members, or fewer if they hold this many shingles.
@@ -31,6 +42,9 @@ BLOCK_SHINGLES = 1_000_000
 # or call Python keep all their partitions, since a task that took several would hold the buffers of each until it ends.
 _TASK_DOCUMENTS = 20_000
 
+# What names a set, even where several texts share an id.
+_SET_KEY = ["doc_id", "text_hash"]
+
 
 def find_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), *, id_col: str = "doc_id", text_col: str = "text"
@@ -57,7 +71,7 @@ def find_near_duplicates(
             return store(rows.coalesce(tasks))
 
         suspects = store(_with_shingles(texts, sets, members, minhash, save))
-        stars = connected_components(_links_to_first(members, suspects, minhash), save)
+        stars = connected_components(_links_to_first(members, suspects, minhash, save), save)
         merges = connected_components(_links_between_groups(members, suspects, stars, minhash, save), save)
         groups = _follow(_follow(sets.select("set_hash", F.col("doc_id").alias("group")), stars), merges)
 
@@ -93,92 +107,174 @@ def _shared_buckets(sets: DataFrame, save: Save) -> DataFrame:
 
 
 def _with_shingles(texts: DataFrame, sets: DataFrame, members: DataFrame, minhash: MinHash, save: Save) -> DataFrame:
-    """The sketch and the full set of each document that shares a bucket. Only their texts are shingled again."""
+    """The sketch, parity bitmap and full set of each document that shares a bucket. Only those are shingled again."""
 
     def compute(chunk: list[bytes]) -> list:
         shingles = minhash.shingle_sets(chunk)
         sizes = [len(own) for own in shingles]
-        return [sizes, list_array(np.concatenate(shingles).view(np.int64), boundaries(sizes))]
+        full = list_array(np.concatenate(shingles).view(np.int64), boundaries(sizes))
+        return [sizes, list_array(*parity_bitmaps(shingles)), full]
 
     ids = members.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct()
     wanted = save(sets.join(ids, "doc_id", "left_semi").drop("set_hash"))
-    key = ["doc_id", "text_hash"]
-    needed = texts.join(broadcast_if_small(wanted.select(key)), key, "left_semi").dropDuplicates(key).join(wanted, key)
-    return with_text_columns(needed, "text", "n_shingles long, shingles array<long>", compute).drop("text", "text_hash")
+    chosen = texts.join(broadcast_if_small(wanted.select(_SET_KEY)), _SET_KEY, "left_semi").dropDuplicates(_SET_KEY)
+    schema = "n_shingles long, parity array<long>, shingles array<long>"
+    return with_text_columns(chosen.join(wanted, _SET_KEY), "text", schema, compute).drop("text")
+
 
+def _links_to_first(members: DataFrame, suspects: DataFrame, minhash: MinHash, save: Save) -> DataFrame:
+    """The members that are similar to the first of a bucket. Sketches are compared before any set is moved.
 
-def _links_to_first(members: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members that are similar to the first of a bucket. Signatures are compared before any set is moved."""
+    The first member is copied once for every block of its bucket, so that no task gets a large bucket whole.
+    """
 
-    def with_both(pairs: DataFrame, name: str) -> DataFrame:
-        values = suspects.select("doc_id", name)
-        return pairs.select("doc_id", "first").join(values, "doc_id").join(values.toDF("first", "other"), "first")
+    def with_both(pairs: DataFrame, *names: str) -> DataFrame:
+        values = suspects.select("doc_id", F.struct("n_shingles", *names).alias("own"))
+        firsts = pairs.select("first", "salt").distinct().join(values.toDF("first", "other"), "first")
+        return pairs.join(values, "doc_id").join(firsts, ["first", "salt"])
 
-    candidates = with_both(members.select("doc_id", "first").distinct(), "signature")
-    likely = candidates.where(minhash.estimate_column(F.col("signature"), F.col("other")) >= minhash.lowest_estimate())
-    compared = with_both(likely, "shingles")
-    shared, sizes = F.size(F.array_intersect("shingles", "other")), F.size("shingles") + F.size("other")
-    return compared.where(minhash.similar(shared.cast("long"), sizes.cast("long"))).select("doc_id", "first")
+    salt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.max("size") / BLOCK_MEMBERS)).alias("salt")
+    sizes = F.col("own.n_shingles") + F.col("other.n_shingles")
+    estimate = minhash.estimate_column(F.col("own.signature"), F.col("other.signature"))
+    most_shared = (sizes - least_difference_column(F.col("own.parity"), F.col("other.parity"))) / 2
+    candidates = with_both(members.groupBy("doc_id", "first").agg(salt), "signature", "parity")
+    likely = candidates.where((estimate >= minhash.lowest_estimate()) & minhash.similar(most_shared, sizes))
+    compared = with_both(save(likely.select("doc_id", "first", "salt")), "shingles")
+    shared = F.size(F.array_intersect("own.shingles", "other.shingles")).cast("long")
+    return compared.where(minhash.similar(shared, sizes)).select("doc_id", "first")
 
 
 def _links_between_groups(
     members: DataFrame, suspects: DataFrame, groups: DataFrame, minhash: MinHash, save: Save
 ) -> DataFrame:
     """Links between the roots of ``groups``, from the pairs of a bucket that its first member is no part of."""
-    sizes = _follow(suspects.select("doc_id", "n_shingles", F.col("doc_id").alias("group")), groups)
+    sizes = _follow(suspects.select(*_SET_KEY, "n_shingles", F.col("doc_id").alias("group")), groups)
     grouped = save(members.where("size > 2").select("bucket", "doc_id").join(sizes, "doc_id"))
+    placed = _in_blocks(_with_distinctive(grouped, suspects, minhash, save), save)
+    lowest = minhash.lowest_estimate()
+    place = ["bucket", "block", "partner", "group", *_SET_KEY]
+
+    def screen(tile: pa.Table) -> pa.Table:
+        wanted = np.zeros(len(tile), bool)
+        for member, partners in _possible_pairs(tile, tile["group"].to_numpy(), minhash, lowest):
+            wanted[member] = wanted[partners] = True
+        return tile.select(place).filter(wanted)
+
+    def confirm(tile: pa.Table) -> pa.Table:
+        links = np.array(_tile_links(tile, minhash, lowest), np.int64).reshape(-1, 2)
+        return pa.table({"left": links[:, 0], "right": links[:, 1]})
+
+    corners = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    sketched = placed.join(suspects.drop("shingles"), _SET_KEY).withColumn("partner", F.explode("partners"))
+    tiles = sketched.drop("partners").withColumns(corners).groupBy("bucket", *corners)
+    # The few rows that remain are shuffled, or else saving them would merge the tasks that screen.
+    hopeful = save(tiles.applyInArrow(screen, sketched.select(place).schema).repartition("doc_id"))
+    tiles = hopeful.join(suspects, _SET_KEY).withColumns(corners).groupBy("bucket", *corners)
+    return tiles.applyInArrow(confirm, "left long, right long")
+
+
+def _with_distinctive(members: DataFrame, suspects: DataFrame, minhash: MinHash, save: Save) -> DataFrame:
+    """Mark the members of crowded buckets that are ``distinctive``, and leave out those that can have no link there.
+
+    A set is distinctive if it has so many shingles of its own that it cannot be similar to a set of its size or larger.
+    So two distinctive sets never link, and one links at all only if the smallest of the others leaves room for it.
+    """
+    unmarked = members.withColumn("distinctive", F.lit(False))
+    crowded = save(_block_counts(unmarked).where("other_blocks > 1").select("bucket", F.lit(True).alias("crowded")))
+    if crowded.isEmpty():
+        return unmarked
+    flagged = join_stored(unmarked, crowded, "bucket", "doc_id", "left")
+    inside = flagged.where("crowded")
+    involved = broadcast_if_small(save(inside.select(_SET_KEY).distinct()))
+    owned = save(count_own_shingles(suspects.join(involved, _SET_KEY, "left_semi"), _SET_KEY))
+
+    size = F.col("n_shingles")
+    most_shared = size - F.coalesce("n_own", F.lit(0))
+    marked = inside.join(owned, _SET_KEY, "left").withColumn("distinctive", ~minhash.similar(most_shared, 2 * size))
+    smallest = save(marked.where("NOT distinctive").groupBy("bucket").agg(F.min(size).alias("smallest")))
+    linkable = join_stored(marked, smallest, "bucket", "doc_id")
+    linkable = linkable.where(minhash.similar(most_shared, size + F.col("smallest")))
+    return save(flagged.where("crowded IS NULL").select(unmarked.columns).union(linkable.select(unmarked.columns)))
+
+
+def _block_counts(members: DataFrame) -> DataFrame:
+    """Per bucket, the blocks that its distinctive members fill, those of its ``main_group``, and those of the rest."""
     load = F.sum(F.greatest(F.col("n_shingles"), F.lit(BLOCK_SHINGLES // BLOCK_MEMBERS))).alias("load")
-    main = F.max(F.struct("load", "group")).alias("main")
-    by_bucket = grouped.groupBy("bucket", "group").agg(load).groupBy("bucket").agg(main, F.sum("load").alias("load"))
-    undecided = by_bucket.where(F.col("load") > F.col("main.load")).select(
-        "bucket",
-        F.col("main.group").alias("main_group"),
-        F.ceil(F.col("main.load") / BLOCK_SHINGLES).alias("main_blocks"),
-        F.ceil((F.col("load") - F.col("main.load")) / BLOCK_SHINGLES).alias("other_blocks"),
+    by_group = members.groupBy("bucket", F.when(~F.col("distinctive"), F.col("group")).alias("group")).agg(load)
+    ordinary = F.when(F.col("group").isNotNull(), F.col("load")).otherwise(0)
+    main = F.max(F.struct(ordinary.alias("load"), "group"))
+    return by_group.groupBy("bucket").agg(
+        main["group"].alias("main_group"),
+        F.ceil((F.sum(ordinary) - main["load"]) / BLOCK_SHINGLES).alias("other_blocks"),
+        F.ceil(main["load"] / BLOCK_SHINGLES).alias("main_blocks"),
+        F.ceil(F.sum(F.col("load") - ordinary) / BLOCK_SHINGLES).alias("distinctive_blocks"),
     )
 
-    # The blocks of a bucket's main group come last and never meet each other, so that group's size counts only once.
-    in_main, others, draw = F.col("group") == F.col("main_group"), F.col("other_blocks"), F.xxhash64("doc_id")
-    block = F.when(in_main, others + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, others))
-    partners = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + F.col("main_blocks")) - 1)
-    placed = grouped.join(save(undecided), "bucket").withColumns({"block": block, "partners": partners})
-    tile = F.struct("bucket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
-    tiles = placed.join(suspects, "doc_id").withColumn("partner", F.explode("partners")).withColumn("tile", tile)
-    lowest = minhash.lowest_estimate()
 
-    def compare(members: pa.Table) -> pa.Table:
-        links = np.array(_tile_links(members, minhash, lowest), np.int64).reshape(-1, 2)
-        return pa.table({"left": links[:, 0], "right": links[:, 1]})
+def _in_blocks(members: DataFrame, save: Save) -> DataFrame:
+    """The members of buckets that may hide a link, each with its ``block`` and the ``partners`` which that must meet.
 
-    needed = tiles.select("tile", "block", "group", "bands", "signature", "shingles")
-    return needed.groupBy("tile").applyInArrow(compare, "left long, right long")
+    The blocks of a bucket's main group never meet each other, and neither do those of its distinctive members. So the
+    size of either counts only once.
+    """
+    undecided = save(_block_counts(members).where("main_blocks > 0 AND other_blocks + distinctive_blocks > 0"))
+    others, mains, distinctives = F.col("other_blocks"), F.col("main_blocks"), F.col("distinctive_blocks")
+    distinctive, in_main = F.col("distinctive"), F.col("group") == F.col("main_group")
+    start = F.when(distinctive, others + mains).when(in_main, others).otherwise(0)
+    count = F.when(distinctive, distinctives).when(in_main, mains).otherwise(others)
+
+    def blocks(first: Column, number: Column) -> Column:
+        return F.when(number > 0, F.sequence(first, first + number - 1)).otherwise(F.array())
+
+    partners = (
+        F.when(distinctive, blocks(F.lit(0), others + mains))
+        .when(in_main, F.concat(blocks(F.lit(0), others), blocks(others + mains, distinctives)))
+        .otherwise(blocks(F.lit(0), others + mains + distinctives))
+    )
+    block = start + F.pmod(F.xxhash64("doc_id"), count)
+    placed = join_stored(members, undecided, "bucket", "doc_id")
+    return placed.select("bucket", "group", *_SET_KEY, block.alias("block"), partners.alias("partners"))
 
 
-def _tile_links(members: pa.Table, minhash: MinHash, lowest_estimate: float) -> list[tuple[int, int]]:
-    """Enough links between the groups of a tile to connect all that a similar pair of its two blocks connects."""
-    tile, blocks, groups = members["tile"][0].as_py(), members["block"].to_numpy(), members["group"].to_numpy().copy()
-    left, right = np.flatnonzero(blocks == tile["low"]), np.flatnonzero(blocks == tile["high"])
-    signatures = _values(members["signature"]).reshape(len(members), -1)
+def _possible_pairs(
+    tile: pa.Table, groups: np.ndarray, minhash: MinHash, lowest_estimate: float
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Members of a tile's one block, each with those of the other that its sketches do not rule out.
+
+    Members of one group are no pair. The caller may merge ``groups`` between one member and the next.
+    """
+    bucket, low, high = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
+    blocks, sizes = tile["block"].to_numpy(), tile["n_shingles"].to_numpy()
+    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    signatures = _matrix(tile["signature"])
     likely = minhash.estimate(signatures[left, None], signatures[None, right]) >= lowest_estimate
-    if tile["low"] == tile["high"]:
+    if low == high:
         likely = np.triu(likely, 1)
     if not likely.any():
-        return []
+        return
 
     # A pair that also shares an earlier band is compared there.
-    bands = _values(members["bands"]).reshape(len(members), -1)
-    earlier = bands[:, : np.argmax(bands[0] == tile["bucket"])]
-    edges = boundaries(members["shingles"].combine_chunks().value_lengths())
-    sizes, (shingles, distinct) = np.diff(edges), pd.factorize(_values(members["shingles"]))
-    held, links = np.zeros(len(distinct), bool), []
+    bands, bitmaps = _matrix(tile["bands"]), Lists.of(tile["parity"])
+    earlier = bands[:, : np.argmax(bands[0] == bucket)]
     for member, row in zip(left, likely):
         partners = right[row & (groups[right] != groups[member])]
         partners = partners[(earlier[partners] != earlier[member]).all(axis=1)]
-        if not len(partners):
-            continue
-        own = shingles[edges[member] : edges[member + 1]]
+        if len(partners):
+            both = sizes[partners] + sizes[member]
+            partners = partners[minhash.similar((both - least_differences(bitmaps, member, partners)) // 2, both)]
+        if len(partners):
+            yield member, partners
+
+
+def _tile_links(tile: pa.Table, minhash: MinHash, lowest_estimate: float) -> list[tuple[int, int]]:
+    """Enough links between the groups of a tile to connect all that a similar pair of its two blocks connects."""
+    groups, sizes, full = tile["group"].to_numpy().copy(), tile["n_shingles"].to_numpy(), Lists.of(tile["shingles"])
+    numbers, distinct = pd.factorize(full.values)
+    sets, held, links = Lists(numbers, full.edges), np.zeros(len(distinct), bool), []
+    for member, partners in _possible_pairs(tile, groups, minhash, lowest_estimate):
+        own = sets.values[sets.edges[member] : sets.edges[member + 1]]
         held[own] = True
-        matches = held[shingles[ranges(edges[partners], sizes[partners])]]
+        matches = held[sets.take(partners)]
         held[own] = False
         shared = np.add.reduceat(matches, boundaries(sizes[partners])[:-1], dtype=np.int64)
         for other in set(groups[partners[minhash.similar(shared, sizes[partners] + sizes[member])]]):
@@ -187,8 +283,8 @@ def _tile_links(members: pa.Table, minhash: MinHash, lowest_estimate: float) ->
     return links
 
 
-def _values(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy()
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
 
 def _follow(rows: DataFrame, components: DataFrame) -> DataFrame:

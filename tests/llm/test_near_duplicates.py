@@ -93,6 +93,34 @@ def test_pages_of_one_template_stay_apart_and_a_near_copy_among_them_is_found(sp
     assert column(found, "component_id", "doc_id") == groups_by_all_pairs([shingles(text, 5) for text in texts])
 
 
+def test_pages_of_one_template_are_ruled_out_before_they_reach_a_tile(spark, monkeypatch):
+    in_blocks, placed = near_duplicates._in_blocks, []
+
+    def counted(members, save):
+        rows = in_blocks(members, save)
+        placed.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 10_000)
+    monkeypatch.setattr(near_duplicates, "_in_blocks", counted)
+    pages = [f"{prose(300)} page{seed} {prose(60, seed)}" for seed in range(1, 400)]
+    found = near_duplicates.find_near_duplicates(frame(spark, "doc_id long, text string", enumerate(pages)))
+    assert all(column(found, "kept"))
+    assert placed[0] < len(pages) / 10
+
+
+def test_distinctive_pages_still_link_to_shorter_ones_and_to_a_second_text_of_an_id(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 10_000)
+    # The longest pages have the smallest ids, so a bucket's first member links to nothing.
+    lengths = [*[90] * 30, *(45 + number % 40 for number in range(200)), 25, 18, 12]
+    pages = [f"{prose(300)} page{seed} {prose(length, seed)}" for seed, length in enumerate(lengths, start=1)]
+    rows = [*enumerate(pages), (len(pages) - 1, f"{prose(300)} other {prose(120, 999)}")]
+    found = near_duplicates.find_near_duplicates(frame(spark, "doc_id long, text string", rows))
+    expected = groups_by_all_pairs([shingles(text, 5) for text in pages])
+    assert 50 < len(set(expected)) < 200
+    assert column(found.dropDuplicates(["doc_id"]), "component_id", "doc_id") == expected
+
+
 @pytest.mark.parametrize("broadcast_limit", [-1, frames.MAX_BROADCAST_BYTES])
 def test_one_row_of_each_group_stays_with_its_own_columns(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_limit)
