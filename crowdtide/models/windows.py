@@ -1,5 +1,6 @@
 """Models that call a trend from a lookback window, and applying them to a table of windows."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from crowdtide.functions.numbers import first_max, softmax
 from crowdtide.functions.trends import CLASS_COUNT, LABELS
 from crowdtide.models.weights import BIAS
+from crowdtide.operators.tables import compute_once
 
 TREND_MODEL = "trend"
 HOURLY_TREND_MODEL = "hourly_trend"
@@ -50,9 +52,22 @@ class LinearTrendModel:
     weights: dict[str, dict[str, float]]
 
     def __call__(self, windows: np.ndarray) -> np.ndarray:
+        return linear_logits(windows, self._matrix())
+
+    def logits(self, window: Column) -> Column:
+        """The same as an expression over a flattened window, which keeps the rows out of Python."""
+
+        def logit(bias: float, weights: np.ndarray) -> Column:
+            # One literal that the optimizer folds, in place of a call to the JVM for every weight.
+            constants = F.from_json(F.lit(json.dumps(weights.tolist())), "array<double>")
+            products = F.zip_with(window, constants, lambda value, weight: value * weight)
+            return bias + F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+        return F.array(*(logit(float(column[0]), column[1:]) for column in self._matrix().T))
+
+    def _matrix(self) -> np.ndarray:
         names = [BIAS, *self.layout.inputs]
-        matrix = np.array([[self.weights.get(str(label), {}).get(name, 0.0) for label in LABELS] for name in names])
-        return linear_logits(windows, matrix)
+        return np.array([[self.weights.get(str(label), {}).get(name, 0.0) for label in LABELS] for name in names])
 
 
 def linear_logits(windows: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -87,6 +102,10 @@ def predict_windows(windows: DataFrame, model: TrendModel) -> DataFrame:
     if isinstance(model, Transformer):
         scored = model.transform(windows.withColumn(WINDOW_VECTOR, window_vector()))
         probs = vector_to_array(F.col("probability"))
+    elif isinstance(model, LinearTrendModel):
+        flat = windows.withColumn("_window", F.flatten("features"))
+        scored = compute_once(flat, _logits=model.logits(F.col("_window")))
+        probs = F.array(*softmax(F.col("_logits"), CLASS_COUNT))
     else:
 
         @F.arrow_udf("array<double>")

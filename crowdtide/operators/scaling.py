@@ -28,6 +28,20 @@ class Scaler:
         """The rows of the series that were fitted, scaled."""
         return self._scaled(series.with_attributes(rows, fitted), columns).select(*rows.columns)
 
+    def apply_to_windows(
+        self, windows: DataFrame, series: Series, columns: Sequence[str], fitted: DataFrame
+    ) -> DataFrame:
+        """Like ``apply``, for windows whose ``features`` hold ``columns`` at every step.
+
+        Windows can thus be built once and scaled under many fits, without sorting the series again.
+        """
+
+        def scaled(step: Column) -> Column:
+            return F.array(*(self._scaled_value(step[index], name) for index, name in enumerate(columns)))
+
+        attached = series.with_attributes(windows, fitted)
+        return attached.withColumn("features", F.transform("features", scaled)).select(*windows.columns)
+
     def fit_apply(
         self, rows: DataFrame, series: Series, columns: Sequence[str], fit_on: Column | None = None
     ) -> DataFrame:
@@ -44,12 +58,10 @@ class Scaler:
         return {f"{name}_{kind}": of(value) for name, value in values.items() for kind, of in self.statistics.items()}
 
     def _scaled(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return rows.withColumns(
-            {
-                name: self.formula(F.col(name), *(F.col(f"{name}_{kind}") for kind in self.statistics))
-                for name in columns
-            }
-        )
+        return rows.withColumns({name: self._scaled_value(F.col(name), name) for name in columns})
+
+    def _scaled_value(self, value: Column, name: str) -> Column:
+        return self.formula(value, *(F.col(f"{name}_{kind}") for kind in self.statistics))
 
 
 def _between_extremes(value: Column, least: Column, greatest: Column) -> Column:

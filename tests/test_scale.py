@@ -232,7 +232,7 @@ def count_nodes(plan: str, name: str) -> int:
         (hourly.average_true_range, 2, 1),
         (hourly.trend_labels, 3, 1),
         (daily.build_daily_training_set, 2, 0),
-        (daily.predict_daily_windows, 2, 1),
+        (daily.predict_daily_windows, 2, 0),
     ],
     ids=lambda value: getattr(value, "__name__", value),
 )
