@@ -21,6 +21,9 @@ CHUNK_BYTES = 512 * 1024
 # The most that a lookup table may hold to be sent to every executor.
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# What an array element takes at most if it is a number or a struct of up to three numbers.
+_ELEMENT_BYTES = 48
+
 
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
     """Consecutive rows of a binary column and their values, with null as empty. No text is ever cut."""
@@ -94,7 +97,7 @@ def join_stored(rows: DataFrame, stored: DataFrame, key: str, spread_by: str, ho
 
 
 def as_verdicts(stored: DataFrame) -> DataFrame:
-    """Prepare a stored table of flat rows for a join with whole documents.
+    """Prepare a stored table for a join with whole documents. Its arrays may hold only small elements of fixed size.
 
     If its measured size allows a broadcast, no text moves. Otherwise the texts are shuffled, but not sorted.
     """
@@ -139,4 +142,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, id_col: s
 def _fits_broadcast(stored: DataFrame) -> bool:
     varying = [name for name, kind in stored.dtypes if kind in ("string", "binary")]
     row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in varying), F.lit(16 * len(stored.columns)))
+    elements = [F.coalesce(F.array_size(name), F.lit(0)) for name, kind in stored.dtypes if kind.startswith("array")]
+    row_bytes = sum((_ELEMENT_BYTES * count.cast("long") for count in elements), row_bytes)
     return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES

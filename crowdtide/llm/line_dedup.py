@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtide import runtime
-from crowdtide.llm.frames import attach, unused_name
+from crowdtide.llm.frames import as_verdicts, attach, unused_name
 
 # Two 64-bit hashes, because one would confuse some of the lines of a large corpus.
 _HASH = ["hash_high", "hash_low"]
@@ -55,10 +55,12 @@ def keep_bitmaps(
 def apply_keep_bitmaps(
     docs: DataFrame, bitmaps: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Reduce each text to the lines that its bitmap keeps, and add ``n_lines`` (before) and ``n_dropped``."""
+    """Reduce each text to the lines that its bitmap keeps, and add ``n_lines`` (before) and ``n_dropped``.
+
+    The bitmaps are stored and measured first. While they are small enough to go to every executor, no text moves.
+    """
     keep, lines, kept = unused_name(), unused_name(), unused_name()
-    # Hashing the bitmaps spares the join a sort of the texts.
-    lookup = bitmaps.withColumnRenamed("keep", keep).hint("shuffle_hash")
+    lookup = as_verdicts(runtime.saved(bitmaps).withColumnRenamed("keep", keep))
     paired = attach(docs, lookup, {"doc_id": F.col(id_col), "text_hash": F.xxhash64(text_col)})
     pieces = F.transform(keep, lambda run: F.slice(lines, run["start"] + 1, F.coalesce(run["length"], F.size(lines))))
     results = {
@@ -76,7 +78,8 @@ def drop_common_lines(
     """Find the common lines with ``keep_bitmaps`` and remove them with ``apply_keep_bitmaps``. Every row stays.
 
     A null or empty text is one empty line and is left as it is. Rows that share an id count as one document, and so do
-    all rows without an id, which rank below every other.
+    all rows without an id, which rank below every other. An empty table gives no rows, and columns that are already
+    called ``n_lines`` or ``n_dropped`` are replaced.
     """
     bitmaps = keep_bitmaps(docs, min_chars=min_chars, min_docs=min_docs, id_col=id_col, text_col=text_col)
     return apply_keep_bitmaps(docs, bitmaps, id_col=id_col, text_col=text_col)

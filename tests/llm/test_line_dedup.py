@@ -1,5 +1,8 @@
 """Removing the lines that many documents share."""
 
+import pytest
+
+from crowdtide.llm import frames
 from crowdtide.llm.line_dedup import drop_common_lines, keep_bitmaps
 from tests.helpers import frame, records
 from tests.llm.corpus import plan_of
@@ -17,6 +20,15 @@ def test_bitmaps_are_the_runs_of_kept_lines_and_come_from_one_range_shuffle(spar
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("limit, shuffles_texts", [(100_000, False), (10_000, True)])
+def test_texts_are_shuffled_only_if_the_runs_of_the_bitmaps_are_too_many(spark, monkeypatch, limit, shuffles_texts):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", limit)
+    rows = [(1, "\n".join(["a", NOTICE] * 1000)), (2, NOTICE)]
+    cleaned = drop_common_lines(frame(spark, "doc_id long, text string", rows), min_docs=2)
+    assert ("Exchange hashpartitioning" in plan_of(cleaned)) is shuffles_texts
+    assert [row["text"] for row in records(cleaned, "doc_id")] == ["\n".join("a" * 1000), NOTICE]
+
+
 def test_odd_rows_and_a_line_that_is_split_over_several_runs(spark):
     hot, four = "This line is in a great many of the documents.", "Only four documents hold this rather long line."
     cases = [
