@@ -17,7 +17,7 @@ from crowdtide.llm import decontamination, domains, line_dedup, mixing, pii, qua
 from crowdtide.llm.minhash import MinHash
 from crowdtide.llm.near_duplicates import find_near_duplicates
 from crowdtide.llm.prefix_trie import build_prefix_trie, digest_endings
-from crowdtide.llm.quality_rules import apply_quality_rules
+from crowdtide.llm.quality_rules import report_quality
 from crowdtide.llm.simhash import SimHash, find_simhash_duplicates
 from crowdtide.llm.tables import load_table
 from crowdtide.llm.url_lists import judge_captures, validity_intervals
@@ -69,7 +69,7 @@ def archive_pages(
 
 def check_quality_rules(spark: SparkSession, data_dir: str, *, min_words: int = 50) -> DataFrame:
     """Judge every document by its length, its repeated words and how well it compresses."""
-    judged = apply_quality_rules(load_table(spark, data_dir, "documents"), min_words=min_words)
+    judged = report_quality(load_table(spark, data_dir, "documents"), min_words=min_words)
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     chunks = "n_chunks", "n_repetitive_chunks", "n_incompressible_chunks"
     return judged.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio", *chunks)

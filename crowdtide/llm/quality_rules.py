@@ -9,10 +9,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from crowdtide import runtime
 from crowdtide.llm.frames import with_text_columns
 from crowdtide.llm.words import WHITESPACE, Words, count_bytes, mix
 
@@ -53,11 +56,10 @@ _OPENS_CHARACTER = bytes(byte for byte in range(256) if byte >> 6 != 0b10)
 _OPENS_WORD_CHARACTER = bytes(byte for byte in _OPENS_CHARACTER if byte not in WHITESPACE)
 
 _STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-_MEASURES = f"""
-    {_STATISTICS},
-    ratio double, min_ratio double, max_ratio double,
-    n_chunks long, n_repetitive_chunks long, n_incompressible_chunks long
+_COMPARISON = """
+    min_ratio double, max_ratio double, n_chunks long, n_repetitive_chunks long, n_incompressible_chunks long
 """
+_MEASURES = f"{_STATISTICS}, ratio double, {_COMPARISON}"
 
 
 @dataclass(frozen=True)
@@ -87,21 +89,29 @@ class CompressionBands:
         compress = zstandard.ZstdCompressor(level=self.level, write_content_size=False).compress
         return [len(compress(text)) / len(text) if text else None for text in texts]
 
-    def measure(self, texts: Sequence[bytes]) -> list:
-        """Per text: its ratio, its band, and how many chunks it has in all, below their band and above it."""
-        lengths, widths = np.array([len(text) for text in texts]), _widths(texts)
-        whole, of_chunks = np.empty((2, len(texts), 2))
+    def chunk_ratios(self, texts: Sequence[bytes]) -> list[list[float]]:
+        """The ratios of each text's chunks."""
+        chunks = [self._chunks(text) for text in texts]
+        ratios = iter(self.ratios([chunk for own in chunks for chunk in own]))
+        return [[next(ratios) for _ in own] for own in chunks]
+
+    def compare(self, lengths: np.ndarray, widths: np.ndarray, chunk_ratios: Sequence[Sequence[float]]) -> list:
+        """Per measured text: its band, and how many chunks it has in all, below their band and above it."""
+        whole, of_chunks = np.empty((2, len(lengths), 2))
         for width in np.unique(widths):
             alike = widths == width
             whole[alike] = np.column_stack(self.band(lengths[alike], width))
             of_chunks[alike] = self.band(self.chunk_bytes, width)
-        chunks = [self._chunks(text) for text in texts]
-        ratios = iter(self.ratios([chunk for own in chunks for chunk in own]))
-        tallies = []
-        for own, (low, high) in zip(chunks, of_chunks.tolist()):
-            found = [next(ratios) for _ in own]
-            tallies.append((len(found), sum(ratio < low for ratio in found), sum(ratio > high for ratio in found)))
-        return [self.ratios(texts), *whole.T, *zip(*tallies)]
+        tallies = [
+            (len(found), sum(ratio < low for ratio in found), sum(ratio > high for ratio in found))
+            for found, (low, high) in zip(chunk_ratios, of_chunks.tolist())
+        ]
+        return [*whole.T, *zip(*tallies)]
+
+    def measure(self, texts: Sequence[bytes]) -> list:
+        """Each text's ratio, followed by what ``compare`` says of it."""
+        lengths = np.array([len(text) for text in texts])
+        return [self.ratios(texts), *self.compare(lengths, _widths(texts), self.chunk_ratios(texts))]
 
     def _chunks(self, text: bytes) -> list[bytes]:
         """Chunks of equal size that cover the text, the last overlapping its neighbour. A shorter text has none."""
@@ -123,23 +133,8 @@ def fit_bands(
     Every text that passes the base rules counts, and equal texts count once. Most of them must be prose. The fewer
     texts a script has, the closer it stays to the limits of ``bands``, and no single text makes them jump.
     """
-
-    def compute(texts: Sequence[bytes]) -> list:
-        return [*_statistics(texts), _widths(texts), [len(text) for text in texts], bands.ratios(texts)]
-
-    schema = f"{_STATISTICS}, width double, length long, ratio double"
-    measured = with_text_columns(docs.select(F.col(text_col).alias("text")), "text", schema, compute)
-    passed = measured.where(_base_reason(min_words, max_repeat_percent).isNull() & (F.col("length") > 0))
-    distinct = passed.select(F.xxhash64("text"), "width", "length", "ratio").distinct()
-
-    # Rounding bounds the values that an exact percentile has to count, however many texts a bucket has.
-    quartiles = F.percentile(F.round("ratio", 3), [0.25, 0.5, 0.75])
-    buckets = distinct.groupBy("width", F.floor(2 * F.log2("length"))).agg(F.count("*"), F.avg("length"), quartiles)
-    found = {}
-    for width, _, count, length, ratios in sorted(buckets.collect()):
-        found.setdefault(width, []).append([min(count / FULL_BUCKET_TEXTS, 1), length, *ratios])
-    fitted = {width: _fitted_limits(np.array(rows), bands, width) for width, rows in found.items()}
-    return replace(bands, by_width={**bands.by_width, **fitted})
+    measured = _measured(docs.select(F.col(text_col).alias("text")), bands, with_chunks=False)
+    return _bands_around(measured, bands, _base_reason(min_words, max_repeat_percent))
 
 
 def apply_quality_rules(
@@ -163,15 +158,35 @@ def apply_quality_rules(
     if bands is None:
         bands = fit_bands(docs, min_words=min_words, max_repeat_percent=max_repeat_percent, text_col=text_col)
     measured = with_text_columns(docs, text_col, _MEASURES, lambda texts: [*_statistics(texts), *bands.measure(texts)])
+    return _with_verdict(measured, bands, _base_reason(min_words, max_repeat_percent))
+
+
+def report_quality(
+    docs: DataFrame,
+    *,
+    min_words: int = 50,
+    max_repeat_percent: int = 50,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Each row's ``doc_id`` with the columns that ``apply_quality_rules`` adds, and its treatment of odd rows.
+
+    Since no text is returned, each is read and compressed only once. The stored measures serve the fit and the verdict.
+    """
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     base = _base_reason(min_words, max_repeat_percent)
-    odd_chunks = F.col("n_repetitive_chunks") + F.col("n_incompressible_chunks")
-    reason = (
-        F.when(base.isNotNull(), base)
-        .when(F.col("ratio") < F.col("min_ratio"), "repetitive")
-        .when(F.col("ratio") > F.col("max_ratio"), "incompressible")
-        .when(odd_chunks > bands.max_chunk_share * F.col("n_chunks"), "chunks_out_of_band")
-    )
-    return measured.withColumns({"base_failed": base.isNotNull(), "kept": reason.isNull(), "reason": reason})
+    measured = runtime.saved(_measured(texts, CompressionBands(), with_chunks=True))
+    bands = _bands_around(measured, CompressionBands(), base)
+    schema = T.StructType.fromDDL(_COMPARISON)
+
+    @F.arrow_udf(schema)
+    def compare(lengths: pa.Array, widths: pa.Array, chunk_ratios: pa.Array) -> pa.Array:
+        columns = bands.compare(lengths.to_numpy(), widths.to_numpy(), chunk_ratios.to_pylist())
+        return pa.StructArray.from_arrays(list(map(pa.array, columns)), schema.names)
+
+    compared = measured.withColumn("compared", compare.asNondeterministic()("length", "width", "chunk_ratios"))
+    statistics = T.StructType.fromDDL(_STATISTICS).names
+    return _with_verdict(compared.select("doc_id", *statistics, "ratio", "compared.*"), bands, base)
 
 
 def repeated_words(words: Words, width: int = REPEAT_WINDOW) -> np.ndarray:
@@ -194,6 +209,42 @@ def duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def _measured(texts: DataFrame, bands: CompressionBands, *, with_chunks: bool) -> DataFrame:
+    """Replace ``text`` with its hash, its statistics, its size and its ratios."""
+
+    def compute(chunk: Sequence[bytes]) -> list:
+        of_chunks = bands.chunk_ratios(chunk) if with_chunks else [None] * len(chunk)
+        return [*_statistics(chunk), _widths(chunk), [len(text) for text in chunk], bands.ratios(chunk), of_chunks]
+
+    schema = f"{_STATISTICS}, width double, length long, ratio double, chunk_ratios array<double>"
+    return with_text_columns(texts, "text", schema, compute).withColumn("text_hash", F.xxhash64("text")).drop("text")
+
+
+def _bands_around(measured: DataFrame, bands: CompressionBands, base: Column) -> CompressionBands:
+    passed = measured.where(base.isNull() & (F.col("length") > 0))
+    distinct = passed.select("text_hash", "width", "length", "ratio").distinct()
+
+    # Rounding bounds the values that an exact percentile has to count, however many texts a bucket has.
+    quartiles = F.percentile(F.round("ratio", 3), [0.25, 0.5, 0.75])
+    buckets = distinct.groupBy("width", F.floor(2 * F.log2("length"))).agg(F.count("*"), F.avg("length"), quartiles)
+    found = {}
+    for width, _, count, length, ratios in sorted(buckets.collect()):
+        found.setdefault(width, []).append([min(count / FULL_BUCKET_TEXTS, 1), length, *ratios])
+    fitted = {width: _fitted_limits(np.array(rows), bands, width) for width, rows in found.items()}
+    return replace(bands, by_width={**bands.by_width, **fitted})
+
+
+def _with_verdict(measured: DataFrame, bands: CompressionBands, base: Column) -> DataFrame:
+    odd_chunks = F.col("n_repetitive_chunks") + F.col("n_incompressible_chunks")
+    reason = (
+        F.when(base.isNotNull(), base)
+        .when(F.col("ratio") < F.col("min_ratio"), "repetitive")
+        .when(F.col("ratio") > F.col("max_ratio"), "incompressible")
+        .when(odd_chunks > bands.max_chunk_share * F.col("n_chunks"), "chunks_out_of_band")
+    )
+    return measured.withColumns({"base_failed": base.isNotNull(), "kept": reason.isNull(), "reason": reason})
+
+
 def _base_reason(min_words: int, max_repeat_percent: int) -> Column:
     repeats = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     return F.when(F.col("n_words") < min_words, "too_short").when(repeats, "repeated_words")
