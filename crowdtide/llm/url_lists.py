@@ -43,7 +43,9 @@ def validity_intervals(entries: DataFrame, expire_after: datetime.timedelta | No
     # However often an entry is repeated, the window sees one row per rule and instant.
     states = events.groupBy(*_RULE, "at").agg(F.bool_and(F.col("action") == "add").alias("listed"))
     history = Window.partitionBy(*_RULE).orderBy("at")
-    expiry = F.col("at") + F.lit(expire_after) if expire_after else F.lit(None)
+    # Adding an interval would count days by the session's zone, in which some have 23 or 25 hours.
+    lifetime = F.lit(expire_after // datetime.timedelta(microseconds=1) if expire_after else None)
+    expiry = F.timestamp_micros(F.unix_micros("at") + lifetime)
     stretches = states.withColumn("until", F.least(F.lead("at").over(history), expiry)).where("listed")
     opens = ~F.lag("until").over(history).eqNullSafe(F.col("at"))
     marked = stretches.withColumn("opened", F.when(opens, F.col("at")))
