@@ -12,6 +12,7 @@ from crowdtide.llm.tagger import Span, SpanTagger
 from crowdtide.llm.words import DIGITS, count_bytes
 
 SPANS = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
+_LABELS = "array<struct<kind: string, start: long, end: long>>"
 
 # Viterbi takes a step per word of a chunk's longest line, so it pays to give it more lines at once.
 _CHUNK_BYTES = 2 * 1024 * 1024
@@ -81,6 +82,29 @@ def mask_personal_data(docs: DataFrame, tagger: SpanTagger, *, text_col: str = "
     return with_text_columns(docs, text_col, "masked_text string, n_masked long", compute, chunk_bytes=_CHUNK_BYTES)
 
 
+def evaluate_tagger(examples: DataFrame, tagger: SpanTagger, *, text_col: str = "text") -> DataFrame:
+    """Per ``kind``, the tagger's ``precision`` and ``recall`` on labelled texts like those of ``train_tagger``.
+
+    A span is right only if its kind, start and end all are. A share of no spans is null. Null texts and span lists are
+    empty, incomplete spans are ignored, and repeated rows count each time.
+    """
+    shared = examples.sparkSession.sparkContext.broadcast(tagger)
+    fields = "kind", "start", "end"
+    spans = F.transform("spans", lambda span: F.struct(*(span[name].alias(name) for name in fields))).cast(_LABELS)
+    complete = F.filter(spans, lambda span: (span["kind"] != "") & (span["start"] + span["end"]).isNotNull())
+    wanted = F.coalesce(complete, F.array().cast(_LABELS))
+    rows = examples.select(F.col(text_col).alias("text"), wanted.alias("labelled"))
+    both = with_text_columns(rows, "text", f"tagged {_LABELS}", lambda texts: [shared.value.tag(texts)])
+    each = both.select("labelled", "tagged", F.explode(F.array_union("labelled", "tagged")).alias("span"))
+    labelled, tagged = (F.array_contains(name, F.col("span")) for name in ("labelled", "tagged"))
+    return each.groupBy("span.kind").agg(
+        F.count_if(labelled).alias("n_labelled"),
+        F.count_if(tagged).alias("n_tagged"),
+        F.try_divide(F.count_if(labelled & tagged), F.count_if(tagged)).alias("precision"),
+        F.try_divide(F.count_if(labelled & tagged), F.count_if(labelled)).alias("recall"),
+    )
+
+
 def pattern_spans(text: str) -> list[Span]:
     """The spans that ``PATTERNS`` find in a text, by kind and then by start."""
     return [

@@ -20,10 +20,10 @@ from crowdtide.llm.words import DIGITS, LOWER, LOWER_CASED, UPPER, WHITESPACE, W
 # A kind, and character offsets with the end exclusive.
 Span = tuple[str, int, int]
 
-_OTHER_LETTERS = LOWER + bytes(range(128, 256))
+_NOT_ASCII = bytes(range(128, 256))
 _SHAPES = bytes.maketrans(
-    UPPER + DIGITS + _OTHER_LETTERS + WHITESPACE,
-    b"X" * len(UPPER) + b"d" * len(DIGITS) + b"x" * len(_OTHER_LETTERS) + b" " * len(WHITESPACE),
+    UPPER + DIGITS + LOWER + _NOT_ASCII + WHITESPACE,
+    b"X" * len(UPPER) + b"d" * len(DIGITS) + b"x" * len(LOWER) + b"u" * len(_NOT_ASCII) + b" " * len(WHITESPACE),
 )
 _PUNCTUATION = bytes(byte for byte in range(128) if byte not in b"Xdx")
 _RUNS, _LETTER_RUNS = re.compile(rb"(.)\1++", re.DOTALL), re.compile(rb"([Xx])\1++")
@@ -34,6 +34,9 @@ _CUE_DISTANCES = (0, 1, 2)
 # A feature or cue is learnt if this many words have it. Rarer ones would only memorise their example.
 _MIN_COUNT = 4
 
+# A cue is telling if a span follows this share of its occurrences.
+_TELLING_SHARE = 0.2
+
 
 class _Tokens:
     """The words of some texts with their shapes and lines."""
@@ -44,7 +47,8 @@ class _Tokens:
         self.shape_of, distinct = pd.factorize(shaped.hashes)
         examples = np.zeros(len(distinct), np.intp)
         examples[self.shape_of] = np.arange(len(shaped))
-        self.shapes = [shaped.data[start:end] for start, end in zip(shaped.starts[examples], shaped.ends[examples])]
+        places = zip(shaped.starts[examples], shaped.ends[examples])
+        self.shapes = [_with_case(shaped.data[start:end]) for start, end in places]
 
         breaks = np.flatnonzero(np.frombuffer(b"\n".join([b"", *texts, b""]), np.uint8) == ord("\n"))
         edges = np.unique(np.searchsorted(shaped.starts, breaks))
@@ -88,9 +92,7 @@ class SpanTagger:
         common = [feature for group in _shape_features(b"") for feature in group]
         common += sorted(feature for feature, count in counts.items() if count >= _MIN_COUNT)
         features = {feature: row for row, feature in enumerate(dict.fromkeys(common), start=1)}
-        near_span = np.any([tokens.neighbours(truth, -distance, 0) > 0 for distance in _CUE_DISTANCES], axis=0)
-        cues, seen = np.unique(tokens.words.hashes[near_span], return_counts=True)
-        cues = cues[seen >= _MIN_COUNT]
+        cues = _choose_cues(tokens, truth)
 
         weights = np.zeros((1 + len(features) + len(_CUE_DISTANCES) * len(cues), len(labels)), np.float32)
         tagger = cls(labels, features, cues, weights, np.zeros((len(labels), len(labels)), np.float32))
@@ -151,6 +153,11 @@ class SpanTagger:
             optimizer.step([slopes + penalty * self.weights, expected - observed + penalty * self.transitions])
 
 
+def _with_case(shape: bytes) -> bytes:
+    """Letters outside ASCII count as capitals among capitals, or a shouted word would look like a mixed-case code."""
+    return shape.replace(b"u", b"X" if b"X" in shape and b"x" not in shape else b"x")
+
+
 def _split(shape: bytes) -> tuple[bytes, bytes, bytes]:
     """A shape's leading punctuation, core and trailing punctuation. A sign or bracket of a number stays in the core."""
     body = shape.rstrip(_PUNCTUATION) or shape
@@ -164,16 +171,40 @@ def _shape_features(shape: bytes) -> tuple[list[bytes], list[bytes], list[bytes]
     """What a shape says about its own word, the next word and the previous one. An empty shape is the end of a line."""
     lead, core, trail = _split(shape)
     brief, alphabet, trail = _RUNS.sub(rb"\1", core), bytes(sorted(set(core))), _RUNS.sub(rb"\1", trail)
+    digits = _LETTER_RUNS.sub(rb"\1", core)
     own = [
         b"bias",
         b"brief " + brief,
-        b"digits " + _LETTER_RUNS.sub(rb"\1", core),
+        b"digits " + digits,
         b"alphabet " + alphabet,
         b"sized %s %d" % (alphabet, len(core).bit_length()),
         b"mixed %d %d" % (core.count(b"d").bit_length(), len(brief).bit_length()),
         b"lead " + _RUNS.sub(rb"\1", lead),
+        b"trail " + trail,
     ]
-    return own, [b"after " + brief, b"after mark " + trail], [b"before " + brief]
+    # The lengths of neighbouring groups of digits tell a phone number from a card, or from two years in a row.
+    groups = digits if b"d" in digits else b""
+    to_next = [b"after " + brief, b"after digits " + groups, b"after mark " + trail]
+    return own, to_next, [b"before " + brief, b"before digits " + groups]
+
+
+def _choose_cues(tokens: _Tokens, truth: np.ndarray) -> np.ndarray:
+    """The hashes of the words that get weights of their own: those in or before spans, and those that overrule a cue.
+
+    "Dear" mostly announces a name, so "Valued" is learnt as well, although it never stands near one.
+    """
+
+    def frequent(hashes: np.ndarray) -> np.ndarray:
+        distinct, seen = np.unique(hashes, return_counts=True)
+        return distinct[seen >= _MIN_COUNT]
+
+    hashes = tokens.words.hashes
+    near_span = np.any([tokens.neighbours(truth, -distance, 0) > 0 for distance in _CUE_DISTANCES], axis=0)
+    cues = frequent(hashes[near_span])
+    announces = pd.Series(tokens.neighbours(truth, -1, 0) > 0).groupby(hashes).transform("mean").to_numpy()
+    telling = np.isin(hashes, cues) & (announces >= _TELLING_SHARE)
+    after_cue = np.any([tokens.neighbours(telling, distance, False) for distance in _CUE_DISTANCES], axis=0)
+    return np.union1d(cues, frequent(hashes[after_cue]))
 
 
 def _label_words(tokens: _Tokens, spans: Sequence[Sequence[Span]]) -> tuple[list[tuple[str, bool]], np.ndarray]:

@@ -103,6 +103,14 @@ def test_a_tagger_without_usable_examples_finds_nothing(spark, rows):
     assert pii.train_tagger(frame(spark, EXAMPLES, rows)).tag([b"PIN 1234"]) == [[]]
 
 
+def test_precision_and_recall_count_exact_spans_per_kind(spark, tagger):
+    rows = [("PIN 1234", [("pin", 4, 8)]), ("PIN 1234", [None, ("pin", None, 8)]), ("in 1999", [("year", 3, 7)])]
+    rows += [("PIN 4321", [("pin", 4, 8)]), ("PIN 4321", [("pin", 0, 8)]), (None, None)]
+    found = records(pii.evaluate_tagger(frame(spark, EXAMPLES, rows), tagger), "kind")
+    assert [tuple(row.values()) for row in found] == [("pin", 3, 4, 2 / 4, 2 / 3), ("year", 1, 0, None, 0.0)]
+    assert pii.evaluate_tagger(frame(spark, EXAMPLES, []), tagger).isEmpty()
+
+
 def test_the_report_counts_pattern_spans_and_lists_all(spark, tmp_path):
     texts = ["é PIN 1234 or +44 20 7946 0000, 10.0.0.1 and a@b.example, c@d.example", None]
     data_dir = write_folder(tmp_path, documents=document_rows(texts))
