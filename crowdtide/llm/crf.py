@@ -2,15 +2,20 @@
 
 Sequences lie end to end in one matrix of emission scores, a row per token and a column per label. Both algorithms step
 through all sequences together, so the Python loop is as long as the longest sequence and not as their total.
+Decoding first cuts long sequences at tokens whose label is certain, which shortens the loop and changes no label.
 """
 
 import numpy as np
 
 from crowdtide.llm.words import boundaries
 
+# A cut is tried once in so many tokens, and judged from so many tokens on either side of it.
+PIECE_TOKENS, _REACH = 512, 6
+
 
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The label of every token on the best path through its sequence. Ties go to the lower label."""
+    emissions, lengths = cut_at_certain_labels(emissions, transitions, lengths)
     steps = _steps(lengths)
     scores: list[np.ndarray] = []
     for tokens in steps:
@@ -43,6 +48,45 @@ def marginals(emissions: np.ndarray, transitions: np.ndarray, lengths: np.ndarra
     return forward * backward, expected * moves
 
 
+def cut_at_certain_labels(
+    emissions: np.ndarray, transitions: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The emissions and lengths of shorter sequences that have the same best paths.
+
+    A token's label is certain if it beats every other whatever the labels a few tokens before and after it are. What
+    follows it then depends on that label alone. Where no label is certain, the sequence stays whole.
+    """
+    edges = boundaries(lengths)
+    long = np.flatnonzero(lengths > PIECE_TOKENS + _REACH)
+    if not len(long):
+        return emissions, lengths
+    places = np.concatenate([np.arange(edges[n] + PIECE_TOKENS, edges[n + 1] - _REACH, PIECE_TOKENS) for n in long])
+    parts = [
+        _approaches(emissions, transitions, places, side=-1),
+        emissions[places, None, :],
+        _approaches(emissions, transitions.T, places, side=1),
+    ]
+    favourites = sum(part[:, 0] for part in parts).argmax(axis=1)
+    leads = sum((part - np.take_along_axis(part, favourites[:, None, None], axis=2)).max(axis=1) for part in parts)
+    unrivalled = (leads >= 0).sum(axis=1) == 1
+    cuts, labels = places[unrivalled], favourites[unrivalled]
+
+    pinned = emissions.copy()
+    pinned[cuts] = -np.inf
+    pinned[cuts, labels] = 0
+    pinned[cuts + 1] += transitions[labels]
+    return pinned, np.diff(np.union1d(edges, cuts + 1))
+
+
+def _approaches(emissions: np.ndarray, transitions: np.ndarray, places: np.ndarray, side: int) -> np.ndarray:
+    """Per place, the best score of the way between each label ``_REACH`` tokens to one side and each of its own."""
+    best = transitions
+    for distance in range(_REACH - 1, 0, -1):
+        passed = best + emissions[places + side * distance, None, :]
+        best = (passed[:, :, :, None] + transitions).max(axis=2)
+    return best
+
+
 def _steps(lengths: np.ndarray) -> list[np.ndarray]:
     """The tokens at each step, longest sequence first, so that those which go on are always the leading ones."""
     order = np.argsort(-lengths, kind="stable")

@@ -54,6 +54,28 @@ def test_viterbi_and_marginals_agree_with_listing_every_path():
         np.testing.assert_allclose(found, expected)
 
 
+@pytest.mark.parametrize("stickiness", [0, 4, 1_000])
+def test_cutting_long_sequences_changes_no_label_even_among_ties(monkeypatch, stickiness):
+    chance, lengths = np.random.default_rng(stickiness), np.array([3_000, 0, 14, 15, 1, 700])
+    emissions = chance.integers(-4, 5, (lengths.sum(), 4)).astype(float)
+    transitions = chance.integers(-2, 3, (4, 4)) + stickiness * np.eye(4)
+    monkeypatch.setattr(crf, "PIECE_TOKENS", lengths.max())
+    whole = crf.viterbi(emissions, transitions, lengths)
+    monkeypatch.setattr(crf, "PIECE_TOKENS", 8)
+    _, pieces = crf.cut_at_certain_labels(emissions, transitions, lengths)
+    assert pieces.max() == 3_000 if stickiness == 1_000 else pieces.max() < 300
+    assert crf.viterbi(emissions, transitions, lengths).tolist() == whole.tolist()
+
+
+def test_one_very_long_line_is_decoded_in_short_pieces_and_loses_no_span(tagger, monkeypatch):
+    stretch = prose(100).replace("\n", " ") + " (555) 010-0199 "
+    longest, steps = [], crf._steps
+    monkeypatch.setattr(crf, "_steps", lambda lengths: longest.append(lengths.max()) or steps(lengths))
+    ends = range(len(stretch) - 1, 2_000 * len(stretch), len(stretch))
+    assert tagger.tag([stretch.encode() * 2_000]) == [[("phone", end - 14, end) for end in ends]]
+    assert max(longest) <= 4 * crf.PIECE_TOKENS
+
+
 def test_the_tagger_is_right_on_unseen_examples_and_leaves_prose_alone(tagger):
     texts, spans = zip(*examples(200, seed=2))
     tagged = tagger.tag([text.encode() for text in texts])
