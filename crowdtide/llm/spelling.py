@@ -7,7 +7,9 @@ are bounded and none is capped. Tasks then compare their buckets densely, block
 the bucket whose stretch holds its first difference, which finds each pair exactly once.
 """
 
+import json
 import math
+import re
 import string
 from collections.abc import Iterator
 
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtide import runtime
-from crowdtide.llm.frames import join_stored
+from crowdtide.llm.frames import as_verdicts, attach, join_stored, unused_name, with_text_columns
 from crowdtide.llm.single_edits import single_edits
 from crowdtide.operators.skew import salted_join
 from crowdtide.operators.tables import union_tables
@@ -30,6 +32,9 @@ LATIN_LETTERS = r"A-Za-zÀ-ÿ"
 MAX_BUCKET_WORDS = 2048
 TASK_CODE_POINTS = 2_000_000
 
+_LOWERED = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_RAISED = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
+
 
 def word_occurrences(
     docs: DataFrame,
@@ -88,6 +93,55 @@ def group_spelling_variants(vocabulary: DataFrame, *, min_ratio: float = 2) -> D
     return forms.join(roots, "word", "left").select("word", "form", root, "n", "n_near", "form_n")
 
 
+def respell(
+    docs: DataFrame,
+    variants: DataFrame,
+    *,
+    letters: str = LATIN_LETTERS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Add ``respelled_text``, in which every ``word`` of ``variants`` reads as its ``root``, and ``n_respelled``.
+
+    Only whole runs of letters are replaced. A run in capitals, or with a leading one, passes that on to the root's A-Z.
+    Each text is sent just the replacements that it needs, so no task holds the vocabulary.
+
+    A null text becomes empty. Every row stays and goes by its own text, whether its id is null or repeated. Of several
+    roots for one word the first in code-point order counts. An empty table gives no rows. Other columns pass through,
+    unless they have the name of an added one.
+    """
+    roots = runtime.saved(variants.where("word != root").groupBy("word").agg(F.min("root").alias("root")))
+    shortest = roots.agg(F.min(F.length("word"))).first()[0] or 1
+    # Rows that share a key by chance only get replacements that they have no use for.
+    key, edits = F.xxhash64(id_col, text_col), unused_name()
+    keyed = docs.select(key.alias("doc_id"), F.col(text_col).alias("text"))
+    found = join_stored(word_occurrences(keyed, min_length=shortest, letters=letters), roots, "word", "doc_id")
+    own = found.groupBy("doc_id").agg(F.to_json(F.map_from_entries(F.collect_set(F.struct("word", "root")))))
+    supplied = attach(docs, as_verdicts(runtime.saved(own.toDF("key", edits))), {"key": key})
+
+    def compute(texts: list[bytes], replacements: pa.Array) -> list[tuple]:
+        rows = zip(texts, replacements.to_pylist())
+        return list(zip(*(_respelled(text.decode(errors="replace"), wanted, letters) for text, wanted in rows)))
+
+    added = "respelled_text string, n_respelled long"
+    return with_text_columns(supplied, text_col, added, compute, F.col(edits)).drop(edits)
+
+
+def _respelled(text: str, replacements: str | None, letters: str) -> tuple[str, int]:
+    """The text with a JSON object of words and their roots applied, and the number of runs that changed."""
+    if replacements is None:
+        return text, 0
+    roots, pieces, changed = json.loads(replacements), re.split(f"([{letters}]+)", text), 0
+    for place in range(1, len(pieces), 2):
+        run, word = pieces[place], pieces[place].translate(_LOWERED)
+        if (root := roots.get(word)) is not None:
+            shouted = run != word and run == run.translate(_RAISED)
+            capitals = len(root) if shouted else int(run[0] != word[0])
+            pieces[place] = root[:capitals].translate(_RAISED) + root[capitals:]
+            changed += 1
+    return "".join(pieces), changed
+
+
 def _buckets(words: DataFrame, save: runtime.Save) -> DataFrame:
     """Each word in every ``bucket`` where it may meet a near word, as the ``longer`` of the two or as the shorter."""
     length = F.length("word")

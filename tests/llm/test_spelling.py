@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from crowdtide.llm import jobs, single_edits, spelling
+from crowdtide.llm import frames, jobs, single_edits, spelling
 from tests.helpers import column, frame, records
 from tests.llm.corpus import ODD_TEXTS, document_rows, prose, write_folder
 
@@ -88,3 +88,30 @@ def test_odd_rows_very_long_words_and_clashing_columns(spark):
     assert as_rows(found) == variants_by_brute_force({"cat": 3, "cart": 6, long: 4, long[1:]: 2})
     with pytest.raises(ValueError, match="circle"):
         spelling.group_spelling_variants(found, min_ratio=1)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [frames.MAX_BROADCAST_BYTES, -1])
+def test_respelling_replaces_whole_runs_and_keeps_capitals(spark, every_key_is_hot, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    pairs = [("markt", "market"), ("markt", "marks"), ("market", "market"), ("élve", "élève"), (None, "x"), ("y", None)]
+    cases = [
+        (1, "Markt, MARKT\nmarkt9 supermarkt 🙂", "Market, MARKET\nmarket9 supermarkt 🙂", 3),
+        (1, "élve Élve y market", "élève Élve y market", 1),
+        (None, "markt " * 50_000, "market " * 50_000, 50_000),
+        (None, None, "", 0),
+        (2, "", "", 0),
+    ] * 2
+    rows = [(place, doc_id, text, "mine", "stale") for place, (doc_id, text, *_) in enumerate(cases)]
+    docs = frame(spark, "key long, doc_id long, text string, root string, n_respelled string", rows)
+    variants = frame(spark, "word string, root string", pairs)
+    found = records(spelling.respell(docs, variants), "key")
+    assert [(row["doc_id"], row["text"], row["respelled_text"], row["n_respelled"]) for row in found] == cases
+    assert {row["root"] for row in found} == {"mine"}
+    assert spelling.respell(docs.limit(0), variants.limit(0)).collect() == []
+
+
+def test_a_corpus_is_respelled_by_its_own_groups(spark):
+    docs = frame(spark, "doc_id long, text string", [(1, "harbour " * 12), (2, "harbor " * 6), (3, "Harbr. " * 3)])
+    variants = spelling.group_spelling_variants(spelling.count_words(spelling.word_occurrences(docs)))
+    expected = ["harbour " * 12, "harbour " * 6, "Harbour. " * 3]
+    assert column(spelling.respell(docs, variants), "respelled_text", "doc_id") == expected
