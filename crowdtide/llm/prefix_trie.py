@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtide import runtime
+from crowdtide.llm.frames import join_stored, unused_name
 from crowdtide.llm.perfect_hash import PerfectHash
 from crowdtide.operators.series import SUM, Fold, Series
 from crowdtide.operators.skew import salted_join
@@ -133,6 +134,23 @@ def digest_endings(trie: PrefixTrie) -> DataFrame:
     return trie.nodes.join(digests, "node", "left").fillna({"ends_sha256": _sha256(iter(()))})
 
 
+def leaf_conversations(
+    turns: DataFrame, trie: PrefixTrie, *, id_col: str = "conv_id", turn_col: str = "turn"
+) -> DataFrame:
+    """The turns of the fewest conversations that still hold every prefix: the smallest member of each leaf.
+
+    So a conversation goes if another continues it, or is its copy under a smaller id. Rows that the trie does not know,
+    such as those without an id, stay. Repeated rows and all columns pass through, and an empty table gives no rows.
+    """
+    key, covered = unused_name(), unused_name()
+    others = trie.endings.join(trie.nodes.where("n_children = 0"), "conv_id", "left_anti")
+    marks = runtime.saved(others.select(F.col("conv_id").alias(key), F.lit(True).alias(covered)))
+    keyed = turns.withColumn(key, F.col(id_col).try_cast("long"))
+    marked = join_stored(keyed.dropna(subset=key), marks, key, turn_col, "left")
+    kept = marked.where(F.col(covered).isNull()).drop(key, covered)
+    return kept.union(keyed.where(F.col(key).isNull()).drop(key))
+
+
 def _prefixes(turns: DataFrame, series: Series, seed: int) -> DataFrame:
     """For each turn, the prefix that it ends."""
     numbered = series.with_totals(series.with_running(turns, SUM, {"depth": F.lit(1)}), {"length": F.count("*")})

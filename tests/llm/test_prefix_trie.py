@@ -2,13 +2,13 @@
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crowdtide.llm import jobs, prefix_trie
+from crowdtide.llm import frames, jobs, prefix_trie
 from crowdtide.llm.perfect_hash import PerfectHash
 from tests.helpers import column, frame, records
 from tests.llm.corpus import ODD_TEXTS, SCHEMAS
@@ -118,3 +118,22 @@ def test_prefixes_that_share_a_digest_are_never_merged(spark, monkeypatch):
     monkeypatch.setattr(prefix_trie, "_prefixes", lambda *arguments: prefixes(*arguments).withColumn("node", same))
     with pytest.raises(Exception, match="share a digest"):
         described(spark, {1: [("user", "one")], 2: [("user", "other")]})
+
+
+@pytest.mark.parametrize("broadcast_bytes", [frames.MAX_BROADCAST_BYTES, -1])
+def test_only_conversations_that_no_other_continues_or_repeats_are_leaves(spark, monkeypatch, broadcast_bytes):
+    def is_covered(conv_id: int) -> bool:
+        own = conversations[conv_id]
+        alike = [other for other, turns in conversations.items() if turns[: len(own)] == own]
+        return any(len(conversations[other]) > len(own) or other < conv_id for other in alike)
+
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    conversations = branching(80, seed=3)
+    rows = [(conv_id, n, *turn) for conv_id, turns in conversations.items() for n, turn in enumerate(turns)]
+    rows += [(None, None, None, None)] * 2
+    turns = frame(spark, SCHEMAS["conversations"], rows).withColumn("node", F.lit("mine"))
+    trie = prefix_trie.build_prefix_trie(turns)
+    expected = [(*row, "mine") for row in rows if row[0] is None or not is_covered(row[0])]
+    assert 2 < len(expected) < len(rows)
+    assert Counter(map(tuple, prefix_trie.leaf_conversations(turns, trie).collect())) == Counter(expected)
+    assert prefix_trie.leaf_conversations(turns.limit(0), trie).collect() == []
