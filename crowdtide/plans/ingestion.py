@@ -16,7 +16,7 @@ from crowdtide.operators.series import DAILY, HOURLY
 from crowdtide.operators.tables import latest_by, row_counts, union_tables
 from crowdtide.runtime import in_parallel, materialize, output_folder
 from crowdtide.sources import filesystem, folders, market, sinks, snapshots
-from crowdtide.sources.series_tables import SERIES_TABLES, add_delivery
+from crowdtide.sources.series_tables import SERIES_TABLES, add_delivery, compact
 from crowdtide.sources.tables import load_files, load_table
 
 log = logging.getLogger(__name__)
@@ -194,18 +194,49 @@ def store_series_by_symbol(
     """Add bars and readings to tables that are bucketed by symbol and sorted by time, and count each symbol's rows.
 
     ``output_dir`` becomes a data folder from which the series jobs read each coin without a shuffle. Later deliveries
-    only add files to the buckets of their own coins. ``buckets`` defaults to the number of cores, and cannot change.
+    only add files to the buckets of their own coins. ``buckets`` defaults to the number of cores, and only
+    ``compact_series_tables`` changes it later.
     """
-    if not tables or not SERIES_TABLES.keys() >= set(tables):
-        raise ValueError(f"Name some of the tables {', '.join(SERIES_TABLES)}.")
-    folder = output_folder(spark, output_dir)
+    names, folder = _series_names(tables), output_folder(spark, output_dir)
 
     def store(name: str) -> DataFrame:
         stored = add_delivery(load_table(spark, data_dir, name), folder, name, buckets).read()
         counts = stored.groupBy("symbol").agg(F.count_distinct(*SERIES_TABLES[name]).alias("row_count"))
         return counts.select(F.lit(name).alias("name"), "*")
 
-    return union_tables(*in_parallel(spark, *(partial(store, name) for name in dict.fromkeys(tables))))
+    return union_tables(*in_parallel(spark, *(partial(store, name) for name in names)))
+
+
+def compact_series_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    tables: Sequence[str] = tuple(SERIES_TABLES),
+    buckets: int | None = None,
+) -> DataFrame:
+    """Rewrite bars and readings without superseded fetches and repeats, and count each symbol's rows before and after.
+
+    Every delivery leaves a small file in each bucket that it touches. ``output_dir`` becomes a data folder with one
+    sorted file per bucket, which gives every series job the same results and takes further deliveries. ``buckets``
+    deals a table that has grown into more of them. The source is not changed, so its readers can carry on.
+    """
+    names = _series_names(tables)
+    folder = output_folder(spark, output_dir, *(f"{name}.parquet" for name in names))
+
+    def rewrite(name: str) -> DataFrame:
+        sides = load_table(spark, data_dir, name), compact(spark, data_dir, folder, name, buckets).read()
+        before, after = (rows.groupBy("symbol").count() for rows in sides)
+        counts = before.toDF("symbol", "rows_before").join(after.toDF("symbol", "rows_after"), "symbol", "left")
+        return counts.select(F.lit(name).alias("name"), "*")
+
+    return union_tables(*in_parallel(spark, *(partial(rewrite, name) for name in names)))
+
+
+def _series_names(tables: Sequence[str]) -> list[str]:
+    if not tables or not SERIES_TABLES.keys() >= set(tables):
+        raise ValueError(f"Name some of the tables {', '.join(SERIES_TABLES)}.")
+    return list(dict.fromkeys(tables))
 
 
 def _whole_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -151,3 +151,14 @@ SELECT 'hourly_bars' AS name, symbol, count(DISTINCT ts) AS row_count FROM hourl
 UNION ALL SELECT 'daily_bars', symbol, count(DISTINCT bar_date) FROM daily_bars GROUP BY symbol
 UNION ALL SELECT 'sentiment_history', symbol, count(DISTINCT (snap_date, file_name)) FROM sentiment_history GROUP BY 2
 """
+
+COMPACTED_ROW_COUNTS = f"""
+WITH delivered AS (
+    SELECT 'hourly_bars' AS name, symbol FROM hourly_bars
+    UNION ALL SELECT 'daily_bars', symbol FROM daily_bars
+    UNION ALL SELECT 'sentiment_history', symbol FROM sentiment_history
+)
+SELECT name, symbol, count(*) AS rows_before, min(row_count) AS rows_after
+FROM delivered JOIN ({SERIES_ROW_COUNTS}) USING (name, symbol)
+GROUP BY name, symbol
+"""

@@ -1,4 +1,4 @@
-"""The job that fills the stored text scores ahead of the sentiment and signal jobs that use them."""
+"""The jobs that fill and maintain the stored text scores, which the sentiment and signal jobs use."""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -20,7 +20,7 @@ from crowdtide.operators.tables import empty_table, in_spans, union_tables
 from crowdtide.plans import inputs
 from crowdtide.runtime import in_parallel, output_folder
 from crowdtide.sources import sinks
-from crowdtide.sources.scores import ScoreTable
+from crowdtide.sources.scores import ScoreTable, copy_scores
 from crowdtide.sources.tables import load_posts
 
 log = logging.getLogger(__name__)
@@ -80,6 +80,26 @@ def update_text_scores(
     return union_tables(empty_table(spark, _RESULT), *stored)
 
 
+def compact_text_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    models: Sequence[str] = (),
+    buckets: int | None = None,
+) -> DataFrame:
+    """Rewrite a folder of stored scores with one file per bucket, and count each model's scores. No model is asked.
+
+    Every run adds a small file to each bucket, and every later run opens them all. ``output_dir`` takes the place of
+    ``data_dir``, which is not changed. ``models`` leaves all others behind, and ``buckets`` deals tables that have
+    grown into more of them, so that more tasks score at once. A folder without scores gives no rows.
+    """
+    copies = copy_scores(spark, data_dir, output_folder(spark, output_dir, "text_scores"), models, buckets)
+    named = [table.read().select(F.lit(model).alias("model_name")) for model, table in copies]
+    stored = union_tables(empty_table(spark, "model_name string"), *named)
+    return stored.groupBy("model_name").agg(F.count("*").alias("score_count"))
+
+
 def _stored_scorers(
     spark: SparkSession, data_dir: str, wanted: Mapping[str, Scorer | None], folder: str
 ) -> list[StoredScorer]:

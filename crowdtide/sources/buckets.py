@@ -69,6 +69,14 @@ class BucketedTable:
         """Add rows, as one new file in each bucket that gets any."""
         self.aligned(rows.select(*self.schema.names)).write.insertInto(self._name)
 
+    def copy_to(self, path: str, buckets: int | None = None) -> "BucketedTable":
+        """A new table of the same rows in one file per bucket. Only another number of ``buckets`` takes a shuffle."""
+        if filesystem.exists(self.spark, path):
+            raise FileExistsError(f"{path} already exists; choose another output folder.")
+        copy = BucketedTable.open(self.spark, path, self.schema, self.key, self.order, buckets or self.buckets)
+        copy.append(self.read())
+        return copy
+
     @cached_property
     def _name(self) -> str:
         """Spark knows buckets only from its catalog, so the folder is entered there as an external table."""

@@ -5,7 +5,7 @@ distinct texts to those buckets, so what is stored is never shuffled, and the mo
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -95,6 +95,28 @@ class ScoreTable:
         return BucketedTable.open(self._spark, f"{self._path}/uses", _USE, "post", buckets=self._scores.buckets)
 
 
+def copy_scores(
+    spark: SparkSession, source: str, folder: str, models: Sequence[str] = (), buckets: int | None = None
+) -> Iterator[tuple[str, BucketedTable]]:
+    """Copy the score tables in ``source``, or those of some ``models``, to ``folder`` with one file per bucket.
+
+    Yields each model's name with its new table. A table without a description has never been given a score.
+    """
+    for key in filesystem.list_names(spark, f"{source}/text_scores"):
+        old, new = (f"{root}/text_scores/{key}" for root in (source, folder))
+        if not filesystem.exists(spark, f"{old}/model.json"):
+            continue
+        description = filesystem.read_text(spark, f"{old}/model.json")
+        model = json.loads(description)["model"]
+        if models and model not in models:
+            continue
+        scores = BucketedTable.find(spark, f"{old}/scores", _SCORE).copy_to(f"{new}/scores", buckets)
+        if uses := BucketedTable.find(spark, f"{old}/uses", _USE):
+            uses.copy_to(f"{new}/uses", buckets)
+        filesystem.create_text(spark, f"{new}/model.json", description)
+        yield model, scores
+
+
 def _digest(text: Column) -> Column:
     """A null text gets a digest that no text has, so that a join can spread it like any other hot key."""
     return F.coalesce(F.unhex(F.sha2(text, 256)), F.lit(b""))

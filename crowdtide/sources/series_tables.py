@@ -1,11 +1,12 @@
 """Bars and sentiment readings stored in buckets of symbols and in time order, as the series jobs want them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtide import schemas
 from crowdtide.operators.tables import latest_by
 from crowdtide.sources.buckets import BucketedTable
+from crowdtide.sources.tables import load_series
 
 # What identifies a row within its symbol, in the order in which files are sorted.
 SERIES_TABLES = {"hourly_bars": ("ts",), "daily_bars": ("bar_date",), "sentiment_history": ("snap_date", "file_name")}
@@ -17,10 +18,31 @@ def add_delivery(delivery: DataFrame, folder: str, name: str, buckets: int | Non
     Of a bar's fetches in one delivery only the latest is kept. Readers choose the latest again, so deliveries may come
     in any order, and one that was cut off can be repeated. Nothing that is stored is rewritten.
     """
-    path, keys = f"{folder}/{name}.parquet", ["symbol", *SERIES_TABLES[name]]
-    table = BucketedTable.open(delivery.sparkSession, path, schemas.TABLES[name], keys[0], keys[1:], buckets)
+    table, keys = _open(delivery.sparkSession, folder, name, buckets), ["symbol", *SERIES_TABLES[name]]
     version = [column for column in delivery.columns if column == "fetched_at"]
-    distinct = latest_by(delivery, keys) if version else delivery.dropDuplicates(keys)
     overlapping = table.read().where(F.col(keys[1]) >= delivery.agg(F.min(keys[1])).scalar())
-    table.append(distinct.join(overlapping, [*keys, *version], "left_anti"))
+    table.append(_current(delivery, name).join(overlapping, [*keys, *version], "left_anti"))
     return table
+
+
+def compact(spark: SparkSession, source: str, folder: str, name: str, buckets: int | None = None) -> BucketedTable:
+    """Write the current rows of the table ``name`` in ``source`` to a folder that lacks it, as one file per bucket.
+
+    A source with buckets keeps their number unless ``buckets`` is given, and is then rewritten without a shuffle.
+    """
+    stored = BucketedTable.find(spark, f"{source}/{name}.parquet", schemas.TABLES[name])
+    rows = _current(load_series(spark, source, name), name)
+    table = _open(spark, folder, name, buckets or (stored.buckets if stored else None))
+    table.append(rows)
+    return table
+
+
+def _open(spark: SparkSession, folder: str, name: str, buckets: int | None) -> BucketedTable:
+    path = f"{folder}/{name}.parquet"
+    return BucketedTable.open(spark, path, schemas.TABLES[name], "symbol", SERIES_TABLES[name], buckets)
+
+
+def _current(rows: DataFrame, name: str) -> DataFrame:
+    """The latest fetch of each bar, or one copy of each reading."""
+    keys = ["symbol", *SERIES_TABLES[name]]
+    return latest_by(rows, keys) if "fetched_at" in rows.columns else rows.dropDuplicates(keys)

@@ -36,6 +36,7 @@ STATEMENTS = {
     ingestion.read_performance_files: ingestion_sql.DAILY_PERFORMANCE,
     ingestion.import_raw_files: ingestion_sql.IMPORTED_ROW_COUNTS,
     ingestion.store_series_by_symbol: ingestion_sql.SERIES_ROW_COUNTS,
+    ingestion.compact_series_tables: ingestion_sql.COMPACTED_ROW_COUNTS,
     posts.compose_post_text: posts_sql.COMPOSED_TEXT,
     posts.relevance_basic: posts_sql.BASIC_RELEVANCE,
     posts.relevance_advanced: posts_sql.ADVANCED_RELEVANCE,

@@ -8,6 +8,7 @@ import pytest
 from crowdtide import runtime
 from crowdtide.operators import recent
 from crowdtide.plans import daily, daily_sql, hourly, hourly_sql, ingestion, inputs
+from crowdtide.sources.buckets import BucketedTable
 from tests.helpers import assert_same, column, configured, day, hour, read_report, read_table, run_sql, write_table
 
 
@@ -38,6 +39,37 @@ def test_a_delivery_adds_only_what_is_new_to_the_buckets_of_its_coins(spark, awk
     assert_same(hourly.hourly_log_returns(spark, out), run_sql(str(data), hourly_sql.LOG_RETURNS))
 
 
+def test_compaction_leaves_a_file_per_bucket_and_changes_no_result(spark, data, tmp_path, monkeypatch):
+    def deliver(number: int, folder: str) -> None:
+        times = [hour(n) for n in range(5 * number, 5 * number + 8)]
+        bars = [(coin, ts, 1.0 + number, 9.0, 0.5, 1.0, 3.0, hour(99 + number)) for coin in coins for ts in times]
+        write_table(data, "hourly_bars", bars, str(number))
+        ingestion.store_series_by_symbol(spark, str(data), output_dir=folder, tables=["hourly_bars"], buckets=2)
+
+    def compact(folder: str, buckets: int | None = None):
+        return ingestion.compact_series_tables(spark, grown, output_dir=folder, tables=["hourly_bars"], buckets=buckets)
+
+    def files(folder: str) -> int:
+        return len(list(Path(folder).glob("hourly_bars.parquet/part-*")))
+
+    coins = [f"coin{n}" for n in range(20)]
+    grown, same, wider = (str(tmp_path / name) for name in ("grown", "same", "wider"))
+    deliver(0, grown)
+    deliver(1, grown)
+    plans, append = [], BucketedTable.append
+    monkeypatch.setattr(BucketedTable, "append", lambda table, rows: plans.append(plan_of(rows)) or append(table, rows))
+    assert {(row.rows_before, row.rows_after) for row in compact(same).collect()} == {(16, 13)}
+    assert "Exchange" not in plans[0]
+    compact(wider, buckets=3)
+    assert [files(folder) for folder in (grown, same, wider)] == [4, 2, 3]
+    assert_same(hourly.hourly_log_returns(spark, same), run_sql(str(data), hourly_sql.LOG_RETURNS))
+
+    deliver(2, wider)
+    assert_same(hourly.hourly_log_returns(spark, wider), run_sql(str(data), hourly_sql.LOG_RETURNS))
+    with pytest.raises(FileExistsError):
+        compact(grown)
+
+
 def test_a_table_without_buckets_is_never_added_to(spark, awkward, data):
     write_table(data, "daily_bars", [])
     with pytest.raises(FileExistsError, match="has no buckets"):

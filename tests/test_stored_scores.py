@@ -1,5 +1,7 @@
 """Each distinct text reaches a model once, across partitions, runs and jobs. The posts are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from crowdtide import lexicon
@@ -85,3 +87,27 @@ def test_jobs_give_the_same_through_the_table(spark, awkward, tmp_path, every_ke
     with configured(spark, {SCORE_DIR_SETTING: str(tmp_path)}):
         assert_same(job(spark, awkward), run_sql(awkward, statement))
     assert list(tmp_path.glob("text_scores/*/scores/part-*"))
+
+
+def test_compacted_scores_spare_the_model_every_text_and_keep_their_use_counts(spark, data, out, tmp_path):
+    def update(folder: str, log: str, *models: str):
+        scorers = dict.fromkeys(models, choking_on("\0", tmp_path / log))
+        return scores.update_text_scores(spark, str(data), output_dir=folder, runs=1, buckets=2, scorers=scorers)
+
+    def files(folder: str) -> int:
+        return len(list(Path(folder).glob("text_scores/*/scores/part-*")))
+
+    for run, models in enumerate([("mine", "retired"), ("mine",)]):
+        write_table(data, "snapshot_posts", [post(100 * run + n, f"text {20 * run + n}") for n in range(30)], str(run))
+        before = records(update(out, f"log{run}", *models), "input_text")
+
+    compacted = str(tmp_path / "compacted")
+    counts = scores.compact_text_scores(spark, out, output_dir=compacted, models=["mine"], buckets=3)
+    assert records(counts) == [{"model_name": "mine", "score_count": 50}]
+    assert (files(out), files(compacted)) == (6, 3)
+
+    write_table(data, "snapshot_posts", [post(-1, "unseen")], "later")
+    assert records(update(compacted, "after", "mine"), "input_text")[:-1] == before
+    assert scored_texts(tmp_path / "after") == [" unseen"]
+    with pytest.raises(FileExistsError):
+        scores.compact_text_scores(spark, out, output_dir=compacted)
