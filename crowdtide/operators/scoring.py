@@ -65,7 +65,7 @@ def with_results(
     """For each scorer and each of its named texts, add the result of ``scoring_function``, all in one Python stage.
 
     A ``StoredScorer`` instead first scores the distinct texts that its table lacks, and the rows then look theirs up.
-    A stream cannot wait for that, and asks the model itself.
+    A streaming DataFrame cannot wait for that, so pass its micro-batches instead.
     """
     asked = []
     for scorer, texts in questions:

@@ -1,6 +1,7 @@
 """What jobs need from the cluster: a shared scratch folder, durable checkpoints and size estimates."""
 
 import contextlib
+import contextvars
 import tempfile
 import threading
 import uuid
@@ -24,6 +25,7 @@ SMALL_TABLE_BYTES = 16 * 1024 * 1024
 Save = Callable[[DataFrame], DataFrame]
 
 _setup = threading.Lock()
+_scope_folder: contextvars.ContextVar[str | None] = contextvars.ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,7 +70,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def saved(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like ``materialize``, but as a new Parquet table, which is smaller and is read column by column."""
     spark = rows.sparkSession
-    path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    path = f"{folder or _scope_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -76,9 +78,26 @@ def saved(rows: DataFrame, folder: str | None = None) -> DataFrame:
 @contextlib.contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Save]:
     """Gives a function like ``saved`` whose tables are removed when the block ends."""
+    with _scratch_folder(spark) as folder:
+        yield partial(saved, folder=folder)
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a block what this thread has ``saved`` in it, so that an endless stream fills no disk."""
+    with _scratch_folder(spark) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
+@contextlib.contextmanager
+def _scratch_folder(spark: SparkSession) -> Iterator[str]:
     folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
     try:
-        yield partial(saved, folder=folder)
+        yield folder
     finally:
         filesystem.discard(spark, folder)
 

@@ -70,11 +70,14 @@ class BucketedTable:
         self.aligned(rows.select(*self.schema.names)).write.insertInto(self._name)
 
     def copy_to(self, path: str, buckets: int | None = None) -> "BucketedTable":
-        """A new table of the same rows in one file per bucket. Only another number of ``buckets`` takes a shuffle."""
+        """A new table with one file per bucket, and one row for each value of the key and the order.
+
+        Only another number of ``buckets`` takes a shuffle.
+        """
         if filesystem.exists(self.spark, path):
             raise FileExistsError(f"{path} already exists; choose another output folder.")
         copy = BucketedTable.open(self.spark, path, self.schema, self.key, self.order, buckets or self.buckets)
-        copy.append(self.read())
+        copy.append(self.read().dropDuplicates([self.key, *self.order]))
         return copy
 
     @cached_property

@@ -46,8 +46,11 @@ class ScoreTable:
             filesystem.create_text(spark, description, json.dumps({"model": scorer.model, "labels": list(labels)}))
 
     def read(self) -> DataFrame:
-        """The ``digest``, ``input_text`` and ``logits`` of every text that has been scored."""
-        return self._scores.read()
+        """The ``digest``, ``input_text`` and ``logits`` of every text that has been scored.
+
+        A stream and a batch job may both have found a text lacking and stored it. It counts once all the same.
+        """
+        return self._scores.read().dropDuplicates(["digest"])
 
     def answer(self, rows: DataFrame, texts: Sequence[Column], score: Callable[[Column], Column]) -> Answers:
         """Have ``score`` work on the distinct texts that the table lacks, and on no other, and store its logits.

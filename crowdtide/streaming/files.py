@@ -74,7 +74,7 @@ class SnapshotIntake:
             for number in range(lots):
                 lot = due.where(F.pmod(F.xxhash64("file_path"), lots) == number)
                 self.ledger.mark_seen(lot)
-                with readings.score_files(read(lot), self.scorer) as scored:
+                with runtime.scratch_scope(self.spark), readings.score_files(read(lot), self.scorer) as scored:
                     scored.save(self.results, self.folder, repeated=attempts > 1)
                     self.ledger.settle(lot, scored.problems())
 

@@ -4,19 +4,22 @@ The sums are those of the batch operators, and a post counts however late it is.
 stops before anything is stored, and a restart repeats that batch.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from crowdtide import schemas
-from crowdtide.models.text import Scorer
+from crowdtide.models.text import Scorer, StoredScorer
 from crowdtide.operators import sentiment, signals
 from crowdtide.streaming.runner import LiveTable
-from crowdtide.streaming.sums import keep_sums
+from crowdtide.streaming.sums import Summarize, keep_sums
 
 
 def stream_hourly_sentiment(posts: DataFrame, scorer: Scorer, folder: str, every: str | None = None) -> LiveTable:
     """Keep the six indices of every coin and hour in a table under ``folder``."""
-    scored, keys, path = sentiment.score_by_hour(posts, scorer), ("symbol", "hour_ts"), f"{folder}/hourly_sentiment"
-    query, read = keep_sums(scored, keys, sentiment.sentiment_sums, sentiment.with_indices, path, every)
+    keys, path = ("symbol", "hour_ts"), f"{folder}/hourly_sentiment"
+    rows, sums = _scoring(posts, scorer, lambda new: sentiment.score_by_hour(new, scorer), sentiment.sentiment_sums)
+    query, read = keep_sums(rows, keys, sums, sentiment.with_indices, path, every)
     return LiveTable(query, lambda: read().select(*keys, "posts", *schemas.SENTIMENT_INDICES))
 
 
@@ -24,6 +27,20 @@ def stream_daily_signals(
     posts: DataFrame, model: str, scorer: Scorer, folder: str, every: str | None = None
 ) -> LiveTable:
     """Keep every subreddit's daily signal in a table under ``folder``."""
-    found, path = signals.dated_post_signals(posts, {model: scorer}), f"{folder}/daily_signals_{model}"
-    query, read = keep_sums(found, signals.DAY_KEYS, signals.daily_signal_sums, signals.with_daily_signal, path, every)
+    asked, path = {model: scorer}, f"{folder}/daily_signals_{model}"
+    rows, sums = _scoring(posts, scorer, lambda new: signals.dated_post_signals(new, asked), signals.daily_signal_sums)
+    query, read = keep_sums(rows, signals.DAY_KEYS, sums, signals.with_daily_signal, path, every)
     return LiveTable(query, lambda: read().select(*signals.DAY_KEYS, *signals.DAY_VALUES))
+
+
+def _scoring(
+    posts: DataFrame, scorer: Scorer, score: Callable[[DataFrame], DataFrame], summarize: Summarize
+) -> tuple[DataFrame, Summarize]:
+    """The stream to follow and the sums of its batches, with ``score`` as a part of one or the other.
+
+    Stored scores are looked up and added to batch by batch. Any other scorer runs in the stream's own plan, where its
+    model stays loaded from one batch to the next.
+    """
+    if isinstance(scorer, StoredScorer):
+        return posts, lambda batch, keys: summarize(score(batch), keys)
+    return score(posts), summarize

@@ -11,16 +11,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdtide import runtime
 from crowdtide.sources.store import StoredTable
 from crowdtide.streaming.runner import LiveTable, start
 
 _BATCH = "last_batch"
 
+# Reduces rows to one row of sums and counts for each value of the keys.
+Summarize = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def keep_sums(
     rows: DataFrame,
     keys: Sequence[str],
-    summarize: Callable[[DataFrame, Sequence[str]], DataFrame],
+    summarize: Summarize,
     finish: Callable[[DataFrame], DataFrame],
     path: str,
     every: str | None = None,
@@ -38,7 +42,8 @@ def keep_sums(
         return finish(stored.unionByName(unseen).groupBy(*keys).agg(*sums, F.max(_BATCH).alias(_BATCH)))
 
     def apply(batch: DataFrame, number: int) -> None:
-        table.merge(partial_sums(batch, number), add)
+        with runtime.scratch_scope(rows.sparkSession):
+            table.merge(partial_sums(batch, number), add)
 
     sums = [F.sum(name).alias(name) for name in summarize(rows, keys).columns if name not in keys]
     table = StoredTable(rows.sparkSession, path, partial_sums(rows, 0).schema, tuple(keys), keys[-1])

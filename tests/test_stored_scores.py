@@ -1,12 +1,13 @@
 """Each distinct text reaches a model once, across partitions, runs and jobs. The posts are made up for the tests."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 
-from crowdtide import lexicon
+from crowdtide import lexicon, runtime
 from crowdtide.models.text import LinearScorer, StoredScorer
-from crowdtide.plans import scores, scores_sql, sentiment, sentiment_sql, signals, signals_sql
+from crowdtide.plans import scores, scores_sql, sentiment, sentiment_sql, signals, signals_sql, streams
 from crowdtide.plans.inputs import SCORE_DIR_SETTING
 from tests.helpers import (
     assert_same,
@@ -111,3 +112,28 @@ def test_compacted_scores_spare_the_model_every_text_and_keep_their_use_counts(s
     assert scored_texts(tmp_path / "after") == [" unseen"]
     with pytest.raises(FileExistsError):
         scores.compact_text_scores(spark, out, output_dir=compacted)
+
+
+@pytest.mark.parametrize("stream", [streams.stream_hourly_sentiment, streams.stream_daily_signals])
+def test_a_stream_scores_a_text_once_across_batches_and_leaves_no_scratch(spark, data, out, tmp_path, stream):
+    def scratch() -> set[Path]:
+        shared = Path(runtime.shared_folder(spark).removeprefix("file:"))
+        return {*shared.glob("table-*"), *shared.glob("scratch-*")}
+
+    for part in range(2):
+        bodies = [f"I will buy more eth at this price, entry number {part + n}" for n in range(3)]
+        write_table(data, "snapshot_posts", [post(10 * part + n, body) for n, body in enumerate(bodies)], str(part))
+    direct = stream(spark, str(data), scorer=choking_on("\0", tmp_path / "direct")).toArrow()
+    before, scorer = scratch(), StoredScorer(choking_on("\0", tmp_path / "stored"), "mine", out)
+    assert_same(stream(spark, str(data), files_per_batch=1, scorer=scorer), direct)
+    assert scored_texts(tmp_path / "stored") == sorted(set(scored_texts(tmp_path / "direct")))
+    assert direct.num_rows and scratch() == before
+
+
+def test_a_text_that_two_jobs_stored_doubles_no_post(spark, data, out):
+    write_table(data, "snapshot_posts", [post(1, "buy"), post(2, "sell")])
+    scorer = StoredScorer(choking_on("\0"), "mine", out)
+    once = records(signals.classify_zero_shot(spark, str(data), scorer=scorer), "row_id")
+    for file in list(Path(out).glob("text_scores/*/scores/part-*")):
+        shutil.copy(file, file.with_name(f"again-{file.name}"))
+    assert records(signals.classify_zero_shot(spark, str(data), scorer=scorer), "row_id") == once
