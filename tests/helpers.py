@@ -68,6 +68,22 @@ def configured(spark, settings: dict):
             spark.conf.unset(name)
 
 
+@contextlib.contextmanager
+def shuffled_bytes(spark):
+    """Gives a list that holds, after the block, the bytes that each of its stages wrote to a shuffle."""
+    context, group, written = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield written
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    written += [store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages]
+    assert written
+
+
 def arrow_table(schema: T.StructType, rows) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
 
