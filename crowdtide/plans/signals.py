@@ -24,7 +24,7 @@ from crowdtide.operators.equity import CAPITAL
 from crowdtide.operators.thresholds import CONFIDENCE_THRESHOLD
 from crowdtide.plans import ingestion
 from crowdtide.plans.inputs import DEFAULT_SIGNAL_MODEL, daily_bars, required_transformer, signal_scorer
-from crowdtide.runtime import in_parallel, materialize, output_folder
+from crowdtide.runtime import in_parallel, materialize, output_folder, text_work
 from crowdtide.sources import filesystem, market, post_signals, sinks
 from crowdtide.sources.tables import load_posts
 
@@ -362,7 +362,8 @@ def _detect(loaded: DataFrame, scorers: Mapping[str, Scorer], folder: str, with_
     judged, observation = signals.judge_posts(posts.preprocess_posts(loaded), scorers), Observation()
     records = post_signals.as_records(judged)
     records = records.observe(observation, F.to_json(F.struct(*map(_run_totals, scorers))).alias("totals"))
-    stored = materialize(records if with_dropped else records.where("kept"))
+    with text_work(loaded.sparkSession):
+        stored = materialize(records if with_dropped else records.where("kept"))
     log.info("Totals of the run: %s", observation.get["totals"])
     filesystem.create_text(loaded.sparkSession, f"{folder}/{RUN_TOTALS}", observation.get["totals"])
     return stored

@@ -7,7 +7,7 @@ import pytest
 
 from crowdtide.plans import signals
 from crowdtide.sources import post_signals, tables
-from tests.helpers import choking_on, column, post, shuffled_bytes, write_table
+from tests.helpers import choking_on, column, configured, post, shuffled_bytes, write_table
 
 BODIES = [f'I will "buy" more eth at this price,\n{random.Random(n).randbytes(2_000).hex()} ' for n in range(100)]
 SCORERS = dict.fromkeys(["first", "second", "third"], choking_on("\0"))
@@ -27,3 +27,17 @@ def test_a_large_archive_is_compressed_and_shuffles_a_text_once_for_all_models(s
     assert [file.suffixes[-2:] for file in Path(out, "post_signals").rglob("part-*")] == [[".csv", ".gz"]] * 3
     saved = column(post_signals.read_post_signals(spark, out), "full_text", "model_used", "row_id")
     assert saved == [f" {body}" for body in BODIES] * 3
+
+
+def test_posts_are_judged_by_code_that_compiles_and_settings_are_left_alone(spark, data_dir, monkeypatch):
+    kind, seen = type(spark.range(0)), []
+    checkpoint, names = kind.checkpoint, ("spark.sql.codegen.hugeMethodLimit", "spark.sql.files.maxPartitionBytes")
+
+    def spy(rows):
+        seen.append([spark.conf.get(name, None) for name in names])
+        return checkpoint(rows)
+
+    monkeypatch.setattr(kind, "checkpoint", spy)
+    with configured(spark, {names[1]: "1m"}):
+        signals.signal_detection_report(spark, data_dir, scorers=SCORERS)
+    assert seen == [["8000", "1m"], [None, "1m"], [None, "1m"]]
