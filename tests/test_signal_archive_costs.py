@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from crowdtide.plans import signals
-from crowdtide.sources import post_signals, tables
-from tests.helpers import choking_on, column, configured, post, shuffled_bytes, write_table
+from crowdtide.sources import post_signals, sinks, tables
+from tests.helpers import choking_on, column, configured, post, read_csv, shuffled_bytes, write_table
 
 BODIES = [f'I will "buy" more eth at this price,\n{random.Random(n).randbytes(2_000).hex()} ' for n in range(100)]
 SCORERS = dict.fromkeys(["first", "second", "third"], choking_on("\0"))
@@ -41,3 +41,17 @@ def test_posts_are_judged_by_code_that_compiles_and_settings_are_left_alone(spar
     with configured(spark, {names[1]: "1m"}):
         signals.signal_detection_report(spark, data_dir, scorers=SCORERS)
     assert seen == [["8000", "1m"], [None, "1m"], [None, "1m"]]
+
+
+@pytest.mark.parametrize(("word", "failures"), [("\0", 0), (BODIES[7], 1)], ids=["sound", "failing"])
+def test_records_are_searched_for_failures_only_if_there_are_some(spark, data_dir, out, monkeypatch, word, failures):
+    write, plans = sinks.write_table, {}
+
+    def spy(rows, path, **options):
+        plans[Path(path).name] = rows._jdf.queryExecution().optimizedPlan().toString()
+        write(rows, path, **options)
+
+    monkeypatch.setattr(sinks, "write_table", spy)
+    saved = signals.archive_post_signals(spark, data_dir, output_dir=out, scorers={"mine": choking_on(word)})
+    assert saved.count() == len(BODIES)
+    assert len(read_csv(f"{out}/reports/failed_posts")) == plans["failed_posts"].count("LogicalRDD") == failures
