@@ -36,6 +36,16 @@ def test_scaling_windows_equals_windows_of_scaled_rows(rows, scaler):
     assert {row["symbol"] for row in found} == {"eth", "flat"}
 
 
+def test_windows_are_scaled_in_batches_and_keep_their_nulls(spark):
+    extremes = "symbol string, a_min double, a_max double, b_min double, b_max double"
+    fitted = frame(spark, extremes, [("eth", 1, 3, 2, 2)])
+    given = [("eth", day(0), [[2.0, None], [5.0, 4.0]]), ("eth", day(1), None), ("eth", day(2), [[1.0, 2.0]])]
+    windows = frame(spark, "symbol string, bar_date date, features array<array<double>>", given).coalesce(1)
+    scaled = MINMAX.apply_to_windows(windows, DAILY, LAYOUT.features, fitted)
+    assert "transform(" not in scaled._jdf.queryExecution().executedPlan().toString()
+    assert column(scaled, "features", "bar_date") == [[[0.5, None], [2.0, 2.0]], None, [[0.0, 0.0]]]
+
+
 def test_a_linear_model_scores_without_python_as_it_does_in_numpy(rows):
     chance = np.random.default_rng(1)
     first, second = ({name: chance.normal() for name in [BIAS, *LAYOUT.inputs[1:]]} for _ in range(2))
