@@ -33,10 +33,14 @@ _UNPRINTABLE = [*range(33), *range(127, 161), 173]
 _BYTE_LETTERS = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 # The cache has one slot per hash. A key is three 64-bit words, whose last byte is the length of the piece.
-_CACHE_BITS = 21
+# Hashing spreads even a few texts over all its pages, so every worker holds it whole: 24 MB with 16-bit ids.
+_CACHE_BITS = 19
 _MAX_PIECE_BYTES = 23
 _MAX_PIECE_IDS = 10
 
+# After each use, a piece keeps its slot against this many newcomers, so that rare words do not push out frequent ones.
+_REPRIEVES = 3
+
 
 class Encoder:
     """The tokenizer of a JSON ``definition``. Sent to a worker, it loads the library and fills its cache there."""
@@ -71,10 +75,11 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _cache(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per slot: the key of a piece, the number of its ids, and those ids."""
+    def _cache(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Per slot: the key of a piece, the number of its ids, those ids, and the reprieves that it has left."""
         slots, id_type = 1 << _CACHE_BITS, np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
-        return np.zeros((slots, 3), np.uint64), np.zeros(slots, np.uint8), np.zeros(slots * _MAX_PIECE_IDS, id_type)
+        counts, reprieves = np.zeros((2, slots), np.uint8)
+        return np.zeros((slots, 3), np.uint64), counts, np.zeros(slots * _MAX_PIECE_IDS, id_type), reprieves
 
     def _cuts(self, data: bytes, texts: Sequence[bytes], text_edges: np.ndarray) -> np.ndarray:
         before, after = (np.frombuffer(data.translate(flags), np.uint8) for flags in (_BEFORE_CUT, _AFTER_CUT))
@@ -89,7 +94,7 @@ class Encoder:
         return np.flatnonzero(cut)
 
     def _encode_pieces(self, data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cached_keys, cached_counts, cached_ids = self._cache
+        cached_keys, cached_counts, cached_ids, reprieves = self._cache
         keys, slots = _keys(data, cuts)
         differs = cached_keys.take(slots, axis=0) ^ keys
         missed = np.flatnonzero(differs[:, 0] | differs[:, 1] | differs[:, 2])
@@ -104,9 +109,12 @@ class Encoder:
         ids = cached_ids.take(ranges(slots * _MAX_PIECE_IDS, counts), mode="clip")
         ids[ranges(edges[missed], counts[missed])] = fresh_ids[ranges(fresh_edges[fresh_of], counts[missed])]
 
+        reprieves[np.delete(slots, missed)] = _REPRIEVES
         fitting = missed[(cuts[missed + 1] - cuts[missed] <= _MAX_PIECE_BYTES) & (counts[missed] <= _MAX_PIECE_IDS)]
-        taken, first = np.unique(slots[fitting], return_index=True)
-        stored = fitting[first]
+        wanted, first = np.unique(slots[fitting], return_index=True)
+        free = reprieves[wanted] == 0
+        reprieves[wanted[~free]] -= 1
+        taken, stored = wanted[free], fitting[first[free]]
         cached_keys[taken], cached_counts[taken] = keys[stored], counts[stored]
         cached_ids[ranges(taken * _MAX_PIECE_IDS, counts[stored])] = ids[ranges(edges[stored], counts[stored])]
         return ids, edges

@@ -4,6 +4,8 @@ Each shard is one wavelet matrix file that holds whole documents. The folder's m
 ``n_docs``, ``n_tokens``, ``n_bytes`` and the position ``start`` of its first token in the corpus.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -168,9 +170,18 @@ def _map_shards(
         for shard in (shard for batch in batches for shard in batch.to_pylist()):
             with open_file(f"{folder}/{shard['file']}") as source:
                 yield from map(pa.record_batch, read(WaveletMatrix(source), shard["start"]))
+            _release_memory()
 
     return shards.repartition(max(shards.count(), 1)).mapInArrow(read_partition, schema)
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would hold it through all later jobs."""
+    pa.default_memory_pool().release_unused()
+    # The GNU C library keeps what NumPy and the tokenizer of an earlier task have freed, unless it is asked for it.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _doc_ids(matrix: WaveletMatrix) -> pa.Array:
     return pa.array(matrix.footer["doc_ids"], mask=matrix.footer["without_id"])
